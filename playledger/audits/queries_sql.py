@@ -1,6 +1,13 @@
 """What the audits return, stated in plain DuckDB SQL over the input tables. The tests compare the two."""
 
-from playledger.operators.queries_sql import CUTOFF, DISTINCT_PAGES_CTES, NULL_PLAY, instant_sql, wall_time_sql
+from playledger.operators.queries_sql import (
+    CUTOFF,
+    DISTINCT_PAGES_CTES,
+    NULL_PLAY,
+    instant_sql,
+    key_and_null_checks_sql,
+    wall_time_sql,
+)
 
 ANSWERS_CTES = r"""
 documents AS (SELECT DISTINCT *, IF(json_valid(body), body, NULL) AS document FROM raw_responses),
@@ -44,20 +51,6 @@ SELECT *, CASE WHEN duplicate_keys > 0 THEN 'duplicate_key' WHEN null_rows > 0 T
     WHEN stale_rows > 0 THEN 'stale' WHEN row_count >= 50 THEN 'saturated' ELSE 'ok' END AS status
 FROM counted"""
 
-
-def key_and_null_checks_sql(table: str, key: str, *columns: str) -> str:
-    """The SQL for a report on whether ``key`` is unique in ``table`` and each of ``columns`` is free of nulls."""
-    checks = [("unique", key, f"count(*) - count(DISTINCT row({key}))")]
-    checks += [("not_null", column, f"count(*) - count({column})") for column in columns]
-    return " UNION ALL ".join(
-        f"""
-        SELECT '{table}' AS table_name, '{name}' AS check_name, '{column}' AS column_name, count(*) AS rows_checked,
-            {violations} AS violations, IF({violations} > 0, 'fail', 'pass') AS status
-        FROM {table}"""
-        for name, column, violations in checks
-    )
-
-
 DIMENSION_BATCH_REPORT_SQL = f"""
 {key_and_null_checks_sql('staged_albums', 'album_id', 'album_id', 'title', 'release_date', 'track_count')}
 UNION ALL {key_and_null_checks_sql('staged_artists', 'artist_id', 'artist_id', 'name', 'url')}"""

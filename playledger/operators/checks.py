@@ -74,16 +74,14 @@ def run_checks(rows: DataFrame, checks: Iterable[Check], by: Sequence[str] = ())
 
 
 def validate_plays(plays: DataFrame, rules: LoadRules = DEFAULT_RULES, by: Sequence[str] = ()) -> DataFrame:
-    """The play checks: not empty, unique key, no nulls, and no play that is stale for its ``fetched_at``.
+    """The play checks: unique key, no nulls, and no play that is stale for its ``fetched_at``.
 
-    The cap is a limit on one fetch, so it is checked as well when ``by`` tells fetches apart.
+    An ungrouped batch is also checked for being empty. The cap is a limit on one fetch, so it is checked when ``by``
+    tells fetches apart.
     """
-    checks = [
-        check_not_empty(),
-        check_unique(PLAY_KEY),
-        check_no_nulls(PLAY_COLUMNS),
-        check_fresh("timestamp_id", fetch_cutoff(rules)),
-    ]
+    checks = [check_unique(PLAY_KEY), check_no_nulls(PLAY_COLUMNS), check_fresh("timestamp_id", fetch_cutoff(rules))]
+    if not by:
+        checks.insert(0, check_not_empty())
     if "fetched_at" in by:
         checks.append(check_saturation(rules.cap))
     return run_checks(plays, checks, by)
@@ -110,11 +108,11 @@ def combine_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
 
 
-def require_passing(reports: Mapping[str, DataFrame]) -> None:
-    """Run ungrouped reports, which have one row per check, and raise :class:`ValidationError` if any check fails."""
+def require_passing(report: DataFrame) -> None:
+    """Run an ungrouped report, which has one row per check, and raise :class:`ValidationError` if any check fails."""
     failures = [
-        f"{row.table_name}: {row.violations} rows violate {row.check_name} ({row.column_name})"
-        for row in combine_reports(reports).collect()
+        f"{row.violations} rows violate {row.check_name} ({row.column_name})"
+        for row in report.collect()
         if row.status == "fail"
     ]
     if failures:

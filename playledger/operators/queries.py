@@ -2,10 +2,79 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.operators import items
-from playledger.sources.inputs import read_input
+from playledger import schemas
+from playledger.functions.fitness import fetch_cutoff, is_storable
+from playledger.operators import checks, items, merging
+from playledger.operators.ranking import first_per_key
+from playledger.operators.spans import date_span
+from playledger.rules import DEFAULT_RULES
+from playledger.schemas import ALBUM_KEY, ARTIST_KEY, PAGE_KEY, PLAY_KEY
+from playledger.sources.inputs import read_input, read_stored
+from playledger.sources.responses import decode_pages
 
 
 def flatten_page_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of every distinct page as a typed flat row, before any filter or validation."""
     return items.flatten_items(items.distinct_pages(read_input(spark, data_dir, "play_pages")))
+
+
+def flatten_response_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same flat rows for the raw JSON answers that are pages."""
+    pages = decode_pages(read_input(spark, data_dir, "raw_responses")).select(schemas.PAGES.names)
+    return items.flatten_items(items.distinct_pages(pages))
+
+
+def keep_recent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat items that survive the 24-hour filter of their own fetch."""
+    return items.keep_recent(flatten_page_items(spark, data_dir), fetch_cutoff(DEFAULT_RULES))
+
+
+def window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listener, the items that the 24-hour filter reads, removes and keeps."""
+    return items.window_counts(flatten_page_items(spark, data_dir), fetch_cutoff(DEFAULT_RULES), ["listener_id"])
+
+
+def dedup_albums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per album of the recent items with a readable time, whether or not their pages would load."""
+    return items.dedup_albums(items.project_albums(_recent_timed_items(spark, data_dir)))
+
+
+def dedup_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per first artist of the recent items with a readable time, whether or not their pages would load."""
+    return items.dedup_artists(items.project_artists(_recent_timed_items(spark, data_dir)))
+
+
+def restrict_to_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored albums that some stored play refers to."""
+    stored = read_stored(spark, data_dir, "albums", "plays")
+    return merging.restrict_to_plays(stored["albums"], stored["plays"], ALBUM_KEY)
+
+
+def new_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged plays whose key is not stored, compared only with the stored keys of the dates that they cover."""
+    staged, stored = (read_input(spark, data_dir, name) for name in ("staged_plays", "stored_plays"))
+    return merging.unseen(staged, merging.existing_keys(stored, PLAY_KEY, date_span(staged, "timestamp_id")), PLAY_KEY)
+
+
+def merge_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The artist dimension after inserting the first sound staged row of each unseen artist."""
+    sound = read_input(spark, data_dir, "staged_artists").where(is_storable(schemas.ARTISTS.names))
+    batch = first_per_key(sound, ARTIST_KEY, ["row_id"]).drop("row_id")
+    return merging.merge_insert_only(read_input(spark, data_dir, "stored_artists"), batch, ARTIST_KEY)
+
+
+def validate_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The play checks as a report with one row per staged batch and check."""
+    return checks.validate_plays(read_input(spark, data_dir, "staged_plays"), by=PAGE_KEY).drop("column_name")
+
+
+def audit_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the keys of the three stored tables are unique and free of nulls."""
+    stored = read_stored(spark, data_dir)
+    keys = {"plays": PLAY_KEY, "albums": ALBUM_KEY, "artists": ARTIST_KEY}
+    return checks.combine_reports({f"stored_{name}": checks.audit_keys(stored[name], keys[name]) for name in keys})
+
+
+def _recent_timed_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    flat = items.flatten_items(read_input(spark, data_dir, "play_pages")).dropna(subset="timestamp_id")
+    return items.keep_recent(flat, fetch_cutoff(DEFAULT_RULES))

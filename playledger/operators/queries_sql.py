@@ -21,6 +21,23 @@ def wall_time_sql(instant: str) -> str:
     return f"(timezone('UTC', {instant}) - INTERVAL 7 HOUR)"
 
 
+def key_and_null_checks_sql(table: str, key: str, *columns: str) -> str:
+    """The SQL for a report on whether ``key`` is unique in ``table`` and each of ``columns`` is free of nulls."""
+    checks = [("unique", key, f"count(*) - count(DISTINCT row({key}))")]
+    checks += [("not_null", column, f"count(*) - count({column})") for column in columns]
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{table}' AS table_name, '{name}' AS check_name, '{column}' AS column_name, count(*) AS rows_checked,
+            {violations} AS violations, IF({violations} > 0, 'fail', 'pass') AS status
+        FROM {table}"""
+        for name, column, violations in checks
+    )
+
+
+def _json_integer_sql(path: str) -> str:
+    return f"IF(json_type(i, '{path}') IN ('BIGINT', 'UBIGINT'), TRY_CAST(i ->> '{path}' AS INT), NULL)"
+
+
 CUTOFF = f"({wall_time_sql('fetched_at')} - INTERVAL 24 HOUR)"
 PLAY_COLUMNS = "listener_id, timestamp_id, track_name, popularity, track_id, album_id, artist_id"
 STORED_PLAY_COLUMNS = PLAY_COLUMNS.replace("popularity", "popularity::SMALLINT AS popularity")
@@ -52,4 +69,70 @@ flat AS (
 
 WITH_FLAT_ITEMS = f"WITH {DISTINCT_PAGES_CTES}, {FLAT_ITEMS_CTES}"
 
+WITH_FLAT_RESPONSE_ITEMS = f"""
+WITH answers AS (SELECT DISTINCT listener_id, fetched_at, IF(json_valid(body), body, NULL) AS body FROM raw_responses),
+fetches AS (
+    SELECT listener_id, fetched_at, [
+        struct_pack(played_at := (i ->> '$.played_at'), track := struct_pack(
+            id := (i ->> '$.track.id'), name := (i ->> '$.track.name'),
+            popularity := {_json_integer_sql('$.track.popularity')},
+            artists := [struct_pack(
+                id := (i ->> '$.track.artists[0].id'),
+                external_urls := map(['web'], [(i ->> '$.track.artists[0].external_urls.web')]))],
+            album := struct_pack(
+                id := (i ->> '$.track.album.id'), name := (i ->> '$.track.album.name'),
+                release_date := (i ->> '$.track.album.release_date'),
+                total_tracks := {_json_integer_sql('$.track.album.total_tracks')},
+                artists := [struct_pack(name := (i ->> '$.track.album.artists[0].name'))])))
+        FOR i IN json_extract(body, '$.items[*]')] AS items
+    FROM answers WHERE json_type(body, '$.items') = 'ARRAY'
+), {FLAT_ITEMS_CTES}"""
+
 FLAT_PAGE_ITEMS_SQL = f"{WITH_FLAT_ITEMS} SELECT * FROM flat"
+
+FLAT_RESPONSE_ITEMS_SQL = f"{WITH_FLAT_RESPONSE_ITEMS} SELECT * FROM flat"
+
+RECENT_ITEMS_SQL = f"{WITH_FLAT_ITEMS} SELECT * FROM flat WHERE timestamp_id IS NULL OR timestamp_id >= {CUTOFF}"
+
+WINDOW_COUNTS_SQL = f"""{WITH_FLAT_ITEMS}
+SELECT listener_id, count(*) AS rows_read, count(*) FILTER (timestamp_id < {CUTOFF}) AS rows_removed,
+    rows_read - rows_removed AS rows_kept
+FROM flat GROUP BY listener_id"""
+
+RECENT_ALBUMS_SQL = f"""{WITH_FLAT_ITEMS}
+SELECT DISTINCT ON (album_id) album_id, title, release_date, track_count
+FROM flat WHERE timestamp_id >= {CUTOFF} ORDER BY fetched_at, timestamp_id DESC, listener_id, pos"""
+
+RECENT_ARTISTS_SQL = f"""{WITH_FLAT_ITEMS}
+SELECT DISTINCT ON (artist_id) artist_id, artist_name AS name, artist_url AS url
+FROM flat WHERE timestamp_id >= {CUTOFF} ORDER BY fetched_at, timestamp_id DESC, listener_id, pos"""
+
+PLAYED_ALBUMS_SQL = "SELECT * FROM stored_albums WHERE album_id IN (SELECT album_id FROM stored_plays)"
+
+UNSTORED_STAGED_PLAYS_SQL = "SELECT * FROM staged_plays ANTI JOIN stored_plays USING (listener_id, timestamp_id)"
+
+MERGED_ARTISTS_SQL = """
+SELECT *, false AS is_new FROM stored_artists
+UNION ALL (
+    SELECT DISTINCT ON (artist_id) artist_id, name, url, true
+    FROM staged_artists ANTI JOIN stored_artists USING (artist_id)
+    WHERE length(artist_id) <= 22 AND name IS NOT NULL AND url IS NOT NULL ORDER BY row_id
+)"""
+
+PLAY_CHECK_REPORT_SQL = f"""
+WITH results AS (
+    SELECT listener_id, fetched_at, unnest(['unique', 'not_null', 'fresh', 'below_cap']) AS check_name,
+        count(*) AS rows_checked,
+        unnest([
+            count(*) - count(DISTINCT [timestamp_id]), count(*) FILTER ({NULL_PLAY}),
+            count(*) FILTER (timestamp_id < {CUTOFF}), (count(*) >= 50)::BIGINT
+        ]) AS violations
+    FROM staged_plays GROUP BY listener_id, fetched_at
+)
+SELECT *, CASE WHEN violations = 0 THEN 'pass' WHEN check_name = 'below_cap' THEN 'warn' ELSE 'fail' END AS status
+FROM results"""
+
+STORED_KEY_REPORT_SQL = f"""
+{key_and_null_checks_sql('stored_plays', 'listener_id, timestamp_id', 'listener_id', 'timestamp_id')}
+UNION ALL {key_and_null_checks_sql('stored_albums', 'album_id', 'album_id')}
+UNION ALL {key_and_null_checks_sql('stored_artists', 'artist_id', 'artist_id')}"""

@@ -1,8 +1,8 @@
 """The daily load: pages in, unseen albums, artists and plays appended to the star.
 
-Everything is validated before the first write. Dimensions are written before plays, so a reader never meets a
-loaded play without its album and artist. Every write adds only unseen keys, so a load that stopped anywhere is
-finished by running it again.
+The play, album and artist rows of every page are validated before the first write. Dimensions are written before
+plays, so a reader never meets a loaded play without its album and artist. Every write adds only unseen keys, so a
+load that stopped anywhere is finished by running it again.
 """
 
 import logging
@@ -93,12 +93,14 @@ def load_responses(
 
 def load_albums(pages: DataFrame, albums: Table, rules: LoadRules = DEFAULT_RULES) -> int:
     """Only the album step of :func:`run_load`. Returns the number of albums inserted."""
-    return _load_dimension(_albums(screen_pages(pages, rules)), albums, checks.validate_albums)
+    candidates = items.project_albums(loading_items(screen_pages(pages, rules)))
+    return _load_dimension(items.dedup_albums(candidates), albums, checks.validate_albums)
 
 
 def load_artists(pages: DataFrame, artists: Table, rules: LoadRules = DEFAULT_RULES) -> int:
     """Only the artist step of :func:`run_load`. Returns the number of artists inserted."""
-    return _load_dimension(_artists(screen_pages(pages, rules)), artists, checks.validate_artists)
+    candidates = items.project_artists(loading_items(screen_pages(pages, rules)))
+    return _load_dimension(items.dedup_artists(candidates), artists, checks.validate_artists)
 
 
 def _screen(pages: DataFrame, rules: LoadRules) -> DataFrame:
@@ -119,28 +121,21 @@ def _load_screened(
     loaded_at: datetime | None,
     should_stop: Callable[[], bool] | None = None,
 ) -> LoadReport:
-    with cached(_plays(screened)) as plays, cached(_albums(screened)) as albums, cached(_artists(screened)) as artists:
-        totals, *_ = run_together(
-            star.spark,
-            [
-                lambda: _page_totals(screened),
-                lambda: checks.require_passing({"plays": checks.validate_plays(plays, rules)}),
-                lambda: checks.require_passing({"albums": checks.validate_albums(albums)}),
-                lambda: checks.require_passing({"artists": checks.validate_artists(artists)}),
-            ],
-        )
-        albums_inserted, artists_inserted, *_ = run_together(
-            star.spark,
-            [
-                lambda: star.albums.append_new(albums),
-                lambda: star.artists.append_new(artists),
-                lambda: _set_aside_rejected(screened, star, totals.rejected),
-                lambda: _warn_of_saturated(screened, star, totals.saturated),
-            ],
-        )
-        if should_stop and should_stop():
-            raise LoadStopped("stopped after the dimensions; run the load again to insert its plays")
-        plays_inserted = star.plays.append_new(stamp_inserted(plays, loaded_at, rules), totals.play_dates)
+    totals = _page_totals(screened)
+    kept = loading_items(screened)
+    albums_inserted, artists_inserted, *_ = run_together(
+        star.spark,
+        [
+            lambda: star.albums.append_new(items.dedup_albums(items.project_albums(kept))),
+            lambda: star.artists.append_new(items.dedup_artists(items.project_artists(kept))),
+            lambda: _set_aside_rejected(screened, star, totals.rejected),
+            lambda: _warn_of_saturated(screened, star, totals.saturated),
+        ],
+    )
+    if should_stop and should_stop():
+        raise LoadStopped("stopped after the dimensions; run the load again to insert its plays")
+    plays = stamp_inserted(items.dedup_plays(items.project_plays(kept)), loaded_at, rules)
+    plays_inserted = star.plays.append_new(plays, totals.play_dates)
     report = LoadReport(
         totals.pages, totals.rejected, totals.saturated, plays_inserted, albums_inserted, artists_inserted
     )
@@ -150,23 +145,12 @@ def _load_screened(
 
 def _load_dimension(candidates: DataFrame, table: Table, validate: Callable[[DataFrame], DataFrame]) -> int:
     with cached(candidates):
-        checks.require_passing({table.spec.name: validate(candidates)})
+        checks.require_passing(validate(candidates))
         return table.append_new(candidates)
 
 
-def _plays(screened: DataFrame) -> DataFrame:
-    return items.dedup_plays(items.project_plays(loading_items(screened)))
-
-
-def _albums(screened: DataFrame) -> DataFrame:
-    return items.dedup_albums(items.project_albums(loading_items(screened)))
-
-
-def _artists(screened: DataFrame) -> DataFrame:
-    return items.dedup_artists(items.project_artists(loading_items(screened)))
-
-
 def _page_totals(screened: DataFrame) -> _PageTotals:
+    """Count the verdicts. As the load's first action, this judges every page before anything is written."""
     pages = screened.selectExpr(
         *PAGE_KEY,
         "status",

@@ -2,7 +2,6 @@
 
 from playledger.operators.queries_sql import (
     CUTOFF,
-    FLAT_ITEMS_CTES,
     NULL_ALBUM,
     NULL_ARTIST,
     NULL_PLAY,
@@ -11,6 +10,7 @@ from playledger.operators.queries_sql import (
     UNFIT_ALBUM,
     UNFIT_PLAY,
     WITH_FLAT_ITEMS,
+    WITH_FLAT_RESPONSE_ITEMS,
     release_date_sql,
 )
 
@@ -95,29 +95,7 @@ SELECT timezone('UTC', fetched_at)::DATE AS run_date,
     count(*) FILTER (kind = 'artist') AS artists_inserted
 FROM happenings GROUP BY ALL"""
 
-
-def _json_integer_sql(path: str) -> str:
-    return f"IF(json_type(i, '{path}') IN ('BIGINT', 'UBIGINT'), TRY_CAST(i ->> '{path}' AS INT), NULL)"
-
-
-PLAYS_INSERTED_FROM_JSON_SQL = f"""
-WITH answers AS (SELECT DISTINCT listener_id, fetched_at, IF(json_valid(body), body, NULL) AS body FROM raw_responses),
-fetches AS (
-    SELECT listener_id, fetched_at, [
-        struct_pack(played_at := (i ->> '$.played_at'), track := struct_pack(
-            id := (i ->> '$.track.id'), name := (i ->> '$.track.name'),
-            popularity := {_json_integer_sql('$.track.popularity')},
-            artists := [struct_pack(
-                id := (i ->> '$.track.artists[0].id'),
-                external_urls := map(['web'], [(i ->> '$.track.artists[0].external_urls.web')]))],
-            album := struct_pack(
-                id := (i ->> '$.track.album.id'), name := (i ->> '$.track.album.name'),
-                release_date := (i ->> '$.track.album.release_date'),
-                total_tracks := {_json_integer_sql('$.track.album.total_tracks')},
-                artists := [struct_pack(name := (i ->> '$.track.album.artists[0].name'))])))
-        FOR i IN json_extract(body, '$.items[*]')] AS items
-    FROM answers WHERE json_type(body, '$.items') = 'ARRAY'
-), {FLAT_ITEMS_CTES}, {LOAD_CTES}
+PLAYS_INSERTED_FROM_JSON_SQL = f"""{WITH_FLAT_RESPONSE_ITEMS}, {LOAD_CTES}
 SELECT {STORED_PLAY_COLUMNS}, fetched_at FROM new_plays"""
 
 STAR_ROW_COUNTS_SQL = f"""

@@ -18,7 +18,7 @@ from playledger.sources.star import Star
 from playledger.sources.tables import DateLayout, Table, TableSpec
 from playledger.streaming.feed import is_on_time
 from playledger.streaming.runner import start_batches
-from playledger.workspace import cached, materialize
+from playledger.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -113,12 +113,10 @@ class CapAlerts:
             .groupBy(*_CYCLE, "played_at")
             .agg(F.min("received_at").alias("received_at"), F.bool_or("is_held").alias("is_held"))
         )
-        earliest = materialize(top_per_key(plays, _CYCLE, ["received_at", "played_at"], self.rules.cap), "counted")
-        reached = earliest.where(F.col("rank") == self.rules.cap).withColumnRenamed("received_at", "alerted_at")
-        alerted, _ = run_together(
-            batch.sparkSession,
-            [lambda: self.alerts.append_new(reached, span), lambda: self.counted.append(earliest.where("NOT is_held"))],
-        )
+        with cached(top_per_key(plays, _CYCLE, ["received_at", "played_at"], self.rules.cap)) as earliest:
+            reached = earliest.where(F.col("rank") == self.rules.cap).withColumnRenamed("received_at", "alerted_at")
+            alerted = self.alerts.append_new(reached, span)
+            self.counted.append(earliest.where("NOT is_held"))
         if alerted:
             logger.warning("batch %d: %d listeners have filled a page and need an extra fetch", batch_id, alerted)
 
