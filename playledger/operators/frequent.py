@@ -28,6 +28,8 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
         values.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"), F.count("*").alias("total"))
+        # Ungrouped, the merge would also run on no sketches at all, and fail.
+        .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("total").alias("total"))
     )
     items = sketches.selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))", "total")

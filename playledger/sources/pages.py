@@ -11,3 +11,11 @@ READ_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST"}}
 def read_pages(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Read pages from Parquet or JSON-lines files. Members that the load does not use are never decoded."""
     return spark.read.load(path, format=file_format, schema=PAGES, **READ_OPTIONS[file_format])
+
+
+def stream_pages(
+    spark: SparkSession, path: str, file_format: str = "parquet", files_per_batch: int | None = None
+) -> DataFrame:
+    """Read the files of a landing folder as a stream, oldest first and each once."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.load(path, format=file_format, schema=PAGES, **READ_OPTIONS[file_format], **limit)
