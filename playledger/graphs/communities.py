@@ -8,7 +8,7 @@ so the same graph always gives the same communities.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.graphs.edges import both_directions, compose, contract, name_groups
+from playledger.graphs.edges import both_directions, compose, contract, merge_parallel, name_groups
 from playledger.operators.lookup import hot_keys, lookup, salted_join
 from playledger.workspace import materialize, materialize_and_measure
 
@@ -22,7 +22,7 @@ def louvain(edges: DataFrame, tolerance: float = 0.02, max_levels: int = 10, max
     Gives per ``node`` its community's smallest node as ``group_id`` and its size as ``group_size``. Passes and levels
     end once they promise less modularity than ``tolerance``.
     """
-    undirected = _merge_parallel(both_directions(edges.where("source != target")))
+    undirected = merge_parallel(both_directions(edges.where("source != target")))
     edges, totals = materialize_and_measure(undirected, "edges", volume=F.sum("weight"))
     degrees = edges.selectExpr("source AS node", "weight AS degree")
     levels = []
@@ -32,14 +32,10 @@ def louvain(edges: DataFrame, tolerance: float = 0.02, max_levels: int = 10, max
         levels.append(labels)
         if gain < tolerance or len(levels) == max_levels:
             return name_groups(compose(levels))
-        edges = materialize(_merge_parallel(contract(edges, labels)), "edges")
+        edges = materialize(merge_parallel(contract(edges, labels)), "edges")
         degrees = labels.selectExpr("label AS node", "degree")
 
 
-def _merge_parallel(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-
-
 def _settle(
     edges: DataFrame, labels: DataFrame, total_volume: int, tolerance: float, max_passes: int
 ) -> tuple[DataFrame, float]:

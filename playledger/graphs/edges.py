@@ -19,6 +19,11 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.selectExpr(ends, *others)
 
 
+def merge_parallel(edges: DataFrame) -> DataFrame:
+    """One edge per ``source`` and ``target``, with the sum of their ``weight``."""
+    return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+
+
 def contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends of every edge by their labels, dropping the edges that stay within one label."""
     others = [name for name in edges.columns if name not in ("source", "target")]

@@ -1,62 +1,51 @@
 """A vector per track, learned from the company in which it is played.
 
-Tracks played within a few steps of each other in a session are counted as company, nearer ones for more. Implicit
-ALS then factorises that matrix. Its factors stay distributed, whereas Word2Vec needs the whole vocabulary in one JVM.
+Tracks played within a few steps of each other in a session count as company, nearer ones for more. Every track
+starts from a pseudo-random vector and repeatedly takes the normalised weighted mean of its company's (Cleora;
+Rychalska et al., 2021). Each iteration is a join and a sum, so the vectors stay distributed, whereas Word2Vec needs
+the whole vocabulary in one JVM.
 """
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.graphs.edges import both_directions, contract
-from playledger.operators.ranking import number_in_order
+from playledger.graphs.edges import both_directions, merge_parallel
+from playledger.operators.lookup import hot_keys, salted_join
 from playledger.operators.sequences import consecutive_plays
-from playledger.workspace import materialize, materialize_and_measure
+from playledger.workspace import materialize
 
-_PAIRS_PER_BLOCK = 5_000_000
-_NUMBERING_BLOCKS = 4096
+# A track keeps some of its own vector. Two tracks with no other company would otherwise just swap theirs.
+_OWN_WEIGHT = 0.15
 
 
-def track_embeddings(
-    plays: DataFrame, dimensions: int = 32, reach: int = 3, iterations: int = 8, seed: int = 0
-) -> DataFrame:
+def track_company(plays: DataFrame, reach: int) -> DataFrame:
+    """The symmetric graph of tracks played within ``reach`` steps of each other, each also linked to itself."""
+    steps = consecutive_plays(plays, "track_id", reach).where("previous != track_id")
+    pairs = both_directions(steps.selectExpr("previous AS source", "track_id AS target", "1 / distance AS weight"))
+    with_own = f"stack(2, target, weight, source, weight * {_OWN_WEIGHT}) AS (target, weight)"
+    return merge_parallel(pairs.selectExpr("source", with_own))
+
+
+def track_embeddings(plays: DataFrame, dimensions: int = 32, reach: int = 3, iterations: int = 5) -> DataFrame:
     """Per track its ``plays`` and an ``embedding`` of unit length, so that a dot product is a cosine.
 
-    A track that was never played in company has nothing to learn from and gets the zero vector.
+    More ``iterations`` stress broad scenes over close neighbours. A track that was never played in company has
+    nothing to learn from and gets the zero vector.
     """
-    counts = plays.dropna(subset="track_id").groupBy("track_id").agg(F.count("*").alias("plays"))
-    block = F.pmod(F.hash("track_id"), F.lit(_NUMBERING_BLOCKS))
-    tracks = materialize(number_in_order(counts, [], block, ["track_id"], "id"), "tracks")
-
-    steps = consecutive_plays(plays, "track_id", reach)
-    steps = steps.selectExpr("previous AS source", "track_id AS target", "1 / distance AS weight").dropna()
-    company = both_directions(contract(_summed(steps), tracks.selectExpr("track_id AS node", "id AS label")))
-    company, totals = materialize_and_measure(_summed(company), "company", pairs=F.count("*"))
-
-    zeros = F.array_repeat(F.lit(0).cast("float"), dimensions)
-    if not totals["pairs"]:
-        return tracks.select("track_id", "plays", zeros.alias("embedding"))
-    blocks = max(plays.sparkSession.sparkContext.defaultParallelism, totals["pairs"] // _PAIRS_PER_BLOCK)
-    factorisation = ALS(
-        userCol="source",
-        itemCol="target",
-        ratingCol="weight",
-        implicitPrefs=True,
-        rank=dimensions,
-        maxIter=iterations,
-        alpha=40.0,
-        regParam=0.1,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=seed,
-    )
-    factors = factorisation.fit(company.withColumn("weight", F.log1p("weight"))).userFactors
-    vectors = factors.selectExpr("*", "sqrt(aggregate(features, 0D, (sum, x) -> sum + x * x)) AS length").selectExpr(
-        "id", "IF(length > 0, transform(features, x -> float(x / length)), NULL) AS vector"
+    company = materialize(track_company(plays, reach), "company")
+    hot = hot_keys(company, ["target"])
+    tracks = plays.dropna(subset="track_id").groupBy("track_id").agg(F.count("*").alias("plays"))
+
+    axes = range(dimensions)
+    sums = [F.expr(f"sum(weight * vector[{axis}]) AS x{axis}") for axis in axes]
+    length = f"sqrt({' + '.join(f'x{axis} * x{axis}' for axis in axes)}) AS length"
+    normalised = f"array({', '.join(f'float(x{axis} / length)' for axis in axes)}) AS vector"
+
+    noise = f"transform(sequence(1, {dimensions}), axis -> float(xxhash64(track_id, axis) / pow(2, 63))) AS vector"
+    vectors = tracks.selectExpr("track_id AS target", noise)
+    for _ in range(iterations):
+        summed = salted_join(company, vectors, ["target"], hot).groupBy("source").agg(*sums)
+        vectors = materialize(summed.selectExpr("*", length).selectExpr("source AS target", normalised), "vectors")
+    return tracks.join(vectors.withColumnRenamed("target", "track_id"), "track_id", "left").selectExpr(
+        "track_id", "plays", f"coalesce(vector, array_repeat(0F, {dimensions})) AS embedding"
     )
-    embedded = tracks.join(vectors, "id", "left").select("track_id", "plays", F.coalesce("vector", zeros).alias("embedding"))
-    return materialize(embedded, "embeddings")
-
-
-def _summed(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("source", "target").agg(F.sum("weight").alias("weight"))

@@ -44,8 +44,16 @@ def hourly_profiles(plays: DataFrame, min_plays: int) -> DataFrame:
 
 def segment_listeners(plays: DataFrame, segments: int = 4, min_plays: int = 20, restarts: int = 6) -> Segmentation:
     """Cluster the :func:`hourly_profiles`, keeping the tightest of several seeded k-means runs."""
-    profiles, totals = materialize_and_measure(hourly_profiles(plays, min_plays), "profiles", listeners=F.count("*"))
-    assigned = _assign(profiles, totals["listeners"], segments, restarts)
+    profiles, totals = materialize_and_measure(
+        hourly_profiles(plays, min_plays),
+        "profiles",
+        listeners=F.count("*"),
+        differ=F.min("profile") != F.max("profile"),
+    )
+    if totals["differ"]:
+        assigned = _assign(profiles, totals["listeners"], segments, restarts)
+    else:
+        assigned = profiles.withColumn("segment", F.lit(0))
     means = ", ".join(f"avg(profile[{hour}])" for hour in _HOURS)
     centres = assigned.groupBy("segment").agg(F.count("*").alias("listeners"), F.expr(f"array({means}) AS mean_profile"))
     centres = materialize(centres, "segments")
@@ -57,8 +65,6 @@ def segment_listeners(plays: DataFrame, segments: int = 4, min_plays: int = 20,
 
 
 def _assign(profiles: DataFrame, listeners: int, segments: int, restarts: int) -> DataFrame:
-    if not listeners:
-        return profiles.withColumn("segment", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector("profile"))
     # The seeding samples partition by partition, so the layout must depend on nothing but the listeners.
     partitions = max(_FEWEST_PARTITIONS, math.ceil(listeners / _LISTENERS_PER_PARTITION))

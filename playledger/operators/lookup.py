@@ -12,6 +12,9 @@ from playledger.operators.sizing import fits_broadcast, shuffle_partitions
 # Keys below this share are left to adaptive execution. It bounds the list of hot keys at 20,000 numbers.
 _SMALLEST_HOT_SHARE = 1e-4
 
+# Salts are hashed onto the partitions, so a handful of them would pile up unevenly.
+_FEWEST_SALTS = 1024
+
 JoinType = Literal["left", "inner", "left_semi", "left_anti"]
 
 
@@ -52,7 +55,7 @@ def salted_join(
     """
     if not hot:
         return facts.join(dimension, list(keys), how)
-    salts = shuffle_partitions(facts.sparkSession)
+    salts = max(shuffle_partitions(facts.sparkSession), _FEWEST_SALTS)
     is_hot = F.xxhash64(*keys).isin(*hot)
     spread = F.when(is_hot, F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(0)
     copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))

@@ -177,18 +177,32 @@ def test_fewer_distinct_profiles_than_segments_are_no_error(spark):
     assert rows_of(segments.segment_listeners(plays_of(spark, plays)).members) == [(20, 20, 9, 0, 0), (21, 21, 9, 0, 0)]
 
 
-def test_embeddings_tell_held_out_neighbours_from_random_tracks(spark, small_dir):
-    training = read_input(spark, small_dir, "stored_plays").where("month(timestamp_id) < 12")
+def held_out_accuracy(spark, data_dir):
+    """How often a December neighbour lies closer than a random track: by embeddings, and by having the same artist."""
+    training = read_input(spark, data_dir, "stored_plays").where("month(timestamp_id) < 12")
     vectors = {track: np.array(vector) for track, _, vector in rows_of(embeddings.track_embeddings(training))}
+    artists = dict(sql_rows(data_dir, "SELECT track_id, min(artist_id) FROM stored_plays GROUP BY track_id"))
     december = """
         SELECT track_id, lag(track_id) OVER w AS previous FROM stored_plays WHERE month(timestamp_id) = 12
         WINDOW w AS (PARTITION BY listener_id ORDER BY timestamp_id)
         QUALIFY previous != track_id AND timestamp_id < lag(timestamp_id) OVER w + INTERVAL 30 MINUTE"""
-    pairs = [pair for pair in sql_rows(small_dir, december) if set(pair) <= vectors.keys()]
+    pairs = [pair for pair in sql_rows(data_dir, december) if all(track in vectors for track in pair)]
     strangers = random.Random(0).sample([second for _, second in pairs], len(pairs))
 
-    closer = [vectors[a] @ vectors[b] > vectors[a] @ vectors[stranger] for (a, b), stranger in zip(pairs, strangers)]
-    assert np.mean(closer) > 0.8
+    def accuracy(closeness):
+        margins = [closeness(a, b) - closeness(a, stranger) for (a, b), stranger in zip(pairs, strangers)]
+        return (np.sign(margins).mean() + 1) / 2
+
+    return accuracy(lambda a, b: vectors[a] @ vectors[b]), accuracy(lambda a, b: artists[a] == artists[b])
+
+
+def test_embeddings_tell_held_out_neighbours_from_random_tracks(spark, medium_dir):
+    assert held_out_accuracy(spark, medium_dir)[0] > 0.8
+
+
+def test_embeddings_beat_matching_by_artist_even_on_little_data(spark, small_dir):
+    learned, by_artist = held_out_accuracy(spark, small_dir)
+    assert learned > by_artist + 0.1
 
 
 def test_embeddings_have_unit_length_or_none_without_company(spark):

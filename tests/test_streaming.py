@@ -168,13 +168,12 @@ def test_either_a_play_or_its_page_may_arrive_first(spark, feed, pages, location
 
 def test_state_is_evicted_by_arrival_time_and_not_by_a_play_from_the_future(spark, feed, location):
     job = views.LiveSessions(spark, location)
-    feed.land(delivery(1, NOON, NOON), delivery(2, NOON + 900 * DAY, NOON, listener_id=2))
-    run(job.start(feed.stream))
-    for day in (5, 6):
-        feed.land(delivery(day, NOON + (day - 1) * DAY, NOON + day * DAY))
+    for day in (1, 5, 6):
+        arrival = NOON + day * DAY
+        feed.land(delivery(day, arrival - DAY, arrival), delivery(-day, arrival + 900 * DAY, arrival, listener_id=2))
         progress = run(job.start(feed.stream)).lastProgress
 
-    assert job.table.read().count() == 4
+    assert job.table.read().count() == 6
     assert datetime.fromisoformat(progress["eventTime"]["watermark"]) == NOON + 4 * DAY - DISORDER
     assert [state["numRowsRemoved"] for state in progress["stateOperators"]] == [1]
 
