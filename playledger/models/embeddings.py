@@ -12,40 +12,53 @@ from pyspark.sql import functions as F
 from playledger.graphs.edges import both_directions, merge_parallel
 from playledger.operators.lookup import hot_keys, salted_join
 from playledger.operators.sequences import consecutive_plays
-from playledger.workspace import materialize
+from playledger.workspace import materialize, materialize_and_measure
 
 # A track keeps some of its own vector. Two tracks with no other company would otherwise just swap theirs.
 _OWN_WEIGHT = 0.15
 
 
-def track_company(plays: DataFrame, reach: int) -> DataFrame:
-    """The symmetric graph of tracks played within ``reach`` steps of each other, each also linked to itself."""
-    steps = consecutive_plays(plays, "track_id", reach).where("previous != track_id")
-    pairs = both_directions(steps.selectExpr("previous AS source", "track_id AS target", "1 / distance AS weight"))
-    with_own = f"stack(2, target, weight, source, weight * {_OWN_WEIGHT}) AS (target, weight)"
-    return merge_parallel(pairs.selectExpr("source", with_own))
-
-
 def track_embeddings(plays: DataFrame, dimensions: int = 32, reach: int = 3, iterations: int = 5) -> DataFrame:
     """Per track its ``plays`` and an ``embedding`` of unit length, so that a dot product is a cosine.
 
     More ``iterations`` stress broad scenes over close neighbours. A track that was never played in company has
     nothing to learn from and gets the zero vector.
     """
-    company = materialize(track_company(plays, reach), "company")
+    # The graph is keyed by 64-bit hashes, which join several times faster than the ids.
+    plays = plays.withColumn("node", F.when(F.isnotnull("track_id"), F.xxhash64("track_id")))
+    company = materialize(_company(plays, reach), "company")
     hot = hot_keys(company, ["target"])
-    tracks = plays.dropna(subset="track_id").groupBy("track_id").agg(F.count("*").alias("plays"))
 
     axes = range(dimensions)
-    sums = [F.expr(f"sum(weight * vector[{axis}]) AS x{axis}") for axis in axes]
-    length = f"sqrt({' + '.join(f'x{axis} * x{axis}' for axis in axes)}) AS length"
-    normalised = f"array({', '.join(f'float(x{axis} / length)' for axis in axes)}) AS vector"
-
-    noise = f"transform(sequence(1, {dimensions}), axis -> float(xxhash64(track_id, axis) / pow(2, 63))) AS vector"
-    vectors = tracks.selectExpr("track_id AS target", noise)
+    noise = f"transform(sequence(1, {dimensions}), axis -> float(xxhash64(target, axis) / pow(2, 63))) AS vector"
+    vectors = company.where("source = target").selectExpr("target", noise)
+    sums = [F.expr(f"sum(weight * vector[{axis}])") for axis in axes]
     for _ in range(iterations):
-        summed = salted_join(company, vectors, ["target"], hot).groupBy("source").agg(*sums)
-        vectors = materialize(summed.selectExpr("*", length).selectExpr("source AS target", normalised), "vectors")
-    return tracks.join(vectors.withColumnRenamed("target", "track_id"), "track_id", "left").selectExpr(
+        vectors = _unit_vectors(salted_join(company, vectors, ["target"], hot).groupBy("source").agg(*sums))
+    vectors, centre = materialize_and_measure(vectors, "vectors", **{f"x{n}": F.expr(f"avg(vector[{n}])") for n in axes})
+
+    # Averaging pulls all vectors the same way. Without that common part, unrelated tracks have a cosine near zero.
+    centred = (f"vector[{axis}] - ({centre[f'x{axis}'] or 0}D)" for axis in axes)
+    embedded = _unit_vectors(vectors.selectExpr("target", *centred)).withColumnRenamed("target", "node")
+    tracks = plays.dropna(subset="track_id").groupBy("track_id", "node").agg(F.count("*").alias("plays"))
+    return tracks.join(embedded, "node", "left").selectExpr(
         "track_id", "plays", f"coalesce(vector, array_repeat(0F, {dimensions})) AS embedding"
     )
+
+
+def _company(plays: DataFrame, reach: int) -> DataFrame:
+    """The symmetric graph of tracks played within ``reach`` steps of each other, each also linked to itself."""
+    steps = consecutive_plays(plays, "node", reach).where("previous != node")
+    pairs = both_directions(steps.selectExpr("previous AS source", "node AS target", "1 / distance AS weight"))
+    with_own = f"inline(array(struct(target, weight), struct(source AS target, weight * {_OWN_WEIGHT} AS weight)))"
+    return merge_parallel(pairs.selectExpr("source", with_own))
+
+
+def _unit_vectors(rows: DataFrame) -> DataFrame:
+    """From a node followed by one column per axis, to ``target`` and its ``vector`` of length 1."""
+    axes = [f"x{axis}" for axis in range(len(rows.columns) - 1)]
+    return (
+        rows.toDF("target", *axes)
+        .selectExpr("*", f"greatest(sqrt({' + '.join(f'{x} * {x}' for x in axes)}), 1e-30) AS length")
+        .selectExpr("target", f"array({', '.join(f'float({x} / length)' for x in axes)}) AS vector")
+    )

@@ -46,9 +46,9 @@ def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trending_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most played artists of each 24-hour window, with a window starting every six hours."""
-    job = views.TrendingArtists(spark, new_folder(spark, "live"), read_input(spark, data_dir, "stored_artists"))
+    job = views.TrendingArtists(spark, new_folder(spark, "live"))
     replay(job.start, feed=_feed(spark, data_dir))
-    return job.table.read()
+    return job.read(read_input(spark, data_dir, "stored_artists"))
 
 
 def stream_listener_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ SESSIONS = TableSpec(
 )
 TRENDING = TableSpec(
     "trending_artists",
-    record(window_start=INSTANT, rank=INT, artist_id=TEXT, artist_name=TEXT, plays=BIGINT),
+    record(window_start=INSTANT, rank=INT, artist_id=TEXT, plays=BIGINT),
     ("window_start", "rank"),
     DateLayout("start_date", "window_start"),
 )
@@ -67,9 +67,8 @@ class LiveSessions:
     def add_plays(self, new_plays: DataFrame, batch_id: int) -> None:
         """Merge plays that no earlier batch held with the sessions that they can reach."""
         with cached(session_slots(new_plays, "played_at", self.gap).drop("slot")) as slots:
-            reach = slots.groupBy("listener_id").agg(shifted(F.min("started_at"), -self.gap).alias("reach"))
-            recent = self.table.read(DateSpan(date_span(reach, "reach").first, date.max), before_batch=batch_id)
-            held = recent.join(reach, "listener_id").where("ended_at > reach").drop("reach")
+            reach = date_span(slots.select(shifted("started_at", -self.gap).alias("reach")), "reach")
+            held = self.table.read(DateSpan(reach.first, date.max), before_batch=batch_id)
             spans = slots.withColumn("is_held", F.lit(False)).unionByName(held.withColumn("is_held", F.lit(True)))
 
             # A session takes the row of its first span. The rows of the other held spans in it are removed.
@@ -88,15 +87,7 @@ class LiveSessions:
 class TrendingArtists:
     """Keeps ``trending_artists``: the most played artists of each sliding window, open ones included."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        artists: DataFrame,
-        rules: LoadRules = DEFAULT_RULES,
-        limit: int = 10,
-    ) -> None:
-        self.artists = artists.selectExpr("artist_id", "name AS artist_name")
+    def __init__(self, spark: SparkSession, location: str, rules: LoadRules = DEFAULT_RULES, limit: int = 10) -> None:
         self.rules = rules
         self.limit = limit
         self.table = UpsertTable(spark, location, TRENDING)
@@ -117,10 +108,21 @@ class TrendingArtists:
         """Counts only rise, so a window's new chart lies within its old one and the top of its changed counts."""
         with cached(self._chart(changed_counts).drop("rank")) as risers:
             charted = self.table.read(date_span(risers, "window_start"), before_batch=batch_id)
-            touched = charted.join(risers, "window_start", "left_semi").select(risers.columns)
-            counts = risers.union(touched).groupBy("window_start", "artist_id").agg(F.max("plays").alias("plays"))
-            names = restrict_to_plays(self.artists, counts, ARTIST_KEY)
-            self.table.upsert(self._chart(counts).join(names, "artist_id", "left"), batch_id)
+            counts = (
+                risers.withColumn("has_risen", F.lit(True))
+                .unionByName(charted.drop("rank").withColumn("has_risen", F.lit(False)))
+                .groupBy("window_start", "artist_id")
+                .agg(F.max("plays").alias("plays"), F.bool_or("has_risen").alias("has_risen"))
+            )
+            has_changed = F.bool_or("has_risen").over(Window.partitionBy("window_start"))
+            self.table.upsert(self._chart(counts).withColumn("has_changed", has_changed).where("has_changed"), batch_id)
+
+    def read(self, artists: DataFrame) -> DataFrame:
+        """The charts so far, with the names that ``artists`` holds now."""
+        charts = self.table.read()
+        return charts.join(restrict_to_plays(artists, charts, ARTIST_KEY), "artist_id", "left").selectExpr(
+            "window_start", "rank", "artist_id", "name AS artist_name", "plays"
+        )
 
     def _chart(self, counts: DataFrame) -> DataFrame:
         return top_per_key(counts, ["window_start"], [F.desc("plays"), "artist_id"], self.limit)
@@ -177,10 +179,8 @@ class PlayCaptures:
 
     def start(self, feed: DataFrame, pages: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start or resume the job. Pages must arrive in order of ``fetched_at``."""
-        captures = (
-            pages.select(*PAGE_KEY, F.explode(F.transform("items.played_at", parse_played_at)).alias("played_at"))
-            .where(F.col("fetched_at").between(F.col("played_at"), shifted("played_at", self.rules.lookback)))
-        )
+        items = pages.select(*PAGE_KEY, F.explode(F.transform("items.played_at", parse_played_at)).alias("played_at"))
+        captures = items.where(F.col("fetched_at").between(items.played_at, shifted("played_at", self.rules.lookback)))
         plays = feed.where(is_on_time(self.rules)).select(*FEED_PLAY_KEY)
         sightings = captures.unionByName(plays, allowMissingColumns=True)
         matches = (

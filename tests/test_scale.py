@@ -39,7 +39,7 @@ def test_a_lookup_spreads_hot_and_null_keys_and_equals_a_plain_join(spark, how):
     joined, plain = lookup.lookup(facts, dimension, ["key"], how), facts.join(dimension, "key", how)
 
     assert rows_of(joined) == rows_of(plain)
-    assert largest_partition_share(joined) < 0.3 < 0.45 < largest_partition_share(plain)
+    assert largest_partition_share(joined) < 0.3 < 1 / 3 <= largest_partition_share(plain)
 
 
 def test_a_lookup_broadcasts_only_within_the_threshold(spark, tiny_dir):

@@ -130,14 +130,15 @@ def test_a_delayed_play_joins_two_sessions(spark, feed, location):
 
 
 def test_an_artist_off_the_chart_keeps_their_count_and_can_overtake(spark, feed, location):
-    job = views.TrendingArtists(spark, location, literal_rows(spark, [("b", "Bo", None)], schemas.ARTISTS), limit=1)
+    job = views.TrendingArtists(spark, location, limit=1)
+    artists = literal_rows(spark, [("b", "Bo", None)], schemas.ARTISTS)
     feed.land(delivery(1, NOON, NOON, artist_id="a"), delivery(2, NOON, NOON, artist_id="b"))
     run(job.start(feed.stream))
-    assert rows_of(job.table.read(), "artist_id", "artist_name", "plays") == [("a", None, 1)] * 4
+    assert rows_of(job.read(artists), "artist_id", "artist_name", "plays") == [("a", None, 1)] * 4
 
     feed.land(delivery(3, NOON, NOON + HOUR, artist_id="a"), delivery(4, NOON + HOUR, NOON + HOUR, artist_id="b"))
     run_last_batch_twice(location, job.start, feed.stream)
-    assert rows_of(job.table.read()) == [(NOON - hours * HOUR, 1, "b", "Bo", 2) for hours in (18, 12, 6, 0)]
+    assert rows_of(job.read(artists)) == [(NOON - hours * HOUR, 1, "b", "Bo", 2) for hours in (18, 12, 6, 0)]
 
 
 def test_totals_count_nothing_twice_and_survive_compaction(spark, feed, location):
@@ -175,7 +176,8 @@ def test_state_is_evicted_by_arrival_time_and_not_by_a_play_from_the_future(spar
 
     assert job.table.read().count() == 6
     assert datetime.fromisoformat(progress["eventTime"]["watermark"]) == NOON + 4 * DAY - DISORDER
-    assert [state["numRowsRemoved"] for state in progress["stateOperators"]] == [1]
+    assert progress["numInputRows"] == 4
+    assert [state["numRowsTotal"] for state in progress["stateOperators"]] == [5]
 
 
 def test_a_continuous_job_picks_up_rows_while_it_runs(spark, feed, location):
