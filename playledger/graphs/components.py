@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.graphs.edges import both_directions, compose, contract, name_groups
+from playledger.operators.lookup import lookup
+from playledger.operators.ranking import first_per_key
 from playledger.workspace import materialize, materialize_and_measure
 
 
@@ -33,11 +35,32 @@ def collaboration_components(pages: DataFrame) -> DataFrame:
     """Per credited artist: the network that shared credits put them in, its size, and their direct collaborators."""
     credits = pages.select(F.explode("items.track.artists").alias("artists"))
     lineups = credits.selectExpr("sort_array(array_distinct(array_compact(artists.id))) AS lineup").distinct()
-    members = materialize(lineups, "lineups").selectExpr("explode(lineup) AS node", "lineup")
+    members = lineups.withColumn("lineup_id", F.monotonically_increasing_id()).selectExpr(
+        "lineup_id", "array_size(lineup) AS size", "get(lineup, 0) AS first", "explode(lineup) AS node"
+    )
+    members = materialize(members, "lineup-members")
 
     # A link from each member to the first connects a lineup; its full set of pairs is not needed for that.
-    links = members.selectExpr("node AS source", "lineup[0] AS target")
+    links = members.selectExpr("node AS source", "first AS target")
     networks = connected_components(members.select("node").distinct(), links)
-    partners = members.selectExpr("node", "explode(lineup) AS partner")
-    collaborators = partners.groupBy("node").agg(F.expr("count(DISTINCT partner) - 1 AS collaborators"))
-    return networks.join(collaborators, "node").toDF("artist_id", "component_id", "component_size", "collaborators")
+    return networks.join(_collaborators(members), "node").toDF(
+        "artist_id", "component_id", "component_size", "collaborators"
+    )
+
+
+def _collaborators(members: DataFrame) -> DataFrame:
+    """Count each node's distinct fellow members.
+
+    Those of its largest lineup are known from that lineup's size, so a choir of thousands is never paired up. Only
+    the members of a node's smaller lineups are listed, to see whom they add.
+    """
+    largest = first_per_key(members, ["node"], [F.negative("size"), "lineup_id"])
+    largest = largest.selectExpr("node", "lineup_id AS largest_id", "size AS largest_size")
+    smaller = lookup(members, largest, ["node"], "inner").where("lineup_id != largest_id")
+    added = (
+        lookup(smaller, members.selectExpr("lineup_id", "node AS partner"), ["lineup_id"], "inner", skew_of=members)
+        .join(members.selectExpr("lineup_id AS largest_id", "node AS partner"), ["largest_id", "partner"], "left_anti")
+        .groupBy("node")
+        .agg(F.count_distinct("partner").alias("added"))
+    )
+    return largest.join(added, "node", "left").selectExpr("node", "largest_size - 1 + coalesce(added, 0)")

@@ -1,5 +1,6 @@
 """Joining many rows to the one row that describes their key, when a few keys may hold most of the rows."""
 
+import re
 from collections.abc import Sequence
 from typing import Literal
 
@@ -57,7 +58,9 @@ def salted_join(
         return facts.join(dimension, list(keys), how)
     salts = max(shuffle_partitions(facts.sparkSession), _FEWEST_SALTS)
     is_hot = F.xxhash64(*keys).isin(*hot)
-    spread = F.when(is_hot, F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(0)
+    # A row recomputed after an executor is lost must get the same salt, and a floating-point sum may differ then.
+    exact_columns = [name for name, data_type in facts.dtypes if not re.search("float|double|map<", data_type)]
+    spread = F.when(is_hot, F.pmod(F.hash(*exact_columns), F.lit(salts))).otherwise(0)
     copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     salted = facts.withColumn("_salt", spread)
     return salted.join(dimension.withColumn("_salt", F.explode(copies)), [*keys, "_salt"], how).drop("_salt")

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+_STORED_BYTES_PER_PARTITION = 32 * 2**20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, the one on which it chooses a join strategy. Runs no job."""
@@ -17,3 +19,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that read a shuffle before adaptive execution merges small ones."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(spark: SparkSession, stored_bytes: int) -> int:
+    """:func:`shuffle_partitions`, or fewer if that much data needs fewer to keep every core busy."""
+    needed = max(spark.sparkContext.defaultParallelism, stored_bytes // _STORED_BYTES_PER_PARTITION)
+    return min(needed, shuffle_partitions(spark))

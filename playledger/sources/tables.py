@@ -133,9 +133,11 @@ class Table:
         if layout:
             typed = typed.withColumn(layout.column, layout.value(typed))
         # Rebalancing merges small partitions into few files and splits a busy date over many writers.
+        if grouping := partition_by or self.spec.key:
+            typed = typed.hint("rebalance", *grouping)
         written = Observation()
-        sized = typed.hint("rebalance", *partition_by).observe(written, F.count("*").alias("rows"))
-        sized.write.option(_MARK_SUCCESS, "true").parquet(folder, mode="append", partitionBy=partition_by)
+        writer = typed.observe(written, F.count("*").alias("rows")).write.option(_MARK_SUCCESS, "true")
+        writer.parquet(folder, mode="append", partitionBy=partition_by)
         return written.get["rows"]
 
     def _version_numbers(self) -> list[int]:

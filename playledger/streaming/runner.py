@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playledger.operators.sizing import estimated_bytes, partitions_for
 from playledger.session import run_together, session_settings
 from playledger.sources import folders
 from playledger.workspace import new_folder
@@ -62,12 +63,16 @@ def replay(start: Callable[..., StreamingQuery], deliveries: int = 3, **inputs:
         name: spark.readStream.schema(arrivals.rows.schema).parquet(f"{folder}/landed/{name}/*")
         for name, arrivals in inputs.items()
     }
+    # Adaptive execution cannot merge partitions that hold state, and each costs a commit per batch.
+    state_partitions = partitions_for(spark, sum(estimated_bytes(arrivals.rows) for arrivals in inputs.values()))
     for delivery in range(deliveries):
         for name in inputs:
             waiting = f"{folder}/waiting/{name}/delivery={delivery}"
             if folders.exists(spark, waiting):
                 folders.move(spark, waiting, f"{folder}/landed/{name}/{delivery}")
-        start(**streams).awaitTermination()
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(state_partitions)}):
+            query = start(**streams)
+        query.awaitTermination()
 
 
 def _cut(arrivals: Arrivals, deliveries: int, path: str) -> None:
