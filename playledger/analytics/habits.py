@@ -66,10 +66,10 @@ def listening_streaks(plays: DataFrame) -> DataFrame:
 
 def listening_sessions(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each listener's history cut into numbered sessions wherever they pause for ``gap`` or longer."""
-    numbers = chain_spans(session_slots(plays, "timestamp_id", gap), gap).select("listener_id", "slot", "session_number")
+    slots = chain_spans(session_slots(plays, "timestamp_id", gap), gap)
     return (
         plays.withColumn("slot", block_of(plays, "timestamp_id", gap))
-        .join(numbers, ["listener_id", "slot"])
+        .join(slots.select("listener_id", "slot", "session_number"), ["listener_id", "slot"])
         .groupBy("listener_id", F.expr("int(session_number) AS session_number"))
         .agg(
             F.min("timestamp_id").alias("started_at"),

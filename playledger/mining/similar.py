@@ -43,7 +43,8 @@ def similar_listeners(plays: DataFrame, min_jaccard: Fraction = Fraction(1, 2),
 
     pairs = materialize(alike, "similar-tastes")
     for side in ("a", "b"):
-        pairs = lookup(holders.selectExpr(f"taste AS {side}", f"listener_id AS listener_{side}"), pairs, [side], "inner")
+        side_holders = holders.selectExpr(f"taste AS {side}", f"listener_id AS listener_{side}")
+        pairs = lookup(side_holders, pairs, [side], "inner")
     return pairs.where("a != b OR listener_a < listener_b").selectExpr(
         "least(listener_a, listener_b) AS listener_a",
         "greatest(listener_a, listener_b) AS listener_b",

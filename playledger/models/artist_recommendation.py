@@ -70,8 +70,10 @@ def chart_candidates(plays: DataFrame, limit: int) -> DataFrame:
         )
     )
     # Places are unrolled in two steps, so that no single array grows with a shared account's history.
-    places = tastes.selectExpr("*", f"explode(sequence(1, depth, {_PLACES_PER_ROW})) AS start").selectExpr(
-        "listener_id", "chart", "weight", f"explode(sequence(start, least(depth, start + {_PLACES_PER_ROW - 1}))) AS place"
+    places = (
+        tastes.withColumn("start", F.expr(f"explode(sequence(1, depth, {_PLACES_PER_ROW}))"))
+        .withColumn("place", F.expr(f"explode(sequence(start, least(depth, start + {_PLACES_PER_ROW - 1})))"))
+        .select("listener_id", "chart", "weight", "place")
     )
     listed = lookup(places, charts, ["chart", "place"], "inner")
     return listed.join(heard, _PAIR, "left_anti").selectExpr(*_PAIR, "chart", "place", "weight * share AS score")

@@ -35,7 +35,8 @@ def track_embeddings(plays: DataFrame, dimensions: int = 32, reach: int = 3, ite
     sums = [F.expr(f"sum(weight * vector[{axis}])") for axis in axes]
     for _ in range(iterations):
         vectors = _unit_vectors(salted_join(company, vectors, ["target"], hot).groupBy("source").agg(*sums))
-    vectors, centre = materialize_and_measure(vectors, "vectors", **{f"x{n}": F.expr(f"avg(vector[{n}])") for n in axes})
+    means = {f"x{axis}": F.expr(f"avg(vector[{axis}])") for axis in axes}
+    vectors, centre = materialize_and_measure(vectors, "vectors", **means)
 
     # Averaging pulls all vectors the same way. Without that common part, unrelated tracks have a cosine near zero.
     centred = (f"vector[{axis}] - ({centre[f'x{axis}'] or 0}D)" for axis in axes)

@@ -54,9 +54,8 @@ def segment_listeners(plays: DataFrame, segments: int = 4, min_plays: int = 20,
         assigned = _assign(profiles, totals["listeners"], segments, restarts)
     else:
         assigned = profiles.withColumn("segment", F.lit(0))
-    means = ", ".join(f"avg(profile[{hour}])" for hour in _HOURS)
-    centres = assigned.groupBy("segment").agg(F.count("*").alias("listeners"), F.expr(f"array({means}) AS mean_profile"))
-    centres = materialize(centres, "segments")
+    means = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in _HOURS)).alias("mean_profile")
+    centres = materialize(assigned.groupBy("segment").agg(F.count("*").alias("listeners"), means), "segments")
     squares = "zip_with(profile, mean_profile, (share, mean) -> pow(share - mean, 2))"
     members = assigned.join(F.broadcast(centres), "segment").selectExpr(
         "listener_id", "plays", "peak_hour", "segment", f"sqrt(aggregate({squares}, 0D, (a, b) -> a + b)) AS distance"
@@ -69,8 +68,8 @@ def _assign(profiles: DataFrame, listeners: int, segments: int, restarts: int) -
     # The seeding samples partition by partition, so the layout must depend on nothing but the listeners.
     partitions = max(_FEWEST_PARTITIONS, math.ceil(listeners / _LISTENERS_PER_PARTITION))
     laid_out = vectors.repartition(partitions, "listener_id").sortWithinPartitions("listener_id").select("features")
+    runs = [KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment") for seed in range(restarts)]
     with cached(laid_out):
-        runs = [KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment") for seed in range(restarts)]
         models = run_together(profiles.sparkSession, (partial(run.fit, laid_out) for run in runs))
     # Runs that find the same segments differ in cost only by rounding; the first of them is taken.
     least_cost = min(model.summary.trainingCost for model in models)

@@ -21,7 +21,8 @@ class UpsertTable:
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec) -> None:
         self.spec = spec
-        self.changes = Table(spark, location, replace(spec, schema=extended(spec.schema, batch_id=BIGINT, removed=BOOLEAN)))
+        tagged = extended(spec.schema, batch_id=BIGINT, removed=BOOLEAN)
+        self.changes = Table(spark, location, replace(spec, schema=tagged))
         self.checkpoint = f"{self.changes.path}/_progress"
 
     def upsert(self, rows: DataFrame, batch_id: int) -> int:

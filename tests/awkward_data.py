@@ -12,7 +12,9 @@ from tests.builders import DAY, HOUR, MICROSECOND, MINUTE, credit, item, wall_ti
 
 FIRST_FETCH = datetime(2024, 11, 3, 6, tzinfo=timezone.utc)
 LISTENERS = [1, 1, 1, 2, 3, 4, -5, 2**40]
-NAMES = ["Ava", "ava", "Ava ", "", "Bö", "Bö", '"quoted"\nline', "\U0001f3b5", "Ａ", "long " * 8000]
+NAMES = ["Ava", "ava", "Ava ", "", "B\u00f6", "Bo\u0308", '"quoted"\nline', "\U0001f3b5", "\uff21"]
+LONG_NAME = "long " * 8000
+BAD_IDS = [None, "x" * 23]
 BAD_TIMES = [None, "", "unknown", "2024-11-03T05:00:00", "2024-13-41T25:00:00Z", "2024-11-03T05:00:00Z\n"]
 DATES = ["2019-05-17", "1999", "2005-03", "0001", "1582-10-10", "9999-12-31"]
 BAD_DATES = [None, "", "0000", "1999-13", "2023-02-29", "17/05/2019", "1999\n", " 1999", "1999-5"]
@@ -50,116 +52,137 @@ TRACKS, ALBUMS, ARTISTS = ids("t", 60), ids("b", 24), ids("a", 20)
 
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     """Rows for every input table."""
-    dice = random.Random(seed)
-
-    def mostly(usual: object, odd: list, chance: float = 0.02) -> object:
-        return dice.choice(odd) if dice.random() < chance else usual
-
-    def some_id(choices: list[str], chance: float = 0.02) -> str | None:
-        return mostly(choices[int(len(choices) * dice.random() ** 3)], [None, "x" * 23], chance)
-
-    def before(moment: datetime) -> datetime:
-        return moment - mostly(dice.randrange(-2, 60), [48], 0.1) * 30 * MINUTE + dice.choice([0, 0, -1, 1]) * MICROSECOND
-
-    def some_item(played_at: datetime, chance: float) -> dict | None:
-        offset = timezone(dice.choice([0, 0, -420, 330]) * MINUTE)
-        credits = [credit(some_id(ARTISTS, chance), mostly(dice.choice(NAMES[:-1]), [None], chance))]
-        credits += mostly([], [[credit(f"guest{dice.randrange(9)}", "Guest"), None, credit(None, "?"), *credits]], 0.05)
-        sound = item(
-            mostly(played_at.astimezone(offset).isoformat().replace("+00:00", "Z"), BAD_TIMES, chance),
-            some_id(TRACKS, chance),
-            mostly(dice.choice(NAMES[:-1]), [None], chance),
-            mostly(dice.randrange(100), [None, 32767, 32768, -32769], chance),
-            some_id(ALBUMS, chance),
-            mostly("Mornings", [None, "mornings", "Mornings (Deluxe)"], 15 * chance),
-            mostly(mostly("2019-05-17", DATES, 0.2), BAD_DATES, 3 * chance),
-            mostly(12, [None, 40000], 3 * chance),
-            mostly(credits, [None, [], [None], [{**credits[0], "external_urls": {"app": "x"}}]], chance),
-            mostly(dice.choice(NAMES[:-1]), [None], 3 * chance),
-        )
-        return mostly(sound, [None, {**sound, "track": None}], chance)
-
-    def fetches(count: int) -> list[tuple[int, datetime]]:
-        times = [FIRST_FETCH + step * 3 * HOUR + nudge * MICROSECOND for step in range(14) for nudge in (0, -1)]
-        return sorted({(dice.choice(LISTENERS), dice.choice(times)) for _ in range(count)})
-
-    def page_items(fetched_at: datetime) -> list | None:
-        if dice.random() < 0.1:
-            return [some_item(fetched_at - step * MINUTE, 0) for step in range(dice.choice([49, 50, 51]))]
-        return mostly([some_item(before(fetched_at), 0.01) for _ in range(dice.randrange(9))], [None], 0.05)
-
-    def redelivered(rows: list[tuple]) -> list[tuple]:
-        rows = rows + dice.sample(rows, len(rows) // 8)
-        return dice.sample(rows, len(rows))
-
-    def body(fetched_at: datetime) -> str:
-        text = json.dumps({"next": None, "items": page_items(fetched_at)}, indent=dice.choice([None, 1]))
-        return text.replace('"total_tracks": 12', f'"total_tracks": {mostly(12, ["true", "12.5", chr(34).join(" 7 ")], 0.1)}')
-
-    def play_fields(chance: float) -> tuple:
-        name, popularity = mostly(dice.choice(NAMES[:-1]), [None], chance), mostly(dice.randrange(4), [None, -7], chance)
-        return name, popularity, some_id(TRACKS, chance), some_id(ALBUMS, chance), some_id(ARTISTS, chance)
-
-    recent = {(listener, before(fetched_at)) for listener, fetched_at in fetches(150) for _ in range(6)}
-    recent |= {(1, FIRST_FETCH + step * MINUTE) for step in range(130)} | {(2, FIRST_FETCH + 400 * DAY)}
-    feed = []
-    for listener, played_at in sorted(recent):
-        for _ in range(dice.choice([1, 1, 2, 3])):
-            delay = dice.choice([0 * MINUTE, 0 * MINUTE, 9 * HOUR, DAY, DAY + MICROSECOND, -3 * DAY])
-            received_at = min(played_at + delay, FIRST_FETCH + dice.choice([-DAY, 3 * DAY]) + 4 * DAY * (listener != 2))
-            feed.append((listener, mostly(played_at, [None]), received_at, some_id(TRACKS, 0.2), some_id(ARTISTS, 0.1)))
-
-    stored_keys = {(listener, wall_time(played_at)) for listener, played_at in sorted(recent) if dice.random() < 0.4}
-    stored_keys = {key for key in stored_keys if key[1] < wall_time(FIRST_FETCH + DAY)}
-    for day in [date(2023, 12, 31), date(2024, 1, 1), date(2024, 1, 8), date(2024, 3, 9), date(2024, 3, 10)]:
-        for listener in dice.sample([1, *range(1, 12)], 7):
-            time = datetime(day.year, day.month, day.day, dice.choice([0, 1, 22]))
-            for _ in range(dice.randrange(1, 60)):
-                time += dice.choice([3 * MINUTE, 3 * MINUTE, 30 * MINUTE - MICROSECOND, 30 * MINUTE, MICROSECOND])
-                stored_keys.add((listener, time))
-    stored_plays, fields = [], play_fields(0.05)
-    for listener, time in sorted(stored_keys):
-        fields = mostly(play_fields(0.05), [fields], 0.3)
-        stored_plays.append((listener, time, *fields, mostly(time + dice.randrange(-2, 90) * HOUR, [None])))
-
-    staged_plays = [
-        (listener, fetched_at, mostly(wall_time(before(fetched_at)), [None]), *play_fields(0.01))
-        for listener, fetched_at in fetches(40) + [(100 + number // 2, FIRST_FETCH + number % 2 * HOUR) for number in range(60)]
-        for _ in range(dice.randrange(1, 4))
-    ]
-    staged_plays += [(99, FIRST_FETCH, wall_time(FIRST_FETCH) - step * MINUTE, *play_fields(0)) for step in range(50)]
-    staged_plays += [(99, FIRST_FETCH + HOUR, wall_time(FIRST_FETCH), NAMES[-1], 1, "t", "b", "a")]
-    staged_plays += [(98, FIRST_FETCH, wall_time(FIRST_FETCH), "Dawn", 2**40, "t", "b", "a")]
-    staged_albums = [
-        (
-            mostly(dice.choice(ALBUMS), [None, "x" * 23], 0.05),
-            mostly("Mornings", [None, *NAMES], 0.3),
-            mostly(mostly("2024", DATES, 0.3), BAD_DATES, 0.2),
-            mostly(3, [None, 2**40], 0.1),
-        )
-        for _ in range(70)
-    ]
-    staged_artists = [
-        (mostly(dice.choice(ARTISTS), [None, "x" * 23], 0.1), dice.choice([None, *NAMES]), mostly("url", [None], 0.1))
-        for _ in range(70)
-    ]
-
-    def numbered(rows: list[tuple]) -> list[tuple]:
-        return [(number, *row) for number, row in zip(dice.sample(range(-9, 9999), len(rows)), rows)]
-
-    answers = [(listener, fetched_at, body(fetched_at)) for listener, fetched_at in fetches(90)]
-    release_dates = [None, date(1, 1, 1), date(2023, 12, 30), date(2023, 12, 31), date(2024, 1, 14), date(2030, 1, 1)]
+    dice = Dice(seed)
+    recent = {(listener, dice.time_near(fetched_at)) for listener, fetched_at in dice.fetches(150) for _ in range(6)}
+    bursts = {(listener, FIRST_FETCH + step * MINUTE) for listener in (49, 50, 51, 62, 130) for step in range(listener)}
+    plays = sorted(recent | bursts)
+    answers = [(listener, fetched_at, dice.body(fetched_at)) for listener, fetched_at in dice.fetches(90)]
+    answers += [(50 + number, FIRST_FETCH, body) for number, body in enumerate(BAD_BODIES)]
     return {
-        "play_pages": redelivered([(listener, time, page_items(time)) for listener, time in fetches(150)]),
-        "raw_responses": redelivered(answers + [(50 + n, FIRST_FETCH, text) for n, text in enumerate(BAD_BODIES)]),
-        "play_log": redelivered(numbered(feed)),
-        "staged_plays": numbered(staged_plays + dice.sample(staged_plays[:90], 3)),
-        "staged_albums": numbered(staged_albums),
-        "staged_artists": numbered(staged_artists),
-        "stored_plays": dice.sample(stored_plays, len(stored_plays)),
-        "stored_albums": [
-            (key, mostly("Mornings", [None], 0.2), mostly(date(2024, 1, 1), release_dates, 0.5), mostly(3, [None, 0], 0.2))
-            for key in ALBUMS[::2]
-        ],
-        "stored_artists": [(key, dice.choice([None, *NAMES]), mostly("url", [None], 0.2)) for key in ARTISTS[::2]],
+        "play_pages": dice.redelivered([(listener, time, dice.items(time)) for listener, time in dice.fetches(150)]),
+        "raw_responses": dice.redelivered(answers),
+        "play_log": dice.redelivered(dice.numbered(dice.deliveries(plays))),
+        "staged_plays": dice.numbered(dice.staged_plays()),
+        "staged_albums": dice.numbered([dice.staged_album() for _ in range(70)]),
+        "staged_artists": dice.numbered([dice.artist(dice.mostly(dice.choice(ARTISTS), BAD_IDS)) for _ in range(70)]),
+        "stored_plays": dice.stored_plays(plays),
+        "stored_albums": [dice.stored_album(album_id) for album_id in ALBUMS[::2]],
+        "stored_artists": [dice.artist(artist_id) for artist_id in ARTISTS[::2]],
     }
+
+
+class Dice(random.Random):
+    """Draws the parts of the tables. ``chance`` is always the chance that a value is flawed or unusual."""
+
+    def mostly(self, usual: object, unusual: list, chance: float = 0.1) -> object:
+        return self.choice(unusual) if self.random() < chance else usual
+
+    def some_id(self, choices: list[str], chance: float) -> str | None:
+        return self.mostly(choices[int(len(choices) * self.random() ** 3)], BAD_IDS, chance)
+
+    def some_name(self, chance: float) -> str | None:
+        return self.mostly(self.choice(NAMES), [None], chance)
+
+    def time_near(self, fetched_at: datetime) -> datetime:
+        half_hours_before = self.mostly(self.randrange(-2, 60), [48])
+        return fetched_at - half_hours_before * 30 * MINUTE + self.choice([0, 0, -1, 1]) * MICROSECOND
+
+    def fetches(self, count: int) -> list[tuple[int, datetime]]:
+        hours = [*range(0, 30, 3), 51, 54, 90]
+        times = [FIRST_FETCH + hour * HOUR + nudge * MICROSECOND for hour in hours for nudge in (0, -1)]
+        return sorted({(self.choice(LISTENERS), self.choice(times)) for _ in range(count)})
+
+    def redelivered(self, rows: list[tuple]) -> list[tuple]:
+        rows = rows + self.sample(rows, len(rows) // 8)
+        return self.sample(rows, len(rows))
+
+    def numbered(self, rows: list[tuple]) -> list[tuple]:
+        return [(number, *row) for number, row in zip(self.sample(range(-99, 9999), len(rows)), rows)]
+
+    def item(self, played_at: datetime, chance: float) -> dict | None:
+        zone = timezone(self.choice([0, 0, -420, 330]) * MINUTE)
+        first = credit(self.some_id(ARTISTS, chance), self.some_name(chance))
+        guests = [credit(f"guest{self.randrange(40)}", self.some_name(0.2)) for _ in range(self.randrange(1, 4))]
+        credits = self.mostly([first], [[first, None, credit(None, "?"), *guests, first], guests], 0.04)
+        whole = item(
+            self.mostly(played_at.astimezone(zone).isoformat().replace("+00:00", "Z"), BAD_TIMES, chance),
+            self.some_id(TRACKS, chance),
+            self.some_name(chance),
+            self.mostly(self.randrange(100), [None, 32767, 32768, -32769], chance),
+            self.some_id(ALBUMS, chance),
+            self.mostly("Mornings", [None, "mornings", "Mornings (Deluxe)"], 15 * chance),
+            self.mostly(self.mostly("2019-05-17", DATES), BAD_DATES, 3 * chance),
+            self.mostly(12, [None, 40000], 3 * chance),
+            self.mostly(credits, [None, [], [None], [{**first, "external_urls": {"app": "x"}}]], chance),
+            self.some_name(3 * chance),
+        )
+        return self.mostly(whole, [None, {**whole, "track": None}], chance)
+
+    def items(self, fetched_at: datetime) -> list | None:
+        if self.random() < 0.15:
+            return [self.item(fetched_at - step * MINUTE, 0) for step in range(self.choice([49, 50, 51]))]
+        return self.mostly([self.item(self.time_near(fetched_at), 0.01) for _ in range(self.randrange(9))], [None])
+
+    def body(self, fetched_at: datetime) -> str:
+        text = json.dumps({"next": None, "items": self.items(fetched_at)}, indent=self.choice([None, 1]))
+        return text.replace('"total_tracks": 12', '"total_tracks": ' + self.mostly("12", ["true", "12.5", '"12"']))
+
+    def deliveries(self, plays: list[tuple[int, datetime]]) -> list[tuple]:
+        rows = [(2, FIRST_FETCH + 400 * DAY, FIRST_FETCH - 3 * DAY, "t0", "a0")]
+        for listener, played_at in plays:
+            for _ in range(self.choice([1, 2, 3])):
+                received_at = played_at + self.mostly(0 * DAY, [9 * HOUR, DAY, DAY + MICROSECOND, -3 * DAY], 0.5)
+                what = self.some_id(TRACKS, 0.2), self.some_id(ARTISTS, 0.1)
+                rows.append((listener, self.mostly(played_at, [None], 0.02), received_at, *what))
+        return rows
+
+    def play_fields(self, chance: float) -> tuple:
+        popularity = self.mostly(self.randrange(4), [None, -7], chance)
+        return self.some_name(chance), popularity, *(self.some_id(kind, chance) for kind in (TRACKS, ALBUMS, ARTISTS))
+
+    def staged_plays(self) -> list[tuple]:
+        batches = self.fetches(40) + [(100 + number // 2, FIRST_FETCH + number % 2 * HOUR) for number in range(60)]
+        rows = [
+            (listener, time, self.mostly(wall_time(self.time_near(time)), [None], 0.03), *self.play_fields(0.01))
+            for listener, time in batches
+            for _ in range(self.randrange(1, 4))
+        ]
+        now = wall_time(FIRST_FETCH)
+        return [
+            *rows,
+            *self.sample(rows, 3),
+            *((99, FIRST_FETCH, now - step * MINUTE, *self.play_fields(0)) for step in range(50)),
+            (99, FIRST_FETCH + HOUR, now, LONG_NAME, 1, "t", "b", "a"),
+            (98, FIRST_FETCH, now, "Dawn", 2**40, "t", "b", "a"),
+        ]
+
+    def stored_plays(self, recent: list[tuple[int, datetime]]) -> list[tuple]:
+        loaded = [play for play in recent if play[1] < FIRST_FETCH + DAY and self.random() < 0.4]
+        keys = {(listener, wall_time(played_at)) for listener, played_at in loaded}
+        for day in ["2023-12-31", "2024-01-01", "2024-01-08", "2024-03-09", "2024-03-10"]:
+            for listener in self.sample(range(1, 12), 7):
+                time = datetime.fromisoformat(day) + self.choice([0, 1, 22]) * HOUR
+                for _ in range(self.randrange(1, 60)):
+                    time += self.choice([3 * MINUTE, 3 * MINUTE, 30 * MINUTE - MICROSECOND, 30 * MINUTE, MICROSECOND])
+                    keys.add((listener, time))
+        rows, fields = [], self.play_fields(0)
+        for listener, time in sorted(keys):
+            fields = self.mostly(self.play_fields(0.05), [fields], 0.3)
+            rows.append((listener, time, *fields, self.mostly(time + self.randrange(-2, 90) * HOUR, [None], 0.02)))
+        return self.sample(rows, len(rows))
+
+    def staged_album(self) -> tuple:
+        return (
+            self.mostly(self.choice(ALBUMS), BAD_IDS),
+            self.mostly("Mornings", [None, LONG_NAME, *NAMES], 0.3),
+            self.mostly(self.mostly("2024", DATES, 0.3), BAD_DATES, 0.2),
+            self.mostly(3, [None, 2**40]),
+        )
+
+    def stored_album(self, album_id: str) -> tuple:
+        dates = [None, date.min, date(2023, 12, 30), date(2023, 12, 31), date(2024, 1, 14), date(2030, 1, 1)]
+        released = self.mostly(date(2024, 1, 1), dates, 0.5)
+        return album_id, self.mostly("Mornings", [None], 0.2), released, self.mostly(3, [None, 0], 0.2)
+
+    def artist(self, artist_id: str | None) -> tuple:
+        return artist_id, self.choice([None, LONG_NAME, *NAMES]), self.mostly("url", [None])

@@ -68,7 +68,8 @@ def test_recommendations_find_hidden_discoveries_more_often_than_popularity(spar
 def test_recommendations_run_out_only_with_the_catalogue_and_never_use_hidden_plays(spark):
     plays = plays_in_order(spark, ["abcZ", "ab", "d", [None], ["e", None, "a"]])
     lists = ranked_lists(artist_recommendation.backtest(plays, min_artists=4).predictions)
-    assert {listener: "".join(sorted(found)) for listener, found in lists.items()} == {0: "de", 1: "cde", 2: "abce", 4: "bcd"}
+    letters = {listener: "".join(sorted(found)) for listener, found in lists.items()}
+    assert letters == {0: "de", 1: "cde", 2: "abce", 4: "bcd"}
 
 
 def test_next_tracks_are_hit_more_often_than_by_own_favourites(spark, medium_dir, tmp_path):
@@ -173,7 +174,7 @@ def test_segments_are_tight_repeatable_and_described_by_their_means(spark, mediu
 
 
 def test_fewer_distinct_profiles_than_segments_are_no_error(spark):
-    plays = [(listener, START + day * DAY + 9 * HOUR, None, None) for listener in (19, 20, 21) for day in range(listener)]
+    plays = [(days, START + day * DAY + 9 * HOUR, None, None) for days in (19, 20, 21) for day in range(days)]
     assert rows_of(segments.segment_listeners(plays_of(spark, plays)).members) == [(20, 20, 9, 0, 0), (21, 21, 9, 0, 0)]
 
 

@@ -19,9 +19,9 @@ from playledger.sources.star import Star, ensure_tables
 from tests.builders import DAY, FETCHED_AT, HOUR, MICROSECOND, MINUTE, credit, item, pages_of, wall_time
 from tests.compare import assert_matches_sql, rows_of
 
-AVA, BO, CY = credit("art1", "Ava"), credit("art2", "Bo"), credit("art3", "Cy")
+AVA, BO, CY, GUEST = credit("art1", "Ava"), credit("art2", "Bo"), credit("art3", "Cy"), credit("art9", "Guest")
 ITEMS = [
-    item("2024-07-02T11:30:00.250Z", title="Mornings (Deluxe)", total_tracks=14, artists=[AVA, credit("art9", "Guest")]),
+    item("2024-07-02T11:30:00.250Z", title="Mornings (Deluxe)", total_tracks=14, artists=[AVA, GUEST]),
     item("2024-07-02T03:15:00Z", "trk2", "Drift", 40, "alb2", "Mixtape", "1999", 20, [BO], "Various Artists"),
     item("2024-07-01T20:00:00.500Z"),
     item("2024-07-01T12:00:00.000Z", "trk3", "Edge", 0, "alb3", "Borders", "2005-03", 9),
@@ -158,7 +158,11 @@ def test_catch_up_resumes_at_the_first_unfinished_date(spark, star):
 
 def test_corrupt_answers_are_quarantined_with_their_text(spark, star, tmp_path):
     # The damaged bodies are made up for this test.
-    corrupt = [(2, FETCHED_AT + MICROSECOND, '{"items": [\n"cut'), (3, FETCHED_AT, None), (4, FETCHED_AT, '{"error": 1}')]
+    corrupt = [
+        (2, FETCHED_AT + MICROSECOND, '{"items": [\n"cut'),
+        (3, FETCHED_AT, None),
+        (4, FETCHED_AT, '{"error": 1}'),
+    ]
     sound = [(1, FETCHED_AT, json.dumps({"items": ITEMS}, indent=2)), (5, FETCHED_AT, '{"items": []}')]
     landing = str(tmp_path / "answers")
     land_responses(literal_rows(spark, (corrupt + sound) * 2, RESPONSES), landing)
@@ -168,7 +172,8 @@ def test_corrupt_answers_are_quarantined_with_their_text(spark, star, tmp_path):
     assert reports == [LoadReport(2, 0, 0, 4, 3, 2), LoadReport(2, 0, 0, 0, 0, 0)]
     assert stored_plays(star) == PLAYS
     reasons = ["malformed", "no_body", "service_error"]
-    assert rows_of(star.table(page_load.CORRUPT_RESPONSES).read()) == [(*row, why) for row, why in zip(corrupt, reasons)]
+    quarantined = star.table(page_load.CORRUPT_RESPONSES).read()
+    assert rows_of(quarantined) == [(*row, reason) for row, reason in zip(corrupt, reasons)]
 
 
 def test_backfill_and_repair_recover_an_old_play_once(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Properties that small inputs cannot show by their results: what is read, shuffled and left to one task."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -26,7 +27,7 @@ def physical_plan(frame):
 
 def largest_partition_share(frame):
     with session_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        sizes = [size for _, size in rows_of(frame.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
+        sizes = Counter(rows_of(frame.select(F.spark_partition_id()))).values()
     return max(sizes) / sum(sizes)
 
 

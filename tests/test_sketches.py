@@ -2,6 +2,7 @@
 
 import math
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ def crowded_dir(spark, tmp_path_factory):
         "nullif(string(floor(pow(200, rand(2)))), '2') AS artist_id",
         "timestampadd(MILLISECOND, floor(pow(1e9, rand(3))) - 99, timestamp_id) AS date_time_inserted",
     )
-    plays.to(PLAYS).toPandas().to_parquet(input_path(folder, "stored_plays"), coerce_timestamps="us", row_group_size=50_000)
+    pq.write_table(plays.to(PLAYS).toArrow(), input_path(folder, "stored_plays"), row_group_size=50_000)
     return folder
 
 

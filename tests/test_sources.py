@@ -45,7 +45,8 @@ def test_json_pages_read_like_parquet_pages_and_damage_is_an_error(spark, tmp_pa
 def test_only_json_integers_are_numbers_and_odd_members_spoil_nothing_else(spark):
     # These made-up bodies have wrongly typed and repeated members on purpose.
     values = ["47", "-0", '"47"', "47.5", "4.7e1", "true", "[47]", "null", "3000000000"]
-    tracks = [f'{{"track": {{"x": 1, "x": 2, "artists": 5, "popularity": {value}, "id": "\\u0074"}}}}' for value in values]
+    template = '{"track": {"x": 1, "x": 2, "artists": 5, "popularity": %s, "id": "\\u0074"}}'
+    tracks = [template % value for value in values]
     answers = literal_rows(spark, [(1, FETCHED_AT, f'{{"items": [3, {", ".join(tracks)}]}}')], schemas.RESPONSES)
 
     decoded = rows_of(decode_pages(answers), "outcome", "items.track.popularity", "items.track.id")

@@ -66,7 +66,12 @@ def test_bad_rows_are_quarantined_unchanged_and_only_once(spark, star):
 def test_an_upsert_reaches_the_table_and_changes_nothing_when_repeated(spark, star):
     released = date(1999, 1, 1)
     star.albums.create(literal_rows(spark, [("a", None, released, 1), ("b", "Kept", None, 2)], schemas.ALBUMS))
-    rows = [(1, "a", "Old", "1999", 1), (2, "a", "New", "1999-01", 1), (3, "a", "Bad", "99", 1), (4, "A", "", "1999", 0)]
+    rows = [
+        (1, "a", "Old", "1999", 1),
+        (2, "a", "New", "1999-01", 1),
+        (3, "a", "Bad", "99", 1),
+        (4, "A", "", "1999", 0),
+    ]
     staged = literal_rows(spark, rows, schemas.STAGED_ALBUMS)
 
     def actions():

@@ -143,10 +143,12 @@ def test_an_artist_off_the_chart_keeps_their_count_and_can_overtake(spark, feed,
 
 def test_totals_count_nothing_twice_and_survive_compaction(spark, feed, location):
     job = views.ListenerTotals(spark, location, compact_every=2)
-    feed.land(delivery(1, NOON, NOON, "newest"), delivery(2, NOON, NOON, "other"), delivery(3, NOON, NOON, listener_id=2))
+    feed.land(delivery(1, NOON, NOON, "newest"), delivery(2, NOON, NOON, "other"))
+    feed.land(delivery(3, NOON, NOON, listener_id=2))
     run(job.start(feed.stream))
     for number in (4, 5):
-        feed.land(delivery(number, NOON - number * HOUR, NOON + number * HOUR), delivery(-number, NOON, NOON + 5 * HOUR))
+        arrival = NOON + number * HOUR
+        feed.land(delivery(number, NOON - number * HOUR, arrival), delivery(-number, NOON, arrival))
         run_last_batch_twice(location, job.start, feed.stream)
 
     assert rows_of(job.table.read()) == [(1, 3, NOON - 5 * HOUR, NOON, "newest"), (2, 1, NOON, NOON, "t")]
@@ -162,7 +164,8 @@ def test_either_a_play_or_its_page_may_arrive_first(spark, feed, pages, location
     assert rows_of(job.table.read()) == [(1, play_first, 0, None)]
 
     feed.land(delivery(2, page_first, NOON + HOUR))
-    pages.land((1, NOON, [item(page_first), item(page_first)]), (1, play_first + DAY, [item(play_first), item(page_first)]))
+    pages.land((1, NOON, [item(page_first), item(page_first)]))
+    pages.land((1, play_first + DAY, [item(play_first), item(page_first)]))
     run_last_batch_twice(location, job.start, feed.stream, pages.stream)
     assert rows_of(job.table.read()) == [(1, page_first, 1, NOON), (1, play_first, 1, play_first + DAY)]
 

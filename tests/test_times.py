@@ -45,7 +45,12 @@ def test_play_times_need_a_real_instant_with_a_zone(spark):
 
 
 def test_release_dates_fill_in_a_missing_month_or_day(spark):
-    readable = {"1999": date(1999, 1, 1), "2005-03": date(2005, 3, 1), "2024-02-29": date(2024, 2, 29), "0001": date.min}
+    readable = {
+        "1999": date(1999, 1, 1),
+        "2005-03": date(2005, 3, 1),
+        "2024-02-29": date(2024, 2, 29),
+        "0001": date.min,
+    }
     expected = readable | dict.fromkeys([None, "", "0000", "999", "1999-13", "1999-5", "2023-02-29", "1999 ", "1999\n"])
     assert parse_all(spark, times.parse_release_date, expected) == expected
 
