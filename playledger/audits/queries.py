@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.audits import coverage, integrity, responses
+from playledger.audits import coverage, health, integrity, responses
 from playledger.operators import checks
 from playledger.sources.inputs import read_input, read_staged, read_stored
 
@@ -65,3 +65,18 @@ def polling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def polling_period_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each listener must be fetched so that the 50-play limit loses nothing."""
     return coverage.polling_advice(read_input(spark, data_dir, "play_log"))
+
+
+def item_flaw_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fetch date, which fields of recent items are missing, unreadable or unfit, and in how many pages."""
+    return health.item_flaws(read_input(spark, data_dir, "play_pages"))
+
+
+def feed_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, how many plays the feed sent again, contradicted, delivered late or delivered ahead of time."""
+    return health.feed_health(read_input(spark, data_dir, "play_log"))
+
+
+def shared_account_signs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listener, the share of plays too close together for one person, which strains the fact table's key."""
+    return health.crowded_plays(read_input(spark, data_dir, "stored_plays"))

@@ -4,6 +4,7 @@ from playledger.operators.queries_sql import (
     CUTOFF,
     DISTINCT_PAGES_CTES,
     NULL_PLAY,
+    WITH_FLAT_ITEMS,
     instant_sql,
     key_and_null_checks_sql,
     wall_time_sql,
@@ -136,3 +137,35 @@ peaks AS (SELECT listener_id, max(COLUMNS('^peak_')) FROM ahead GROUP BY listene
 SELECT *, CASE WHEN peak_24h <= 50 THEN 24 WHEN peak_12h <= 50 THEN 12 WHEN peak_6h <= 50 THEN 6
     WHEN peak_3h <= 50 THEN 3 WHEN peak_1h <= 50 THEN 1 END AS advised_hours
 FROM peaks"""
+
+ITEM_FLAWS_SQL = f"""{WITH_FLAT_ITEMS},
+texts AS (
+    SELECT listener_id, fetched_at, COLUMNS(* EXCLUDE (listener_id, fetched_at, pos))::VARCHAR
+    FROM flat WHERE timestamp_id IS NULL OR timestamp_id >= {CUTOFF}
+)
+SELECT timezone('UTC', fetched_at)::DATE AS fetch_date, field, IF(text IS NULL, 'null_value', 'unfit_value') AS flaw,
+    count(*) AS items, count(DISTINCT (listener_id, fetched_at)) AS pages
+FROM texts UNPIVOT INCLUDE NULLS (text FOR field IN (COLUMNS(* EXCLUDE (listener_id, fetched_at))))
+WHERE text IS NULL OR (field IN ('track_id', 'album_id', 'artist_id') AND length(text) > 22)
+    OR (field IN ('popularity', 'track_count') AND TRY_CAST(text AS SMALLINT) IS NULL)
+GROUP BY ALL"""
+
+FEED_HEALTH_SQL = """
+WITH plays AS (
+    SELECT played_at, count(DISTINCT log_id) AS messages, count(DISTINCT track_id) AS tracks,
+        epoch_us(min(received_at)) - epoch_us(played_at) AS delay
+    FROM play_log WHERE played_at IS NOT NULL GROUP BY listener_id, played_at
+)
+SELECT timezone('UTC', played_at)::DATE AS play_date, count(*) AS plays, count(*) FILTER (messages > 1) AS resent,
+    count(*) FILTER (tracks > 1) AS conflicting, count(*) FILTER (delay > 86400000000) AS late,
+    count(*) FILTER (delay < 0) AS early
+FROM plays GROUP BY ALL"""
+
+CROWDED_PLAYS_SQL = """
+WITH pauses AS (
+    SELECT listener_id, timestamp_id - lag(timestamp_id) OVER (PARTITION BY listener_id ORDER BY timestamp_id) AS pause
+    FROM stored_plays
+)
+SELECT listener_id, count(*) AS plays, count(*) FILTER (pause < INTERVAL 30 SECOND) AS crowded_plays,
+    crowded_plays / plays AS crowded_share
+FROM pauses GROUP BY listener_id"""

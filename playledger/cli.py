@@ -11,19 +11,33 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.plans import catch_up, page_load, recovery
+from playledger.plans import catch_up, page_load, recovery, staged_load
 from playledger.rules import DEFAULT_RULES, LoadRules
+from playledger.schemas import STAGED_PLAYS
 from playledger.session import build_session
 from playledger.sources.inputs import read_stored
 from playledger.sources.pages import READ_OPTIONS, read_pages, stream_pages
 from playledger.sources.responses import read_responses
 from playledger.sources.star import Star, ensure_tables
-from playledger.streaming.ingest import ingest_stream
+from playledger.streaming import ingest, views
+from playledger.streaming.feed import stream_feed
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 _HOUR = timedelta(hours=1)
 _QUERY_PACKAGES = ("plans", "operators", "audits", "analytics", "streaming", "sketches", "mining", "graphs", "models")
+_STAGED_POLICIES = {
+    "fail": staged_load.strict_load,
+    "skip-listeners": staged_load.strict_load_with_retry,
+    "quarantine": staged_load.load_with_quarantine,
+}
+_FEED_JOBS = {
+    "plays": ingest.FeedPlays,
+    "alerts": ingest.CapAlerts,
+    "sessions": views.LiveSessions,
+    "trending": views.TrendingArtists,
+    "totals": views.ListenerTotals,
+}
 
 
 def named_queries() -> dict[str, Query]:
@@ -61,6 +75,12 @@ def _load_json(args: argparse.Namespace) -> None:
     print(json.dumps(asdict(report)))
 
 
+def _load_staged(args: argparse.Namespace) -> None:
+    """Load flat staged plays into the star, under one of three policies for bad rows."""
+    staged = build_session().read.schema(STAGED_PLAYS).parquet(args.staged)
+    _STAGED_POLICIES[args.bad_rows](staged, _star(args), _rules(args)).show()
+
+
 def _catch_up(args: argparse.Namespace) -> None:
     """Load every date that has pages and is not finished yet, oldest first."""
     runs = catch_up.catch_up(_pages(args), _star(args), _rules(args), args.through)
@@ -70,18 +90,29 @@ def _catch_up(args: argparse.Namespace) -> None:
 def _ingest(args: argparse.Namespace) -> None:
     """Load the page files that have landed since the last ingest, once or continuously."""
     pages = stream_pages(build_session(), args.pages, args.format, args.files_per_batch)
-    every = timedelta(seconds=args.every_seconds) if args.every_seconds else None
-    ingest_stream(pages, _star(args), f"{args.tables}/_progress", _rules(args), every).awaitTermination()
+    ingest.ingest_stream(pages, _star(args), f"{args.tables}/_progress", _rules(args), args.every).awaitTermination()
+
+
+def _follow(args: argparse.Namespace) -> None:
+    """Bring a table up to date with the Parquet files of the live feed, once or continuously."""
+    spark = build_session()
+    job = _FEED_JOBS[args.job](spark, args.tables, _rules(args))
+    job.start(stream_feed(spark, args.feed, args.files_per_batch), args.every).awaitTermination()
 
 
 def _recover(args: argparse.Namespace) -> None:
-    """Insert the missed plays that older items show, then the albums and artists that any play lacks."""
+    """Insert the plays of rejected pages and of items too old for the load, then any missing albums and artists."""
     star, pages = _star(args), _pages(args)
-    plays_inserted = recovery.backfill_plays(pages, star, _rules(args))
+    plays_inserted = recovery.salvage_rejected(star, _rules(args)) + recovery.backfill_plays(pages, star, _rules(args))
     missing = recovery.repair_dimensions(pages, star.plays.read(), star, _rules(args))
     print(json.dumps({"plays_inserted": plays_inserted, "members_repaired": missing.where("repaired").count()}))
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Rewrite the star's tables into few files. Run it while no load is running."""
+    print(json.dumps({name: table.compact() for name, table in Star(build_session(), args.tables).tables.items()}))
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run a named query on a data folder, and write its result as Parquet or show its first rows."""
     result = named_queries()[args.name](build_session(), args.data)
@@ -111,19 +142,31 @@ def _rules(args: argparse.Namespace) -> LoadRules:
     return LoadRules(lookback, args.cap, utc_offset, args.artist_name_from, args.url_key)
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
 def _parser() -> argparse.ArgumentParser:
     pages = argparse.ArgumentParser(add_help=False)
     pages.add_argument("--pages", required=True, help="the folder in which pages land")
     pages.add_argument("--format", choices=READ_OPTIONS, default="parquet")
 
-    star = argparse.ArgumentParser(add_help=False)
-    star.add_argument("--tables", required=True, help="the folder of the star")
+    tables = argparse.ArgumentParser(add_help=False)
+    tables.add_argument("--tables", required=True, help="the folder of the written tables")
+
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument("--lookback-hours", type=float, default=DEFAULT_RULES.lookback / _HOUR)
+    rules.add_argument("--utc-offset-hours", type=float, default=DEFAULT_RULES.utc_offset / _HOUR)
+    rules.add_argument("--cap", type=int, default=DEFAULT_RULES.cap, help="the most plays that a fetch returns")
+    rules.add_argument("--artist-name-from", choices=("album", "track"), default=DEFAULT_RULES.artist_name_from)
+    rules.add_argument("--url-key", default=DEFAULT_RULES.url_key, help="the entry of external_urls to store")
+
+    star = argparse.ArgumentParser(add_help=False, parents=[tables, rules])
     star.add_argument("--history", help="a data folder whose stored_* tables fill the tables that are absent")
-    star.add_argument("--lookback-hours", type=float, default=DEFAULT_RULES.lookback / _HOUR)
-    star.add_argument("--utc-offset-hours", type=float, default=DEFAULT_RULES.utc_offset / _HOUR)
-    star.add_argument("--cap", type=int, default=DEFAULT_RULES.cap, help="the most plays that a fetch returns")
-    star.add_argument("--artist-name-from", choices=("album", "track"), default=DEFAULT_RULES.artist_name_from)
-    star.add_argument("--url-key", default=DEFAULT_RULES.url_key, help="the entry of external_urls to store")
+
+    stream = argparse.ArgumentParser(add_help=False)
+    stream.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running, and look for files this often")
+    stream.add_argument("--files-per-batch", type=int, help="the most files to take in one micro-batch")
 
     parser = argparse.ArgumentParser(prog="playledger", description="Load, audit and analyse listening history.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -137,12 +180,17 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--date", type=date.fromisoformat, help="the logical date, as YYYY-MM-DD")
     load_json = add("load-json", _load_json, star)
     load_json.add_argument("--answers", required=True, help="the folder in which raw answers land")
+    load_staged = add("load-staged", _load_staged, star)
+    load_staged.add_argument("--staged", required=True, help="the Parquet files of the staged plays")
+    load_staged.add_argument("--bad-rows", choices=_STAGED_POLICIES, default="fail")
     backlog = add("catch-up", _catch_up, pages, star)
     backlog.add_argument("--through", type=date.fromisoformat, required=True, help="the last date that is complete")
-    ingest = add("ingest", _ingest, pages, star)
-    ingest.add_argument("--every-seconds", type=float, help="keep running, and look for new files this often")
-    ingest.add_argument("--files-per-batch", type=int, help="the most files to load in one micro-batch")
+    add("ingest", _ingest, pages, star, stream)
+    follow = add("follow", _follow, tables, rules, stream)
+    follow.add_argument("job", choices=_FEED_JOBS)
+    follow.add_argument("--feed", required=True, help="the folder in which the feed lands")
     add("recover", _recover, pages, star)
+    add("compact", _compact, tables)
     query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--data", required=True, help="the folder that holds the input tables")

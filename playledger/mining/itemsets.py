@@ -12,6 +12,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
+from operator import mul
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +36,10 @@ def frequent_artist_sets(
     support = max(min_baskets, math.ceil(total * min_share))
 
     singles = members.groupBy("artist_id").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= support)
+    # Codes rise as artists get rarer. A pair is extended only by lower codes, of which a popular pair has few.
+    singles = singles.orderBy(F.desc("baskets")).withColumn("code", F.monotonically_increasing_id())
     singles = materialize(singles, "frequent-artists")
-    ordinary = lookup(members, singles, ARTIST_KEY, "left_semi")
+    ordinary = lookup(members, singles.drop("baskets"), ARTIST_KEY, "inner").drop("artist_id")
 
     aside, aside_count = None, min(long_count, support // 2, _MOST_SET_ASIDE)
     if aside_count:
@@ -52,13 +55,13 @@ def frequent_artist_sets(
 
     paired = (
         ordinary.groupBy(*_BASKET)
-        .agg(F.expr("sort_array(collect_list(artist_id)) AS artists"))
-        .selectExpr("artists", "posexplode(artists) AS (before_c, c)")
-        .selectExpr("artists", "c", "posexplode(slice(artists, 1, before_c)) AS (before_b, b)")
+        .agg(F.expr("sort_array(collect_list(code)) AS codes"))
+        .selectExpr("codes", "posexplode(codes) AS (before_c, c)")
+        .selectExpr("codes", "c", "posexplode(slice(codes, 1, before_c)) AS (before_b, b)")
     )
     pairs = frequent(paired, ["b", "c"])
 
-    tripled = _among(paired, pairs, "b", "c").selectExpr("explode(slice(artists, 1, before_b)) AS a", "b", "c")
+    tripled = _among(paired, pairs, "b", "c").selectExpr("explode(slice(codes, 1, before_b)) AS a", "b", "c")
     triples = frequent(_among(_among(tripled, pairs, "a", "b"), pairs, "a", "c"), ["a", "b", "c"])
     return _with_lift(pairs, singles, total).union(_with_lift(triples, singles, total))
 
@@ -70,19 +73,23 @@ def _among(rows: DataFrame, pairs: DataFrame, first: str, second: str) -> DataFr
 def _add_long_baskets(candidates: DataFrame, places: Sequence[str], long_members: DataFrame) -> DataFrame:
     candidates = materialize(candidates, "candidate-sets")
     *others, last = places
-    found = lookup(candidates, long_members.withColumnRenamed("artist_id", last), [last], "inner")
+    found = lookup(candidates, long_members.withColumnRenamed("code", last), [last], "inner")
     for place in others:
-        found = found.join(long_members.withColumnRenamed("artist_id", place), [*_BASKET, place], "left_semi")
+        found = found.join(long_members.withColumnRenamed("code", place), [*_BASKET, place], "left_semi")
     both = candidates.unionByName(found.selectExpr(*places, "1L AS baskets"))
     return both.groupBy(*places).agg(F.sum("baskets").alias("baskets"))
 
 
 def _with_lift(sets: DataFrame, singles: DataFrame, total: int) -> DataFrame:
-    def divide_by_share(rows: DataFrame, place: str) -> DataFrame:
-        shares = singles.selectExpr(f"artist_id AS {place}", f"baskets / {total} AS share")
-        joined = lookup(rows, shares, [place], "inner", skew_of=sets)
-        return joined.withColumn("lift", F.expr("lift / share")).drop("share")
-
+    """Turn the codes of counted sets back into sorted ids, and add each set's lift."""
     places = [name for name in sets.columns if name != "baskets"]
-    lifted = reduce(divide_by_share, places, sets.withColumn("lift", F.col("baskets") / total))
-    return lifted.select(F.array(*places).alias("artist_ids"), "baskets", "lift")
+    decoded = sets
+    for place in places:
+        artists = singles.selectExpr(f"code AS {place}", f"artist_id AS id_{place}", f"baskets AS baskets_{place}")
+        decoded = lookup(decoded, artists, [place], "inner", skew_of=sets)
+    share_by_chance = reduce(mul, (F.col(f"baskets_{place}") / total for place in places))
+    return decoded.select(
+        F.sort_array(F.array(*(f"id_{place}" for place in places))).alias("artist_ids"),
+        "baskets",
+        (F.col("baskets") / total / share_by_chance).alias("lift"),
+    )

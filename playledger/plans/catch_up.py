@@ -8,33 +8,24 @@ from pyspark.sql import functions as F
 
 from playledger.functions.times import instant_literal, utc_date
 from playledger.operators.merging import unseen
-from playledger.plans.page_load import LoadReport, run_load
+from playledger.plans.page_load import LoadReport, load_screened, run_load, screen_for_load
 from playledger.rules import DEFAULT_RULES, LoadRules
 from playledger.schemas import BIGINT, DATE, record
 from playledger.sources.literals import literal_rows
 from playledger.sources.star import Star
 from playledger.sources.tables import TableSpec
+from playledger.workspace import materialize
 
 _COUNTS = ("pages", "pages_rejected", "plays_inserted", "albums_inserted", "artists_inserted")
 LOAD_RUNS = TableSpec("load_runs", record(run_date=DATE, **dict.fromkeys(_COUNTS, BIGINT)), ("run_date",))
 
 
-def load_date(
-    pages: DataFrame,
-    star: Star,
-    run_date: date,
-    rules: LoadRules = DEFAULT_RULES,
-    should_stop: Callable[[], bool] | None = None,
-) -> LoadReport:
+def load_date(pages: DataFrame, star: Star, run_date: date, rules: LoadRules = DEFAULT_RULES) -> LoadReport:
     """Load the pages fetched on a UTC date, then record the date in ``load_runs`` with the counts of this load.
 
     A date that is recorded already may be loaded again; its first record stays.
     """
-    start, end = (instant_literal(datetime.combine(run_date, edge, timezone.utc)) for edge in (time.min, time.max))
-    report = run_load(pages.where(F.col("fetched_at").between(start, end)), star, rules, should_stop=should_stop)
-    finished = [run_date, *(getattr(report, count) for count in _COUNTS)]
-    star.table(LOAD_RUNS).append_new(literal_rows(star.spark, [finished], LOAD_RUNS.schema))
-    return report
+    return _record(star, run_date, run_load(_fetched_between(pages, run_date, run_date), star, rules))
 
 
 def unfinished_dates(pages: DataFrame, star: Star) -> list[date]:
@@ -50,11 +41,26 @@ def catch_up(
     through: date = date.max,
     should_stop: Callable[[], bool] | None = None,
 ) -> DataFrame:
-    """Load every unfinished date up to ``through``, in order, and return the table ``load_runs``.
+    """Do what :func:`load_date` does for every unfinished date up to ``through``, in order; return ``load_runs``.
 
-    A finished date is not revisited, so ``through`` should leave out a date whose pages are still landing.
+    The backlog is read and screened once, however many dates it spans. A finished date is not revisited, so
+    ``through`` should leave out a date whose pages are still landing.
     """
-    for run_date in unfinished_dates(pages, star):
-        if run_date <= through:
-            load_date(pages, star, run_date, rules, should_stop)
+    if dates := [run_date for run_date in unfinished_dates(pages, star) if run_date <= through]:
+        screened = screen_for_load(_fetched_between(pages, dates[0], dates[-1]), rules)
+        backlog = materialize(screened.withColumn("run_date", utc_date("fetched_at")), "backlog", "run_date")
+        for run_date in dates:
+            of_date = backlog.where(f"run_date = DATE '{run_date}'")
+            _record(star, run_date, load_screened(of_date, star, rules, should_stop=should_stop))
     return star.table(LOAD_RUNS).read()
+
+
+def _fetched_between(pages: DataFrame, first: date, last: date) -> DataFrame:
+    start, end = datetime.combine(first, time.min, timezone.utc), datetime.combine(last, time.max, timezone.utc)
+    return pages.where(F.col("fetched_at").between(instant_literal(start), instant_literal(end)))
+
+
+def _record(star: Star, run_date: date, report: LoadReport) -> LoadReport:
+    finished = [run_date, *(getattr(report, count) for count in _COUNTS)]
+    star.table(LOAD_RUNS).append_new(literal_rows(star.spark, [finished], LOAD_RUNS.schema))
+    return report

@@ -24,7 +24,7 @@ from playledger.session import run_together
 from playledger.sources.responses import decode_pages
 from playledger.sources.star import Star
 from playledger.sources.tables import Table, TableSpec
-from playledger.workspace import cached
+from playledger.workspace import cached, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -74,8 +74,8 @@ def run_load(
     Rejected pages go to the table ``rejected_pages`` with their reason, and full ones are listed in
     ``saturated_pages``. If ``should_stop`` is true once the dimensions are written, :class:`LoadStopped` is raised.
     """
-    with cached(_screen(pages, rules)) as screened:
-        return _load_screened(screened, star, rules, loaded_at, should_stop)
+    with cached(screen_for_load(pages, rules)) as screened:
+        return load_screened(screened, star, rules, loaded_at, should_stop)
 
 
 def load_responses(
@@ -84,11 +84,11 @@ def load_responses(
     """:func:`run_load` for raw answers. Those that are no page go to ``corrupt_responses`` with their text."""
     is_page = F.col("outcome") == "page"
     decoded = decode_pages(responses).withColumn("body", F.when(~is_page, F.col("body")))
-    with cached(_screen(decoded, rules)) as screened:
+    with cached(screen_for_load(decoded, rules)) as screened:
         corrupt = screened.where(~is_page).selectExpr(*PAGE_KEY, "body", "outcome AS reason")
         if quarantined := star.table(CORRUPT_RESPONSES).append_new(items.distinct_pages(corrupt)):
             logger.warning("%d answers were no pages; see the table %s", quarantined, CORRUPT_RESPONSES.name)
-        return _load_screened(screened.where(is_page), star, rules, loaded_at)
+        return load_screened(screened.where(is_page), star, rules, loaded_at)
 
 
 def load_albums(pages: DataFrame, albums: Table, rules: LoadRules = DEFAULT_RULES) -> int:
@@ -103,7 +103,7 @@ def load_artists(pages: DataFrame, artists: Table, rules: LoadRules = DEFAULT_RU
     return _load_dimension(items.dedup_artists(candidates), artists, checks.validate_artists)
 
 
-def _screen(pages: DataFrame, rules: LoadRules) -> DataFrame:
+def screen_for_load(pages: DataFrame, rules: LoadRules) -> DataFrame:
     """Screened pages cut down to what the load needs: kept items if they load, original items if rejected."""
     status = F.col("status")
     return screen_pages(pages, rules).withColumns(
@@ -114,13 +114,14 @@ def _screen(pages: DataFrame, rules: LoadRules) -> DataFrame:
     )
 
 
-def _load_screened(
+def load_screened(
     screened: DataFrame,
     star: Star,
     rules: LoadRules,
-    loaded_at: datetime | None,
+    loaded_at: datetime | None = None,
     should_stop: Callable[[], bool] | None = None,
 ) -> LoadReport:
+    """The rest of :func:`run_load` after :func:`screen_for_load`, whose result it reads several times."""
     totals = _page_totals(screened)
     kept = loading_items(screened)
     albums_inserted, artists_inserted, *_ = run_together(
@@ -144,9 +145,9 @@ def _load_screened(
 
 
 def _load_dimension(candidates: DataFrame, table: Table, validate: Callable[[DataFrame], DataFrame]) -> int:
-    with cached(candidates):
-        checks.require_passing(validate(candidates))
-        return table.append_new(candidates)
+    candidates = materialize(candidates, f"candidate-{table.spec.name}")
+    checks.require_passing(validate(candidates))
+    return table.append_new(candidates)
 
 
 def _page_totals(screened: DataFrame) -> _PageTotals:

@@ -145,6 +145,16 @@ def backfill_missed_plays(spark: SparkSession, data_dir: str, location: str | No
     return star.loaded_plays()
 
 
+def salvage_rejected_pages(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Load the landed pages, then the sound items of those that were rejected; return the plays saved that way."""
+    star = _star(spark, data_dir, location)
+    page_load.run_load(_pages(spark, data_dir), star)
+    recovery.salvage_rejected(star)
+    plays = star.loaded_plays()
+    rejected = star.table(page_load.REJECTED_PAGES).read()
+    return plays.join(rejected, list(schemas.PAGE_KEY), "left_semi").select(plays.columns)
+
+
 def repair_missing_dimensions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Fill in the albums and artists that stored plays refer to in vain; report per missing id."""
     star = _star(spark, data_dir, location, "albums", "artists")

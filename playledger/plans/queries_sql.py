@@ -115,6 +115,12 @@ SELECT DISTINCT ON (listener_id, timestamp_id) {STORED_PLAY_COLUMNS}, fetched_at
 FROM flat ANTI JOIN stored_plays USING (listener_id, timestamp_id)
 WHERE timestamp_id < {CUTOFF} AND NOT {NULL_PLAY} AND NOT {UNFIT_PLAY} ORDER BY fetched_at, pos"""
 
+SALVAGED_PLAYS_SQL = f"""{WITH_LOAD}
+SELECT DISTINCT ON (listener_id, timestamp_id) {STORED_PLAY_COLUMNS}, fetched_at
+FROM kept
+ANTI JOIN stored_plays USING (listener_id, timestamp_id) ANTI JOIN new_plays USING (listener_id, timestamp_id)
+WHERE NOT ({NULL_PLAY} OR {NULL_ALBUM} OR {NULL_ARTIST} OR {UNFIT_PLAY} OR {UNFIT_ALBUM}) ORDER BY fetched_at, pos"""
+
 REPAIRED_DIMENSIONS_SQL = f"""{WITH_FLAT_ITEMS},
 missing AS (
     SELECT 'album' AS dimension, album_id AS member_id FROM stored_plays ANTI JOIN stored_albums USING (album_id)

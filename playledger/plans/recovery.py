@@ -10,6 +10,8 @@ from playledger.functions.fitness import fetch_cutoff, is_storable
 from playledger.operators import items
 from playledger.operators.conforming import stamp_inserted
 from playledger.operators.merging import unseen
+from playledger.operators.spans import date_span
+from playledger.plans.page_load import REJECTED_PAGES
 from playledger.rules import DEFAULT_RULES, LoadRules
 from playledger.schemas import PLAY_COLUMNS
 from playledger.session import run_together
@@ -30,6 +32,25 @@ def backfill_plays(
         return star.plays.append_new(stamp_inserted(plays, loaded_at, rules))
 
 
+def salvage_rejected(star: Star, rules: LoadRules = DEFAULT_RULES, loaded_at: datetime | None = None) -> int:
+    """Load the sound recent items of the pages in ``rejected_pages`` and return the number of plays inserted.
+
+    One flawed item makes the daily load reject a whole page. Here an item loads if its own play, album and artist
+    rows are sound; of items that repeat a play time, the first does.
+    """
+    flat = items.flatten_items(star.table(REJECTED_PAGES).read(), rules)
+    with cached(items.keep_recent(flat, fetch_cutoff(rules)).where(is_storable(flat.columns))) as sound:
+        run_together(
+            star.spark,
+            [
+                lambda: star.albums.append_new(items.dedup_albums(items.project_albums(sound))),
+                lambda: star.artists.append_new(items.dedup_artists(items.project_artists(sound))),
+            ],
+        )
+        plays = stamp_inserted(items.dedup_plays(items.project_plays(sound)), loaded_at, rules)
+        return star.plays.append_new(plays, date_span(sound, "timestamp_id"))
+
+
 def repair_dimensions(pages: DataFrame, plays: DataFrame, star: Star, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """Add the albums and artists that ``plays`` refer to but the star lacks, from sound items of any age.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from playledger.functions.fitness import fetch_cutoff, has_null, has_unfit_value
 from playledger.operators import checks
 from playledger.operators.conforming import stamp_inserted
+from playledger.operators.items import keep_recent
 from playledger.operators.lookup import lookup
 from playledger.operators.merging import existing_keys, unseen
 from playledger.operators.ranking import first_per_key
@@ -57,7 +58,7 @@ def strict_load(
     if totals["listeners"]:
         raise ListenersAtFault(faults, totals["listeners"])
     first_rows = first_per_key(staged, PLAY_KEY, ["row_id"])
-    inserted = materialize(unseen(first_rows, _held_keys(staged, star), PLAY_KEY), "inserted-plays")
+    inserted = materialize(unseen(first_rows, _held_keys(staged, star, rules), PLAY_KEY), "inserted-plays")
     star.plays.append(stamp_inserted(inserted, loaded_at, rules))
     return inserted
 
@@ -110,7 +111,7 @@ def load_with_quarantine(
     staged: DataFrame, star: Star, rules: LoadRules = DEFAULT_RULES, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Insert the good unseen plays, put bad rows in ``quarantined_plays`` and return the :func:`row_outcomes`."""
-    outcomes = materialize(row_outcomes(staged, _held_keys(staged, star), rules), "row-outcomes")
+    outcomes = materialize(row_outcomes(staged, _held_keys(staged, star, rules), rules), "row-outcomes")
     run_together(
         star.spark,
         [
@@ -121,6 +122,7 @@ def load_with_quarantine(
     return outcomes
 
 
-def _held_keys(staged: DataFrame, star: Star) -> DataFrame:
-    span = date_span(staged, "timestamp_id")
+def _held_keys(staged: DataFrame, star: Star, rules: LoadRules) -> DataFrame:
+    """The stored keys on the dates of the fresh staged plays. A stale row must not make a load read old history."""
+    span = date_span(keep_recent(staged, fetch_cutoff(rules)), "timestamp_id")
     return existing_keys(star.plays.read(span), PLAY_KEY, span)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playledger.operators.conforming import conform
-from playledger.operators.merging import unseen
+from playledger.operators.merging import existing_keys, unseen
+from playledger.operators.sizing import fits_broadcast
 from playledger.operators.spans import DateSpan, date_of, date_span
 from playledger.schemas import DATE, extended
 from playledger.sources import folders
@@ -118,26 +119,37 @@ class Table:
         ``rows`` must have unique keys. A dated table is compared only on the dates that they cover, which is safe
         because the time is part of its key; pass ``span`` if those dates are known already.
         """
-        if self.spec.layout and span is None:
-            span = date_span(rows, self.spec.layout.source)
-        return self.append(unseen(rows, self.read(span), self.spec.key))
+        return self.append(unseen(rows, self._held_keys(rows, span), self.spec.key))
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows``, which may be computed from this table, its whole content. A stop leaves it as it was."""
         return self._write(rows, self._version_folder(max(self._version_numbers(), default=-1) + 1))
 
+    def compact(self) -> int:
+        """Rewrite the table as a new version, to be rid of the small files that many appends leave."""
+        return self.replace(self.read() if self.spec.layout else self.read().hint("rebalance", *self.spec.key))
+
+    def _held_keys(self, rows: DataFrame, span: DateSpan | None) -> DataFrame:
+        key, layout = self.spec.key, self.spec.layout
+        if layout:
+            span = span or date_span(rows, layout.source)
+            held = existing_keys(self.read(span), key, span, layout.source)
+        else:
+            held = existing_keys(self.read(), key)
+        # An anti join cannot broadcast the batch. A semi join can, and spares a large table its shuffle.
+        if not fits_broadcast(held) and fits_broadcast(rows):
+            return held.join(rows, list(key), "left_semi")
+        return held
+
     def _write(self, rows: DataFrame, folder: str) -> int:
         layout = self.spec.layout
         typed = rows.to(self.spec.schema_for(rows))
-        partition_by = [layout.column] if layout else []
         if layout:
-            typed = typed.withColumn(layout.column, layout.value(typed))
-        # Rebalancing merges small partitions into few files and splits a busy date over many writers.
-        if grouping := partition_by or self.spec.key:
-            typed = typed.hint("rebalance", *grouping)
+            # Rebalancing gives a quiet date a single file and splits a busy one over many writers.
+            typed = typed.withColumn(layout.column, layout.value(typed)).hint("rebalance", layout.column)
         written = Observation()
         writer = typed.observe(written, F.count("*").alias("rows")).write.option(_MARK_SUCCESS, "true")
-        writer.parquet(folder, mode="append", partitionBy=partition_by)
+        writer.parquet(folder, mode="append", partitionBy=layout.column if layout else None)
         return written.get["rows"]
 
     def _version_numbers(self) -> list[int]:

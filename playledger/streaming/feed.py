@@ -8,16 +8,22 @@ take :data:`DISORDER`.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.times import shifted
 from playledger.rules import DEFAULT_RULES, LoadRules
-from playledger.schemas import FEED_PLAY_KEY
+from playledger.schemas import FEED, FEED_PLAY_KEY
 
 DISORDER = timedelta(hours=1)
 
 
+def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read the Parquet files of a landing folder as the feed. The jobs take any other stream of its columns too."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(FEED).options(**limit).parquet(path)
+
+
 def is_on_time(rules: LoadRules = DEFAULT_RULES) -> Column:
     """Whether a delivery counts: true up to exactly the lookback, and null without a play time."""
     return F.col("received_at") <= shifted("played_at", rules.lookback)

@@ -33,10 +33,10 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/playledger/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and return them as read from there."""
     path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -5,10 +5,13 @@ import json
 import pytest
 
 from playledger.cli import main, named_queries
-from playledger.schemas import RESPONSES
+from playledger.plans.staged_load import ListenersAtFault
+from playledger.schemas import FEED, RESPONSES
+from playledger.sources.inputs import input_path
 from playledger.sources.literals import literal_rows
 from playledger.sources.responses import land_responses
 from playledger.sources.star import Star
+from playledger.streaming.ingest import CapAlerts
 from tests.builders import DAY, FETCHED_AT, HOUR, item, pages_of
 from tests.compare import rows_of
 
@@ -34,6 +37,27 @@ def test_the_load_commands_share_one_star(spark, tmp_path, capsys):
     assert json.loads(capsys.readouterr().out.splitlines()[-1]) == {"plays_inserted": 1, "members_repaired": 1}
 
 
+def test_staged_plays_fail_by_default_and_compaction_keeps_every_row(spark, awkward_dir, tmp_path):
+    command = ["load-staged", "--staged", input_path(awkward_dir, "staged_plays"), "--tables", str(tmp_path)]
+    with pytest.raises(ListenersAtFault):
+        main([*command, "--history", awkward_dir])
+    main([*command, "--bad-rows", "quarantine"])
+    before = Star(spark, str(tmp_path)).plays.read()
+
+    main(["compact", "--tables", str(tmp_path)])
+
+    after = Star(spark, str(tmp_path)).plays.read()
+    assert rows_of(after) == rows_of(before)
+    assert len(after.inputFiles()) < len(before.inputFiles())
+
+
+def test_following_the_feed_keeps_its_table(spark, tmp_path):
+    feed, tables = str(tmp_path / "feed"), str(tmp_path / "live")
+    literal_rows(spark, [(1, 1, FETCHED_AT, FETCHED_AT, "t", "a")], FEED).write.parquet(feed)
+    main(["follow", "alerts", "--feed", feed, "--tables", tables, "--cap", "1", "--files-per-batch", "5"])
+    assert rows_of(CapAlerts(spark, tables).read()) == [(1, FETCHED_AT.date(), FETCHED_AT)]
+
+
 def test_a_named_query_is_written_as_parquet(spark, tiny_dir, tmp_path):
     main(["query", "listening_clock", "--data", tiny_dir, "--output", str(tmp_path / "clock")])
     expected = named_queries()["listening_clock"](spark, tiny_dir)

@@ -65,6 +65,13 @@ def test_a_read_of_some_dates_lists_only_their_folders(spark, tmp_path, layout,
     assert plays.append_new(history) == 0
 
 
+def test_a_small_batch_finds_its_keys_in_a_table_too_large_to_broadcast(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ARTISTS)
+    table.create(artists_of(spark, *map(str, range(5000))))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        assert table.append_new(artists_of(spark, "4999", "5000")) == 1
+
+
 def test_setting_up_again_leaves_the_tables_alone(spark, awkward_dir, tmp_path):
     history = read_stored(spark, awkward_dir)
     ensure_tables(spark, str(tmp_path), history)
