@@ -14,7 +14,7 @@ from playledger import schemas
 from playledger.operators.spans import DateSpan
 from playledger.plans.database_load import DATABASE_TABLES, ensure_database_tables, load_staged
 from playledger.session import session_settings
-from playledger.sources.database import Database, create_table_statement, embedded_database, write_jdbc
+from playledger.sources.database import Database, create_table_statement, embedded_database, jvm_time_zone, write_jdbc
 from playledger.sources.inputs import read_staged, read_stored
 from playledger.sources.literals import literal_rows
 from playledger.sources.pages import read_pages
@@ -112,7 +112,7 @@ def test_unfit_values_are_refused_rather_than_cut(spark, tmp_path, column, value
 @pytest.mark.usefixtures("daylight_saving_zone")
 def test_the_database_keeps_values_intact_and_takes_each_key_once(spark, awkward_dir):
     history, staged = read_stored(spark, awkward_dir), read_staged(spark, awkward_dir)
-    with embedded_database(spark) as database:
+    with jvm_time_zone(spark, "America/New_York"), embedded_database(spark) as database:
         ensure_database_tables(database, history)
         ensure_database_tables(database)
         for name, rows in history.items():
