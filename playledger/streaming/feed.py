@@ -5,9 +5,10 @@ results are the same however the feed is cut into batches. The feed must arrive
 take :data:`DISORDER`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,25 +30,35 @@ def is_on_time(rules: LoadRules = DEFAULT_RULES) -> Column:
     return F.col("received_at") <= shifted("played_at", rules.lookback)
 
 
-def watermark_by_arrival(
-    events: DataFrame, arrivals: Sequence[DataFrame], rules: LoadRules = DEFAULT_RULES
-) -> DataFrame:
-    """Give ``events`` a watermark on ``played_at`` that trails the arrival times by the lookback.
+def dedup_stream(feed: DataFrame, keys: Sequence[str] = FEED_PLAY_KEY, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """Each value of ``keys``, which include ``played_at``, once: in the batch of its first delivery that is on time."""
+    return distinct_events(feed.where(is_on_time(rules)).select(*keys), [feed.select("received_at")], rules)
+
+
+def distinct_events(events: DataFrame, arrivals: Sequence[DataFrame], rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """The distinct rows of ``events``, with a watermark on ``played_at`` that trails the arrivals by the lookback.
 
     A plain watermark follows the newest play time, so one play dated in the future would make Spark drop everyone
     else's. Each stream in ``arrivals`` is a single column of arrival times. It joins the union as a clock that has a
-    watermark but contributes no rows, and Spark goes by the slowest watermark. State is thus evicted exactly when no
+    watermark but contributes no rows, and Spark goes by the slowest watermark. State is thus evicted only when no
     delivery that counts can still touch it.
     """
     delay = f"{(rules.lookback + DISORDER).total_seconds()} seconds"
-    watermarked = events.withWatermark("played_at", delay)
+    watermarked = _thin_copies(events).withWatermark("played_at", delay)
     for arrival_times in arrivals:
         clock = arrival_times.toDF("played_at").dropna().withWatermark("played_at", delay).where("played_at IS NULL")
         watermarked = watermarked.unionByName(clock, allowMissingColumns=True)
-    return watermarked
+    return watermarked.distinct()
 
 
-def dedup_stream(feed: DataFrame, keys: Sequence[str] = FEED_PLAY_KEY, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
-    """Each value of ``keys``, which include ``played_at``, once: in the batch of its first delivery that is on time."""
-    on_time = feed.where(is_on_time(rules)).select(*keys)
-    return watermark_by_arrival(on_time, [feed.select("received_at")], rules).dropDuplicates(list(keys))
+def _thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch.
+
+    Deduplicating a stream has no step before its shuffle, so a storm of redeliveries would all go to one task.
+    """
+
+    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

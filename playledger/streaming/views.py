@@ -17,7 +17,7 @@ from playledger.operators.spans import DateSpan, date_span
 from playledger.rules import DEFAULT_RULES, SESSION_GAP, LoadRules
 from playledger.schemas import ARTIST_KEY, BIGINT, FEED_PLAY_KEY, INSTANT, INT, PAGE_KEY, TEXT, record
 from playledger.sources.tables import DateLayout, TableSpec
-from playledger.streaming.feed import dedup_stream, is_on_time, watermark_by_arrival
+from playledger.streaming.feed import dedup_stream, distinct_events, is_on_time
 from playledger.streaming.runner import start_batches
 from playledger.streaming.upserts import UpsertTable
 from playledger.workspace import cached
@@ -184,8 +184,7 @@ class PlayCaptures:
         plays = feed.where(is_on_time(self.rules)).select(*FEED_PLAY_KEY)
         sightings = captures.unionByName(plays, allowMissingColumns=True)
         matches = (
-            watermark_by_arrival(sightings, [feed.select("received_at"), pages.select("fetched_at")], self.rules)
-            .distinct()
+            distinct_events(sightings, [feed.select("received_at"), pages.select("fetched_at")], self.rules)
             .groupBy(*FEED_PLAY_KEY)
             .agg(
                 F.count("fetched_at").alias("capturing_pages"),
