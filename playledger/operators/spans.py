@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.times import utc_date
 from playledger.schemas import INSTANT
+from playledger.workspace import measure
 
 _EPOCH_ORDINAL = date(1970, 1, 1).toordinal()
 
@@ -21,9 +22,9 @@ class DateSpan:
     last: date
 
     @staticmethod
-    def totals(day: Column) -> dict[str, Column]:
-        """The aggregates that :meth:`from_totals` needs, for computing them along with other work."""
-        return {"first_day": F.unix_date(F.min(day)), "last_day": F.unix_date(F.max(day))}
+    def totals(earliest: Column, latest: Column) -> dict[str, Column]:
+        """The aggregates over each row's first and last date, for computing a span along with other work."""
+        return {"first_day": F.unix_date(F.min(earliest)), "last_day": F.unix_date(F.max(latest))}
 
     @classmethod
     def from_totals(cls, totals: Mapping[str, int | None]) -> "DateSpan":
@@ -45,8 +46,8 @@ def date_of(rows: DataFrame, column: str) -> Column:
 
 def date_span(rows: DataFrame, column: str) -> DateSpan:
     """Compute the dates that a time column covers."""
-    totals = DateSpan.totals(date_of(rows, column))
-    return DateSpan.from_totals(rows.agg(*(total.alias(name) for name, total in totals.items())).first().asDict())
+    day = date_of(rows, column)
+    return DateSpan.from_totals(measure(rows, **DateSpan.totals(day, day)))
 
 
 def _nearest_date(unix_day: int) -> date:

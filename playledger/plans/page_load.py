@@ -24,7 +24,7 @@ from playledger.session import run_together
 from playledger.sources.responses import decode_pages
 from playledger.sources.star import Star
 from playledger.sources.tables import Table, TableSpec
-from playledger.workspace import cached, materialize
+from playledger.workspace import cached, materialize, measure
 
 logger = logging.getLogger(__name__)
 
@@ -158,14 +158,14 @@ def _page_totals(screened: DataFrame) -> _PageTotals:
         "to_date(array_min(kept.timestamp_id)) AS oldest",
         "to_date(array_max(kept.timestamp_id)) AS newest",
     ).distinct()
-    totals = pages.agg(
-        F.count("*").alias("pages"),
-        F.count_if(F.col("status").isin(*REJECTED_STATUSES)).alias("rejected"),
-        F.count_if(F.col("status") == "saturated").alias("saturated"),
-        F.unix_date(F.min("oldest")).alias("first_day"),
-        F.unix_date(F.max("newest")).alias("last_day"),
-    ).first()
-    return _PageTotals(totals.pages, totals.rejected, totals.saturated, DateSpan.from_totals(totals.asDict()))
+    totals = measure(
+        pages,
+        pages=F.count("*"),
+        rejected=F.count_if(F.col("status").isin(*REJECTED_STATUSES)),
+        saturated=F.count_if(F.col("status") == "saturated"),
+        **DateSpan.totals(pages.oldest, pages.newest),
+    )
+    return _PageTotals(totals["pages"], totals["rejected"], totals["saturated"], DateSpan.from_totals(totals))
 
 
 def _set_aside_rejected(screened: DataFrame, star: Star, count: int) -> None:

@@ -38,12 +38,8 @@ def page_report(pages: DataFrame, stored: DataFrame, rules: LoadRules = DEFAULT_
         "status",
         F.when(F.col("status").isin(*LOADING_STATUSES), F.col("kept.timestamp_id")).alias("times"),
     )
-    summaries, totals = materialize_and_measure(
-        distinct_pages(summaries),
-        "page-summaries",
-        first_day=F.expr("unix_date(to_date(min(array_min(times))))"),
-        last_day=F.expr("unix_date(to_date(max(array_max(times))))"),
-    )
+    dates = DateSpan.totals(F.to_date(F.array_min("times")), F.to_date(F.array_max("times")))
+    summaries, totals = materialize_and_measure(distinct_pages(summaries), "page-summaries", **dates)
     first_fetches = (
         summaries.select(*PAGE_KEY, F.explode("times").alias("timestamp_id"))
         .groupBy(*PLAY_KEY)

@@ -9,16 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playledger.functions.times import utc_date
 from playledger.operators.ranking import first_per_key, top_per_key
-from playledger.operators.spans import date_span
+from playledger.operators.spans import DateSpan, date_span
 from playledger.plans.page_load import run_load
 from playledger.rules import DEFAULT_RULES, LoadRules
 from playledger.schemas import BIGINT, DATE, FEED_PLAY_KEY, INSTANT, TEXT, record
 from playledger.session import run_together
+from playledger.sources.literals import literal_rows
 from playledger.sources.star import Star
 from playledger.sources.tables import DateLayout, Table, TableSpec
 from playledger.streaming.feed import is_on_time
 from playledger.streaming.runner import start_batches
-from playledger.workspace import cached
+from playledger.workspace import cached, measure
 
 logger = logging.getLogger(__name__)
 
@@ -65,21 +66,24 @@ class FeedPlays:
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Append the batch's unseen plays. ``dropDuplicates`` would not do: it keeps any delivery, not the first."""
         on_time = is_on_time(self.rules)
-        counted = batch.where(on_time)
-        counts = batch.agg(
-            F.lit(batch_id).alias("batch_id"),
-            F.count("*").alias("rows_read"),
-            F.count_if(~on_time).alias("rows_late"),
-            F.count_if(F.isnull("played_at")).alias("rows_untimed"),
+        play_date = F.when(on_time, utc_date("played_at"))
+        totals = measure(
+            batch,
+            read=F.count("*"),
+            late=F.count_if(~on_time),
+            untimed=F.count_if(F.isnull("played_at")),
+            **DateSpan.totals(play_date, play_date),
         )
-        first_deliveries = first_per_key(counted, FEED_PLAY_KEY, ["received_at", "log_id"])
-        run_together(
+        first_deliveries = first_per_key(batch.where(on_time), FEED_PLAY_KEY, ["received_at", "log_id"])
+        counts = [batch_id, totals["read"], totals["late"], totals["untimed"]]
+        appended, _ = run_together(
             batch.sparkSession,
             [
-                lambda: self.plays.append_new(first_deliveries, date_span(counted, "played_at")),
-                lambda: self.batches.append_new(counts),
+                lambda: self.plays.append_new(first_deliveries, DateSpan.from_totals(totals)),
+                lambda: self.batches.append_new(literal_rows(batch.sparkSession, [counts], FEED_BATCHES.schema)),
             ],
         )
+        logger.info("batch %d: %d plays appended, %d rows dropped as late", batch_id, appended, totals["late"])
 
     def read(self) -> DataFrame:
         """The plays so far."""

@@ -40,8 +40,13 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def measure(rows: DataFrame, **totals: Column) -> dict[str, Any]:
+    """Compute the aggregates in ``totals`` over all of ``rows``."""
+    return rows.agg(*(total.alias(name) for name, total in totals.items())).first().asDict()
+
+
 def materialize_and_measure(rows: DataFrame, label: str, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, also computing the aggregates in ``totals`` during the same pass."""
+    """:func:`materialize` and :func:`measure` in a single pass."""
     observation = Observation()
     written = materialize(rows.observe(observation, *(total.alias(name) for name, total in totals.items())), label)
     return written, observation.get

@@ -5,6 +5,7 @@ import logging
 from datetime import date, datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 
 from playledger.operators.screening import screen_pages
@@ -136,6 +137,19 @@ def test_unreadable_input_fails_before_any_write(spark, star, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_lost_tasks_and_a_lost_cache_change_neither_rows_nor_counts(spark, star):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    pages = pages_of(spark, (1, FETCHED_AT, ITEMS), (1, FETCHED_AT, ITEMS))
+    report = run_load(pages.mapInArrow(fail_first_attempt, pages.schema), star, should_stop=spark.catalog.clearCache)
+
+    assert report == LoadReport(1, 0, 0, plays_inserted=4, albums_inserted=3, artists_inserted=2)
+    assert (stored_plays(star), rows_of(star.albums.read())) == (PLAYS, ALBUMS)
+
+
 def test_plays_at_the_end_of_the_calendar_are_not_inserted_twice(spark, star):
     pages = pages_of(spark, (1, FETCHED_AT, [item("9999-12-31T23:59:59Z"), item("9999-12-31T23:59:59-12:00")]))
     assert [run_load(pages, star).plays_inserted for _ in range(2)] == [2, 0]
