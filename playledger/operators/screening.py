@@ -1,7 +1,7 @@
 """Deciding, page by page, which items a load keeps and whether the page may load at all.
 
 A page is a single row, so the decision is made with array functions where the row is read. No item is shuffled
-to judge a page, and stale items, which are most of them, are dropped before their other fields are decoded.
+to validate a page, and stale items, which are most of them, are dropped before their other fields are decoded.
 """
 
 from collections.abc import Callable, Sequence

@@ -70,7 +70,7 @@ def run_load(
 ) -> LoadReport:
     """Load pages into the star.
 
-    Each page is judged against its own ``fetched_at``, so the outcome does not depend on when the load runs.
+    Each page is filtered against its own ``fetched_at``, so the outcome does not depend on when the load runs.
     Rejected pages go to the table ``rejected_pages`` with their reason, and full ones are listed in
     ``saturated_pages``. If ``should_stop`` is true once the dimensions are written, :class:`LoadStopped` is raised.
     """
@@ -151,7 +151,7 @@ def _load_dimension(candidates: DataFrame, table: Table, validate: Callable[[Dat
 
 
 def _page_totals(screened: DataFrame) -> _PageTotals:
-    """Count the verdicts. As the load's first action, this judges every page before anything is written."""
+    """Count the pages by status. As the load's first action, this validates every page before anything is written."""
     pages = screened.selectExpr(
         *PAGE_KEY,
         "status",

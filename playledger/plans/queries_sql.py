@@ -28,14 +28,14 @@ flaws AS (
         bool_or({UNFIT_PLAY} OR (is_album AND {UNFIT_ALBUM})) AS has_unfit
     FROM kept GROUP BY ALL
 ),
-verdicts AS (
+statuses AS (
     SELECT listener_id, fetched_at, coalesce(len(items), 0) AS items_read, coalesce(n, 0) AS items_kept,
         CASE WHEN items IS NULL THEN 'corrupt' WHEN n IS NULL THEN 'empty' WHEN has_repeat THEN 'duplicate_key'
             WHEN has_null THEN 'null_value' WHEN has_unfit THEN 'unfit_value' WHEN n >= 50 THEN 'saturated'
             ELSE 'ok' END AS status
     FROM fetches LEFT JOIN flaws USING (listener_id, fetched_at)
 ),
-loading AS (SELECT * FROM kept JOIN verdicts USING (listener_id, fetched_at) WHERE status IN ('saturated', 'ok')),
+loading AS (SELECT * FROM kept JOIN statuses USING (listener_id, fetched_at) WHERE status IN ('saturated', 'ok')),
 new_plays AS (
     SELECT DISTINCT ON (listener_id, timestamp_id) {PLAY_COLUMNS}, fetched_at
     FROM loading ANTI JOIN stored_plays USING (listener_id, timestamp_id) ORDER BY fetched_at
@@ -69,7 +69,7 @@ UNION ALL SELECT artist_id, artist_name, artist_url, true FROM new_artists"""
 PAGE_REPORT_SQL = f"""{WITH_LOAD}
 SELECT listener_id, fetched_at, items_read, items_read - items_kept AS items_removed, items_kept, status,
     count(timestamp_id) AS plays_inserted
-FROM verdicts LEFT JOIN new_plays USING (listener_id, fetched_at) GROUP BY ALL"""
+FROM statuses LEFT JOIN new_plays USING (listener_id, fetched_at) GROUP BY ALL"""
 
 RESTART_COUNTS_SQL = f"""{WITH_LOAD},
 counts (table_name, stored, inserted) AS (
@@ -83,8 +83,8 @@ FROM counts"""
 
 DAILY_RUNS_SQL = f"""{WITH_LOAD},
 happenings AS (
-    SELECT fetched_at, 'page' AS kind FROM verdicts
-    UNION ALL SELECT fetched_at, 'rejected' FROM verdicts WHERE status NOT IN ('empty', 'saturated', 'ok')
+    SELECT fetched_at, 'page' AS kind FROM statuses
+    UNION ALL SELECT fetched_at, 'rejected' FROM statuses WHERE status NOT IN ('empty', 'saturated', 'ok')
     UNION ALL SELECT fetched_at, 'play' FROM new_plays
     UNION ALL SELECT fetched_at, 'album' FROM new_albums
     UNION ALL SELECT fetched_at, 'artist' FROM new_artists
@@ -179,7 +179,7 @@ SELECT listener_id, failed_check, rows_staged, count(timestamp_id) FILTER (faile
 FROM listeners LEFT JOIN unseen USING (listener_id) GROUP BY ALL"""
 
 ROW_OUTCOMES_SQL = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT row_id, listener_id, timestamp_id,
         CASE WHEN {NULL_PLAY} THEN 'null_value' WHEN {UNFIT_PLAY} THEN 'unfit_value'
             WHEN timestamp_id < {CUTOFF} THEN 'stale' WHEN is_stored THEN 'already_stored' END AS refusal
@@ -189,7 +189,7 @@ WITH judged AS (
 SELECT row_id, listener_id, timestamp_id, coalesce(
     refusal, IF(row_id = min(row_id) OVER (PARTITION BY listener_id, timestamp_id, refusal), 'inserted', 'repeat')
 ) AS outcome
-FROM judged"""
+FROM checked"""
 
 MERGED_ALBUMS_SQL = f"""
 WITH {PARSED_ALBUMS_CTES}, first_rows AS (SELECT DISTINCT ON (album_id) * FROM parsed_albums ORDER BY row_id)

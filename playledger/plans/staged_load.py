@@ -95,15 +95,15 @@ def row_outcomes(staged: DataFrame, held: DataFrame, rules: LoadRules = DEFAULT_
         .when(has_unfit_value(PLAY_COLUMNS), "unfit_value")
         .when(F.col("timestamp_id") < fetch_cutoff(rules), "stale")
     )
-    judged = staged.withColumn("reason", reason)
-    first_rows = judged.where("reason IS NULL").groupBy(*PLAY_KEY).agg(F.min("row_id").alias("inserting_row"))
+    checked = staged.withColumn("reason", reason)
+    first_rows = checked.where("reason IS NULL").groupBy(*PLAY_KEY).agg(F.min("row_id").alias("inserting_row"))
     outcome = (
         F.when(F.isnotnull("reason"), F.col("reason"))
         .when(F.isnull("inserting_row"), "already_stored")
         .when(F.col("row_id") == F.col("inserting_row"), "inserted")
         .otherwise("repeat")
     )
-    with_winner = lookup(judged, unseen(first_rows, held, PLAY_KEY), PLAY_KEY)
+    with_winner = lookup(checked, unseen(first_rows, held, PLAY_KEY), PLAY_KEY)
     return with_winner.select(*staged.columns, "reason", outcome.alias("outcome"))
 
 

@@ -6,6 +6,7 @@ keys, so a table must have one writer at a time.
 """
 
 import re
+import secrets
 from dataclasses import dataclass
 from datetime import date
 from typing import Literal
@@ -23,7 +24,6 @@ from playledger.sources import folders
 from playledger.sources.literals import literal_rows
 
 _VERSION_NAME = re.compile(r"v(\d+)")
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 @dataclass(frozen=True)
@@ -148,7 +148,7 @@ class Table:
             # Rebalancing gives a quiet date a single file and splits a busy one over many writers.
             typed = typed.withColumn(layout.column, layout.value(typed)).hint("rebalance", layout.column)
         written = Observation()
-        writer = typed.observe(written, F.count("*").alias("rows")).write.option(_MARK_SUCCESS, "true")
+        writer = typed.observe(written, F.count("*").alias("rows")).write.options(**_commit_options())
         writer.parquet(folder, mode="append", partitionBy=layout.column if layout else None)
         return written.get["rows"]
 
@@ -165,3 +165,15 @@ def publish(rows: DataFrame, location: str, name: str) -> DataFrame:
     table = Table(rows.sparkSession, location, TableSpec(name, rows.schema, key=()))
     table.replace(rows)
     return table.read()
+
+
+def _commit_options() -> dict[str, str]:
+    """Hadoop settings for one write.
+
+    By default all writes to a folder stage their files in the same place, and a commit takes in whatever a killed
+    write left there, doubling those rows. An attempt id of its own gives each write its own staging folder.
+    """
+    return {
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+        "mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**31 - 1)),
+    }

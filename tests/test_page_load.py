@@ -170,6 +170,16 @@ def test_catch_up_resumes_at_the_first_unfinished_date(spark, star):
     assert rows_of(runs) == [(date(2024, 7, 2), 1, 0, 1, 1, 1), (date(2024, 7, 3), 1, 0, 1, 0, 0)]
 
 
+def test_loading_date_by_date_leaves_the_same_star_as_one_load(spark, awkward_dir, tmp_path):
+    queries.scheduled_catch_up(spark, awkward_dir, str(tmp_path))
+
+    star = Star(spark, str(tmp_path))
+    assert_matches_sql(star.loaded_plays(), awkward_dir, queries_sql.INSERTED_PLAYS_SQL)
+    dimensions = {star.albums: queries_sql.ALBUMS_AFTER_LOAD_SQL, star.artists: queries_sql.ARTISTS_AFTER_LOAD_SQL}
+    for table, sql in dimensions.items():
+        assert_matches_sql(table.read(), awkward_dir, f"SELECT * EXCLUDE (is_new) FROM ({sql})")
+
+
 def test_corrupt_answers_are_quarantined_with_their_text(spark, star, tmp_path):
     # The damaged bodies are made up for this test.
     corrupt = [

@@ -60,7 +60,7 @@ def test_one_listener_is_spread_over_all_tasks(spark):
     assert rows_of(pairs, "id", "previous", "distance") == [pair for pair in expected if pair[1] >= 0]
 
 
-def test_pages_are_judged_without_a_shuffle_and_their_times_parsed_once(spark, tiny_dir):
+def test_pages_are_validated_without_a_shuffle_and_their_times_parsed_once(spark, tiny_dir):
     plan = physical_plan(loading_items(screen_pages(read_input(spark, tiny_dir, "play_pages"))))
     assert "Exchange" not in plan
     assert len(re.findall(r"played_at as timestamp", plan)) == 1

@@ -99,6 +99,15 @@ def test_a_replacement_that_stops_halfway_loses_no_row(spark, tmp_path):
     assert rows_of(table.read()) == rows_of(artists_of(spark, "b", "c"))
 
 
+def test_task_output_left_by_a_killed_append_is_not_taken_in_by_the_next(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ARTISTS)
+    table.create(artists_of(spark, "a"))
+    artists_of(spark, "b").write.parquet(f"{table.current_folder()}/_temporary/0/task_killed_m_000000")
+
+    assert table.append_new(artists_of(spark, "b")) == 1
+    assert rows_of(table.read()) == rows_of(artists_of(spark, "a", "b"))
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize(("column", "value"), [("popularity", 32768), ("track_id", "x" * 23)])
 def test_unfit_values_are_refused_rather_than_cut(spark, tmp_path, column, value, ansi):
