@@ -3,6 +3,9 @@
 Both models learn from *snapshots*. A snapshot describes a listener by their plays before some midnight and is
 labelled by what they played from then on. Snapshot 0 stands at the cutoff and is the one predicted. The training
 snapshots stand so much earlier that their labels, too, end before the cutoff.
+
+The cutoff is the midnight that starts the date ``cutoff_days`` before the latest one. With ``cutoff_days=-1`` the
+models use the whole history and predict the real future; outcomes and scores then mean nothing yet.
 """
 
 from collections.abc import Sequence
@@ -44,15 +47,16 @@ _WEEKLY_RATES = (
 _SELF_EVIDENT_RATE = 350
 
 
-def backtest_lapse(plays: DataFrame, quiet_days: int = 28, training_snapshots: int = 6) -> Backtest:
-    """Predict who, of those active in the ``quiet_days`` before the cutoff, plays nothing from then on.
+def backtest_lapse(
+    plays: DataFrame, cutoff_days: int = 28, quiet_days: int = 28, training_snapshots: int = 6
+) -> Backtest:
+    """Predict who, of those active in the ``quiet_days`` before the cutoff, is silent on its date and as long after.
 
-    The cutoff is ``quiet_days`` before the latest date. The model is a logistic regression; the baseline ranks
-    listeners by fewest recent plays.
+    The model is a logistic regression; the baseline ranks listeners by fewest recent plays.
     """
     snapshots = _snapshots(
         plays,
-        cutoff_days=quiet_days,
+        cutoff_days=cutoff_days,
         horizon=quiet_days + 1,
         count=training_snapshots,
         recent_plays=f"sum(IF(age BETWEEN 1 AND {quiet_days}, plays, 0))",
@@ -83,7 +87,7 @@ def backtest_lapse(plays: DataFrame, quiet_days: int = 28, training_snapshots: i
 
 
 def backtest_weekly_plays(plays: DataFrame, cutoff_days: int = 21, training_snapshots: int = 8) -> Backtest:
-    """Forecast each listener's plays in the seven days from the cutoff, ``cutoff_days`` before the latest date.
+    """Forecast each listener's plays in the seven days from the cutoff.
 
     The baseline repeats the previous week. The model learns, by weighted least squares, how far to pull that towards
     the listener's longer-run rates. The pull fades for very busy accounts, whose last week is no fluke.

@@ -16,17 +16,15 @@ def track_dimension(plays: DataFrame) -> DataFrame:
         F.max_by(name, F.when(F.isnotnull(name), recency)).alias(name)
         for name in ("track_name", "popularity", "album_id", "artist_id")
     )
-    return (
-        plays.dropna(subset="track_id")
-        .groupBy("track_id")
-        .agg(
-            *latest_known,
-            F.min("timestamp_id").alias("first_played"),
-            F.max("timestamp_id").alias("last_played"),
-            F.count("*").alias("plays"),
-            F.count_distinct("listener_id").alias("listeners"),
-        )
+    by_track = plays.dropna(subset="track_id").groupBy("track_id")
+    usage = by_track.agg(
+        F.min("timestamp_id").alias("first_played"),
+        F.max("timestamp_id").alias("last_played"),
+        F.count("*").alias("plays"),
+        F.count_distinct("listener_id").alias("listeners"),
     )
+    # In one aggregation with the distinct count, the attributes would be shuffled once per track and listener.
+    return by_track.agg(*latest_known).join(usage, "track_id")
 
 
 def track_credits(pages: DataFrame) -> DataFrame:

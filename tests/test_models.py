@@ -72,6 +72,11 @@ def test_recommendations_run_out_only_with_the_catalogue_and_never_use_hidden_pl
     assert letters == {0: "de", 1: "cde", 2: "abce", 4: "bcd"}
 
 
+def test_an_artist_of_ones_own_scene_is_recommended_before_a_more_popular_one(spark):
+    plays = plays_in_order(spark, ["abab", *["abcacb"] * 2, *["xyzxzy"] * 6])
+    assert ranked_lists(artist_recommendation.recommend(plays, limit=2))[0] == ["c", "x"]
+
+
 def test_next_tracks_are_hit_more_often_than_by_own_favourites(spark, medium_dir, tmp_path):
     histories = """
         SELECT listener_id, list(track_id ORDER BY timestamp_id)
