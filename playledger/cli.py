@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict
 from datetime import date, timedelta
 from importlib import import_module
@@ -15,12 +16,14 @@ from playledger.plans import catch_up, page_load, recovery, staged_load
 from playledger.rules import DEFAULT_RULES, LoadRules
 from playledger.schemas import STAGED_PLAYS
 from playledger.session import build_session
+from playledger.sources.database import Database, ensure_database_tables
 from playledger.sources.inputs import read_stored
 from playledger.sources.pages import READ_OPTIONS, read_pages, stream_pages
 from playledger.sources.responses import read_responses
 from playledger.sources.star import Star, ensure_tables
 from playledger.streaming import ingest, views
 from playledger.streaming.feed import stream_feed
+from playledger.workspace import temporary_workspace
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -56,7 +59,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("playledger").setLevel(logging.INFO)
     args = _parser().parse_args(argv)
-    args.command(args)
+    with nullcontext() if args.command is _list else temporary_workspace(build_session()):
+        args.command(args)
 
 
 def _load(args: argparse.Namespace) -> None:
@@ -134,7 +138,10 @@ def _pages(args: argparse.Namespace) -> DataFrame:
 
 def _star(args: argparse.Namespace) -> Star:
     spark = build_session()
-    return ensure_tables(spark, args.tables, read_stored(spark, args.history) if args.history else None)
+    history = read_stored(spark, args.history) if args.history else None
+    if args.jdbc_url:
+        return ensure_database_tables(Database(spark, args.jdbc_url), args.tables, history)
+    return ensure_tables(spark, args.tables, history)
 
 
 def _rules(args: argparse.Namespace) -> LoadRules:
@@ -163,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
 
     star = argparse.ArgumentParser(add_help=False, parents=[tables, rules])
     star.add_argument("--history", help="a data folder whose stored_* tables fill the tables that are absent")
+    star.add_argument("--jdbc-url", help="keep plays, albums and artists in this database, and only the rest as files")
 
     stream = argparse.ArgumentParser(add_help=False)
     stream.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running, and look for files this often")

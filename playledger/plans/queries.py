@@ -15,7 +15,7 @@ from playledger.operators.checks import audit_keys, combine_reports
 from playledger.plans import database_load, derived_tables, dimension_upkeep, page_load, preview, recovery, staged_load
 from playledger.plans.catch_up import catch_up
 from playledger.session import run_together
-from playledger.sources.database import embedded_database
+from playledger.sources.database import embedded_database, ensure_database_tables
 from playledger.sources.inputs import input_path, read_input, read_staged, read_stored
 from playledger.sources.literals import literal_rows
 from playledger.sources.pages import read_pages
@@ -53,9 +53,8 @@ def daily_load(spark: SparkSession, data_dir: str, location: str | None = None)
 
 def daily_load_from_json(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Land the raw answers as JSON files, load that folder and return the inserted plays."""
-    landing = new_folder(spark, "answers")
-    land_responses(read_input(spark, data_dir, "raw_responses"), landing)
-    star = _star(spark, data_dir, location)
+    answers, landing = read_input(spark, data_dir, "raw_responses"), new_folder(spark, "answers")
+    star, _ = run_together(spark, [lambda: _star(spark, data_dir, location), lambda: land_responses(answers, landing)])
     page_load.load_responses(read_responses(spark, landing), star)
     return star.loaded_plays()
 
@@ -121,8 +120,8 @@ def new_plays_last_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged rows into an embedded database that starts with the stored ones; return counts per table."""
     with embedded_database(spark) as database:
-        database_load.ensure_database_tables(database, read_stored(spark, data_dir))
-        return database_load.load_staged(read_staged(spark, data_dir), database)
+        star = ensure_database_tables(database, new_folder(spark, "star"), read_stored(spark, data_dir))
+        return database_load.load_staged(read_staged(spark, data_dir), star)
 
 
 def strict_load_with_retry(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

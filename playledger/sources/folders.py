@@ -7,13 +7,13 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is absent."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -21,13 +21,14 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a folder to a path that is not taken yet."""
-    file_system, old = _resolve(spark, source)
-    _, new = _resolve(spark, target)
+    file_system, old = resolve(spark, source)
+    _, new = resolve(spark, target)
     file_system.mkdirs(new.getParent())
     if file_system.exists(new) or not file_system.rename(old, new):
         raise OSError(f"cannot move {source} to {target}")
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system and path object for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

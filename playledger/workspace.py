@@ -1,7 +1,8 @@
 """Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
 A written table outlives the executors that computed it, cuts the lineage of iterative jobs and tells the
-optimizer its true size. The library never deletes anything; give the folder an expiry rule.
+optimizer its true size. Results are lazy and go on reading such tables, so they stay until the caller's
+:func:`temporary_workspace` ends, or for good without one.
 """
 
 import re
@@ -13,7 +14,11 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from playledger.session import session_settings
+from playledger.sources import folders
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_WORKSPACE_SETTING = "playledger.workspace"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,7 +35,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/playledger/{label}-{uuid.uuid4().hex}"
+    workspace = spark.conf.get(_WORKSPACE_SETTING, None) or f"{shared_folder(spark)}/playledger"
+    return f"{workspace}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_workspace(spark: SparkSession) -> Iterator[None]:
+    """Gather every :func:`new_folder` of the block in one new folder, and remove that folder afterwards.
+
+    Write or collect results inside the block. This is the only place where the library deletes files.
+    """
+    own_folder = new_folder(spark, "run")
+    file_system, location = folders.resolve(spark, own_folder)
+    file_system.mkdirs(location)
+    try:
+        with session_settings(spark, {_WORKSPACE_SETTING: own_folder}):
+            yield
+    finally:
+        file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:

@@ -1,12 +1,14 @@
 """The command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from playledger.cli import main, named_queries
 from playledger.plans.staged_load import ListenersAtFault
 from playledger.schemas import FEED, RESPONSES
+from playledger.sources.database import DatabaseStar, embedded_database
 from playledger.sources.inputs import input_path
 from playledger.sources.literals import literal_rows
 from playledger.sources.responses import land_responses
@@ -37,6 +39,17 @@ def test_the_load_commands_share_one_star(spark, tmp_path, capsys):
     assert json.loads(capsys.readouterr().out.splitlines()[-1]) == {"plays_inserted": 1, "members_repaired": 1}
 
 
+def test_loads_and_repairs_can_go_to_a_database(spark, tmp_path):
+    landing = str(tmp_path / "pages")
+    items = [item(FETCHED_AT), item(FETCHED_AT - 2 * DAY, album_id="alb2")]
+    pages_of(spark, (1, FETCHED_AT, items)).write.parquet(landing)
+
+    with embedded_database(spark) as database:
+        for command in ("load", "recover"):
+            main([command, "--pages", landing, "--tables", str(tmp_path), "--jdbc-url", database.url])
+        assert [table.count() for table in DatabaseStar(database, str(tmp_path)).tables.values()] == [2, 2, 1]
+
+
 def test_staged_plays_fail_by_default_and_compaction_keeps_every_row(spark, awkward_dir, tmp_path):
     command = ["load-staged", "--staged", input_path(awkward_dir, "staged_plays"), "--tables", str(tmp_path)]
     with pytest.raises(ListenersAtFault):
@@ -68,6 +81,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert [name for name, _ in lines] == list(named_queries())
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in named_queries() if f"- `{name}`: " not in readme] == []
 
 
 def test_an_unknown_query_is_a_usage_error(tiny_dir):

@@ -15,8 +15,9 @@ from playledger.operators.sequences import consecutive_plays
 from playledger.plans import derived_tables
 from playledger.plans import queries as plans
 from playledger.session import run_together, session_settings
+from playledger.sources import folders
 from playledger.sources.inputs import read_input
-from playledger.workspace import materialize, shared_folder
+from playledger.workspace import materialize, shared_folder, temporary_workspace
 from tests.compare import rows_of
 
 
@@ -99,6 +100,15 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_temporary_workspace_removes_its_own_tables_and_no_others(spark):
+    outside = materialize(spark.range(3), "numbers").inputFiles()
+    with temporary_workspace(spark):
+        (inside,) = run_together(spark, [lambda: materialize(spark.range(3), "numbers").inputFiles()])
+
+    assert all(folders.exists(spark, file) for file in outside)
+    assert inside and not any(folders.exists(spark, file) for file in inside)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_checkpoint_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -12,17 +12,25 @@ from pyspark.sql import functions as F
 
 from playledger import schemas
 from playledger.operators.spans import DateSpan
-from playledger.plans.database_load import DATABASE_TABLES, ensure_database_tables, load_staged
+from playledger.plans import queries_sql
+from playledger.plans.database_load import load_staged
+from playledger.plans.page_load import run_load
 from playledger.session import session_settings
-from playledger.sources.database import Database, create_table_statement, embedded_database, jvm_time_zone, write_jdbc
-from playledger.sources.inputs import read_staged, read_stored
+from playledger.sources.database import (
+    DatabaseTable,
+    create_table_statement,
+    embedded_database,
+    ensure_database_tables,
+    jvm_time_zone,
+)
+from playledger.sources.inputs import read_input, read_staged, read_stored
 from playledger.sources.literals import literal_rows
 from playledger.sources.pages import read_pages
 from playledger.sources.responses import decode_pages
 from playledger.sources.star import ARTISTS, BY_DAY, BY_MONTH, PLAYS, Star, ensure_tables
 from playledger.sources.tables import Table
 from tests.builders import DAY, FETCHED_AT, item, pages_of, plays_of, wall_time
-from tests.compare import rows_of
+from tests.compare import assert_matches_sql, rows_of
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
@@ -119,36 +127,50 @@ def test_unfit_values_are_refused_rather_than_cut(spark, tmp_path, column, value
 
 
 @pytest.mark.usefixtures("daylight_saving_zone")
-def test_the_database_keeps_values_intact_and_takes_each_key_once(spark, awkward_dir):
+def test_the_database_keeps_values_intact_and_takes_each_key_once(spark, awkward_dir, tmp_path):
     history, staged = read_stored(spark, awkward_dir), read_staged(spark, awkward_dir)
     with jvm_time_zone(spark, "America/New_York"), embedded_database(spark) as database:
-        ensure_database_tables(database, history)
-        ensure_database_tables(database)
+        ensure_database_tables(database, str(tmp_path), history)
+        star = ensure_database_tables(database, str(tmp_path))
         for name, rows in history.items():
-            assert rows_of(database.read(DATABASE_TABLES[name])) == rows_of(rows)
+            assert rows_of(star.tables[name].read(), *rows.columns) == rows_of(rows)
 
-        first = dict(rows_of(load_staged(staged, database, loaded_at=FETCHED_AT), "table_name", "rows_inserted"))
-        second = dict(rows_of(load_staged(staged, database), "table_name", "rows_inserted"))
+        first = dict(rows_of(load_staged(staged, star, loaded_at=FETCHED_AT), "table_name", "rows_inserted"))
+        second = dict(rows_of(load_staged(staged, star), "table_name", "rows_inserted"))
 
         assert all(first.values()) and not any(second.values())
-        stamps = rows_of(database.read(DATABASE_TABLES["plays"]), "date_time_inserted")
+        stamps = rows_of(star.plays.read(), "date_time_inserted")
         assert stamps.count((wall_time(FETCHED_AT),)) == first["plays"]
 
 
-def test_a_database_write_recovers_when_a_committed_task_runs_again(spark):
-    class CommitsEarly(Database):
-        committed = False
+@pytest.mark.usefixtures("daylight_saving_zone")
+def test_pages_load_into_a_database_as_they_do_into_files(spark, awkward_dir, tmp_path):
+    pages = read_input(spark, awkward_dir, "play_pages")
+    with embedded_database(spark) as database:
+        star = ensure_database_tables(database, str(tmp_path), read_stored(spark, awkward_dir))
+        run_load(pages, star)
 
-        def insert(self, spec, rows):
-            if not self.committed:
-                self.committed = True
-                super().insert(spec, rows.where("artist_id = 'a'"))
-            super().insert(spec, rows)
+        assert run_load(pages, star).plays_inserted == 0
+        assert_matches_sql(star.loaded_plays(), awkward_dir, queries_sql.INSERTED_PLAYS_SQL)
+        # JDBC's calendar lacks the ten days that the Gregorian reform skipped.
+        jdbc_date = "IF(release_date BETWEEN '1582-10-05' AND '1582-10-14', DATE '1582-10-15', release_date)"
+        columns = f"album_id, title, {jdbc_date} AS release_date, track_count"
+        albums = f"SELECT {columns} FROM ({queries_sql.ALBUMS_AFTER_LOAD_SQL})"
+        assert_matches_sql(star.albums.read(), awkward_dir, albums)
+
+
+def test_a_database_write_recovers_when_a_committed_task_runs_again(spark):
+    class CommitsEarly(DatabaseTable):
+        def insert(self, rows):
+            if not self.count():
+                super().insert(rows.where("artist_id = 'a'"))
+            super().insert(rows)
 
     with embedded_database(spark) as database:
-        database.ensure_table(ARTISTS)
-        assert write_jdbc(artists_of(spark, "a", "a ", "A"), CommitsEarly(spark, database.url), ARTISTS) == 3
-        assert database.count(ARTISTS) == 3
+        table = CommitsEarly(database, ARTISTS)
+        table.create()
+        assert table.append_new(artists_of(spark, "a", "a ", "A")) == 3
+        assert table.count() == 3
 
 
 def test_the_standard_sql_table_has_a_primary_key_that_leads_with_the_time():
