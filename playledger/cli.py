@@ -104,6 +104,14 @@ def _follow(args: argparse.Namespace) -> None:
     job.start(stream_feed(spark, args.feed, args.files_per_batch), args.every).awaitTermination()
 
 
+def _match(args: argparse.Namespace) -> None:
+    """Bring the table of which pages captured which plays of the feed up to date, once or continuously."""
+    spark = build_session()
+    feed = stream_feed(spark, args.feed, args.files_per_batch)
+    pages = stream_pages(spark, args.pages, args.format, args.files_per_batch)
+    views.PlayCaptures(spark, args.tables, _rules(args)).start(feed, pages, args.every).awaitTermination()
+
+
 def _recover(args: argparse.Namespace) -> None:
     """Insert the plays of rejected pages and of items too old for the load, then any missing albums and artists."""
     star, pages = _star(args), _pages(args)
@@ -158,6 +166,9 @@ def _parser() -> argparse.ArgumentParser:
     pages.add_argument("--pages", required=True, help="the folder in which pages land")
     pages.add_argument("--format", choices=READ_OPTIONS, default="parquet")
 
+    feed = argparse.ArgumentParser(add_help=False)
+    feed.add_argument("--feed", required=True, help="the folder in which the feed lands")
+
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--tables", required=True, help="the folder of the written tables")
 
@@ -194,9 +205,9 @@ def _parser() -> argparse.ArgumentParser:
     backlog = add("catch-up", _catch_up, pages, star)
     backlog.add_argument("--through", type=date.fromisoformat, required=True, help="the last date that is complete")
     add("ingest", _ingest, pages, star, stream)
-    follow = add("follow", _follow, tables, rules, stream)
+    follow = add("follow", _follow, feed, tables, rules, stream)
     follow.add_argument("job", choices=_FEED_JOBS)
-    follow.add_argument("--feed", required=True, help="the folder in which the feed lands")
+    add("match", _match, feed, pages, tables, rules, stream)
     add("recover", _recover, pages, star)
     add("compact", _compact, tables)
     query = add("query", _query)

@@ -17,7 +17,8 @@ from operator import mul
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.lookup import lookup
+from playledger.operators.lookup import hot_keys, lookup, salted_join
+from playledger.operators.sizing import fits_broadcast
 from playledger.schemas import ARTIST_KEY
 from playledger.workspace import materialize
 
@@ -60,17 +61,19 @@ def frequent_artist_sets(
         .selectExpr("codes", "c", "posexplode(slice(codes, 1, before_c)) AS (before_b, b)")
     )
     pairs = frequent(paired, ["b", "c"])
+    hot = [] if fits_broadcast(pairs) else hot_keys(paired, ["b", "c"])
 
-    tripled = _among(paired, pairs, "b", "c").selectExpr("explode(slice(codes, 1, before_b)) AS a", "b", "c")
-    triples = frequent(_among(_among(tripled, pairs, "a", "b"), pairs, "a", "c"), ["a", "b", "c"])
-    return _with_lift(pairs, singles, total).union(_with_lift(triples, singles, total))
-
+    def with_frequent(rows: DataFrame, *pair: str) -> DataFrame:
+        return salted_join(rows, pairs.select("b", "c").toDF(*pair), pair, hot, "left_semi")
 
-def _among(rows: DataFrame, pairs: DataFrame, first: str, second: str) -> DataFrame:
-    return lookup(rows, pairs.selectExpr(f"b AS {first}", f"c AS {second}"), [first, second], "left_semi")
+    extensible = paired.where("before_b > 0").selectExpr("slice(codes, 1, before_b) AS lower", "b", "c")
+    tripled = with_frequent(extensible, "b", "c").selectExpr("explode(lower) AS a", "b", "c")
+    triples = frequent(with_frequent(with_frequent(tripled, "a", "b"), "a", "c"), ["a", "b", "c"])
+    return _with_lift(pairs, singles, total).union(_with_lift(triples, singles, total))
 
 
 def _add_long_baskets(candidates: DataFrame, places: Sequence[str], long_members: DataFrame) -> DataFrame:
+    """Add to each candidate's count the long baskets that hold all of it, starting from its rarest artist."""
     candidates = materialize(candidates, "candidate-sets")
     *others, last = places
     found = lookup(candidates, long_members.withColumnRenamed("code", last), [last], "inner")

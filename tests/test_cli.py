@@ -14,6 +14,7 @@ from playledger.sources.literals import literal_rows
 from playledger.sources.responses import land_responses
 from playledger.sources.star import Star
 from playledger.streaming.ingest import CapAlerts
+from playledger.streaming.views import PlayCaptures
 from tests.builders import DAY, FETCHED_AT, HOUR, item, pages_of
 from tests.compare import rows_of
 
@@ -71,6 +72,14 @@ def test_following_the_feed_keeps_its_table(spark, tmp_path):
     assert rows_of(CapAlerts(spark, tables).read()) == [(1, FETCHED_AT.date(), FETCHED_AT)]
 
 
+def test_matching_reads_both_landing_folders(spark, tmp_path):
+    feed, pages, tables = (str(tmp_path / name) for name in ("feed", "pages", "live"))
+    literal_rows(spark, [(1, 1, FETCHED_AT, FETCHED_AT, "t", "a")], FEED).write.parquet(feed)
+    pages_of(spark, (1, FETCHED_AT + HOUR, [item(FETCHED_AT)])).write.parquet(pages)
+    main(["match", "--feed", feed, "--pages", pages, "--tables", tables])
+    assert rows_of(PlayCaptures(spark, tables).table.read()) == [(1, FETCHED_AT, 1, FETCHED_AT + HOUR)]
+
+
 def test_a_named_query_is_written_as_parquet(spark, tiny_dir, tmp_path):
     main(["query", "listening_clock", "--data", tiny_dir, "--output", str(tmp_path / "clock")])
     expected = named_queries()["listening_clock"](spark, tiny_dir)

@@ -183,6 +183,21 @@ def test_state_is_evicted_by_arrival_time_and_not_by_a_play_from_the_future(spar
     assert [state["numRowsTotal"] for state in progress["stateOperators"]] == [5]
 
 
+@pytest.mark.parametrize("job_type", [views.LiveSessions, views.TrendingArtists, views.ListenerTotals])
+def test_a_batch_of_nothing_but_late_rows_and_copies_writes_no_change(spark, feed, location, job_type):
+    job = job_type(spark, location)
+    feed.land(delivery(1, NOON, NOON))
+    run(job.start(feed.stream))
+    changes = rows_of(job.table.changes.read())
+
+    feed.land(delivery(2, NOON - 2 * DAY, NOON), delivery(3, None, NOON), *[delivery(1, NOON, NOON)] * 30_000)
+    progress = run(job.start(feed.stream)).lastProgress
+
+    assert changes and rows_of(job.table.changes.read()) == changes
+    copies_shuffled = (state["customMetrics"].get("numDroppedDuplicateRows", 0) for state in progress["stateOperators"])
+    assert 0 < sum(copies_shuffled) < 100
+
+
 def test_a_continuous_job_picks_up_rows_while_it_runs(spark, feed, location):
     job = views.ListenerTotals(spark, location)
     query = job.start(feed.stream, every=MINUTE / 300)
