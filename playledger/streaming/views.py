@@ -147,17 +147,20 @@ class ListenerTotals:
         )
         totals = (
             dedup_stream(feed, rules=self.rules)
-            .selectExpr("listener_id", "true AS is_play")
+            .selectExpr("listener_id", "current_timestamp() AS counted_at")
             .unionByName(deliveries, allowMissingColumns=True)
             .groupBy("listener_id")
             .agg(
-                F.count("is_play").alias("plays"),
+                F.count("counted_at").alias("plays"),
+                F.max("counted_at").alias("changed_at"),
                 F.min("delivery.played_at").alias("first_played_at"),
                 F.max("delivery").alias("last"),
             )
             .selectExpr("*", "last.played_at AS last_played_at", "last.track_id AS last_track_id")
         )
-        return start_batches(totals, self.upsert, self.table.checkpoint, every)
+        # In a stream the current time is that of the batch, even on a rerun. So mere redeliveries write nothing.
+        changed = totals.where("changed_at >= current_timestamp()")
+        return start_batches(changed, self.upsert, self.table.checkpoint, every)
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Write the changed listeners. They are totals, not increments, so a repeated batch counts nothing twice."""

@@ -176,6 +176,6 @@ def test_a_database_write_recovers_when_a_committed_task_runs_again(spark):
 def test_the_standard_sql_table_has_a_primary_key_that_leads_with_the_time():
     spec = replace(PLAYS, schema=schemas.PLAYS[:4])
     assert create_table_statement(spec, derby=False) == (
-        "CREATE TABLE plays (listener_id BIGINT NOT NULL, timestamp_id TIMESTAMP NOT NULL, track_name TEXT, "
-        "popularity SMALLINT, PRIMARY KEY (timestamp_id, listener_id))"
+        'CREATE TABLE plays ("listener_id" BIGINT NOT NULL, "timestamp_id" TIMESTAMP NOT NULL, "track_name" TEXT, '
+        '"popularity" SMALLINT, PRIMARY KEY ("timestamp_id", "listener_id"))'
     )

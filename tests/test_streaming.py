@@ -5,6 +5,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from playledger import schemas
 from playledger.rules import LoadRules
@@ -155,6 +156,18 @@ def test_totals_count_nothing_twice_and_survive_compaction(spark, feed, location
     assert job.table.changes.read().count() == 3
 
 
+def test_totals_are_written_by_the_rerun_of_a_batch_whose_write_failed(spark, feed, location, monkeypatch):
+    failing = views.ListenerTotals(spark, location)
+    monkeypatch.setattr(failing.table, "upsert", lambda changed, _: changed.count() / 0)
+    feed.land(delivery(1, NOON, NOON))
+    with pytest.raises(StreamingQueryException):
+        run(failing.start(feed.stream))
+
+    job = views.ListenerTotals(spark, location)
+    run(job.start(feed.stream))
+    assert rows_of(job.table.read()) == [(1, 1, NOON, NOON, "t")]
+
+
 def test_either_a_play_or_its_page_may_arrive_first(spark, feed, pages, location):
     job = views.PlayCaptures(spark, location)
     page_first, play_first = NOON - 2 * HOUR, NOON - HOUR
