@@ -110,7 +110,10 @@ def row_outcomes(staged: DataFrame, held: DataFrame, rules: LoadRules = DEFAULT_
 def load_with_quarantine(
     staged: DataFrame, star: Star, rules: LoadRules = DEFAULT_RULES, loaded_at: datetime | None = None
 ) -> DataFrame:
-    """Insert the good unseen plays, put bad rows in ``quarantined_plays`` and return the :func:`row_outcomes`."""
+    """Insert the good unseen plays, put bad rows in ``quarantined_plays`` and return the :func:`row_outcomes`.
+
+    The append conforms good rows to the fact table's columns and types by name; bad rows keep their staged values.
+    """
     outcomes = materialize(row_outcomes(staged, _held_keys(staged, star, rules), rules), "row-outcomes")
     run_together(
         star.spark,
