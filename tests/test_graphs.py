@@ -9,9 +9,10 @@ import pytest
 
 from playledger.graphs import queries, queries_sql
 from playledger.graphs.communities import louvain
-from playledger.graphs.components import connected_components
+from playledger.graphs.components import collaboration_components, connected_components
 from playledger.graphs.pagerank import pagerank
 from playledger.sources.literals import literal_rows
+from tests.builders import FETCHED_AT, credit, item, pages_of
 from tests.compare import rows_of, sql_rows
 
 EDGES = "source STRING, target STRING, weight BIGINT"
@@ -77,6 +78,21 @@ def test_components_span_long_chains_hubs_and_loners(spark):
     assert rows_of(found) == sorted((node, min(group), len(group)) for group in groups for node in group)
 
 
+def test_collaborators_in_a_huge_choir_are_counted_once_each(spark):
+    lineups = [[f"c{number}" for number in range(20_000)], ["c0", "c1", "solo", None, "c0"], ["loner"], []]
+    items = [item(None, artists=[credit(artist_id, "Ava") for artist_id in lineup]) for lineup in lineups]
+
+    found = {row[0]: row[1:] for row in rows_of(collaboration_components(pages_of(spark, (1, FETCHED_AT, items))))}
+
+    assert len(found) == 20_002
+    assert [found[artist_id] for artist_id in ("c1", "c2", "solo", "loner")] == [
+        ("c0", 20_001, 20_000),
+        ("c0", 20_001, 19_999),
+        ("c0", 20_001, 2),
+        ("loner", 1, 0),
+    ]
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_communities_are_the_planted_cliques(spark):
     cliques = [[f"{letter}{number:03}" for number in range(size)] for letter, size in zip("abcd", (120, 120, 110, 2))]

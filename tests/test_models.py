@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playledger.models import activity, artist_recommendation, embeddings, next_track, queries, segments
 from playledger.sources.inputs import read_input
 from tests.builders import DAY, HOUR, MINUTE, plays_of
-from tests.compare import rows_of, sql_rows
+from tests.compare import assert_same_table, rows_of, sql_rows
 
 START = datetime(2024, 1, 1)
 DAYS_AGO = "(SELECT *, max(timestamp_id::DATE) OVER () - timestamp_id::DATE AS ago FROM stored_plays)"
@@ -72,6 +72,15 @@ def test_recommendations_run_out_only_with_the_catalogue_and_never_use_hidden_pl
     assert letters == {0: "de", 1: "cde", 2: "abce", 4: "bcd"}
 
 
+def test_the_chart_tops_give_the_same_best_scores_as_scoring_every_artist(spark, small_dir):
+    plays = read_input(spark, small_dir, "stored_plays").dropna(subset="artist_id")
+    catalogue_size = plays.select("artist_id").distinct().count()
+    everything = artist_recommendation.chart_candidates(plays, catalogue_size)
+
+    rankings = (artist_recommendation.recommend(plays, 10), artist_recommendation.best_candidates(everything, 10))
+    assert_same_table(*(ranking.drop("artist_id").toArrow() for ranking in rankings))
+
+
 def test_an_artist_of_ones_own_scene_is_recommended_before_a_more_popular_one(spark):
     plays = plays_in_order(spark, ["abab", *["abcacb"] * 2, *["xyzxzy"] * 6])
     assert ranked_lists(artist_recommendation.recommend(plays, limit=2))[0] == ["c", "x"]
