@@ -1,7 +1,7 @@
 """Pairs and triples of artists that a listener often plays on the same day, mined level by level (Apriori).
 
-A basket is the artists of one listener and date. Only frequent artists are paired, and only triples whose three
-pairs are frequent are counted.
+A basket is the artists of one listener and date. Only frequent artists are paired, and triples are built only
+from frequent pairs.
 
 A shared account's baskets are far too long to combine. They are set aside, but fewer of them than the support
 threshold, so every frequent set still shows up in the other baskets. The sets found there are then looked up in the
@@ -17,8 +17,7 @@ from operator import mul
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.lookup import hot_keys, lookup, salted_join
-from playledger.operators.sizing import fits_broadcast
+from playledger.operators.lookup import lookup
 from playledger.schemas import ARTIST_KEY
 from playledger.workspace import materialize
 
@@ -37,7 +36,7 @@ def frequent_artist_sets(
     support = max(min_baskets, math.ceil(total * min_share))
 
     singles = members.groupBy("artist_id").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= support)
-    # Codes rise as artists get rarer. A pair is extended only by lower codes, of which a popular pair has few.
+    # Codes rise as artists get rarer. Sets grow only towards lower codes, of which a popular artist has few.
     singles = singles.orderBy(F.desc("baskets")).withColumn("code", F.monotonically_increasing_id())
     singles = materialize(singles, "frequent-artists")
     ordinary = lookup(members, singles.drop("baskets"), ARTIST_KEY, "inner").drop("artist_id")
@@ -54,22 +53,22 @@ def frequent_artist_sets(
             counts = _add_long_baskets(counts.where(F.col("baskets") >= support - aside_count), places, aside)
         return materialize(counts.where(F.col("baskets") >= support), "frequent-sets")
 
-    paired = (
-        ordinary.groupBy(*_BASKET)
-        .agg(F.expr("sort_array(collect_list(code)) AS codes"))
-        .selectExpr("codes", "posexplode(codes) AS (before_c, c)")
-        .selectExpr("codes", "c", "posexplode(slice(codes, 1, before_c)) AS (before_b, b)")
-    )
+    paired = _pairs_within(ordinary, _BASKET, "code", "b", "c")
     pairs = frequent(paired, ["b", "c"])
-    hot = [] if fits_broadcast(pairs) else hot_keys(paired, ["b", "c"])
+    # A triple is an artist with two of the more popular artists in the basket that they are frequently paired with.
+    partners = lookup(paired, pairs, ["b", "c"], "left_semi")
+    triples = frequent(_pairs_within(partners, [*_BASKET, "c"], "b", "a", "b"), ["a", "b", "c"])
+    return _with_lift(pairs, singles, total).union(_with_lift(triples, singles, total))
 
-    def with_frequent(rows: DataFrame, *pair: str) -> DataFrame:
-        return salted_join(rows, pairs.select("b", "c").toDF(*pair), pair, hot, "left_semi")
 
-    extensible = paired.where("before_b > 0").selectExpr("slice(codes, 1, before_b) AS lower", "b", "c")
-    tripled = with_frequent(extensible, "b", "c").selectExpr("explode(lower) AS a", "b", "c")
-    triples = frequent(with_frequent(with_frequent(tripled, "a", "b"), "a", "c"), ["a", "b", "c"])
-    return _with_lift(pairs, singles, total).union(_with_lift(triples, singles, total))
+def _pairs_within(rows: DataFrame, group: Sequence[str], code: str, lower: str, higher: str) -> DataFrame:
+    """Each pair of a group's values of ``code``, as the columns ``lower`` and ``higher``."""
+    return (
+        rows.groupBy(*group)
+        .agg(F.sort_array(F.collect_list(code)).alias("codes"))
+        .selectExpr(*group, "codes", f"posexplode(codes) AS (place, {higher})")
+        .selectExpr(*group, f"explode(slice(codes, 1, place)) AS {lower}", higher)
+    )
 
 
 def _add_long_baskets(candidates: DataFrame, places: Sequence[str], long_members: DataFrame) -> DataFrame:
