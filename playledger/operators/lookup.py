@@ -1,7 +1,8 @@
 """Joining many rows to the one row that describes their key, when a few keys may hold most of the rows."""
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -13,8 +14,8 @@ from playledger.operators.sizing import fits_broadcast, shuffle_partitions
 # Keys below this share are left to adaptive execution. It bounds the list of hot keys at 20,000 numbers.
 _SMALLEST_HOT_SHARE = 1e-4
 
-# Salts are hashed onto the partitions, so a handful of them would pile up unevenly.
-_FEWEST_SALTS = 1024
+# Salts are hashed onto the partitions, so pieces as large as a partition would pile up unevenly.
+_SALTS_PER_PARTITION = 32
 
 JoinType = Literal["left", "inner", "left_semi", "left_anti"]
 
@@ -36,31 +37,36 @@ def lookup(
     return salted_join(facts, dimension, keys, hot, how)
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str]) -> list[int]:
+def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Hashes of the keys, the null key included, that would fill half a shuffle partition or more on their own.
 
-    Facts that are themselves within the broadcast threshold cannot overload a task, and are not searched.
+    Each maps to its number of salts, a power of two in proportion to its share of the rows. Facts that are
+    themselves within the broadcast threshold cannot overload a task, and are not searched.
     """
     if fits_broadcast(facts):
-        return []
-    share = max(0.5 / shuffle_partitions(facts.sparkSession), _SMALLEST_HOT_SHARE)
-    return [row.value for row in frequent_values(facts, F.xxhash64(*keys), share).collect()]
+        return {}
+    partitions = shuffle_partitions(facts.sparkSession)
+    frequent = frequent_values(facts, F.xxhash64(*keys), max(0.5 / partitions, _SMALLEST_HOT_SHARE))
+    return {
+        row.value: 2 ** math.ceil(math.log2(_SALTS_PER_PARTITION * partitions * row.estimate / row.total))
+        for row in frequent.collect()
+    }
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: Sequence[int], how: JoinType = "inner"
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: Mapping[int, int], how: JoinType = "inner"
 ) -> DataFrame:
-    """Join with the facts of the ``hot`` keys spread over all shuffle partitions.
+    """Join with the facts of each ``hot`` key spread over that key's number of salts.
 
-    Only the dimension rows of those keys are copied to each. The list affects the spread alone, never the result.
+    Only the dimension rows of those keys are copied, once per salt. ``hot`` affects the spread, never the result.
     """
     if not hot:
         return facts.join(dimension, list(keys), how)
-    salts = max(shuffle_partitions(facts.sparkSession), _FEWEST_SALTS)
-    is_hot = F.xxhash64(*keys).isin(*hot)
+    salts = F.lit(1)
+    for count in sorted(set(hot.values())):
+        salts = F.when(F.xxhash64(*keys).isin([key for key in hot if hot[key] == count]), count).otherwise(salts)
     # A row recomputed after an executor is lost must get the same salt, and a floating-point sum may differ then.
-    exact_columns = [name for name, data_type in facts.dtypes if not re.search("float|double|map<", data_type)]
-    spread = F.when(is_hot, F.pmod(F.hash(*exact_columns), F.lit(salts))).otherwise(0)
-    copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    salted = facts.withColumn("_salt", spread)
-    return salted.join(dimension.withColumn("_salt", F.explode(copies)), [*keys, "_salt"], how).drop("_salt")
+    exact_columns = [name for name, data_type in facts.dtypes if not re.search("float|double|map<|variant", data_type)]
+    salted = facts.withColumn("_salt", F.when(salts > 1, F.pmod(F.hash(*exact_columns), salts)).otherwise(0))
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
