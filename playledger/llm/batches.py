@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 
@@ -44,22 +44,24 @@ def map_texts(
     compute: Callable[..., pa.Array],
     result_type: str,
     *texts: Column | str,
+    beside: Sequence[Column | str] = (),
     batch_bytes: int = BATCH_BYTES,
 ) -> Column:
-    """The column that ``compute`` gives for batches of ``texts``: one array per column in, one array out.
+    """The column that ``compute`` gives for batches of rows, from one array per column of ``texts`` and ``beside``.
 
-    ``compute`` never sees a null or invalid UTF-8, nor more than ``batch_bytes`` plus one row at once.
+    The texts are never null or invalid UTF-8, and a batch holds at most ``batch_bytes`` of them plus one row.
     """
+    text_columns = len(texts)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            sizes = sum(pc.binary_length(column).to_numpy() + 1 for column in batch.flatten())
+            sizes = sum(pc.binary_length(column).to_numpy() + 1 for column in batch.flatten()[:text_columns])
             for start, stop in size_bounded_ranges(sizes, batch_bytes):
                 yield compute(*batch[start:stop].flatten())
 
     ship_package(spark)
     readable = [F.make_valid_utf8(F.coalesce(text, F.lit(""))) for text in texts]
-    return F.arrow_udf(run, result_type)(F.struct(*readable))
+    return F.arrow_udf(run, result_type)(F.struct(*readable, *beside))
 
 
 def size_bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

@@ -1,12 +1,38 @@
 """The text operators over the tables of a data folder, with the settings that a training corpus is built with."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.llm.frames import read_table
+from playledger.llm.html_extraction import extract_main_text
 from playledger.llm.line_dedup import dedup_lines
+from playledger.llm.near_dedup import CirculantMinHash, near_duplicate_groups
 from playledger.llm.packing import cut_examples, pack_pieces
+from playledger.llm.piece_codec import decode_pieces, encode_pieces
 from playledger.llm.quality import SIGNALS, score_quality
+from playledger.llm.resharding import Shards, reshard, text_size
+from playledger.llm.secret_examples import example_findings
+from playledger.llm.secret_scan import train_scanner
+from playledger.llm.substring_dedup import dedup_substrings
+from playledger.sources.inputs import input_path
+from playledger.workspace import new_folder
+
+
+def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its SentencePiece ids, their number, and whether decoding them gives its text back."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    decoded = decode_pieces(encode_pieces(docs), text_column="decoded")
+    return decoded.selectExpr(
+        "doc_id", "bigint(array_size(ids)) AS n_tokens", "ids", "decoded = coalesce(text, '') AS round_trip"
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its group of copies that share 85% of their three-word shingles, and whether it is the one kept."""
+    method = CirculantMinHash(shingle_words=3, min_jaccard=Fraction(85, 100), bands=36, rows=6)
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), method)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +41,40 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", *SIGNALS[:5], "base_failed", "kept", "quality")
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many words lie in passages of 35 words that occur twice, and a digest of the others."""
+    cleaned = dedup_substrings(read_table(spark, data_dir, "documents"), window=35)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reshard the documents from the files they are stored in to 16 shards of equal bytes; say where each one lies."""
+    stored = Shards.of_table(spark, input_path(data_dir, "documents"))
+    shards = reshard(stored, [1] * 16, new_folder(spark, "shards")).shards
+    return shards.read().select(
+        "doc_id",
+        text_size().alias("size"),
+        F.expr("crc32(coalesce(text, '')) AS text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def redacted_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many strings looked like secrets, where the real ones were, and the text without them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    redacted = train_scanner(example_findings(spark)).redact(docs, path_column="source")
+    return redacted.selectExpr("doc_id", "n_candidates", "bigint(array_size(secrets)) AS n_secrets", "secrets", "text")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return texts.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its text without the lines that nearly repeat an earlier line, and how many those are."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
