@@ -6,7 +6,6 @@ Each shingle is hashed once. The top bits of the hash pick a bin, which keeps it
 that so few bits show by chance (Li and König, 2010).
 """
 
-import random
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -22,7 +21,6 @@ _EMPTY = 2**_VALUE_BITS - 1
 
 # So many bins of a probe sequence are tried one by one. A ranking of the filled bins stands for the endless rest.
 _DIRECT_PROBES = 8
-_PRIME = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -84,16 +82,14 @@ class Fingerprinter:
         return F.transform(minima, lambda value: F.when(value.bitwiseAND(_EMPTY) != _EMPTY, value))
 
     def _densify(self, minima: Column) -> Column:
-        draw = random.Random(self.seed)
-        probes = [(draw.randrange(1, _PRIME), draw.randrange(_PRIME)) for _ in range(_DIRECT_PROBES)]
-
         def fill_from(filled: Column) -> Column:
             def fill(own: Column, place: Column) -> Column:
                 def ranked(value: Column) -> Column:
                     rank = F.xxhash64(F.lit(self.seed), place, F.shiftright(value, _VALUE_BITS))
                     return F.struct(rank.alias("rank"), value.alias("value"))
 
-                tried = (F.get(minima, (place.cast("long") * a + b) % _PRIME % self.bins) for a, b in probes)
+                probes = (F.hash(F.lit(self.seed + attempt), place) for attempt in range(_DIRECT_PROBES))
+                tried = (F.get(minima, probe.bitwiseAND(self.bins - 1)) for probe in probes)
                 borrowed = F.coalesce(*tried, F.array_min(F.transform(filled, ranked))["value"])
                 # Bins that borrow one value must not all agree by chance together, so each hashes it its own way.
                 return F.coalesce(own, F.xxhash64(place, borrowed))

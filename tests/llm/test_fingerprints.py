@@ -15,7 +15,8 @@ def jaccard(*texts):
     return len(first & second) / len(first | second)
 
 
-@pytest.mark.parametrize(("bits", "largest_spread"), [(1, 0.07), (4, 0.045), (16, 0.04)])
+# With nearly all bins borrowed, the variance at similarity 1/2 is twice that of 256 permutations: a spread of 0.044.
+@pytest.mark.parametrize(("bits", "largest_spread"), [(1, 0.07), (4, 0.045), (16, 0.045)])
 @pytest.mark.parametrize("words", [8, 60, 1500])
 def test_likeness_is_unbiased_with_few_bits_and_with_mostly_empty_bins(spark, bits, largest_spread, words):
     pairs = [(prose(seed, words), f"{prose(seed, words * 3 // 4)} {prose(-seed, 2, 99)}") for seed in range(1, 151)]

@@ -66,7 +66,9 @@ def test_instruction_data_meets_all_three_limits(spark):
     loads, tokenizer = sequence_loads(packed), Tokenizer.from_file(tokenizer_path())
     assert (loads <= [256, 5, 96]).all()
     assert loads[:, 2].sum() == sum(len(tokenizer.encode(text).ids) + 1 for _, _, text in rows)
-    assert len(loads) < 1.3 * (loads.sum(axis=0) / [256, 5, 96]).max()
+    # A piece that uses up the loss-bearing tokens needs a sequence to itself; the others need room for their tokens.
+    pieces = np.array(rows_of(packed, "length", "loss_tokens"))
+    assert len(loads) < 1.05 * (sum(pieces[:, 1] == 96) + pieces[pieces[:, 1] < 96, 0].sum() / 256)
 
     joined = defaultdict(bytes)
     for sequence, _, ids in rows_of(packed, "sequence_id", "offset", "ids"):
