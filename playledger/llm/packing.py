@@ -9,8 +9,7 @@ import math
 import os
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
-from functools import cached_property
-from itertools import chain
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -62,8 +61,14 @@ def cut_examples(
     on, and repeated rows are cut once each. The default tokenizer is ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``.
     """
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    cutter = _Cutter(path.read_text(encoding="utf-8"), limits, end_id)
-    pieces = map_texts(examples.sparkSession, cutter.cut, _PIECES_SQL, prompt_column or F.lit(""), text_column)
+    definition = path.read_text(encoding="utf-8")
+
+    def cut(prompts: pa.Array, texts: pa.Array) -> pa.ListArray:
+        parts = zip(*map(_encoder(definition).encode, (prompts, texts)))
+        whole = ((np.concatenate([prompt, text, [end_id]]), len(prompt)) for prompt, text in parts)
+        return pa.array([list(_pieces(ids, loss_from, limits)) for ids, loss_from in whole], _PIECES)
+
+    pieces = map_texts(examples.sparkSession, cut, _PIECES_SQL, prompt_column or F.lit(""), text_column)
     return examples.select(id_column, F.inline(pieces))
 
 
@@ -127,50 +132,33 @@ def place_by_dot_product(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.
     return bins, offsets
 
 
-@dataclass(frozen=True)
-class _Cutter:
-    """Travels to the tasks with the tokenizer's definition, so that executors need not see its file."""
+def _pieces(ids: np.ndarray, loss_from: int, limits: Limits) -> Iterator[tuple]:
+    start = 0
+    while start < len(ids):
+        first_loss = max(start, loss_from)
+        stop = min(len(ids), start + limits.tokens, first_loss + limits.loss_tokens)
+        yield start, stop - start, max(0, stop - first_loss), len(ids), ids[start:stop].astype("<u4").tobytes()
+        start = stop
+
 
-    definition: str
-    limits: Limits
-    end_id: int
+class _Encoder:
+    """A tokenizer that works word by word, and so far less, if it drops white space anyway."""
 
-    @cached_property
-    def tokenizer(self) -> Tokenizer:
+    def __init__(self, definition: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def memo(self) -> WordMemo | None:
-        """A tokenizer that drops white space gives the same ids word by word, which is far less work."""
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         probe = " One  two,\n\tthree 4 "
         whole, by_word = self._encode_whole(pa.array([probe])), self._encode_words(pa.array(probe.split()))
-        return WordMemo(self._encode_words) if whole.flatten() == by_word.flatten() else None
-
-    def cut(self, prompts: pa.Array, texts: pa.Array) -> pa.ListArray:
-        pieces = []
-        for prompt, text in zip(self._encode(prompts), self._encode(texts)):
-            ids = np.concatenate([prompt, text, [self.end_id]]).astype("<u4")
-            pieces.append(list(self._pieces(ids, len(prompt))))
-        return pa.array(pieces, _PIECES)
-
-    def _pieces(self, ids: np.ndarray, loss_from: int) -> Iterator[tuple]:
-        start = 0
-        while start < len(ids):
-            first_loss = max(start, loss_from)
-            stop = min(len(ids), start + self.limits.tokens, first_loss + self.limits.loss_tokens)
-            yield start, stop - start, max(0, stop - first_loss), len(ids), ids[start:stop].tobytes()
-            start = stop
-
-    def _encode(self, texts: pa.Array) -> np.ndarray:
-        ids = self.memo.encode(split_words(texts)) if self.memo else self._encode_whole(texts)
+        self._memo = WordMemo(self._encode_words) if whole.flatten() == by_word.flatten() else None
+
+    def encode(self, texts: pa.Array) -> np.ndarray:
+        ids = self._memo.encode(split_words(texts)) if self._memo else self._encode_whole(texts)
         return ids.to_numpy(zero_copy_only=False)
 
     def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
-        encodings = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
@@ -178,7 +166,13 @@ class _Cutter:
         ids, lengths = [], []
         for first in range(0, len(spellings), _WORDS_PER_CALL):
             chunk = spellings[first : first + _WORDS_PER_CALL]
-            encoding = self.tokenizer.encode(chunk, is_pretokenized=True, add_special_tokens=False)
+            encoding = self._tokenizer.encode(chunk, is_pretokenized=True, add_special_tokens=False)
             ids += encoding.ids
             lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(chunk)))
-        return lists_of(np.array(ids, np.int32), np.fromiter(chain.from_iterable(lengths), np.int64))
+        return lists_of(np.array(ids, np.int32), np.concatenate(lengths))
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> _Encoder:
+    """One encoder per worker process, so that its remembered words serve all its tasks."""
+    return _Encoder(definition)

@@ -138,8 +138,6 @@ class PieceCodec:
         return lists_of(words, np.diff(np.searchsorted(cuts, bounds)))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        if not len(words):
-            return pa.array([], pa.list_(pa.int32()))
         text = np.frombuffer("".join(words.to_numpy(zero_copy_only=False)).encode("utf-32-le"), np.uint32)
         lengths = pc.utf8_length(words).to_numpy()
         lattice, rules = Lattice.of(text, lengths, self._table, self._unknown_id), self._merge_rules

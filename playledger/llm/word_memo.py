@@ -1,4 +1,4 @@
-"""Encoding each distinct word of a task once, for tokenizers whose tokens never span words."""
+"""Encoding each distinct word once, for tokenizers whose tokens never span words."""
 
 from collections.abc import Callable
 
@@ -6,33 +6,34 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from playledger.llm.arrays import Words, lists_of
+from playledger.llm.arrays import Words, lists_of, offsets_of
+
+_ID_BYTES = 4
 
 
 class WordMemo:
     """Remembers the token ids of the first ``capacity`` words that it meets, among which are the frequent ones."""
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], capacity: int = 2**18, longest: int = 64) -> None:
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], capacity: int = 2**19, longest: int = 32) -> None:
         self._encode, self._capacity, self._longest = encode, capacity, longest
-        self._places: dict[bytes, int] = {}
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.ListArray) -> pa.ListArray:
         """The token ids of each text, which is given as its list of words."""
         words = Words.of(texts)
-        ids = self._encode_distinct(words.vocabulary).take(words.codes)
-        return lists_of(ids.flatten(), words.sum_per_text(pc.list_value_length(ids).to_numpy()))
-
-    def _encode_distinct(self, words: pa.Array) -> pa.ListArray:
-        spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        places = np.array([self._places.get(spelling, -1) for spelling in spellings], np.int64)
-        unseen = np.flatnonzero(places < 0)
-        known, fresh = self._ids, self._encode(words.take(unseen))
-        places[unseen] = len(known) + np.arange(len(unseen))
-
-        is_short = pc.binary_length(words).to_numpy()[unseen] <= self._longest
-        remembered = np.flatnonzero(is_short)[: self._capacity - len(known)]
-        if len(remembered):
-            self._places.update(zip(spellings[unseen[remembered]], range(len(known), self._capacity)))
-            self._ids = pa.concat_arrays([known, fresh.take(remembered)])
-        return pa.concat_arrays([known, fresh]).take(places)
+        joined = pc.binary_join(lists_of(self._packed_ids(words.vocabulary).take(words.codes), words.counts), b"")
+        lengths = pc.binary_length(joined).to_numpy() // _ID_BYTES
+        return lists_of(np.frombuffer(joined.buffers()[2], np.int32, lengths.sum()), lengths)
+
+    def _packed_ids(self, words: pa.Array) -> pa.BinaryArray:
+        spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        packed = list(map(self._known.get, spellings))
+        if unseen := [place for place, ids in enumerate(packed) if ids is None]:
+            fresh = self._encode(words.take(unseen))
+            content = fresh.flatten().to_numpy().tobytes()
+            bounds = (offsets_of(pc.list_value_length(fresh).to_numpy()) * _ID_BYTES).tolist()
+            for place, start, stop in zip(unseen, bounds, bounds[1:]):
+                packed[place] = content[start:stop]
+                if len(self._known) < self._capacity and len(spellings[place]) <= self._longest:
+                    self._known[spellings[place]] = packed[place]
+        return pa.array(packed, pa.binary())
