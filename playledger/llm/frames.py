@@ -1,5 +1,7 @@
 """DataFrame steps that the text operators share."""
 
+from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +14,6 @@ from playledger.workspace import materialize_and_measure
 # Identifies a document even when its id is null or taken by another text. Repeated rows share it.
 DOCUMENT_KEY = ["id_hash", "text_hash"]
 
-_WHITE_SPACE = r"[\x20\x09-\x0D]+"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -23,7 +24,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def words(text: Column) -> Column:
     """The array of a text's words; empty for a null text."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), _WHITE_SPACE), "")
+    return F.array_remove(F.split(plain_spaces(text), " "), "")
+
+
+def plain_spaces(text: Column, others: str = "\t\n\v\f\r") -> Column:
+    """A text with spaces for its ``others`` white space. Splitting at one character is much faster than at a class."""
+    spaced = reduce(lambda done, character: F.replace(done, F.lit(character), F.lit(" ")), others, text)
+    return F.when(reduce(or_, map(text.contains, others)), spaced).otherwise(F.coalesce(text, F.lit("")))
 
 
 def document_key(id_column: str, text_column: str) -> list[Column]:

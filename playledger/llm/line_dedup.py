@@ -2,10 +2,12 @@
 
 A line is its set of words. With the words of every line ordered from rare to common, two similar lines must share a
 word near the start of both (Xiao et al., 2008). So lines meet only through their rarest words, and the pairs that
-also pass the length, positional and bitmap filters are verified on their real words. No filter loses a match.
+also pass the length, positional and bitmap filters are verified on their whole sets. No filter loses a match.
 
 Lines with equal sets are one line to the join. A crowd of nearly equal lines is first compared with its earliest
 member alone, so that the join never pairs up the lines that this already removes.
+
+A line is known by its document's ``id`` and its ``spot``: a hash of the document's text above the line's number.
 """
 
 from fractions import Fraction
@@ -13,17 +15,24 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.frames import DOCUMENT_KEY, attach, settle, settle_and_measure, words
+from playledger.llm.frames import plain_spaces, settle, settle_and_measure, words
 from playledger.operators.lookup import lookup
 
 # Words are counted in this many hashed slots, which bounds the table of rarities at one megabyte for any corpus.
 # Words that share a slot seem more common than they are. That costs candidates, never matches.
-_SLOTS = 2**20
+_SLOTS = 2**17
+
+# A word's code is the logarithm of its count, in 64ths, above this many bits of its hash.
+_HASH_BITS = 51
+
+# Lines of this many words would fill one 64-bit map, and get a second.
+_LONG_LINE = 56
 
-# A word's code is its frequency class, in half steps of the logarithm, above this many bits of its hash.
-_HASH_BITS = 56
+# So many lines around one rare word are a crowd.
+_CROWD = 100
 
-_PROFILE = ["size", "low_bits", "high_bits"]
+_NULL_ID = 2**63 - 1
+_DOCUMENT = ["id", "text_hash"]
 
 
 def dedup_lines(
@@ -31,162 +40,171 @@ def dedup_lines(
 ) -> DataFrame:
     """``docs`` without the lines whose words have ``min_jaccard`` similarity or more with those of an earlier line.
 
-    Lines end at line feeds, and words compare exactly. Earlier means in a document with a smaller id, or higher up in
-    the same one; the earlier line counts even if it is removed itself. Null ids come last, and different texts under
-    one id are ordered by their hash. Repeated rows are one document and all get the same result.
+    Lines end at line feeds, and words compare by their 64-bit hash. Earlier means in a document with a smaller integer
+    id, or higher up in the same one; the earlier line counts even if it is removed itself. Null ids come last, and
+    different texts under one id are ordered by their hash. Repeated rows are one document and get the same result.
 
     Every row stays, and lines without words are kept. A null text stays null. Adds ``n_lines``, the number of lines
     with words that the text had, and ``n_removed_lines``.
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sets = settle(_distinct_sets(texts, _frequency_classes(texts), min_jaccard), "line-sets")
-
-    crowded_out = _later_matches(_pairs_with_earliest(sets, min_jaccard), sets, texts, min_jaccard)
-    joined_out = _later_matches(_pairs_by_prefix(sets, crowded_out, min_jaccard), sets, texts, min_jaccard)
-
-    survivors = sets.join(crowded_out.union(joined_out), "line", "left_anti").select(*_address())
-    kept = survivors.groupBy(*DOCUMENT_KEY).agg(F.collect_list("number").alias("kept"))
-    return _keep_lines(attach(docs, kept, id_column, text_column), text_column)
-
-
-def _frequency_classes(texts: DataFrame) -> bytes:
-    """One byte per slot that rises with the number of its words in all texts."""
-    uses = texts.select(F.explode(words(F.col("text"))).alias("word"))
-    slots = uses.groupBy(F.xxhash64("word").bitwiseAND(_SLOTS - 1).cast("int").alias("slot")).count()
-    classes = slots.groupBy(F.floor(2 * F.log2("count")).alias("frequency")).agg(F.collect_list("slot").alias("slots"))
-    table = bytearray(_SLOTS)
-    for frequency, members in classes.collect():
-        for slot in members:
-            table[slot] = frequency
-    return bytes(table)
-
-
-def _distinct_sets(texts: DataFrame, classes: bytes, min_jaccard: Fraction) -> DataFrame:
-    """One ``line`` per distinct set of words: its first ``place``, its ``prefix`` and what the filters need."""
-
-    def code(word_hash: Column) -> Column:
-        slot = word_hash.bitwiseAND(_SLOTS - 1).cast("int")
-        frequency = F.ascii(F.substring(F.lit(classes), slot + 1, 1).cast("string")).cast("long")
-        return F.shiftleft(frequency, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS))
-
-    def bitmap(half: int) -> Column:
-        return F.expr(f"aggregate(codes, 0L, (bits, c) -> bits ^ shiftleft(((c >> 6) & 1) ^ {half}, int(c & 63)))")
-
-    lines = texts.select("id", F.xxhash64("text").alias("text_hash"), "text").select(
-        "id", "text_hash", F.posexplode(F.split("text", "\n")).alias("number", "content")
+    keyed = docs.select(
+        F.coalesce(F.col(id_column).cast("long"), F.lit(_NULL_ID)).alias("id"),
+        F.shiftright(F.xxhash64(text_column), 32).alias("text_hash"),
+        F.col(text_column).alias("text"),
+        F.struct("*").withField(text_column, F.lit("")).alias("others"),
     )
-    hashes = F.array_distinct(F.transform(words(F.col("content")), lambda word: F.xxhash64(word)))
-    # Exploding a single element computes the codes once; a plain column would be computed again for the filter.
-    coded = lines.select(
-        F.expr("struct(id IS NULL AS unnamed, id, text_hash, number) AS place"),
-        F.explode(F.array(F.sort_array(F.transform(hashes, code)))).alias("codes"),
-    ).withColumn("size", F.array_size("codes"))
-    prefix_length = F.col("size") - _at_least(min_jaccard, "size") + 1
-    described = coded.where("size > 0").select(
-        "place",
+    lines = settle(_distinct_lines(keyed, min_jaccard), "distinct-lines")
+    crowds = settle(_crowds(lines), "line-crowds")
+    crowded_out = _later_matches(_pairs_with_earliest(crowds, min_jaccard), keyed, min_jaccard)
+    joined_out = _later_matches(_pairs_by_prefix(lines, crowds, crowded_out, min_jaccard), keyed, min_jaccard)
+
+    matched = _addresses(crowded_out.union(joined_out)).withColumnRenamed("number", "matched")
+    numbers = _addresses(lines).unionByName(matched, allowMissingColumns=True).repartition(*_DOCUMENT)
+    kept = numbers.groupBy(*_DOCUMENT).agg(F.expr("array_except(collect_list(number), collect_list(matched)) AS kept"))
+    return _keep_lines(keyed.join(kept, _DOCUMENT, "left"), text_column)
+
+
+def _rarities(texts: DataFrame) -> Column:
+    """An array with the high bits of each slot's codes, which rise with the number of its words in all texts."""
+    uses = texts.select(F.explode(F.split(plain_spaces(F.col("text")), " ")).alias("word"))
+    counts = uses.selectExpr(f"hash(word) & {_SLOTS - 1} AS slot").groupBy("slot").count()
+    every_slot = texts.sparkSession.range(_SLOTS, numPartitions=1).selectExpr("int(id) AS slot")
+    counts = every_slot.join(counts, "slot", "left").fillna(1, ["count"])
+    ranked = F.expr(f"sort_array(collect_list(struct(slot, shiftleft(floor(64 * log2(count)), {_HASH_BITS}) AS bits)))")
+    return counts.agg(ranked["bits"]).scalar()
+
+
+def _distinct_lines(texts: DataFrame, min_jaccard: Fraction) -> DataFrame:
+    """The earliest line with each set of words: its ``size``, bit maps and the hashed words of its ``prefix``."""
+    split = F.split(plain_spaces(F.col("text"), "\t\v\f\r"), "\n")
+    lines = texts.select(*_DOCUMENT, F.posexplode(split).alias("number", "content")).where("trim(content) != ''")
+    code = f"coalesce(rarities[hash(word) & {_SLOTS - 1}] + (xxhash64(word) >>> {64 - _HASH_BITS}), 0)"
+    coded = lines.withColumn("rarities", _rarities(texts)).selectExpr(
+        "id",
+        "shiftleft(text_hash, 32) + number AS spot",
+        f"sort_array(array_distinct(transform(array_remove(split(content, ' '), ''), word -> {code}))) AS codes",
+    )
+    prefix = F.slice("codes", 1, F.col("size") - _at_least(min_jaccard, "size") + 1)
+    described = coded.withColumn("size", F.size("codes")).select(
+        "id",
+        "spot",
         "size",
+        F.transform(prefix, lambda word: F.hash(word)).alias("prefix"),
         F.xxhash64("codes").alias("digest"),
-        bitmap(0).alias("low_bits"),
-        bitmap(1).alias("high_bits"),
-        F.transform(F.slice("codes", 1, prefix_length), lambda word: F.hash(word)).alias("prefix"),
-        # The words that tell near copies apart tend to be rare, so near copies agree where the prefix ends.
-        F.xxhash64(F.slice("codes", prefix_length, 3)).alias("crowd"),
+        _bitmap("1L").alias("bits"),
+        F.when(F.col("size") >= _LONG_LINE, _bitmap("code & 1")).alias("odd_bits"),
     )
-    firsts = described.groupBy("digest", *_PROFILE, "crowd", "prefix").agg(F.min("place").alias("place"))
-    return firsts.drop("digest").withColumn("line", F.monotonically_increasing_id())
+    earliest = F.min(F.struct("id", "spot", "size", "odd_bits", "prefix")).alias("earliest")
+    return described.groupBy("digest", "bits").agg(earliest).select("bits", "earliest.*")
+
+
+def _bitmap(flips: str) -> Column:
+    """64 bits, of which every ``code`` of ``codes`` flips one if the SQL expression ``flips`` is 1."""
+    return F.expr(f"aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft({flips}, hash(code)))")
 
 
-def _pairs_with_earliest(sets: DataFrame, min_jaccard: Fraction) -> DataFrame:
-    """Each line as ``line_b`` with the earliest of its crowd as ``line_a``, if they may be similar."""
-    earliest = F.min_by(F.struct(*_side("a")), "place").alias("earliest")
-    crowds = sets.groupBy("crowd").agg(earliest, F.count("*").alias("lines")).where("lines > 1")
-    members = sets.select("crowd", *_side("b"))
-    pairs = lookup(members, settle(crowds.select("crowd", "earliest.*"), "line-crowds"), ["crowd"], "inner")
-    return pairs.where("line_a != line_b").where(_bitmaps_allow(min_jaccard))
+def _crowds(lines: DataFrame) -> DataFrame:
+    """Each ``crowd``, named by a word, with the lines whose prefix holds it. Near copies nominate the same words."""
+    nominations = lines.selectExpr("explode(array(array_min(prefix), array_max(prefix))) AS crowd")
+    crowded = settle(nominations.groupBy("crowd").count().where(F.col("count") >= _CROWD), "crowded-words")
+    return lookup(lines.withColumn("crowd", F.explode("prefix")), crowded, ["crowd"], "left_semi")
 
 
-def _pairs_by_prefix(sets: DataFrame, gone: DataFrame, min_jaccard: Fraction) -> DataFrame:
-    """The pairs of ``line_a`` and ``line_b`` that may be similar. Two lines that are both ``gone`` never meet."""
+def _pairs_with_earliest(crowds: DataFrame, min_jaccard: Fraction) -> DataFrame:
+    """The earliest line ``a`` of each crowd with every other line ``b`` of it that may be similar."""
+    earliest = crowds.groupBy("crowd").agg(F.min(F.struct(*_side("a"))).alias("line")).select("crowd", "line.*")
+    pairs = lookup(crowds.select("crowd", *_side("b")), earliest, ["crowd"], "inner")
+    return pairs.where(_precedes("a", "b") & _bitmaps_allow(min_jaccard))
+
+
+def _pairs_by_prefix(lines: DataFrame, crowds: DataFrame, gone: DataFrame, min_jaccard: Fraction) -> DataFrame:
+    """The pairs of lines ``a`` and ``b`` that may be similar, and whose later line is not ``gone`` already."""
     overlap = min_jaccard / (1 + min_jaccard)
     entries = (
-        sets.join(gone.withColumn("gone", F.lit(True)), "line", "left")
+        lines.join(gone.withColumn("gone", F.lit(True)), ["id", "spot"], "left")
         .fillna(False, ["gone"])
         .select("*", F.posexplode("prefix").alias("position", "word"))
         .withColumn("reach", F.col("size") - F.col("position"))
     )
     # The smaller line of a pair shares more of its words, so a shorter prefix of it is enough.
-    indexed = entries.where(F.col("gone") | (F.col("reach") >= _at_least(overlap, "2 * size")))
+    indexed = entries.where(F.col("gone") | _reaches("reach", overlap, "2 * size"))
+    indexed = indexed.select("word", *_side("a", "reach", "gone"))
     probes = entries.where("NOT gone").select("word", *_side("b", "reach"))
-    prefix_words = sets.select(F.explode("prefix").alias("word"))
-    met = lookup(probes, indexed.select("word", *_side("a", "reach", "gone")), ["word"], "inner", skew_of=prefix_words)
+    met = lookup(indexed, probes, ["word"], "inner", skew_of=crowds.select(F.explode("prefix").alias("word")))
 
-    met_once = F.expr("gone_a OR size_a < size_b OR (size_a = size_b AND line_a < line_b)")
-    length_filter = F.least("size_a", "size_b") >= _at_least(min_jaccard, "greatest(size_a, size_b)")
-    positional_filter = F.least("reach_a", "reach_b") >= _at_least(overlap, "size_a + size_b")
-    return met.where(met_once & length_filter & positional_filter & _bitmaps_allow(min_jaccard))
+    smaller_first = F.expr("size_a < size_b") | (F.expr("size_a = size_b") & _precedes("a", "b"))
+    length_filter = _reaches("least(size_a, size_b)", min_jaccard, "greatest(size_a, size_b)")
+    positional_filter = _reaches("least(reach_a, reach_b)", overlap, "size_a + size_b")
+    is_needed = F.when(F.col("gone_a"), _precedes("a", "b")).otherwise(smaller_first)
+    return met.where(_bitmaps_allow(min_jaccard) & length_filter & positional_filter & is_needed)
 
 
 def _bitmaps_allow(min_jaccard: Fraction) -> Column:
-    """Every word flips one of 128 bits, so lines differ in at least as many words as bits (Sandes et al., 2020)."""
-    differing = F.expr("bit_count(low_bits_a ^ low_bits_b) + bit_count(high_bits_a ^ high_bits_b)")
-    needed = _at_least(min_jaccard / (1 + min_jaccard), "size_a + size_b")
-    return differing <= F.col("size_a") + F.col("size_b") - 2 * needed
-
-
-def _later_matches(candidates: DataFrame, sets: DataFrame, texts: DataFrame, min_jaccard: Fraction) -> DataFrame:
-    """The later ``line`` of every candidate pair whose real words are similar enough."""
-    pairs, totals = settle_and_measure(candidates.select("line_a", "line_b").distinct(), "line-pairs")
+    """Every word flips one bit of a map, so lines differ in at least as many words as bits (Sandes et al., 2020)."""
+    differing, odd = "bits_a ^ bits_b", "coalesce(odd_bits_a ^ odd_bits_b, 0)"
+    shared_twice = f"size_a + size_b - bit_count({odd}) - bit_count({differing} ^ {odd})"
+    return _reaches(shared_twice, 2 * min_jaccard / (1 + min_jaccard), "size_a + size_b")
+
+
+def _later_matches(candidates: DataFrame, texts: DataFrame, min_jaccard: Fraction) -> DataFrame:
+    """The later line of every candidate pair whose whole sets are similar enough."""
+    ends = F.expr("struct(id_a AS id, spot_a AS spot)"), F.expr("struct(id_b AS id, spot_b AS spot)")
+    pairs = candidates.select("id_a", "spot_a", "id_b", "spot_b").distinct()
+    pairs = pairs.select(F.least(*ends).alias("earlier"), F.greatest(*ends).alias("later"))
+    pairs, totals = settle_and_measure(pairs, "line-pairs")
     if not totals["count"]:
-        return pairs.selectExpr("line_a AS line")
-    wanted = sets.join(pairs.selectExpr("explode(array(line_a, line_b)) AS line").distinct(), "line", "left_semi")
-    wanted = wanted.select("line", "place", *_address())
-    wanted = wanted.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("line", "place")).alias("wanted"))
-    found = attach(texts, wanted, "id", "text", "inner").select(F.split("document.text", "\n").alias("lines"), "wanted")
-    contents = found.selectExpr("lines", "inline(wanted)").selectExpr("line", "place", "lines[place.number] AS content")
-    contents = settle(contents.distinct(), "line-contents")
-
-    compared = pairs
-    for side in "ab":
-        side_contents = contents.toDF(*(f"{name}_{side}" for name in contents.columns))
-        compared = lookup(compared, side_contents, [f"line_{side}"], "inner", skew_of=pairs)
-    word_sets = F.struct(*(F.array_distinct(words(F.col(f"content_{side}"))).alias(side) for side in "ab"))
-    compared = compared.select(F.expr("if(place_a > place_b, line_a, line_b) AS line"), F.inline(F.array(word_sets)))
-    needed = _at_least(min_jaccard / (1 + min_jaccard), "array_size(a) + array_size(b)")
-    matches = compared.where(F.array_size(F.array_intersect("a", "b")) >= needed)
-    return settle(matches.select("line").distinct(), "later-lines")
-
-
-def _keep_lines(attached: DataFrame, text_column: str) -> DataFrame:
-    """Rebuild each ``document`` from its blank lines and those numbered in ``kept``."""
-    split = attached.select(
-        "document",
-        F.coalesce("kept", F.array()).alias("kept"),
-        F.split(F.coalesce(F.col("document")[text_column], F.lit("")), "\n").alias("lines"),
+        return pairs.select("later.*")
+
+    wanted = _addresses(pairs.selectExpr("inline(array(earlier, later))"))
+    wanted = settle(wanted.groupBy(*_DOCUMENT).agg(F.collect_set("number").alias("numbers")), "wanted-lines")
+    found = texts.join(wanted, _DOCUMENT).withColumn("lines", F.split("text", "\n"))
+    sets = found.withColumn("number", F.explode("numbers")).select(
+        F.expr("struct(id, shiftleft(text_hash, 32) + number AS spot) AS line"),
+        F.array_distinct(F.transform(words(F.expr("lines[number]")), lambda word: F.xxhash64(word))).alias("words"),
     )
-    blank = F.transform("lines", lambda line, number: F.when(~line.rlike(r"[^\x20\x09-\x0D]"), number))
+    sets, compared = settle(sets, "line-sets"), pairs
+    for end in pairs.columns:
+        compared = lookup(compared, sets.toDF(end, f"{end}_words"), [end], "inner", skew_of=pairs)
+    shared, sizes = "size(array_intersect(earlier_words, later_words))", "size(earlier_words) + size(later_words)"
+    matches = compared.where(_reaches(shared, min_jaccard / (1 + min_jaccard), sizes))
+    return settle(matches.select("later").distinct().select("later.*"), "later-lines")
+
+
+def _keep_lines(texts: DataFrame, text_column: str) -> DataFrame:
+    """Rebuild each document from its blank lines and those numbered in ``kept``."""
+    split = texts.select("others", F.coalesce("kept", F.array()).alias("kept"), F.split("text", "\n").alias("lines"))
+    blank = F.transform("lines", lambda line, number: F.when(F.ltrim(line, F.lit(" \t\v\f\r")) == "", number))
     split = split.withColumn("blank", F.array_compact(blank))
     rebuilt = F.expr(r"array_join(transform(sort_array(concat(kept, blank)), number -> lines[number]), '\n')")
-    n_lines = (F.array_size("lines") - F.array_size("blank")).cast("long")
+    n_lines = F.expr("bigint(coalesce(array_size(lines) - array_size(blank), 0))")
     document = (
-        F.col("document")
-        .withField(text_column, F.when(F.col("document")[text_column].isNotNull(), rebuilt))
+        F.col("others")
+        .withField(text_column, rebuilt)
         .withField("n_lines", n_lines)
-        .withField("n_removed_lines", n_lines - F.array_size("kept"))
+        .withField("n_removed_lines", n_lines - F.size("kept"))
     )
     return split.select(document.alias("document")).select("document.*")
 
 
-def _address() -> list[Column]:
-    """The document key and line number of ``place``."""
-    return [F.xxhash64("place.id").alias("id_hash"), F.col("place.text_hash"), F.col("place.number")]
+def _addresses(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("id", "spot >> 32 AS text_hash", f"int(spot & {2**32 - 1}) AS number")
 
 
 def _side(side: str, *more: str) -> list[Column]:
-    return [F.col(name).alias(f"{name}_{side}") for name in ("line", *_PROFILE, *more)]
+    return [F.col(name).alias(f"{name}_{side}") for name in ("id", "spot", "size", "bits", "odd_bits", *more)]
+
+
+def _precedes(first: str, second: str) -> Column:
+    return F.expr(f"id_{first} < id_{second} OR (id_{first} = id_{second} AND spot_{first} < spot_{second})")
+
+
+def _reaches(amount: str, share: Fraction, whole: str) -> Column:
+    """Whether one SQL expression is at least ``share`` of another, in whole numbers."""
+    return F.expr(f"({amount}) * {share.denominator}L >= ({whole}) * {share.numerator}L")
 
 
-def _at_least(share: Fraction, size: str) -> Column:
-    """``share`` of the SQL expression ``size``, rounded up in whole numbers."""
-    return F.expr(f"(bigint({size}) * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}")
+def _at_least(share: Fraction, whole: str) -> Column:
+    """``share`` of an SQL expression, rounded up in whole numbers."""
+    return F.expr(f"(({whole}) * {share.numerator}L + {share.denominator - 1}) DIV {share.denominator}")
