@@ -223,7 +223,8 @@ def _link_block(method: CirculantMinHash, block: pa.Table) -> pa.Table:
     while not np.array_equal(labels, previous):
         previous, labels = labels, np.where(similar, labels, labels[:, None]).min(axis=1)
         labels = labels[labels]
-    return pa.table({"hub": block["hub"], "blocks": block["blocks"], "source": ids[order], "target": ids[order][labels]})
+    links = {"source": ids[order], "target": ids[order][labels]}
+    return pa.table({"hub": block["hub"], "blocks": block["blocks"], **links})
 
 
 def _similar(sets: list[np.ndarray], min_jaccard: Fraction) -> np.ndarray:

@@ -108,8 +108,8 @@ def filter_quality(docs: DataFrame, policy: QualityPolicy = QualityPolicy(), tex
 
     The texts are measured once to fit and once to filter, which spares shuffling them.
     """
-    signals = docs.select(F.struct("*").alias("document"), text_signals(docs.sparkSession, text_column).alias("signals"))
-    signals = signals.select("document", "signals.*")
+    measured = text_signals(docs.sparkSession, text_column).alias("signals")
+    signals = docs.select(F.struct("*").alias("document"), measured).select("document", "signals.*")
     return policy.judge(signals, _fit(signals, policy)).where("kept").select("document.*")
 
 

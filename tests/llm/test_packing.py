@@ -24,7 +24,8 @@ def expected_pieces(rows, name="word_bpe_49k.json"):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
-        yield from ((doc_id, start, len(ids), ids[start : start + 4096].tobytes()) for start in range(0, len(ids), 4096))
+        for start in range(0, len(ids), 4096):
+            yield doc_id, start, len(ids), ids[start : start + 4096].tobytes()
 
 
 def sequence_loads(packed):
