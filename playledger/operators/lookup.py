@@ -14,8 +14,10 @@ from playledger.operators.sizing import fits_broadcast, shuffle_partitions
 # Keys below this share are left to adaptive execution. It bounds the list of hot keys at 20,000 numbers.
 _SMALLEST_HOT_SHARE = 1e-4
 
-# Salts are hashed onto the partitions, so pieces as large as a partition would pile up unevenly.
-_SALTS_PER_PARTITION = 32
+# Salts are hashed onto the partitions, so pieces nearly as large as a partition would pile up unevenly. No key needs
+# more salts than the larger of the second number and the number of partitions.
+_SALTS_PER_PARTITION = 128
+_AMPLE_SALTS = 1024
 
 JoinType = Literal["left", "inner", "left_semi", "left_anti"]
 
@@ -40,17 +42,15 @@ def lookup(
 def hot_keys(facts: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Hashes of the keys, the null key included, that would fill half a shuffle partition or more on their own.
 
-    Each maps to its number of salts, a power of two in proportion to its share of the rows. Facts that are
+    Each maps to its number of salts, which grows with its share of the rows. Facts that are
     themselves within the broadcast threshold cannot overload a task, and are not searched.
     """
     if fits_broadcast(facts):
         return {}
     partitions = shuffle_partitions(facts.sparkSession)
     frequent = frequent_values(facts, F.xxhash64(*keys), max(0.5 / partitions, _SMALLEST_HOT_SHARE))
-    return {
-        row.value: 2 ** math.ceil(math.log2(_SALTS_PER_PARTITION * partitions * row.estimate / row.total))
-        for row in frequent.collect()
-    }
+    needed = {row.value: _SALTS_PER_PARTITION * partitions * row.estimate / row.total for row in frequent.collect()}
+    return {key: min(2 ** math.ceil(math.log2(salts)), max(partitions, _AMPLE_SALTS)) for key, salts in needed.items()}
 
 
 def salted_join(
