@@ -3,9 +3,8 @@
 A basket is the artists of one listener and date. Only frequent artists are paired, and triples are built only
 from frequent pairs.
 
-A shared account's baskets are far too long to combine. They are set aside, but fewer of them than the support
-threshold, so every frequent set still shows up in the other baskets. The sets found there are then looked up in the
-long baskets, which keeps all counts exact.
+A shared account's baskets are far too long for one task to combine. Their artists are dealt into blocks, and every
+two blocks are combined on their own.
 """
 
 import math
@@ -18,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.lookup import lookup
+from playledger.operators.sizing import shuffle_partitions
 from playledger.schemas import ARTIST_KEY
 from playledger.workspace import materialize
 
 _BASKET = ["listener_id", "play_date"]
-_MOST_SET_ASIDE = 100_000
 
 
 def frequent_artist_sets(
@@ -32,56 +31,59 @@ def frequent_artist_sets(
     members = plays.selectExpr("listener_id", "to_date(timestamp_id) AS play_date", "artist_id").dropna().distinct()
     members = materialize(members, "basket-members")
     sizes = members.groupBy(*_BASKET).agg(F.count("*").alias("size"))
-    total, long_count = sizes.agg(F.count("*"), F.count_if(F.col("size") > long_basket)).first()
+    long_baskets = sizes.where(F.col("size") > long_basket).withColumn("blocks", F.ceil(F.col("size") / long_basket))
+    total = sizes.count()
     support = max(min_baskets, math.ceil(total * min_share))
 
     singles = members.groupBy("artist_id").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= support)
     # Codes rise as artists get rarer. Sets grow only towards lower codes, of which a popular artist has few.
     singles = singles.orderBy(F.desc("baskets")).withColumn("code", F.monotonically_increasing_id())
     singles = materialize(singles, "frequent-artists")
-    ordinary = lookup(members, singles.drop("baskets"), ARTIST_KEY, "inner").drop("artist_id")
-
-    aside, aside_count = None, min(long_count, support // 2, _MOST_SET_ASIDE)
-    if aside_count:
-        longest = F.broadcast(materialize(sizes.orderBy(F.desc("size")).limit(aside_count), "long-baskets"))
-        aside = materialize(ordinary.join(longest, _BASKET, "left_semi"), "long-basket-members")
-        ordinary = ordinary.join(longest, _BASKET, "left_anti")
+    coded = lookup(members, singles.drop("baskets"), ARTIST_KEY, "inner")
+    coded = lookup(coded, materialize(long_baskets, "long-baskets"), _BASKET, skew_of=members)
+    coded = materialize(coded.selectExpr(*_BASKET, "coalesce(blocks, 1) AS blocks", "code"), "coded-members")
 
     def frequent(occurrences: DataFrame, places: Sequence[str]) -> DataFrame:
         counts = occurrences.groupBy(*places).agg(F.count("*").alias("baskets"))
-        if aside is not None:
-            counts = _add_long_baskets(counts.where(F.col("baskets") >= support - aside_count), places, aside)
         return materialize(counts.where(F.col("baskets") >= support), "frequent-sets")
 
-    paired = _pairs_within(ordinary, _BASKET, "code", "b", "c")
+    paired = pairs_within(coded, _BASKET, "code", "b", "c")
     pairs = frequent(paired, ["b", "c"])
     # A triple is an artist with two of the more popular artists in the basket that they are frequently paired with.
     partners = lookup(paired, pairs, ["b", "c"], "left_semi")
-    triples = frequent(_pairs_within(partners, [*_BASKET, "c"], "b", "a", "b"), ["a", "b", "c"])
+    triples = frequent(pairs_within(partners, [*_BASKET, "c"], "b", "a", "b"), ["a", "b", "c"])
     return _with_lift(pairs, singles, total).union(_with_lift(triples, singles, total))
 
 
-def _pairs_within(rows: DataFrame, group: Sequence[str], code: str, lower: str, higher: str) -> DataFrame:
-    """Each pair of a group's values of ``code``, as the columns ``lower`` and ``higher``."""
+def pairs_within(rows: DataFrame, group: Sequence[str], code: str, lower: str, higher: str) -> DataFrame:
+    """Each pair of a group's values of ``code``, as the columns ``lower`` and ``higher``.
+
+    A hash deals the values into the group's number of ``blocks``, and a task combines two blocks at a time.
+    """
+    dealt = rows.selectExpr(
+        *group,
+        "blocks",
+        f"{code} AS _code",
+        f"pmod(xxhash64({code}), blocks) AS _block",
+        "explode(sequence(0, blocks - 1)) AS _partner",
+    ).withColumns({"_first": F.least("_block", "_partner"), "_second": F.greatest("_block", "_partner")})
+    tile = [*group, "blocks", "_first", "_second"]
+    # The number of partitions is fixed, or adaptive execution would merge the few bytes from which many pairs come.
+    tiles = (
+        dealt.repartition(shuffle_partitions(rows.sparkSession), *tile)
+        .groupBy(*tile)
+        .agg(
+            F.expr("collect_list(IF(_block = _first, _code, NULL)) AS _ones"),
+            F.expr("collect_list(IF(_block = _first, NULL, _code)) AS _others"),
+        )
+    )
     return (
-        rows.groupBy(*group)
-        .agg(F.sort_array(F.collect_list(code)).alias("codes"))
-        .selectExpr(*group, "codes", f"posexplode(codes) AS (place, {higher})")
-        .selectExpr(*group, f"explode(slice(codes, 1, place)) AS {lower}", higher)
+        tiles.selectExpr("*", "posexplode(_ones) AS (_place, _one)")
+        .selectExpr(*group, "blocks", "_one", "explode(IF(_first = _second, slice(_ones, 1, _place), _others)) AS _two")
+        .selectExpr(*group, "blocks", f"least(_one, _two) AS {lower}", f"greatest(_one, _two) AS {higher}")
     )
 
 
-def _add_long_baskets(candidates: DataFrame, places: Sequence[str], long_members: DataFrame) -> DataFrame:
-    """Add to each candidate's count the long baskets that hold all of it, starting from its rarest artist."""
-    candidates = materialize(candidates, "candidate-sets")
-    *others, last = places
-    found = lookup(candidates, long_members.withColumnRenamed("code", last), [last], "inner")
-    for place in others:
-        found = found.join(long_members.withColumnRenamed("code", place), [*_BASKET, place], "left_semi")
-    both = candidates.unionByName(found.selectExpr(*places, "1L AS baskets"))
-    return both.groupBy(*places).agg(F.sum("baskets").alias("baskets"))
-
-
 def _with_lift(sets: DataFrame, singles: DataFrame, total: int) -> DataFrame:
     """Turn the codes of counted sets back into sorted ids, and add each set's lift."""
     places = [name for name in sets.columns if name != "baskets"]

@@ -2,7 +2,8 @@
 
 With every listener's artists ordered from rare to popular, two similar listeners must share artists near the start
 of both lists. So listeners meet only through their rarest artists, and a hit artist, whom everyone plays, brings no
-one together. Candidates are then verified, so unlike hashing schemes this misses no pair.
+one together. Listeners who play nothing but hits do meet, so the join also compares 128-bit maps of the two sets, and
+emits a pair only if those allow it (Sandes et al., 2020). Candidates are then verified, and no pair is missed.
 """
 
 from fractions import Fraction
@@ -18,6 +19,8 @@ from playledger.workspace import materialize
 # Longer lists, of a listener's artists or of an artist's listeners, are split over several tasks.
 _LONG_LIST = 1000
 
+_MAPS = ("odd_bits", "even_bits")
+
 
 def similar_listeners(plays: DataFrame, min_jaccard: Fraction = Fraction(1, 2), min_artists: int = 10) -> DataFrame:
     """The pairs of listeners with ``min_artists`` artists or more whose sets have ``min_jaccard`` similarity or more.
@@ -30,13 +33,17 @@ def similar_listeners(plays: DataFrame, min_jaccard: Fraction = Fraction(1, 2),
         F.count("*").alias("size"),
         F.expr("bit_xor(xxhash64(1, artist_id)) AS hash_1"),
         F.expr("bit_xor(xxhash64(2, artist_id)) AS hash_2"),
+        # Every artist flips one bit, so two sets differ in at least as many artists as their maps do in bits.
+        F.expr("bit_xor(shiftleft(xxhash64(artist_id) & 1, hash(artist_id))) AS odd_bits"),
+        F.expr("bit_xor(shiftleft(~xxhash64(artist_id) & 1, hash(artist_id))) AS even_bits"),
     )
     listeners = listeners.where(F.col("size") >= min_artists)
     tastes = listeners.groupBy(*fingerprint).agg(F.min("listener_id").alias("taste"), F.count("*").alias("holders"))
     holders = materialize(lookup(listeners, tastes, fingerprint, "inner"), "tastes")
 
     tastes = holders.where("listener_id = taste")
-    sets = lookup(members, tastes.select("listener_id", "taste", "size"), ["listener_id"], "inner").drop("listener_id")
+    profiles = tastes.select("listener_id", "taste", "size", *_MAPS)
+    sets = lookup(members, profiles, ["listener_id"], "inner").drop("listener_id")
     alike = _similar_sets(sets, min_jaccard).unionByName(
         tastes.where("holders > 1").selectExpr("taste AS a", "taste AS b", "size AS shared", "1D AS jaccard")
     )
@@ -82,21 +89,23 @@ def _candidates(sets: DataFrame, min_jaccard: Fraction) -> DataFrame:
     block = F.when(F.col("size") > _LONG_LIST, rarity).otherwise(0)
     ordered = number_in_order(rated, ["taste"], block, [rarity, "artist_id"])
     prefixes = ordered.selectExpr(
-        "taste", "size", "artist_id", "size - number + 2 AS reach", f"audience DIV {_LONG_LIST} + 1 AS splits"
+        "taste", "size", *_MAPS, "artist_id", "size - number + 2 AS reach", f"audience DIV {_LONG_LIST} + 1 AS splits"
     ).where(f"reach >= {at_least(min_jaccard, 'size')}")
     prefixes = materialize(prefixes, "prefixes")
 
+    def side(name: str, split: str) -> list[str]:
+        described = (f"{column} AS {column}_{name}" for column in ("size", "reach", *_MAPS))
+        return ["artist_id", f"{split} AS split", f"taste AS {name}", *described]
+
     overlap = min_jaccard / (1 + min_jaccard)
-    smaller = prefixes.where(f"reach >= {at_least(overlap, '2 * size')}").selectExpr(
-        "artist_id", "explode(sequence(0, splits - 1)) AS split", "taste AS a", "size AS size_a", "reach AS reach_a"
-    )
-    larger = prefixes.selectExpr(
-        "artist_id", "pmod(xxhash64(taste), splits) AS split", "taste AS b", "size AS size_b", "reach AS reach_b"
-    )
+    smaller = prefixes.where(f"reach >= {at_least(overlap, '2 * size')}")
+    larger = prefixes.selectExpr(*side("b", "pmod(xxhash64(taste), splits)"))
     return (
-        smaller.join(larger, ["artist_id", "split"])
+        smaller.selectExpr(*side("a", "explode(sequence(0, splits - 1))"))
+        .join(larger, ["artist_id", "split"])
         .selectExpr("*", "size_a + size_b AS sizes", f"{at_least(overlap, 'size_a + size_b')} AS needed")
         .where("(size_a < size_b OR (size_a = size_b AND a < b)) AND least(size_a, reach_a, reach_b) >= needed")
+        .where("bit_count(odd_bits_a ^ odd_bits_b) + bit_count(even_bits_a ^ even_bits_b) <= sizes - 2 * needed")
         .groupBy("a", "b", "sizes", "needed")
         .agg(F.count("*").alias("met"))
         .where("met >= least(needed, 2)")

@@ -6,9 +6,11 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from playledger.mining import itemsets, queries_sql, related, similar
 from playledger.sources.inputs import read_input
+from playledger.sources.literals import literal_rows
 from tests.builders import MINUTE, plays_of
 from tests.compare import assert_matches_sql, rows_of
 
@@ -25,7 +27,7 @@ def plays_from(spark, artists_by_listener):
 
 
 @pytest.mark.parametrize("long_basket", [2, 17])
-def test_setting_long_baskets_aside_keeps_the_counts_exact(spark, awkward_dir, long_basket):
+def test_splitting_long_baskets_keeps_the_counts_exact(spark, awkward_dir, long_basket):
     found = itemsets.frequent_artist_sets(read_input(spark, awkward_dir, "stored_plays"), long_basket=long_basket)
     assert_matches_sql(found, awkward_dir, queries_sql.FREQUENT_ARTIST_SETS_SQL)
 
@@ -46,6 +48,26 @@ def test_similar_listeners_are_exactly_those_of_comparing_every_pair(spark, thre
     assert rows_of(found, "listener_a", "listener_b", "shared_artists") == expected
 
 
+def test_the_pairs_of_one_long_basket_are_built_by_all_tasks(spark):
+    basket = literal_rows(spark, [(1, 10, code) for code in range(1000)], "basket INT, blocks INT, code INT")
+    pairs = itemsets.pairs_within(basket, ["basket"], "code", "a", "b")
+
+    per_task = [count for _, count in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == pairs.distinct().where("a < b").count() == 1000 * 999 // 2
+    assert max(per_task) < 0.4 * sum(per_task)
+
+
+def test_listeners_who_play_only_hits_give_few_candidates(spark, monkeypatch):
+    dice, candidates, found = random.Random(0), similar._candidates, []
+    sets = [set(dice.sample(range(40), 10)) for _ in range(1000)]
+    monkeypatch.setattr(similar, "_candidates", lambda *arguments: found.append(candidates(*arguments)) or found[0])
+
+    pairs = similar.similar_listeners(plays_from(spark, sets)).count()
+
+    assert pairs == sum(2 * len(first & second) >= len(first | second) for first, second in combinations(sets, 2))
+    assert found[0].count() < 0.01 * 1000 * 999 / 2
+
+
 def test_a_listener_can_be_a_fan_of_fifty_artists_but_not_of_fifty_one(spark):
     plays = plays_from(spark, [range(50), range(50), range(100, 151), range(100, 151)])
     found = rows_of(related.related_artists(plays, limit=1), "artist_id", "shared_fans", "jaccard")
