@@ -5,6 +5,9 @@ becomes one node of a smaller graph, and the process repeats. Choices depend onl
 so the same graph always gives the same communities.
 """
 
+import logging
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ from playledger.graphs.edges import both_directions, compose, contract, merge_pa
 from playledger.operators.lookup import hot_keys, lookup, salted_join
 from playledger.workspace import materialize, materialize_and_measure
 
+logger = logging.getLogger(__name__)
+
 # In each pass one node in five sits out. Neighbours that always moved together could swap places for ever.
 _RESTING_ONE_IN = 5
 
@@ -20,7 +25,7 @@ def louvain(edges: DataFrame, tolerance: float = 0.02, max_levels: int = 10, max
     """Partition a graph of ``source``, ``target`` and ``weight``, whatever the edges' direction.
 
     Gives per ``node`` its community's smallest node as ``group_id`` and its size as ``group_size``. Passes and levels
-    end once they promise less modularity than ``tolerance``.
+    end once they promise less modularity than ``tolerance``, or with a warning at their limits.
     """
     undirected = merge_parallel(both_directions(edges.where("source != target")))
     edges, totals = materialize_and_measure(undirected, "edges", volume=F.sum("weight"))
@@ -31,6 +36,8 @@ def louvain(edges: DataFrame, tolerance: float = 0.02, max_levels: int = 10, max
         labels, gain = _settle(edges, alone, totals["volume"] or 1, tolerance, max_passes)
         levels.append(labels)
         if gain < tolerance or len(levels) == max_levels:
+            if gain >= tolerance:
+                logger.warning("communities were still merging at the limit of %d levels", max_levels)
             return name_groups(compose(levels))
         edges = materialize(merge_parallel(contract(edges, labels)), "edges")
         degrees = labels.selectExpr("label AS node", "degree")
@@ -49,10 +56,14 @@ def _settle(
         # In a dense graph the gains start small and grow, so a small gain ends the passes only once gains fall.
         if gains[-1] < tolerance and gains[-1] <= gains[-2]:
             break
+    else:
+        logger.warning("nodes were still moving at the limit of %d passes", max_passes)
     return labels, sum(gains)
 
 
-def _move_nodes(edges: DataFrame, labels: DataFrame, total_volume: int, hot: list[int], number: int) -> DataFrame:
+def _move_nodes(
+    edges: DataFrame, labels: DataFrame, total_volume: int, hot: Mapping[int, int], number: int
+) -> DataFrame:
     """One pass: each node's next ``label``, and the modularity ``gain`` that its best move would bring on its own."""
     volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
     members = lookup(labels.select("node", "label", "degree"), volumes, ["label"], "inner")

@@ -8,6 +8,7 @@ The cutoff is the midnight that starts the date ``cutoff_days`` before the lates
 models use the whole history and predict the real future; outcomes and scores then mean nothing yet.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -23,6 +24,8 @@ from playledger.models.evaluation import Backtest, Score
 from playledger.session import run_together
 from playledger.workspace import materialize_and_measure
 
+logger = logging.getLogger(__name__)
+
 _RIDGE = 0.001
 
 # The listening days that the listener's silence has skipped, at their usual rate.
@@ -155,6 +158,8 @@ def _fit(regression: LinearRegression | LogisticRegression, snapshots: DataFrame
     """Fit a linear model to the training snapshots and return it as a plain expression over ``features``."""
     columns = [F.expr(feature) for feature in features]
     model = regression.fit(snapshots.where("snapshot > 0").withColumn("features", array_to_vector(F.array(*columns))))
+    if model.summary.totalIterations >= regression.getMaxIter():
+        logger.warning("the regression had not converged at the limit of %d iterations", regression.getMaxIter())
     terms = (column * weight for column, weight in zip(columns, model.coefficients.toArray().tolist()))
     return sum(terms, start=F.lit(model.intercept))
 

@@ -88,7 +88,7 @@ def best_candidates(candidates: DataFrame, limit: int) -> DataFrame:
 
 def _charts(plays: DataFrame, heard: DataFrame) -> DataFrame:
     """Each artist's ``place`` and ``share`` in the overall chart and, if they belong to a scene, in its chart."""
-    scenes = louvain(transition_edges(plays), max_levels=1, max_passes=4).withColumnRenamed("node", "artist_id")
+    scenes = louvain(transition_edges(plays)).withColumnRenamed("node", "artist_id")
     entries = (
         heard.groupBy("artist_id")
         .agg(F.count("*").alias("listeners"))

@@ -1,5 +1,6 @@
 """Segments of listeners by the hours of the day at which they listen, found with k-means."""
 
+import logging
 import math
 from dataclasses import dataclass
 from functools import partial
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from playledger.session import run_together
 from playledger.workspace import cached, materialize, materialize_and_measure
 
+logger = logging.getLogger(__name__)
+
 _HOURS = range(24)
 _LISTENERS_PER_PARTITION = 200_000
 _FEWEST_PARTITIONS = 4
@@ -74,4 +77,6 @@ def _assign(profiles: DataFrame, listeners: int, segments: int, restarts: int) -
     # Runs that find the same segments differ in cost only by rounding; the first of them is taken.
     least_cost = min(model.summary.trainingCost for model in models)
     best = next(model for model in models if math.isclose(model.summary.trainingCost, least_cost, abs_tol=1e-9))
+    if best.summary.numIter >= best.getMaxIter():
+        logger.warning("the segments were still moving at the limit of %d iterations", best.getMaxIter())
     return best.transform(vectors)
