@@ -1,15 +1,16 @@
 """When and in what rhythm people listen.
 
-Plays are always summed up per hour, date or slot before a window runs over a listener, so such a window holds a
+Plays are summed up per hour, date or slot before a window runs over a busy listener, so such a window holds a
 number of rows that the calendar bounds, however much the listener plays.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.times import month_of
+from playledger.operators.lookup import hot_keys
 from playledger.operators.sequences import block_of, chain_spans, session_slots, value_runs
 from playledger.rules import SESSION_GAP
 
@@ -65,20 +66,31 @@ def listening_streaks(plays: DataFrame) -> DataFrame:
 
 
 def listening_sessions(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Each listener's history cut into numbered sessions wherever they pause for ``gap`` or longer."""
-    slots = chain_spans(session_slots(plays, "timestamp_id", gap), gap)
-    return (
-        plays.withColumn("slot", block_of(plays, "timestamp_id", gap))
-        .join(slots.select("listener_id", "slot", "session_number"), ["listener_id", "slot"])
-        .groupBy("listener_id", F.expr("int(session_number) AS session_number"))
-        .agg(
+    """Each listener's history cut into numbered sessions wherever they pause for ``gap`` or longer.
+
+    That takes a single shuffle. Only accounts too busy for one task have their sessions numbered by slot instead.
+    """
+
+    def summary(numbered: DataFrame, artists: Column) -> DataFrame:
+        return numbered.groupBy("listener_id", F.expr("int(session_number) AS session_number")).agg(
             F.min("timestamp_id").alias("started_at"),
             F.max("timestamp_id").alias("ended_at"),
             F.count("*").alias("plays"),
-            F.count_distinct("artist_id").alias("artists"),
+            artists.cast("long").alias("artists"),
             F.min_by("track_id", "timestamp_id").alias("first_track_id"),
         )
-    )
+
+    def within_one_task(rows: DataFrame) -> DataFrame:
+        spans = rows.withColumns(dict.fromkeys(["started_at", "ended_at"], F.col("timestamp_id")))
+        return summary(chain_spans(spans, gap), F.size(F.collect_set("artist_id")))
+
+    if not (busy := hot_keys(plays, ["listener_id"])):
+        return within_one_task(plays)
+    is_busy = F.xxhash64("listener_id").isin(*busy)
+    slots = chain_spans(session_slots(plays.where(is_busy), "timestamp_id", gap), gap)
+    slotted = plays.where(is_busy).withColumn("slot", block_of(plays, "timestamp_id", gap))
+    numbered = slotted.join(slots.select("listener_id", "slot", "session_number"), ["listener_id", "slot"])
+    return within_one_task(plays.where(~is_busy)).union(summary(numbered, F.count_distinct("artist_id")))
 
 
 def tracks_on_repeat(plays: DataFrame, min_plays: int = 3) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.analytics import catalogue, charts, habits, history, taste
-from playledger.sources.inputs import read_stored
+from playledger.analytics import catalogue, charts, habits, history, listening_time, taste
+from playledger.sources.inputs import read_input, read_stored
 
 
 def listening_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +96,12 @@ def track_popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.track_popularity_trend(**read_stored(spark, data_dir, "plays"))
 
 
+def listening_time_and_skips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each listener listened per month and how often they skipped, by the durations in the raw answers."""
+    durations = listening_time.track_durations(read_input(spark, data_dir, "raw_responses"))
+    return listening_time.time_and_skips(read_input(spark, data_dir, "stored_plays"), durations)
+
+
 def album_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each album its listeners have heard."""
     return catalogue.album_completion(**read_stored(spark, data_dir, "plays", "albums"))

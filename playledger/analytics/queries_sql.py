@@ -201,3 +201,22 @@ SELECT album_id, release_week, count(*) FILTER (week = release_week) AS plays,
     count(DISTINCT listener_id) FILTER (week = release_week) AS listeners,
     count(DISTINCT listener_id) FILTER (week <= release_week) AS listeners_so_far
 FROM (SELECT DISTINCT album_id, week AS release_week FROM early) JOIN early USING (album_id) GROUP BY ALL"""
+
+LISTENING_TIME_AND_SKIPS_SQL = f"""
+WITH answers AS (SELECT IF(json_valid(body), body, NULL) AS body FROM raw_responses),
+tracks AS (SELECT unnest(json_extract(body, '$.items[*].track')) AS t FROM answers),
+durations AS (
+    SELECT t ->> 'id' AS track_id, max(TRY_CAST(t ->> 'duration_ms' AS INT))::BIGINT * 1000 AS whole FROM tracks
+    WHERE json_type(t, 'id') = 'VARCHAR' AND json_type(t, 'duration_ms') IN ('BIGINT', 'UBIGINT')
+    GROUP BY ALL HAVING whole > 0
+),
+pauses AS (
+    SELECT *, epoch_us(lead(timestamp_id) OVER (PARTITION BY listener_id ORDER BY timestamp_id))
+        - epoch_us(timestamp_id) AS pause
+    FROM stored_plays
+)
+SELECT listener_id, {MONTH} AS month, count(*) AS plays, count(whole) AS timed_plays,
+    count(*) FILTER (2 * pause < whole) AS skipped_plays,
+    coalesce(sum(least(pause, whole)) FILTER (whole IS NOT NULL), 0) / 1e6 AS seconds_heard,
+    skipped_plays / nullif(timed_plays, 0) AS skip_rate
+FROM pauses LEFT JOIN durations USING (track_id) GROUP BY listener_id, month"""

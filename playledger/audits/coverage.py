@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.times import micros, parse_played_at, shifted, to_local_time, utc_date
 from playledger.operators.lookup import lookup
+from playledger.operators.merging import on_dates
 from playledger.operators.ranking import first_per_key, top_per_key
 from playledger.operators.sequences import BLOCK, with_adjacent_times
 from playledger.rules import DEFAULT_RULES, LoadRules
@@ -44,7 +45,7 @@ def reconcile(feed: DataFrame, stored: DataFrame, rules: LoadRules = DEFAULT_RUL
     )
     time = F.col("timestamp_id")
     feed_start, feed_end = (logged.agg(bound(time)).scalar() for bound in (F.min, F.max))
-    stored = stored.where(time >= feed_start)
+    stored = on_dates(stored, lambda day: day >= F.to_date(feed_start)).where(time >= feed_start)
 
     sides = logged.selectExpr(*PLAY_KEY, "true AS logged").union(
         stored.where(time <= feed_end).selectExpr(*PLAY_KEY, "false")

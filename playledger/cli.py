@@ -12,14 +12,17 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.plans import catch_up, page_load, recovery, staged_load
+from playledger.plans import catch_up, erasure, page_load, recovery, staged_load
+from playledger.plans.daily_summary import DailySummary
+from playledger.plans.feed_recovery import recover_from_feed
 from playledger.rules import DEFAULT_RULES, LoadRules
-from playledger.schemas import STAGED_PLAYS
+from playledger.schemas import FEED, STAGED_PLAYS
 from playledger.session import build_session
+from playledger.sources.catalog import ensure_catalog_tables
 from playledger.sources.database import Database, ensure_database_tables
 from playledger.sources.inputs import read_stored
 from playledger.sources.pages import READ_OPTIONS, read_pages, stream_pages
-from playledger.sources.responses import read_responses
+from playledger.sources.responses import read_responses, stream_responses
 from playledger.sources.star import Star, ensure_tables
 from playledger.streaming import ingest, views
 from playledger.streaming.feed import stream_feed
@@ -97,6 +100,12 @@ def _ingest(args: argparse.Namespace) -> None:
     ingest.ingest_stream(pages, _star(args), f"{args.tables}/_progress", _rules(args), args.every).awaitTermination()
 
 
+def _ingest_json(args: argparse.Namespace) -> None:
+    """Load the files of raw answers that have landed since the last ingest, once or continuously."""
+    answers = stream_responses(build_session(), args.answers, args.files_per_batch)
+    ingest.ingest_responses(answers, _star(args), _rules(args), args.every).awaitTermination()
+
+
 def _follow(args: argparse.Namespace) -> None:
     """Bring a table up to date with the Parquet files of the live feed, once or continuously."""
     spark = build_session()
@@ -120,6 +129,27 @@ def _recover(args: argparse.Namespace) -> None:
     print(json.dumps({"plays_inserted": plays_inserted, "members_repaired": missing.where("repaired").count()}))
 
 
+def _recover_feed(args: argparse.Namespace) -> None:
+    """Insert the plays of the live feed that the loads have missed, with their tracks' stored details."""
+    lost = recover_from_feed(build_session().read.schema(FEED).parquet(args.feed), _star(args), _rules(args))
+    print(json.dumps({"plays_lost": lost.count(), "plays_inserted": lost.where("recovered").count()}))
+
+
+def _summarize(args: argparse.Namespace) -> None:
+    """Bring the summary of plays per date and artist up to date with the loads of one date."""
+    plays, summary = _star(args).plays.read(), DailySummary(build_session(), args.tables)
+    summary.build(plays, before=args.date)
+    print(json.dumps({"dates_refreshed": summary.refresh(plays, args.date)}))
+
+
+def _erase(args: argparse.Namespace) -> None:
+    """Erase listeners from the fact table and the loads' side tables, and list the old versions to be removed."""
+    spark = build_session()
+    listeners = spark.read.csv(args.listeners, schema="listener_id BIGINT", mode="FAILFAST")
+    erased = erasure.erase(erasure.tables_naming_listeners(Star(spark, args.tables)), listeners)
+    print(json.dumps({"folders_to_remove": erased.superseded}))
+
+
 def _compact(args: argparse.Namespace) -> None:
     """Rewrite the star's tables into few files. Run it while no load is running."""
     print(json.dumps({name: table.compact() for name, table in Star(build_session(), args.tables).tables.items()}))
@@ -149,12 +179,14 @@ def _star(args: argparse.Namespace) -> Star:
     history = read_stored(spark, args.history) if args.history else None
     if args.jdbc_url:
         return ensure_database_tables(Database(spark, args.jdbc_url), args.tables, history)
+    if args.schema:
+        return ensure_catalog_tables(spark, args.schema, history, args.tables)
     return ensure_tables(spark, args.tables, history)
 
 
 def _rules(args: argparse.Namespace) -> LoadRules:
     lookback, utc_offset = args.lookback_hours * _HOUR, args.utc_offset_hours * _HOUR
-    return LoadRules(lookback, args.cap, utc_offset, args.artist_name_from, args.url_key)
+    return LoadRules(lookback, args.cap, utc_offset, args.artist_name_from, args.url_key, args.disorder_hours * _HOUR)
 
 
 def _seconds(text: str) -> timedelta:
@@ -169,6 +201,9 @@ def _parser() -> argparse.ArgumentParser:
     feed = argparse.ArgumentParser(add_help=False)
     feed.add_argument("--feed", required=True, help="the folder in which the feed lands")
 
+    answers = argparse.ArgumentParser(add_help=False)
+    answers.add_argument("--answers", required=True, help="the folder in which raw answers land")
+
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--tables", required=True, help="the folder of the written tables")
 
@@ -178,10 +213,12 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--cap", type=int, default=DEFAULT_RULES.cap, help="the most plays that a fetch returns")
     rules.add_argument("--artist-name-from", choices=("album", "track"), default=DEFAULT_RULES.artist_name_from)
     rules.add_argument("--url-key", default=DEFAULT_RULES.url_key, help="the entry of external_urls to store")
+    rules.add_argument("--disorder-hours", type=float, default=DEFAULT_RULES.disorder / _HOUR)
 
     star = argparse.ArgumentParser(add_help=False, parents=[tables, rules])
     star.add_argument("--history", help="a data folder whose stored_* tables fill the tables that are absent")
     star.add_argument("--jdbc-url", help="keep plays, albums and artists in this database, and only the rest as files")
+    star.add_argument("--schema", help="keep plays, albums and artists in this schema of the SQL catalog")
 
     stream = argparse.ArgumentParser(add_help=False)
     stream.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running, and look for files this often")
@@ -197,18 +234,23 @@ def _parser() -> argparse.ArgumentParser:
 
     load = add("load", _load, pages, star)
     load.add_argument("--date", type=date.fromisoformat, help="the logical date, as YYYY-MM-DD")
-    load_json = add("load-json", _load_json, star)
-    load_json.add_argument("--answers", required=True, help="the folder in which raw answers land")
+    add("load-json", _load_json, answers, star)
     load_staged = add("load-staged", _load_staged, star)
     load_staged.add_argument("--staged", required=True, help="the Parquet files of the staged plays")
     load_staged.add_argument("--bad-rows", choices=_STAGED_POLICIES, default="fail")
     backlog = add("catch-up", _catch_up, pages, star)
     backlog.add_argument("--through", type=date.fromisoformat, required=True, help="the last date that is complete")
     add("ingest", _ingest, pages, star, stream)
+    add("ingest-json", _ingest_json, answers, star, stream)
     follow = add("follow", _follow, feed, tables, rules, stream)
     follow.add_argument("job", choices=_FEED_JOBS)
     add("match", _match, feed, pages, tables, rules, stream)
     add("recover", _recover, pages, star)
+    add("recover-feed", _recover_feed, feed, star)
+    summarize = add("summarize", _summarize, star)
+    summarize.add_argument("--date", type=date.fromisoformat, required=True, help="the load date, in wall time")
+    erase = add("erase", _erase, tables)
+    erase.add_argument("--listeners", required=True, help="text files with one listener id per line")
     add("compact", _compact, tables)
     query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name")

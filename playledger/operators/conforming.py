@@ -2,7 +2,7 @@
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,3 +29,8 @@ def stamp_inserted(rows: DataFrame, loaded_at: datetime | None = None, rules: Lo
     """Add ``date_time_inserted``: the wall time of ``loaded_at``, by default now. Retried tasks get the same value."""
     moment = instant_literal(loaded_at or datetime.now(timezone.utc))
     return rows.withColumn("date_time_inserted", to_local_time(moment, rules.utc_offset))
+
+
+def is_stamped(loaded_at: datetime, rules: LoadRules = DEFAULT_RULES) -> Column:
+    """Whether a stored play was inserted by the load that ran at ``loaded_at``. Never null."""
+    return F.equal_null("date_time_inserted", to_local_time(instant_literal(loaded_at), rules.utc_offset))

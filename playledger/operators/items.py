@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.fitness import fetch_cutoff
 from playledger.functions.items import ALBUM_FIELDS, ARTIST_FIELDS, is_recent, play_time, track_fields
 from playledger.functions.times import since_calendar_start
 from playledger.operators.ranking import first_per_key
@@ -43,14 +44,18 @@ def keep_recent(rows: DataFrame, cutoff: Column, time: str = "timestamp_id") ->
     return rows.where(is_recent(F.col(time), cutoff))
 
 
-def window_counts(rows: DataFrame, cutoff: Column, by: Sequence[str], time: str = "timestamp_id") -> DataFrame:
-    """How many rows :func:`keep_recent` reads, removes and keeps in each group."""
-    recent = is_recent(F.col(time), cutoff)
-    return rows.groupBy(*by).agg(
-        F.count("*").alias("rows_read"),
-        F.count_if(~recent).alias("rows_removed"),
-        F.count_if(recent).alias("rows_kept"),
+def window_counts(pages: DataFrame, by: Sequence[str], rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """How many items of distinct pages :func:`keep_recent` reads, removes and keeps, by columns of the page's key.
+
+    Items are counted inside their page's row, so only their times are read and only two numbers are shuffled.
+    """
+    times, cutoff = F.col("items.played_at"), fetch_cutoff(rules)
+    recent = F.filter(times, lambda text: is_recent(play_time(text, rules), cutoff))
+    counts = pages.select(*PAGE_KEY, F.array_size(times).alias("read"), F.array_size(recent).alias("kept")).distinct()
+    totals = counts.groupBy(*by).agg(
+        F.expr("sum(read) AS rows_read"), F.expr("sum(read - kept) AS rows_removed"), F.expr("sum(kept) AS rows_kept")
     )
+    return totals.where("rows_read > 0")
 
 
 def project_plays(items: DataFrame) -> DataFrame:

@@ -1,18 +1,24 @@
 """Combining a batch with a keyed table, without writing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.spans import DateSpan, date_of
+from playledger.operators.spans import DateSpan, date_of, date_span
+from playledger.schemas import PLAY_DATE, PLAY_KEY
+
+
+def on_dates(rows: DataFrame, is_wanted: Callable[[Column], Column], time: str = "timestamp_id") -> DataFrame:
+    """The rows whose ``time`` falls on a wanted date. Of a written fact table, only those partitions are read."""
+    return rows.where(is_wanted(F.col(PLAY_DATE) if PLAY_DATE in rows.columns else date_of(rows, time)))
 
 
 def existing_keys(
     target: DataFrame, keys: Sequence[str], span: DateSpan | None = None, time: str = "timestamp_id"
 ) -> DataFrame:
     """The keys that ``target`` holds; with ``span``, only those whose ``time`` falls on its dates."""
-    dated = target.where(span.covers(date_of(target, time))) if span else target
+    dated = on_dates(target, span.covers, time) if span else target
     return dated.select(*keys)
 
 
@@ -21,6 +27,11 @@ def unseen(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFram
     return batch.join(existing_keys(target, keys), list(keys), "left_anti").select(batch.columns)
 
 
+def new_plays(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The plays of ``batch`` whose key is not stored, compared only with the stored keys of the batch's dates."""
+    return unseen(batch, existing_keys(stored, PLAY_KEY, date_span(batch, "timestamp_id")), PLAY_KEY)
+
+
 def restrict_to_plays(dimension: DataFrame, plays: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``dimension`` that some play refers to. Plays are reduced to distinct ids before the join."""
     return dimension.join(plays.select(*keys).distinct(), list(keys), "left_semi").select(dimension.columns)

@@ -6,7 +6,6 @@ from playledger import schemas
 from playledger.functions.fitness import fetch_cutoff, is_storable
 from playledger.operators import checks, items, merging
 from playledger.operators.ranking import first_per_key
-from playledger.operators.spans import date_span
 from playledger.rules import DEFAULT_RULES
 from playledger.schemas import ALBUM_KEY, ARTIST_KEY, PAGE_KEY, PLAY_KEY
 from playledger.sources.inputs import read_input, read_stored
@@ -26,12 +25,13 @@ def flatten_response_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat items that survive the 24-hour filter of their own fetch."""
-    return items.keep_recent(flatten_page_items(spark, data_dir), fetch_cutoff(DEFAULT_RULES))
+    flat = items.flatten_items(read_input(spark, data_dir, "play_pages"))
+    return items.keep_recent(flat, fetch_cutoff(DEFAULT_RULES)).distinct()
 
 
 def window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listener, the items that the 24-hour filter reads, removes and keeps."""
-    return items.window_counts(flatten_page_items(spark, data_dir), fetch_cutoff(DEFAULT_RULES), ["listener_id"])
+    return items.window_counts(read_input(spark, data_dir, "play_pages"), ["listener_id"])
 
 
 def dedup_albums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def restrict_to_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged plays whose key is not stored, compared only with the stored keys of the dates that they cover."""
     staged, stored = (read_input(spark, data_dir, name) for name in ("staged_plays", "stored_plays"))
-    return merging.unseen(staged, merging.existing_keys(stored, PLAY_KEY, date_span(staged, "timestamp_id")), PLAY_KEY)
+    return merging.new_plays(staged, stored)
 
 
 def merge_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:

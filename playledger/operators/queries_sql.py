@@ -34,8 +34,14 @@ def key_and_null_checks_sql(table: str, key: str, *columns: str) -> str:
     )
 
 
+def json_string_sql(path: str) -> str:
+    """The SQL for the member at ``path`` of the JSON value ``i`` if it is a string, else null."""
+    return f"IF(json_type(i, '{path}') = 'VARCHAR', i ->> '{path}', NULL)"
+
+
 def _json_integer_sql(path: str) -> str:
-    return f"IF(json_type(i, '{path}') IN ('BIGINT', 'UBIGINT'), TRY_CAST(i ->> '{path}' AS INT), NULL)"
+    nearest = f"least(greatest(TRY_CAST(i ->> '{path}' AS BIGINT), -2147483647), 2147483647)::INT"
+    return f"IF(json_type(i, '{path}') IN ('BIGINT', 'UBIGINT'), {nearest}, NULL)"
 
 
 CUTOFF = f"({wall_time_sql('fetched_at')} - INTERVAL 24 HOUR)"
@@ -73,17 +79,17 @@ WITH_FLAT_RESPONSE_ITEMS = f"""
 WITH answers AS (SELECT DISTINCT listener_id, fetched_at, IF(json_valid(body), body, NULL) AS body FROM raw_responses),
 fetches AS (
     SELECT listener_id, fetched_at, [
-        struct_pack(played_at := (i ->> '$.played_at'), track := struct_pack(
-            id := (i ->> '$.track.id'), name := (i ->> '$.track.name'),
+        struct_pack(played_at := {json_string_sql('$.played_at')}, track := struct_pack(
+            id := {json_string_sql('$.track.id')}, name := {json_string_sql('$.track.name')},
             popularity := {_json_integer_sql('$.track.popularity')},
             artists := [struct_pack(
-                id := (i ->> '$.track.artists[0].id'),
-                external_urls := map(['web'], [(i ->> '$.track.artists[0].external_urls.web')]))],
+                id := {json_string_sql('$.track.artists[0].id')},
+                external_urls := map(['web'], [{json_string_sql('$.track.artists[0].external_urls.web')}]))],
             album := struct_pack(
-                id := (i ->> '$.track.album.id'), name := (i ->> '$.track.album.name'),
-                release_date := (i ->> '$.track.album.release_date'),
+                id := {json_string_sql('$.track.album.id')}, name := {json_string_sql('$.track.album.name')},
+                release_date := {json_string_sql('$.track.album.release_date')},
                 total_tracks := {_json_integer_sql('$.track.album.total_tracks')},
-                artists := [struct_pack(name := (i ->> '$.track.album.artists[0].name'))])))
+                artists := [struct_pack(name := {json_string_sql('$.track.album.artists[0].name')})])))
         FOR i IN json_extract(body, '$.items[*]')] AS items
     FROM answers WHERE json_type(body, '$.items') = 'ARRAY'
 ), {FLAT_ITEMS_CTES}"""

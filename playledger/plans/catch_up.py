@@ -1,37 +1,57 @@
-"""The daily schedule as data: one load per logical date, for any scheduler to call or for working off a backlog."""
+"""The daily schedule as data: one load per logical date, for any scheduler to call or for working off a backlog.
+
+Before its first write, each attempt at a date notes in ``load_plans`` the albums and artists that it is about to insert
+and the stamp that its plays will bear. So a date's record counts what all its attempts inserted, wherever they stopped.
+"""
 
 from collections.abc import Callable
-from datetime import date, datetime, time, timezone
+from dataclasses import replace
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.times import instant_literal, utc_date
-from playledger.operators.merging import unseen
-from playledger.plans.page_load import LoadReport, load_screened, run_load, screen_for_load
+from playledger.operators.conforming import stamp_inserted
+from playledger.operators.ranking import first_per_key
+from playledger.operators.screening import loading_items
+from playledger.operators.spans import DateSpan
+from playledger.plans.page_load import LoadReport, load_screened, screen_for_load
 from playledger.rules import DEFAULT_RULES, LoadRules
-from playledger.schemas import BIGINT, DATE, record
+from playledger.schemas import BIGINT, DATE, PAGE_KEY, TEXT, WALL_TIME, record
 from playledger.sources.literals import literal_rows
 from playledger.sources.star import Star
-from playledger.sources.tables import TableSpec
-from playledger.workspace import materialize
+from playledger.sources.tables import DateLayout, TableSpec
+from playledger.workspace import cached, materialize, measure
 
 _COUNTS = ("pages", "pages_rejected", "plays_inserted", "albums_inserted", "artists_inserted")
-LOAD_RUNS = TableSpec("load_runs", record(run_date=DATE, **dict.fromkeys(_COUNTS, BIGINT)), ("run_date",))
+
+# A date gets a further record when more of its pages have landed.
+LOAD_RUNS = TableSpec("load_runs", record(run_date=DATE, **dict.fromkeys(_COUNTS, BIGINT)), ("run_date", "pages"))
+LOAD_PLANS = TableSpec(
+    "load_plans",
+    record(run_date=DATE, date_time_inserted=WALL_TIME, album_id=TEXT, artist_id=TEXT),
+    key=(),
+    layout=DateLayout("run_date", "run_date"),
+)
 
 
 def load_date(pages: DataFrame, star: Star, run_date: date, rules: LoadRules = DEFAULT_RULES) -> LoadReport:
-    """Load the pages fetched on a UTC date, then record the date in ``load_runs`` with the counts of this load.
+    """Load the pages fetched on a UTC date, record the date in ``load_runs``, and return what this attempt did."""
+    with cached(screen_for_load(_fetched_between(pages, run_date, run_date), rules)) as screened:
+        return _attempt(screened, star, run_date, rules)
 
-    A date that is recorded already may be loaded again; its first record stays.
-    """
-    return _record(star, run_date, run_load(_fetched_between(pages, run_date, run_date), star, rules))
+
+def finished_runs(star: Star) -> DataFrame:
+    """The latest record of each finished date."""
+    return first_per_key(star.table(LOAD_RUNS).read(), ["run_date"], [F.negative("pages")])
 
 
 def unfinished_dates(pages: DataFrame, star: Star) -> list[date]:
-    """The UTC dates that have pages but no record in ``load_runs``, oldest first."""
-    dates = pages.select(utc_date("fetched_at").alias("run_date")).distinct()
-    return sorted(row.run_date for row in unseen(dates, star.table(LOAD_RUNS).read(), LOAD_RUNS.key).collect())
+    """The UTC dates that have more pages than their record in ``load_runs`` counts, if any, oldest first."""
+    landed = pages.select(*PAGE_KEY).distinct().groupBy(utc_date("fetched_at").alias("run_date")).count()
+    unfinished = landed.join(finished_runs(star), "run_date", "left").where("count > coalesce(pages, 0)")
+    return sorted(row.run_date for row in unfinished.select("run_date").collect())
 
 
 def catch_up(
@@ -41,18 +61,18 @@ def catch_up(
     through: date = date.max,
     should_stop: Callable[[], bool] | None = None,
 ) -> DataFrame:
-    """Do what :func:`load_date` does for every unfinished date up to ``through``, in order; return ``load_runs``.
+    """Do what :func:`load_date` does for every unfinished date up to ``through``, in order; return all records.
 
-    The backlog is read and screened once, however many dates it spans. A finished date is not revisited, so
-    ``through`` should leave out a date whose pages are still landing.
+    The backlog is read and screened once, however many dates it spans. A finished date whose pages have grown since
+    is loaded again.
     """
     if dates := [run_date for run_date in unfinished_dates(pages, star) if run_date <= through]:
-        screened = screen_for_load(_fetched_between(pages, dates[0], dates[-1]), rules)
-        backlog = materialize(screened.withColumn("run_date", utc_date("fetched_at")), "backlog", "run_date")
+        dated = _fetched_between(pages, dates[0], dates[-1]).withColumn("run_date", utc_date("fetched_at"))
+        due = dated.where(F.col("run_date").cast("string").isin(*map(str, dates)))
+        backlog = materialize(screen_for_load(due, rules), "backlog", "run_date")
         for run_date in dates:
-            of_date = backlog.where(f"run_date = DATE '{run_date}'")
-            _record(star, run_date, load_screened(of_date, star, rules, should_stop=should_stop))
-    return star.table(LOAD_RUNS).read()
+            _attempt(backlog.where(f"run_date = DATE '{run_date}'"), star, run_date, rules, should_stop)
+    return finished_runs(star)
 
 
 def _fetched_between(pages: DataFrame, first: date, last: date) -> DataFrame:
@@ -60,7 +80,28 @@ def _fetched_between(pages: DataFrame, first: date, last: date) -> DataFrame:
     return pages.where(F.col("fetched_at").between(instant_literal(start), instant_literal(end)))
 
 
-def _record(star: Star, run_date: date, report: LoadReport) -> LoadReport:
-    finished = [run_date, *(getattr(report, count) for count in _COUNTS)]
+def _attempt(
+    screened: DataFrame, star: Star, run_date: date, rules: LoadRules, should_stop: Callable[[], bool] | None = None
+) -> LoadReport:
+    loaded_at, plans, own_date = datetime.now(timezone.utc), star.table(LOAD_PLANS), DateSpan(run_date, run_date)
+    is_first = not plans.read(own_date).inputFiles()
+    plan = stamp_inserted(star.spark.range(1, numPartitions=1), loaded_at, rules)
+    for table in (star.albums, star.artists):
+        members = loading_items(screened).select(*table.spec.key).distinct()
+        plan = plan.unionByName(table.lacking(members), allowMissingColumns=True)
+    plans.append(plan.withColumn("run_date", F.expr(f"DATE '{run_date}'")))
+
+    report = load_screened(screened, star, rules, loaded_at, should_stop)
+    play_dates = DateSpan(run_date - timedelta(days=rules.lookback.days + 2), date.max)
+    totals = report if is_first else replace(report, **_planned_counts(plans.read(own_date), star, play_dates))
+    finished = [run_date, *(getattr(totals, count) for count in _COUNTS)]
     star.table(LOAD_RUNS).append_new(literal_rows(star.spark, [finished], LOAD_RUNS.schema))
     return report
+
+
+def _planned_counts(plans: DataFrame, star: Star, play_dates: DateSpan) -> dict[str, int]:
+    albums, artists = F.count_distinct("album_id"), F.count_distinct("artist_id")
+    members = measure(plans, albums_inserted=albums, artists_inserted=artists)
+    per_stamp = star.plays.read(play_dates).groupBy("date_time_inserted").count()
+    stamped = per_stamp.join(plans, "date_time_inserted", "left_semi")
+    return members | measure(stamped, plays_inserted=F.expr("coalesce(sum(count), 0)"))

@@ -8,14 +8,14 @@ load that stopped anywhere is finished by running it again.
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger import schemas
 from playledger.operators import checks, items
-from playledger.operators.conforming import stamp_inserted
+from playledger.operators.conforming import is_stamped, stamp_inserted
 from playledger.operators.screening import LOADING_STATUSES, REJECTED_STATUSES, loading_items, screen_pages
 from playledger.operators.spans import DateSpan
 from playledger.rules import DEFAULT_RULES, LoadRules
@@ -43,7 +43,10 @@ class LoadStopped(Exception):
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What one load did. Pages count once however often they were delivered."""
+    """What one load did. Pages count once however often they were delivered.
+
+    ``items_removed`` were older than the lookback, and ``pages_empty`` had no other items.
+    """
 
     pages: int
     pages_rejected: int
@@ -51,6 +54,8 @@ class LoadReport:
     plays_inserted: int
     albums_inserted: int
     artists_inserted: int
+    pages_empty: int
+    items_removed: int
 
 
 @dataclass(frozen=True)
@@ -58,6 +63,8 @@ class _PageTotals:
     pages: int
     rejected: int
     saturated: int
+    empty: int
+    removed: int
     play_dates: DateSpan
 
 
@@ -78,6 +85,33 @@ def run_load(
         return load_screened(screened, star, rules, loaded_at, should_stop)
 
 
+def load_and_account(pages: DataFrame, star: Star, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """:func:`run_load`, which returns for each listener what became of their pages and of every item in them.
+
+    An item read was removed as too old, rejected with its page, known already (stored or repeated), or inserted.
+    """
+    loaded_at, is_rejected = datetime.now(timezone.utc), F.col("status").isin(*REJECTED_STATUSES)
+    with cached(screen_for_load(pages, rules)) as screened:
+        load_screened(screened, star, rules, loaded_at)
+        read = (
+            screened.select(*PAGE_KEY, "status", "items_read", "items_kept")
+            .distinct()
+            .groupBy("listener_id")
+            .agg(
+                F.count("*").alias("pages"),
+                F.count_if(is_rejected).alias("pages_rejected"),
+                F.expr("count_if(status = 'empty') AS pages_empty"),
+                F.expr("sum(items_read) AS items_read"),
+                F.expr("sum(items_read - items_kept) AS items_removed"),
+                F.sum(F.when(is_rejected, F.col("items_kept")).otherwise(0)).alias("items_rejected"),
+            )
+        )
+        counts = F.count_if(is_stamped(loaded_at, rules)).alias("plays_inserted"), F.count("*").alias("plays_after")
+        account = read.join(star.plays.read().groupBy("listener_id").agg(*counts), "listener_id", "left").fillna(0)
+        known = F.expr("items_read - items_removed - items_rejected - plays_inserted AS items_known")
+        return materialize(account.select(*read.columns, known, "plays_inserted", "plays_after"), "load-account")
+
+
 def load_responses(
     responses: DataFrame, star: Star, rules: LoadRules = DEFAULT_RULES, loaded_at: datetime | None = None
 ) -> LoadReport:
@@ -108,6 +142,8 @@ def screen_for_load(pages: DataFrame, rules: LoadRules) -> DataFrame:
     status = F.col("status")
     return screen_pages(pages, rules).withColumns(
         {
+            "items_read": F.expr("coalesce(array_size(items), 0)"),
+            "items_kept": F.expr("coalesce(array_size(kept), 0)"),
             "kept": F.when(status.isin(*LOADING_STATUSES), F.col("kept")),
             "items": F.when(status.isin(*REJECTED_STATUSES), F.col("items")),
         }
@@ -137,9 +173,8 @@ def load_screened(
         raise LoadStopped("stopped after the dimensions; run the load again to insert its plays")
     plays = stamp_inserted(items.dedup_plays(items.project_plays(kept)), loaded_at, rules)
     plays_inserted = star.plays.append_new(plays, totals.play_dates)
-    report = LoadReport(
-        totals.pages, totals.rejected, totals.saturated, plays_inserted, albums_inserted, artists_inserted
-    )
+    inserted = plays_inserted, albums_inserted, artists_inserted
+    report = LoadReport(totals.pages, totals.rejected, totals.saturated, *inserted, totals.empty, totals.removed)
     logger.info("%s", report)
     return report
 
@@ -155,6 +190,7 @@ def _page_totals(screened: DataFrame) -> _PageTotals:
     pages = screened.selectExpr(
         *PAGE_KEY,
         "status",
+        "items_read - items_kept AS removed",
         "to_date(array_min(kept.timestamp_id)) AS oldest",
         "to_date(array_max(kept.timestamp_id)) AS newest",
     ).distinct()
@@ -163,9 +199,12 @@ def _page_totals(screened: DataFrame) -> _PageTotals:
         pages=F.count("*"),
         rejected=F.count_if(F.col("status").isin(*REJECTED_STATUSES)),
         saturated=F.count_if(F.col("status") == "saturated"),
+        empty=F.count_if(F.col("status") == "empty"),
+        removed=F.expr("coalesce(sum(removed), 0)"),
         **DateSpan.totals(pages.oldest, pages.newest),
     )
-    return _PageTotals(totals["pages"], totals["rejected"], totals["saturated"], DateSpan.from_totals(totals))
+    counts = (totals[name] for name in ("pages", "rejected", "saturated", "empty", "removed"))
+    return _PageTotals(*counts, DateSpan.from_totals(totals))
 
 
 def _set_aside_rejected(screened: DataFrame, star: Star, count: int) -> None:
@@ -178,6 +217,6 @@ def _set_aside_rejected(screened: DataFrame, star: Star, count: int) -> None:
 
 def _warn_of_saturated(screened: DataFrame, star: Star, count: int) -> None:
     if count:
-        saturated = screened.where("status = 'saturated'").selectExpr(*PAGE_KEY, "array_size(kept) AS items_kept")
+        saturated = screened.where("status = 'saturated'").select(*PAGE_KEY, "items_kept")
         star.table(SATURATED_PAGES).append_new(saturated.distinct())
         logger.warning("%d pages were full, so plays may be lost; see the table %s", count, SATURATED_PAGES.name)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.times import instant_literal, to_local_time
 from playledger.operators.items import dedup_plays, distinct_pages, flatten_items, keep_recent, project_plays
-from playledger.operators.merging import existing_keys, unseen
+from playledger.operators.merging import existing_keys, on_dates, unseen
 from playledger.operators.screening import LOADING_STATUSES, screen_pages
 from playledger.operators.spans import DateSpan
 from playledger.rules import DEFAULT_RULES, LoadRules
@@ -25,7 +25,7 @@ def unstored_recent_plays(
     moment = instant_literal(as_of) if as_of else pages.agg(F.max("fetched_at")).scalar()
     cutoff = to_local_time(moment, rules.utc_offset - rules.lookback)
     recent = keep_recent(flatten_items(pages, rules).dropna(subset="timestamp_id"), cutoff)
-    stored_recently = stored.where(F.col("timestamp_id") >= cutoff)
+    stored_recently = on_dates(stored, lambda day: day >= F.to_date(cutoff)).where(F.col("timestamp_id") >= cutoff)
     return unseen(dedup_plays(project_plays(recent)), stored_recently, PLAY_KEY).select(*PLAY_COLUMNS)
 
 

@@ -5,6 +5,9 @@ that are absent there are first created from the stored history; tables that exi
 """
 
 from contextlib import suppress
+from datetime import datetime, timezone
+from functools import partial, reduce
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +15,20 @@ from pyspark.sql import functions as F
 from playledger import schemas
 from playledger.functions.fitness import has_null
 from playledger.operators.checks import audit_keys, combine_reports
+from playledger.operators.conforming import is_stamped
 from playledger.plans import database_load, derived_tables, dimension_upkeep, page_load, preview, recovery, staged_load
 from playledger.plans.catch_up import catch_up
+from playledger.plans.daily_summary import DailySummary, load_dates
+from playledger.plans.erasure import erase
+from playledger.plans.feed_recovery import recover_from_feed
 from playledger.session import run_together
+from playledger.sources.catalog import ensure_catalog_tables
 from playledger.sources.database import embedded_database, ensure_database_tables
-from playledger.sources.inputs import input_path, read_input, read_staged, read_stored
+from playledger.sources.inputs import INPUT_SCHEMAS, input_path, read_input, read_staged, read_stored
 from playledger.sources.literals import literal_rows
 from playledger.sources.pages import read_pages
 from playledger.sources.responses import land_responses, read_responses
-from playledger.sources.star import ALBUMS, ARTISTS, BY_DAY, Star, ensure_tables
+from playledger.sources.star import ALBUMS, ARTISTS, Star, ensure_tables
 from playledger.sources.tables import Table, TableSpec, publish
 from playledger.workspace import new_folder
 
@@ -28,8 +36,8 @@ from playledger.workspace import new_folder
 def create_star_tables(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Set up the star from the stored history, twice, and count the rows and complete rows per table and date."""
     location = location or new_folder(spark, "star")
-    ensure_tables(spark, location, read_stored(spark, data_dir), BY_DAY)
-    star = ensure_tables(spark, location, read_stored(spark, data_dir), BY_DAY)
+    ensure_tables(spark, location, read_stored(spark, data_dir))
+    star = ensure_tables(spark, location, read_stored(spark, data_dir))
 
     def counts(table: Table, columns: list[str], *by: str) -> DataFrame:
         complete = F.count_if(~has_null(columns))
@@ -45,18 +53,30 @@ def create_star_tables(spark: SparkSession, data_dir: str, location: str | None
 
 
 def daily_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Load all landed pages and return the fact table; ``is_new`` marks the plays beyond the stored history."""
-    star = _star(spark, data_dir, location)
-    page_load.run_load(_pages(spark, data_dir), star)
-    return star.plays.read().selectExpr(*schemas.PLAYS.names, "fetched_at IS NOT NULL AS is_new")
+    """Load all landed pages and return the fact table; ``is_new`` marks the plays that this load inserted."""
+    star, now = _star(spark, data_dir, location), datetime.now(timezone.utc)
+    page_load.run_load(_pages(spark, data_dir), star, loaded_at=now)
+    return star.plays.read().select(*schemas.PLAYS.names, is_stamped(now).alias("is_new"))
 
 
 def daily_load_from_json(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Land the raw answers as JSON files, load that folder and return the inserted plays."""
     answers, landing = read_input(spark, data_dir, "raw_responses"), new_folder(spark, "answers")
     star, _ = run_together(spark, [lambda: _star(spark, data_dir, location), lambda: land_responses(answers, landing)])
-    page_load.load_responses(read_responses(spark, landing), star)
-    return star.loaded_plays()
+    now = datetime.now(timezone.utc)
+    page_load.load_responses(read_responses(spark, landing), star, loaded_at=now)
+    return star.loaded_plays(now)
+
+
+def load_into_named_schema(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
+    """Load all landed pages into a schema of the SQL catalog, and return the load's account per listener.
+
+    The default is a new schema ``listening``, with a number after it if that name is taken.
+    """
+    names = chain(["listening"], (f"listening_{number}" for number in count(2)))
+    schema = schema or next(name for name in names if not spark.catalog.databaseExists(name))
+    star = ensure_catalog_tables(spark, schema, read_stored(spark, data_dir), new_folder(spark, "schema"))
+    return page_load.load_and_account(_pages(spark, data_dir), star)
 
 
 def load_album_dimension(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -139,19 +159,23 @@ def load_with_row_quarantine(spark: SparkSession, data_dir: str, location: str |
 
 def backfill_missed_plays(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Recover unstored plays from the items that are too old for the daily load, and return them."""
-    star = _star(spark, data_dir, location, "plays")
-    recovery.backfill_plays(_pages(spark, data_dir), star)
-    return star.loaded_plays()
+    star, now = _star(spark, data_dir, location, "plays"), datetime.now(timezone.utc)
+    recovery.backfill_plays(_pages(spark, data_dir), star, loaded_at=now)
+    return star.loaded_plays(now)
+
+
+def recover_plays_from_feed(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Restore the lost plays of the feed with their track's stored details; return each with whether that worked."""
+    return recover_from_feed(read_input(spark, data_dir, "play_log"), _star(spark, data_dir, location, "plays"))
 
 
 def salvage_rejected_pages(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the landed pages, then the sound items of those that were rejected; return the plays saved that way."""
     star = _star(spark, data_dir, location)
     page_load.run_load(_pages(spark, data_dir), star)
-    recovery.salvage_rejected(star)
-    plays = star.loaded_plays()
-    rejected = star.table(page_load.REJECTED_PAGES).read()
-    return plays.join(rejected, list(schemas.PAGE_KEY), "left_semi").select(plays.columns)
+    now = datetime.now(timezone.utc)
+    recovery.salvage_rejected(star, loaded_at=now)
+    return star.loaded_plays(now)
 
 
 def repair_missing_dimensions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -197,6 +221,26 @@ def build_track_credits(spark: SparkSession, data_dir: str, location: str | None
     return publish(credits, location or new_folder(spark, "star"), "track_credits")
 
 
+def refresh_daily_summary(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Build the summary of plays per date and artist as of seven loads ago, refresh it after each, and return it."""
+    plays = read_input(spark, data_dir, "stored_plays")
+    summary, replayed = DailySummary(spark, location or new_folder(spark, "star")), load_dates(plays, latest=7)
+    summary.build(plays, before=min(replayed, default=None))
+    for load_date in replayed:
+        summary.refresh(plays, load_date)
+    return summary.read()
+
+
+def erase_listeners(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Erase every seventh listener from written copies of the five tables that name listeners; count their rows."""
+    location = location or new_folder(spark, "copies")
+    names = [name for name, schema in INPUT_SCHEMAS.items() if "listener_id" in schema.names]
+    tables = [Table(spark, location, TableSpec(name, INPUT_SCHEMAS[name], key=())) for name in names]
+    run_together(spark, [partial(table.create, read_input(spark, data_dir, table.spec.name)) for table in tables])
+    everyone = reduce(DataFrame.union, (table.read().select("listener_id") for table in tables))
+    return erase(tables, everyone.where("listener_id % 7 = 0")).counts
+
+
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_pages(spark, input_path(data_dir, "play_pages"))
 

@@ -12,6 +12,7 @@ from playledger.operators.queries_sql import (
     WITH_FLAT_ITEMS,
     WITH_FLAT_RESPONSE_ITEMS,
     release_date_sql,
+    wall_time_sql,
 )
 
 # Needs "fetches" and "flat". Ends in the rows that one load of all pages inserts.
@@ -251,3 +252,54 @@ credits AS (SELECT track_id, generate_subscripts(artists, 1)::INT AS place, unne
 SELECT DISTINCT ON (track_id, artist_id)
     track_id, credit.id AS artist_id, place AS credit_position, credit.name AS artist_name
 FROM credits WHERE artist_id IS NOT NULL ORDER BY place"""
+
+LOAD_ACCOUNT_SQL = f"""{WITH_LOAD},
+pages_read AS (
+    SELECT listener_id, count(*) AS pages,
+        count(*) FILTER (status NOT IN ('empty', 'saturated', 'ok')) AS pages_rejected,
+        count(*) FILTER (status = 'empty') AS pages_empty, sum(items_read)::BIGINT AS all_items,
+        sum(items_read - items_kept)::BIGINT AS items_removed,
+        sum(IF(status IN ('saturated', 'ok'), 0, items_kept))::BIGINT AS items_rejected
+    FROM statuses GROUP BY ALL
+)
+SELECT listener_id, pages, pages_rejected, pages_empty, all_items AS items_read, items_removed, items_rejected,
+    (SELECT count(*) FROM loading ANTI JOIN new_plays USING (listener_id, timestamp_id, fetched_at)
+        WHERE listener_id = p.listener_id) AS items_known,
+    (SELECT count(*) FROM new_plays WHERE listener_id = p.listener_id) AS plays_inserted,
+    (SELECT count(*) FROM (SELECT listener_id FROM stored_plays UNION ALL SELECT listener_id FROM new_plays)
+        WHERE listener_id = p.listener_id) AS plays_after
+FROM pages_read p"""
+
+RECOVERED_FEED_PLAYS_SQL = f"""
+WITH logged AS (
+    SELECT DISTINCT ON (listener_id, played_at)
+        listener_id, {wall_time_sql('played_at')} AS timestamp_id, track_id, artist_id
+    FROM play_log WHERE played_at IS NOT NULL ORDER BY received_at, log_id
+),
+lost AS (
+    SELECT * FROM logged l ANTI JOIN stored_plays USING (listener_id, timestamp_id)
+    WHERE timestamp_id < (SELECT max(timestamp_id) FROM stored_plays WHERE listener_id = l.listener_id)
+),
+donors AS (FROM stored_plays WHERE track_name IS NOT NULL AND popularity IS NOT NULL AND length(album_id) <= 22),
+completed AS (
+    SELECT DISTINCT ON (l.listener_id, l.timestamp_id)
+        l.listener_id, l.timestamp_id, track_name, popularity, l.track_id, album_id, l.artist_id
+    FROM lost l LEFT JOIN donors d ON l.track_id = d.track_id
+    ORDER BY abs(epoch_us(l.timestamp_id) - epoch_us(d.timestamp_id)), d.timestamp_id, d.listener_id
+)
+SELECT *, NOT ({NULL_PLAY} OR {UNFIT_PLAY}) AS recovered FROM completed"""
+
+DAILY_SUMMARY_SQL = """
+WITH dated AS (SELECT *, timestamp_id::DATE AS play_date, date_time_inserted::DATE AS load_date FROM stored_plays),
+replayed AS (SELECT DISTINCT load_date FROM dated WHERE load_date IS NOT NULL ORDER BY 1 DESC LIMIT 7),
+refreshes AS (SELECT play_date, max(load_date) AS refreshed_on FROM dated JOIN replayed USING (load_date) GROUP BY ALL)
+SELECT play_date, artist_id, count(*) AS plays, count(DISTINCT listener_id) AS listeners, refreshed_on
+FROM dated LEFT JOIN refreshes USING (play_date) GROUP BY ALL"""
+
+ERASURE_COUNTS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, listener_id, listener_id % 7 = 0 AS erased, count(*) AS rows_before,
+        count(*) FILTER (listener_id % 7 != 0) AS rows_after
+    FROM {table} GROUP BY listener_id"""
+    for table in ("stored_plays", "staged_plays", "play_log", "play_pages", "raw_responses")
+)

@@ -18,6 +18,8 @@ class LoadRules:
             saving an hour repeats, and the wall time would stop being a key.
         artist_name_from: Whether an artist's name is taken from the album's credit or from the track's own.
         url_key: The entry of ``external_urls`` that holds an artist's address.
+        disorder: How far out of arrival order the live feed may land. The stateful streams keep state that much
+            longer, and count the rows that come later still in the table ``disordered_rows``.
     """
 
     lookback: timedelta = timedelta(hours=24)
@@ -25,6 +27,7 @@ class LoadRules:
     utc_offset: timedelta = timedelta(hours=-7)
     artist_name_from: Literal["album", "track"] = "album"
     url_key: str = "web"
+    disorder: timedelta = timedelta(hours=1)
 
     def __post_init__(self) -> None:
         if self.artist_name_from not in ("album", "track"):

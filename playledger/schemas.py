@@ -42,13 +42,16 @@ FEED_PLAY_KEY = ("listener_id", "played_at")
 ALBUM_KEY = ("album_id",)
 ARTIST_KEY = ("artist_id",)
 
+# The date of timestamp_id, by which the written fact table is partitioned.
+PLAY_DATE = "play_date"
 
-def page_items(number: DataType = INT) -> ArrayType:
-    """The ``items`` of a page, with ``number`` as the type of the popularity and the track count."""
-    credit = record(id=TEXT, name=TEXT, external_urls=MapType(TEXT, TEXT))
-    album = record(id=TEXT, name=TEXT, release_date=TEXT, total_tracks=number, artists=ArrayType(record(name=TEXT)))
-    track = record(id=TEXT, name=TEXT, popularity=number, artists=ArrayType(credit), album=album)
-    return ArrayType(record(played_at=TEXT, track=track))
+
+def page_items(number: DataType = INT, text: DataType = TEXT) -> ArrayType:
+    """The ``items`` of a page, with ``number`` as the type of its numbers and ``text`` as that of its other values."""
+    credit = record(id=text, name=text, external_urls=MapType(TEXT, text))
+    album = record(id=text, name=text, release_date=text, total_tracks=number, artists=ArrayType(record(name=text)))
+    track = record(id=text, name=text, popularity=number, artists=ArrayType(credit), album=album)
+    return ArrayType(record(played_at=text, track=track))
 
 
 PAGES = record(listener_id=BIGINT, fetched_at=INSTANT, items=page_items())

@@ -4,26 +4,48 @@ Bodies are parsed as VARIANT. Unlike ``from_json`` under a schema, that keeps th
 wrongly typed member spoil nothing but itself.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
-from playledger.schemas import RESPONSES, page_items
+from playledger.schemas import PAGE_KEY, RESPONSES, TEXT, extended, page_items
 
 # Spark's default format for JSON times stops at milliseconds.
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _BLANK = r"\A[ \t\r\n]*+\z"
 _OPENS_OBJECT = r"\A[ \t\r\n]*+\{"
+_STRING = r'"(?:[^"\\]++|\\.?)*+"?'
+
+# Spark's JSON reader stops at a string of 20 million characters, so a long body lands in parts.
+_LANDED = extended(RESPONSES, body_parts=ArrayType(TEXT))
+_PART_CHARS = 4_000_000
+
+# Its JSON parser refuses 1,000 levels of nesting and numbers of 1,000 digits.
+_MOST_LEVELS = 900
+_MOST_DIGITS = 100
 
 
-def land_responses(responses: DataFrame, path: str) -> None:
-    """Add answers to a landing folder as JSON lines, each holding its listener, fetch time and unparsed body."""
-    responses.select(RESPONSES.names).write.json(path, mode="append", timestampFormat=_TIME_FORMAT)
+def land_responses(responses: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Add answers to a landing folder as JSON lines, each holding its listener, fetch time and whole unparsed body."""
+    is_long = F.octet_length("body") > _PART_CHARS
+    parts = F.expr(f"transform(sequence(1, length(body), {_PART_CHARS}), at -> substring(body, at, {_PART_CHARS}))")
+    landed = responses.withColumns({"body": F.when(~is_long, F.col("body")), "body_parts": F.when(is_long, parts)})
+    folders = [partition_by] if partition_by else []
+    writer = landed.select(*_LANDED.names, *folders).write.partitionBy(folders)
+    writer.json(path, mode="append", timestampFormat=_TIME_FORMAT)
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
     """Read a landing folder. A damaged body is data, but a damaged line around it stops the read."""
-    return spark.read.json(path, schema=RESPONSES, mode="FAILFAST")
+    return _with_whole_bodies(spark.read.json(path, schema=_LANDED, mode="FAILFAST"))
+
+
+def stream_responses(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read the files of a landing folder as a stream, oldest first and each once."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return _with_whole_bodies(spark.readStream.options(**limit).json(path, schema=_LANDED, mode="FAILFAST"))
 
 
 def classify_responses(responses: DataFrame, items_type: str) -> DataFrame:
@@ -40,8 +62,12 @@ def classify_responses(responses: DataFrame, items_type: str) -> DataFrame:
     # The parser ignores whatever follows the first value. In "[body, seal]" the seal comes second only if the
     # body is a single value, and a body cannot forge its own hash.
     seal = F.xxhash64(body)
-    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_object = body.rlike(_OPENS_OBJECT) & F.equal_null(F.try_variant_get("sealed", "$[1]", "bigint"), seal)
+
+    def parsed(text: Column) -> Column:
+        return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+
+    sealed = F.when(body.rlike(_OPENS_OBJECT), F.coalesce(parsed(body), parsed(_within_parser_limits(body))))
+    is_object = F.equal_null(F.try_variant_get("sealed", "$[1]", "bigint"), seal)
     outcome = (
         F.when(F.isnull(body) | body.rlike(_BLANK), "no_body")
         .when(~is_object, "malformed")
@@ -58,17 +84,68 @@ def classify_responses(responses: DataFrame, items_type: str) -> DataFrame:
 
 
 def decode_pages(responses: DataFrame) -> DataFrame:
-    """:func:`classify_responses` with the items typed as those of a page. Missing members are null."""
+    """:func:`classify_responses` with the items typed as those of a page.
+
+    Missing and wrongly typed members are null. An integer beyond INT becomes the nearest INT, which is just as unfit.
+    """
+    classified = classify_responses(responses, page_items(VariantType(), VariantType()).simpleString())
+    return classified.withColumn("items", _typed_items())
+
+
+def json_string(value: Column) -> Column:
+    """A JSON string as text. A plain cast would also make text of numbers, objects and arrays."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
+
+def json_integer(value: Column) -> Column:
+    """A JSON integer as BIGINT. A plain cast would also make numbers of ``"47"``, ``4.7`` and ``true``."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+
+
+@cache
+def _typed_items() -> Column:
+    return _typed(F.col("items"), page_items())
+
+
+def _typed(value: Column, wanted: DataType) -> Column:
+    """Give the VARIANT leaves of a nested value their ``wanted`` types."""
+    if isinstance(wanted, StructType):
+        fields = (_typed(value[field.name], field.dataType).alias(field.name) for field in wanted)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(wanted, ArrayType):
+        return F.transform(value, lambda element: _typed(element, wanted.elementType))
+    if isinstance(wanted, MapType):
+        return F.transform_values(value, lambda _, entry: _typed(entry, wanted.valueType))
+    if wanted == TEXT:
+        return json_string(value)
+    number = json_integer(value)
+    return F.coalesce(number.try_cast("int"), (F.signum(number) * (2**31 - 1)).cast("int"))
+
+
+def _with_whole_bodies(landed: DataFrame) -> DataFrame:
+    return landed.select(*PAGE_KEY, F.expr("coalesce(body, array_join(body_parts, '')) AS body"))
+
+
+def _within_parser_limits(body: Column) -> Column:
+    """A body with its overlong numbers shortened and its deepest containers emptied, unread. No page needs either."""
+    shortened = F.regexp_replace(body, rf"({_STRING})|(\d{{{_MOST_DIGITS}}})\d++", "$1$2")
+    up_to_bracket = rf'(?:[^"\[\]{{}}]++|{_STRING})*+(?:[\[\]{{}}]|\z)'
+    pieces = F.regexp_extract_all(shortened, F.lit(up_to_bracket), 0)
 
-    def with_integers(item: Column) -> Column:
-        track = item["track"]
-        item = item.withField("track.popularity", _integer(track["popularity"]))
-        return item.withField("track.album.total_tracks", _integer(track["album"]["total_tracks"]))
+    def follow(state: Column, piece: Column) -> Column:
+        """Track the depth, and note the pieces after which it crosses the limit."""
+        step = F.when(piece.endswith("[") | piece.endswith("{"), 1).when(piece.endswith("]") | piece.endswith("}"), -1)
+        depth = state["depth"] + step.otherwise(0)
+        crosses = (depth > _MOST_LEVELS) != (state["depth"] > _MOST_LEVELS)
+        crossings = F.when(crosses, F.array_append(state["crossings"], state["place"])).otherwise(state["crossings"])
+        return F.struct(depth.alias("depth"), (state["place"] + 1).alias("place"), crossings.alias("crossings"))
 
-    classified = classify_responses(responses, page_items(number=VariantType()).simpleString())
-    return classified.withColumn("items", F.transform("items", with_integers))
+    def shallow(crossings: Column) -> Column:
+        def kept(piece: Column, place: Column) -> Column:
+            is_outside = F.array_size(F.filter(crossings, lambda crossing: crossing < place)) % 2 == 0
+            return F.when(is_outside, piece).when(F.array_contains(crossings, place), F.right(piece, F.lit(1)))
 
+        return F.array_join(F.transform(pieces, kept), "")
 
-def _integer(value: Column) -> Column:
-    """A JSON integer as INT. A plain cast would also make numbers of ``"47"``, ``4.7`` and ``true``."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+    start = F.expr("named_struct('depth', 0, 'place', 0, 'crossings', CAST(array() AS ARRAY<INT>))")
+    return F.aggregate(pieces, start, follow, lambda state: shallow(state["crossings"]))

@@ -1,29 +1,23 @@
 """The star: a fact table of plays and the album and artist dimensions, as Parquet tables in one folder."""
 
 from collections.abc import Mapping
-from dataclasses import replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger import schemas
-from playledger.operators.sizing import estimated_bytes
+from playledger.operators.conforming import is_stamped
+from playledger.rules import DEFAULT_RULES, LoadRules
 from playledger.session import run_together
-from playledger.sources import folders
-from playledger.sources.tables import DateLayout, Table, TableSpec
-
-BY_DAY = DateLayout("play_date", "timestamp_id", "day")
-BY_MONTH = DateLayout("play_month", "timestamp_id", "month")
-
-# A year of history below this size would leave less than about 10 MB in each daily folder.
-SMALL_HISTORY_BYTES = 4 * 2**30
+from playledger.sources.tables import DateLayout, KeyedTable, Table, TableSpec
 
 # Loaded plays also say which fetch brought them. Plays taken over from an earlier system have no such column.
 PLAYS = TableSpec(
     "plays",
     schemas.extended(schemas.PLAYS, fetched_at=schemas.INSTANT),
     schemas.PLAY_KEY,
-    BY_DAY,
+    DateLayout(schemas.PLAY_DATE, "timestamp_id"),
     optional=("fetched_at",),
     enforce_limits=True,
 )
@@ -32,17 +26,17 @@ ARTISTS = TableSpec("artists", schemas.ARTISTS, schemas.ARTIST_KEY, enforce_limi
 
 
 class Star:
-    """The three tables at ``location``. ``layout`` applies only while the fact table holds no plays."""
+    """The three tables at ``location``. Plays are laid out by date."""
 
-    def __init__(self, spark: SparkSession, location: str, layout: DateLayout = BY_DAY) -> None:
+    def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location
-        self.plays = self.table(replace(PLAYS, layout=self._layout_in_use() or layout))
+        self.plays = self.table(PLAYS)
         self.albums = self.table(ALBUMS)
         self.artists = self.table(ARTISTS)
 
     @property
-    def tables(self) -> dict[str, Table]:
+    def tables(self) -> dict[str, KeyedTable]:
         """The fact and the two dimensions by name."""
         return {table.spec.name: table for table in (self.plays, self.albums, self.artists)}
 
@@ -50,31 +44,20 @@ class Star:
         """A table in the star's folder, such as the one for rejected pages."""
         return Table(self.spark, self.location, spec)
 
-    def loaded_plays(self) -> DataFrame:
-        """The plays that loads have inserted, as opposed to the history taken over, with their ``fetched_at``."""
-        return self.plays.read().where("fetched_at IS NOT NULL").select(*schemas.PLAY_COLUMNS, "fetched_at")
-
-    def _layout_in_use(self) -> DateLayout | None:
-        folder = self.table(PLAYS).current_folder()
-        columns = {name.partition("=")[0] for name in folders.child_names(self.spark, folder)} if folder else set()
-        return next((layout for layout in (BY_DAY, BY_MONTH) if layout.column in columns), None)
+    def loaded_plays(self, loaded_at: datetime | None = None, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+        """The plays that came from pages, with their ``fetched_at``: all, or those of the load at ``loaded_at``."""
+        plays = self.plays.read().where("fetched_at IS NOT NULL")
+        of_load = plays.where(is_stamped(loaded_at, rules)) if loaded_at else plays
+        return of_load.select(*schemas.PLAY_COLUMNS, "fetched_at")
 
+    def create_absent(self, history: Mapping[str, DataFrame] | None = None) -> None:
+        """Create the tables named in ``history`` from its rows, or all three empty. Existing ones are left alone."""
+        contents = history or dict.fromkeys(self.tables)
+        run_together(self.spark, [partial(self.tables[name].create, rows) for name, rows in contents.items()])
 
-def ensure_tables(
-    spark: SparkSession,
-    location: str,
-    history: Mapping[str, DataFrame] | None = None,
-    layout: DateLayout | None = None,
-) -> Star:
-    """Create the tables named in ``history`` from its rows, or all three empty, as far as they are absent.
 
-    Tables that exist are left alone. Unless ``layout`` says otherwise, plays are laid out by day, or by month when
-    the history is so small that daily folders would hold only tiny files.
-    """
-    if layout is None:
-        is_small = history and "plays" in history and estimated_bytes(history["plays"]) < SMALL_HISTORY_BYTES
-        layout = BY_MONTH if is_small else BY_DAY
-    star = Star(spark, location, layout)
-    contents = history or dict.fromkeys(star.tables)
-    run_together(spark, [partial(star.tables[name].create, rows) for name, rows in contents.items()])
+def ensure_tables(spark: SparkSession, location: str, history: Mapping[str, DataFrame] | None = None) -> Star:
+    """The star at ``location``, after :meth:`Star.create_absent`."""
+    star = Star(spark, location)
+    star.create_absent(history)
     return star

@@ -7,9 +7,9 @@ keys, so a table must have one writer at a time.
 
 import re
 import secrets
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import date
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,16 +28,14 @@ _VERSION_NAME = re.compile(r"v(\d+)")
 
 @dataclass(frozen=True)
 class DateLayout:
-    """Folders named ``column``, one per day or month of the time in the column ``source``."""
+    """Folders named ``column``, one per date of the time in the column ``source``."""
 
     column: str
     source: str
-    grain: Literal["day", "month"] = "day"
 
     def value(self, rows: DataFrame) -> Column:
         """The partition of each of ``rows``."""
-        day = date_of(rows, self.source)
-        return day if self.grain == "day" else F.trunc(day, "month")
+        return date_of(rows, self.source)
 
     def may_overlap(self, folder: str, span: DateSpan) -> bool:
         """Whether the folder of this name can hold rows dated within ``span``."""
@@ -45,11 +43,9 @@ class DateLayout:
         if column != self.column:
             return False
         try:
-            start = date.fromisoformat(value)
+            return span.first <= date.fromisoformat(value) <= span.last
         except ValueError:
             return True
-        first = span.first if self.grain == "day" else span.first.replace(day=1)
-        return first <= start <= span.last
 
 
 @dataclass(frozen=True)
@@ -73,13 +69,64 @@ class TableSpec:
         return StructType([field for field in self.schema if field.name not in absent])
 
 
-class Table:
+class KeyedTable(ABC):
+    """What the insert-only loads need of a table, wherever it is kept."""
+
+    spec: TableSpec
+
+    @abstractmethod
+    def create(self, rows: DataFrame | None = None) -> bool:
+        """Create the table with ``rows`` unless it exists. Returns whether it was created."""
+
+    @abstractmethod
+    def read(self, span: DateSpan | None = None) -> DataFrame:
+        """The rows as they are now. With ``span``, a dated table reads only those dates."""
+
+    @abstractmethod
+    def append(self, rows: DataFrame) -> int:
+        """Append rows that are known to be new, matching columns by name, and return their number."""
+
+    def append_new(self, rows: DataFrame, span: DateSpan | None = None) -> int:
+        """Append the rows whose key the table lacks and return their number. Repeating it adds nothing.
+
+        ``rows`` must have unique keys. A dated table is compared only on the dates that they cover, which is safe
+        because the time is part of its key; pass ``span`` if those dates are known already.
+        """
+        return self.append(self.lacking(rows, span))
+
+    def lacking(self, rows: DataFrame, span: DateSpan | None = None) -> DataFrame:
+        """The rows that :meth:`append_new` would append."""
+        return unseen(rows, self._held_keys(rows, span), self.spec.key)
+
+    def _held_keys(self, rows: DataFrame, span: DateSpan | None) -> DataFrame:
+        key, layout = self.spec.key, self.spec.layout
+        if layout:
+            span = span or date_span(rows, layout.source)
+            held = existing_keys(self.read(span), key, span, layout.source)
+        else:
+            held = existing_keys(self.read(), key)
+        # An anti join cannot broadcast the batch. A semi join can, and spares a large table its shuffle.
+        if not fits_broadcast(held) and fits_broadcast(rows):
+            return held.join(rows, list(key), "left_semi")
+        return held
+
+    def _checked(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, self.spec.schema_for(rows)) if self.spec.enforce_limits else rows
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        layout = self.spec.layout
+        # Rebalancing gives a quiet date a single file and splits a busy one over many writers.
+        return rows.withColumn(layout.column, layout.value(rows)).hint("rebalance", layout.column) if layout else rows
+
+
+class Table(KeyedTable):
     """The table described by ``spec`` in the folder ``location``. It reads as empty until it is first written."""
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec) -> None:
         self.spark = spark
         self.spec = spec
         self.path = f"{location}/{spec.name}"
+        self._own_versions: set[str] = set()
 
     def current_folder(self) -> str | None:
         """The folder of the newest version whose write finished."""
@@ -108,45 +155,31 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Append all of ``rows``, matching columns by name, and return their number."""
-        if self.spec.enforce_limits:
-            rows = conform(rows, self.spec.schema_for(rows))
-        folder = self.current_folder()
+        rows, folder = self._checked(rows), self.current_folder()
         return self._write(rows, folder) if folder else self.replace(rows)
 
-    def append_new(self, rows: DataFrame, span: DateSpan | None = None) -> int:
-        """Append the rows whose key the table lacks and return their number. Repeating it adds nothing.
-
-        ``rows`` must have unique keys. A dated table is compared only on the dates that they cover, which is safe
-        because the time is part of its key; pass ``span`` if those dates are known already.
-        """
-        return self.append(unseen(rows, self._held_keys(rows, span), self.spec.key))
-
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows``, which may be computed from this table, its whole content. A stop leaves it as it was."""
-        return self._write(rows, self._version_folder(max(self._version_numbers(), default=-1) + 1))
+        folder = self._version_folder(max(self._version_numbers(), default=-1) + 1)
+        self._own_versions.add(folder)
+        return self._write(rows, folder)
+
+    def drop_own_superseded(self) -> list[str]:
+        """Remove the superseded versions that this object wrote itself, and return the folders of all others."""
+        current = self.current_folder()
+        for folder in self._own_versions - {current}:
+            file_system, location = folders.resolve(self.spark, folder)
+            file_system.delete(location, True)
+        self._own_versions &= {current}
+        return [folder for folder in map(self._version_folder, self._version_numbers()) if folder != current]
 
     def compact(self) -> int:
         """Rewrite the table as a new version, to be rid of the small files that many appends leave."""
         return self.replace(self.read() if self.spec.layout else self.read().hint("rebalance", *self.spec.key))
 
-    def _held_keys(self, rows: DataFrame, span: DateSpan | None) -> DataFrame:
-        key, layout = self.spec.key, self.spec.layout
-        if layout:
-            span = span or date_span(rows, layout.source)
-            held = existing_keys(self.read(span), key, span, layout.source)
-        else:
-            held = existing_keys(self.read(), key)
-        # An anti join cannot broadcast the batch. A semi join can, and spares a large table its shuffle.
-        if not fits_broadcast(held) and fits_broadcast(rows):
-            return held.join(rows, list(key), "left_semi")
-        return held
-
     def _write(self, rows: DataFrame, folder: str) -> int:
         layout = self.spec.layout
-        typed = rows.to(self.spec.schema_for(rows))
-        if layout:
-            # Rebalancing gives a quiet date a single file and splits a busy one over many writers.
-            typed = typed.withColumn(layout.column, layout.value(typed)).hint("rebalance", layout.column)
+        typed = self._laid_out(rows.to(self.spec.schema_for(rows)))
         written = Observation()
         writer = typed.observe(written, F.count("*").alias("rows")).write.options(**_commit_options())
         writer.parquet(folder, mode="append", partitionBy=layout.column if layout else None)

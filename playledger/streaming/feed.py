@@ -2,11 +2,10 @@
 
 A delivery is late if it arrives more than the lookback after its play. That depends on the row's own two times, so
 results are the same however the feed is cut into batches. The feed must arrive in order of ``received_at``, give or
-take :data:`DISORDER`.
+take the rules' ``disorder``.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +15,6 @@ from playledger.functions.times import shifted
 from playledger.rules import DEFAULT_RULES, LoadRules
 from playledger.schemas import FEED, FEED_PLAY_KEY
 
-DISORDER = timedelta(hours=1)
-
 
 def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the Parquet files of a landing folder as the feed. The jobs take any other stream of its columns too."""
@@ -43,7 +40,7 @@ def distinct_events(events: DataFrame, arrivals: Sequence[DataFrame], rules: Loa
     watermark but contributes no rows, and Spark goes by the slowest watermark. State is thus evicted only when no
     delivery that counts can still touch it.
     """
-    delay = f"{(rules.lookback + DISORDER).total_seconds()} seconds"
+    delay = f"{(rules.lookback + rules.disorder).total_seconds()} seconds"
     watermarked = _thin_copies(events).withWatermark("played_at", delay)
     for arrival_times in arrivals:
         clock = arrival_times.toDF("played_at").dropna().withWatermark("played_at", delay).where("played_at IS NULL")

@@ -1,6 +1,7 @@
 """Streaming jobs that only ever append. Their state is the written table, of which a batch reads only its own dates."""
 
 import logging
+from dataclasses import astuple, fields
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playledger.functions.times import utc_date
 from playledger.operators.ranking import first_per_key, top_per_key
 from playledger.operators.spans import DateSpan, date_span
-from playledger.plans.page_load import run_load
+from playledger.plans.page_load import LoadReport, load_responses, run_load
 from playledger.rules import DEFAULT_RULES, LoadRules
 from playledger.schemas import BIGINT, DATE, FEED_PLAY_KEY, INSTANT, TEXT, record
 from playledger.session import run_together
@@ -35,6 +36,9 @@ FEED_PLAYS = TableSpec(
 FEED_BATCHES = TableSpec(
     "feed_batches", record(batch_id=BIGINT, rows_read=BIGINT, rows_late=BIGINT, rows_untimed=BIGINT), ("batch_id",)
 )
+ANSWER_BATCHES = TableSpec(
+    "answer_batches", record(batch_id=BIGINT, **{count.name: BIGINT for count in fields(LoadReport)}), ("batch_id",)
+)
 CAP_ALERTS = TableSpec("cap_alerts", record(listener_id=BIGINT, cycle_date=DATE, alerted_at=INSTANT), _CYCLE, _BY_CYCLE)
 COUNTED_PLAYS = TableSpec(
     "counted_plays",
@@ -51,6 +55,22 @@ def ingest_stream(
     return start_batches(pages, lambda batch, _: run_load(batch, star, rules), checkpoint, every)
 
 
+def ingest_responses(
+    responses: DataFrame, star: Star, rules: LoadRules = DEFAULT_RULES, every: timedelta | None = None
+) -> StreamingQuery:
+    """:func:`ingest_stream` for raw answers, of which each is parsed once.
+
+    ``answer_batches`` holds the job's progress and the report of each micro-batch's first finished load.
+    """
+    reports = star.table(ANSWER_BATCHES)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        report = load_responses(batch, star, rules)
+        reports.append_new(literal_rows(star.spark, [(batch_id, *astuple(report))], ANSWER_BATCHES.schema))
+
+    return start_batches(responses, load, f"{reports.path}/_progress", every)
+
+
 class FeedPlays:
     """Keeps ``feed_plays``: each play once, as first delivered. ``feed_batches`` counts the rows that were dropped."""
 
@@ -65,6 +85,10 @@ class FeedPlays:
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Append the batch's unseen plays. ``dropDuplicates`` would not do: it keeps any delivery, not the first."""
+        with cached(batch):
+            self._add_cached_batch(batch, batch_id)
+
+    def _add_cached_batch(self, batch: DataFrame, batch_id: int) -> None:
         on_time = is_on_time(self.rules)
         play_date = F.when(on_time, utc_date("played_at"))
         totals = measure(

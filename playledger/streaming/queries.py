@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playledger.sources.inputs import read_input, read_stored
 from playledger.sources.star import ensure_tables
 from playledger.streaming import ingest, views
-from playledger.streaming.runner import Arrivals, replay
+from playledger.streaming.runner import AnswerArrivals, Arrivals, replay
 from playledger.workspace import new_folder
 
 
@@ -23,6 +23,14 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.loaded_plays()
 
 
+def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load raw JSON answers into the stored star as they land, and return the inserted plays."""
+    star = ensure_tables(spark, new_folder(spark, "star"), read_stored(spark, data_dir))
+    answers = AnswerArrivals(read_input(spark, data_dir, "raw_responses"), "fetched_at")
+    replay(partial(ingest.ingest_responses, star=star), responses=answers)
+    return star.loaded_plays()
+
+
 def stream_dedup_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one row per play of the feed, leaving out deliveries that are over a day late."""
     job = ingest.FeedPlays(spark, new_folder(spark, "live"))

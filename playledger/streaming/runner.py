@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playledger.operators.sizing import estimated_bytes, partitions_for
 from playledger.session import run_together, session_settings
 from playledger.sources import folders
+from playledger.sources.responses import land_responses, stream_responses
 from playledger.workspace import new_folder
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -34,6 +35,24 @@ class Arrivals:
     rows: DataFrame
     time: str
 
+    def land(self, rows: DataFrame, path: str, partition_by: str) -> None:
+        """Write some of the rows as the files in which they arrive."""
+        rows.write.parquet(path, partitionBy=partition_by)
+
+    def stream(self, path: str) -> DataFrame:
+        """Read such files as a stream."""
+        return self.rows.sparkSession.readStream.schema(self.rows.schema).parquet(path)
+
+
+class AnswerArrivals(Arrivals):
+    """Raw answers, which arrive as JSON lines."""
+
+    def land(self, rows: DataFrame, path: str, partition_by: str) -> None:
+        land_responses(rows, path, partition_by)
+
+    def stream(self, path: str) -> DataFrame:
+        return stream_responses(self.rows.sparkSession, path)
+
 
 def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str, every: timedelta | None = None
@@ -59,10 +78,7 @@ def replay(start: Callable[..., StreamingQuery], deliveries: int = 3, **inputs:
     spark = next(iter(inputs.values())).rows.sparkSession
     folder = new_folder(spark, "replay")
     run_together(spark, (partial(_cut, inputs[name], deliveries, f"{folder}/waiting/{name}") for name in inputs))
-    streams = {
-        name: spark.readStream.schema(arrivals.rows.schema).parquet(f"{folder}/landed/{name}/*")
-        for name, arrivals in inputs.items()
-    }
+    streams = {name: arrivals.stream(f"{folder}/landed/{name}/*") for name, arrivals in inputs.items()}
     # Adaptive execution cannot merge partitions that hold state, and each costs a commit per batch.
     state_partitions = partitions_for(spark, sum(estimated_bytes(arrivals.rows) for arrivals in inputs.values()))
     for delivery in range(deliveries):
@@ -81,4 +97,4 @@ def _cut(arrivals: Arrivals, deliveries: int, path: str) -> None:
     shares = [part / deliveries for part in range(1, deliveries)]
     cuts = timed.approxQuantile("arrival", shares, 0.01) if shares else []
     delivery = sum(((F.col("arrival") > int(cut)).cast("int") for cut in cuts), start=F.lit(0))
-    timed.withColumn("delivery", delivery).drop("arrival").write.parquet(path, partitionBy="delivery")
+    arrivals.land(timed.withColumn("delivery", delivery).drop("arrival"), path, "delivery")

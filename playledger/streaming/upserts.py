@@ -15,18 +15,24 @@ from playledger.operators.spans import DateSpan
 from playledger.schemas import BIGINT, BOOLEAN, extended
 from playledger.sources.tables import Table, TableSpec
 
+COMPACT_EVERY = 50
+
 
 class UpsertTable:
     """The table ``spec`` in ``location``, written by one streaming query that keeps its progress in ``checkpoint``."""
 
-    def __init__(self, spark: SparkSession, location: str, spec: TableSpec) -> None:
+    def __init__(self, spark: SparkSession, location: str, spec: TableSpec, compact_every: int | None = None) -> None:
         self.spec = spec
+        self.location = location
+        self.compact_every = compact_every
         tagged = extended(spec.schema, batch_id=BIGINT, removed=BOOLEAN)
         self.changes = Table(spark, location, replace(spec, schema=tagged))
         self.checkpoint = f"{self.changes.path}/_progress"
 
     def upsert(self, rows: DataFrame, batch_id: int) -> int:
         """Record ``rows`` as the current ones of their keys, or their keys as gone where ``removed`` is true."""
+        if self.compact_every and batch_id and batch_id % self.compact_every == 0 and self._is_worth_compacting():
+            self.compact(batch_id)
         removed = F.col("removed") if "removed" in rows.columns else F.lit(False)
         return self.changes.append(rows.withColumns({"batch_id": F.lit(batch_id), "removed": removed}))
 
@@ -42,3 +48,11 @@ class UpsertTable:
         """Fold all changes before ``next_batch`` into a new version of the table with one row per key."""
         current = self.read(before_batch=next_batch)
         self.changes.replace(current.withColumns({"batch_id": F.lit(next_batch - 1), "removed": F.lit(False)}))
+
+    def _is_worth_compacting(self) -> bool:
+        """A dated table grows for ever, so it is rewritten only once the new changes outnumber the folded rows."""
+        if not self.spec.layout:
+            return True
+        changes = self.changes.read()
+        is_new = F.col("batch_id") > changes.agg(F.min("batch_id")).scalar()
+        return changes.select(is_new.alias("is_new")).selectExpr("count_if(is_new) >= count_if(NOT is_new)").first()[0]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playledger.functions.times import parse_played_at, shifted
+from playledger.functions.times import parse_played_at, shifted, utc_date
 from playledger.operators.merging import restrict_to_plays
 from playledger.operators.ranking import top_per_key
 from playledger.operators.sequences import chain_spans, session_slots
@@ -17,10 +17,10 @@ from playledger.operators.spans import DateSpan, date_span
 from playledger.rules import DEFAULT_RULES, SESSION_GAP, LoadRules
 from playledger.schemas import ARTIST_KEY, BIGINT, FEED_PLAY_KEY, INSTANT, INT, PAGE_KEY, TEXT, record
 from playledger.sources.tables import DateLayout, TableSpec
+from playledger.streaming.disorder import start_stateful
 from playledger.streaming.feed import dedup_stream, distinct_events, is_on_time
-from playledger.streaming.runner import start_batches
-from playledger.streaming.upserts import UpsertTable
-from playledger.workspace import cached
+from playledger.streaming.upserts import COMPACT_EVERY, UpsertTable
+from playledger.workspace import cached, materialize_and_measure, temporary_workspace
 
 SESSIONS = TableSpec(
     "live_sessions",
@@ -54,21 +54,29 @@ class LiveSessions:
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, rules: LoadRules = DEFAULT_RULES, gap: timedelta = SESSION_GAP
+        self,
+        spark: SparkSession,
+        location: str,
+        rules: LoadRules = DEFAULT_RULES,
+        gap: timedelta = SESSION_GAP,
+        compact_every: int = COMPACT_EVERY,
     ) -> None:
         self.rules = rules
         self.gap = gap
-        self.table = UpsertTable(spark, location, SESSIONS)
+        self.table = UpsertTable(spark, location, SESSIONS, compact_every)
 
     def start(self, feed: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start or resume the job."""
-        return start_batches(dedup_stream(feed, rules=self.rules), self.add_plays, self.table.checkpoint, every)
+        return start_stateful(dedup_stream(feed, rules=self.rules), self.add_plays, self.table, every)
 
     def add_plays(self, new_plays: DataFrame, batch_id: int) -> None:
         """Merge plays that no earlier batch held with the sessions that they can reach."""
-        with cached(session_slots(new_plays, "played_at", self.gap).drop("slot")) as slots:
-            reach = date_span(slots.select(shifted("started_at", -self.gap).alias("reach")), "reach")
-            held = self.table.read(DateSpan(reach.first, date.max), before_batch=batch_id)
+        reach = utc_date(shifted("started_at", -self.gap))
+        with temporary_workspace(new_plays.sparkSession):
+            slots = session_slots(new_plays, "played_at", self.gap).drop("slot")
+            slots, totals = materialize_and_measure(slots, "session-slots", **DateSpan.totals(reach, reach))
+            held = self.table.read(DateSpan(DateSpan.from_totals(totals).first, date.max), before_batch=batch_id)
+            held = held.join(slots.select("listener_id").distinct(), "listener_id", "left_semi")
             spans = slots.withColumn("is_held", F.lit(False)).unionByName(held.withColumn("is_held", F.lit(True)))
 
             # A session takes the row of its first span. The rows of the other held spans in it are removed.
@@ -87,10 +95,17 @@ class LiveSessions:
 class TrendingArtists:
     """Keeps ``trending_artists``: the most played artists of each sliding window, open ones included."""
 
-    def __init__(self, spark: SparkSession, location: str, rules: LoadRules = DEFAULT_RULES, limit: int = 10) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        rules: LoadRules = DEFAULT_RULES,
+        limit: int = 10,
+        compact_every: int = COMPACT_EVERY,
+    ) -> None:
         self.rules = rules
         self.limit = limit
-        self.table = UpsertTable(spark, location, TRENDING)
+        self.table = UpsertTable(spark, location, TRENDING, compact_every)
 
     def start(
         self, feed: DataFrame, every: timedelta | None = None, length: str = "24 hours", slide: str = "6 hours"
@@ -102,7 +117,7 @@ class TrendingArtists:
             .agg(F.count("*").alias("plays"))
             .selectExpr("window.start AS window_start", "artist_id", "plays")
         )
-        return start_batches(counts, self.update_charts, self.table.checkpoint, every)
+        return start_stateful(counts, self.update_charts, self.table, every)
 
     def update_charts(self, changed_counts: DataFrame, batch_id: int) -> None:
         """Counts only rise, so a window's new chart lies within its old one and the top of its changed counts."""
@@ -132,11 +147,10 @@ class ListenerTotals:
     """Keeps ``listener_totals``: each listener's number of plays, first and last play time, and last track."""
 
     def __init__(
-        self, spark: SparkSession, location: str, rules: LoadRules = DEFAULT_RULES, compact_every: int = 50
+        self, spark: SparkSession, location: str, rules: LoadRules = DEFAULT_RULES, compact_every: int = COMPACT_EVERY
     ) -> None:
         self.rules = rules
-        self.compact_every = compact_every
-        self.table = UpsertTable(spark, location, TOTALS)
+        self.table = UpsertTable(spark, location, TOTALS, compact_every)
 
     def start(self, feed: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start or resume the job."""
@@ -160,13 +174,7 @@ class ListenerTotals:
         )
         # In a stream the current time is that of the batch, even on a rerun. So mere redeliveries write nothing.
         changed = totals.where("changed_at >= current_timestamp()")
-        return start_batches(changed, self.upsert, self.table.checkpoint, every)
-
-    def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        """Write the changed listeners. They are totals, not increments, so a repeated batch counts nothing twice."""
-        if batch_id and batch_id % self.compact_every == 0:
-            self.table.compact(batch_id)
-        self.table.upsert(changed, batch_id)
+        return start_stateful(changed, self.table.upsert, self.table, every)
 
 
 class PlayCaptures:
@@ -176,9 +184,11 @@ class PlayCaptures:
     both streams by play gives a row at once and corrects it, whichever side arrives first.
     """
 
-    def __init__(self, spark: SparkSession, location: str, rules: LoadRules = DEFAULT_RULES) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, rules: LoadRules = DEFAULT_RULES, compact_every: int = COMPACT_EVERY
+    ) -> None:
         self.rules = rules
-        self.table = UpsertTable(spark, location, CAPTURES)
+        self.table = UpsertTable(spark, location, CAPTURES, compact_every)
 
     def start(self, feed: DataFrame, pages: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start or resume the job. Pages must arrive in order of ``fetched_at``."""
@@ -195,4 +205,4 @@ class PlayCaptures:
                 F.bool_or(F.isnull("fetched_at")).alias("in_feed"),
             )
         )
-        return start_batches(matches.where("in_feed"), self.table.upsert, self.table.checkpoint, every)
+        return start_stateful(matches.where("in_feed"), self.table.upsert, self.table, every)

@@ -43,7 +43,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def temporary_workspace(spark: SparkSession) -> Iterator[None]:
     """Gather every :func:`new_folder` of the block in one new folder, and remove that folder afterwards.
 
-    Write or collect results inside the block. This is the only place where the library deletes files.
+    Write or collect results inside the block.
     """
     own_folder = new_folder(spark, "run")
     file_system, location = folders.resolve(spark, own_folder)

@@ -59,7 +59,7 @@ def fresh_items(count):
 def test_a_page_gives_its_three_tables(spark, star, items):
     report = run_load(pages_of(spark, (1, FETCHED_AT, items)), star, loaded_at=FETCHED_AT + HOUR)
 
-    assert report == LoadReport(1, 0, 0, plays_inserted=4, albums_inserted=3, artists_inserted=2)
+    assert report == LoadReport(1, 0, 0, 4, 3, 2, pages_empty=0, items_removed=len(items) - 4)
     assert stored_plays(star) == PLAYS
     assert rows_of(star.plays.read(), "date_time_inserted") == [(datetime(2024, 7, 2, 6),)] * 4
     assert rows_of(star.albums.read()) == ALBUMS
@@ -109,8 +109,8 @@ def test_overlaps_rejections_and_warnings_are_each_written_once(spark, star, cap
         first = run_load(pages_of(spark, *pages, *pages), star)
     second = run_load(pages_of(spark, *pages), star)
 
-    assert first == LoadReport(4, 1, 1, plays_inserted=54, albums_inserted=3, artists_inserted=2)
-    assert second == LoadReport(4, 1, 1, plays_inserted=0, albums_inserted=0, artists_inserted=0)
+    assert first == LoadReport(4, 1, 1, 54, 3, 2, pages_empty=0, items_removed=1)
+    assert second == LoadReport(4, 1, 1, 0, 0, 0, pages_empty=0, items_removed=1)
     assert rows_of(star.plays.read().where("listener_id = 1"), "timestamp_id", "track_id", "artist_id") == PLAYS
     assert rows_of(star.albums.read()) == ALBUMS
     set_aside = star.table(page_load.REJECTED_PAGES).read()
@@ -146,7 +146,7 @@ def test_lost_tasks_and_a_lost_cache_change_neither_rows_nor_counts(spark, star)
     pages = pages_of(spark, (1, FETCHED_AT, ITEMS), (1, FETCHED_AT, ITEMS))
     report = run_load(pages.mapInArrow(fail_first_attempt, pages.schema), star, should_stop=spark.catalog.clearCache)
 
-    assert report == LoadReport(1, 0, 0, plays_inserted=4, albums_inserted=3, artists_inserted=2)
+    assert report == LoadReport(1, 0, 0, 4, 3, 2, pages_empty=0, items_removed=1)
     assert (stored_plays(star), rows_of(star.albums.read())) == (PLAYS, ALBUMS)
 
 
@@ -170,6 +170,29 @@ def test_catch_up_resumes_at_the_first_unfinished_date(spark, star):
     assert rows_of(runs) == [(date(2024, 7, 2), 1, 0, 1, 1, 1), (date(2024, 7, 3), 1, 0, 1, 0, 0)]
 
 
+def test_a_date_counts_what_all_its_attempts_inserted_and_reopens_for_late_pages(spark, star):
+    pages = [(1, FETCHED_AT, ITEMS)]
+    with pytest.raises(LoadStopped):
+        catch_up.catch_up(pages_of(spark, *pages), star, should_stop=lambda: True)
+    assert rows_of(catch_up.catch_up(pages_of(spark, *pages), star)) == [(date(2024, 7, 2), 1, 0, 4, 3, 2)]
+
+    pages.append((2, FETCHED_AT + HOUR, [item(NEWER, album_id="late")]))
+    assert catch_up.unfinished_dates(pages_of(spark, *pages), star) == [date(2024, 7, 2)]
+    assert rows_of(catch_up.catch_up(pages_of(spark, *pages), star)) == [(date(2024, 7, 2), 2, 0, 5, 4, 2)]
+    assert catch_up.unfinished_dates(pages_of(spark, *pages, *pages), star) == []
+
+
+def test_jobs_that_share_a_star_return_only_what_they_inserted(spark, small_dir, tmp_path):
+    def run(job):
+        return job(spark, small_dir, str(tmp_path))
+
+    assert [run(queries.daily_load).where("is_new").count() for _ in range(2)] == [1419, 0]
+    assert [run(queries.backfill_missed_plays).count() for _ in range(2)] == [249, 0]
+    for job in (queries.daily_load_from_json, queries.salvage_rejected_pages):
+        before = Star(spark, str(tmp_path)).plays.read().count()
+        assert run(job).count() == Star(spark, str(tmp_path)).plays.read().count() - before
+
+
 def test_loading_date_by_date_leaves_the_same_star_as_one_load(spark, awkward_dir, tmp_path):
     queries.scheduled_catch_up(spark, awkward_dir, str(tmp_path))
 
@@ -186,6 +209,7 @@ def test_corrupt_answers_are_quarantined_with_their_text(spark, star, tmp_path):
         (2, FETCHED_AT + MICROSECOND, '{"items": [\n"cut'),
         (3, FETCHED_AT, None),
         (4, FETCHED_AT, '{"error": 1}'),
+        (6, FETCHED_AT, '{"junk": "é🙂' + "x" * 21_000_000),
     ]
     sound = [(1, FETCHED_AT, json.dumps({"items": ITEMS}, indent=2)), (5, FETCHED_AT, '{"items": []}')]
     landing = str(tmp_path / "answers")
@@ -193,9 +217,9 @@ def test_corrupt_answers_are_quarantined_with_their_text(spark, star, tmp_path):
 
     reports = [page_load.load_responses(read_responses(spark, landing), star) for _ in range(2)]
 
-    assert reports == [LoadReport(2, 0, 0, 4, 3, 2), LoadReport(2, 0, 0, 0, 0, 0)]
+    assert reports == [LoadReport(2, 0, 0, *rows, pages_empty=1, items_removed=1) for rows in [(4, 3, 2), (0, 0, 0)]]
     assert stored_plays(star) == PLAYS
-    reasons = ["malformed", "no_body", "service_error"]
+    reasons = ["malformed", "no_body", "service_error", "malformed"]
     quarantined = star.table(page_load.CORRUPT_RESPONSES).read()
     assert rows_of(quarantined) == [(*row, reason) for row, reason in zip(corrupt, reasons)]
 

@@ -2,22 +2,30 @@
 
 import re
 from collections import Counter
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from playledger.analytics import queries as analytics
+from playledger.audits import coverage
 from playledger.audits import queries as audits
-from playledger.operators import lookup
+from playledger.cli import named_queries
+from playledger.operators import lookup, merging
+from playledger.operators import queries as operators
 from playledger.operators.screening import loading_items, screen_pages
 from playledger.operators.sequences import consecutive_plays
-from playledger.plans import derived_tables
+from playledger.plans import derived_tables, preview
 from playledger.plans import queries as plans
+from playledger.schemas import FEED
 from playledger.session import run_together, session_settings
 from playledger.sources import folders
 from playledger.sources.inputs import read_input
+from playledger.sources.literals import literal_rows
+from playledger.sources.star import ensure_tables
 from playledger.workspace import materialize, shared_folder, temporary_workspace
+from tests.builders import DAY, FETCHED_AT, item, pages_of, play_row, plays_of, wall_time, write_inputs
 from tests.compare import rows_of
 
 
@@ -44,6 +52,12 @@ def test_a_lookup_spreads_hot_and_null_keys_and_equals_a_plain_join(spark, how):
     assert largest_partition_share(joined) < 0.3 < 1 / 3 <= largest_partition_share(plain)
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_hot_key_gets_salts_in_proportion_to_its_share(spark):
+    facts = spark.range(1000).selectExpr("CASE WHEN id < 600 THEN 0 WHEN id < 750 THEN 1 ELSE id END AS key")
+    assert sorted(lookup.hot_keys(facts, ["key"]).values()) == [128, 512]
+
+
 def test_a_lookup_broadcasts_only_within_the_threshold(spark, tiny_dir):
     assert "Exchange hashpartitioning" not in physical_plan(analytics.listening_history(spark, tiny_dir))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
@@ -73,8 +87,49 @@ def test_new_plays_are_an_anti_join_that_reads_only_the_stored_keys(spark, tiny_
     assert "ReadSchema: struct<listener_id:bigint,timestamp_id:timestamp_ntz>" in plan
 
 
+def test_comparisons_with_a_year_of_history_read_only_the_dates_that_they_need(spark, tmp_path):
+    today = wall_time(FETCHED_AT)
+    year = plays_of(spark, [(1, today - day * DAY, "t", "a") for day in range(0, 366, 5)])
+    stored = ensure_tables(spark, str(tmp_path), {"plays": year}).plays.read()
+    pages = pages_of(spark, (2, FETCHED_AT, [item(FETCHED_AT)]))
+    comparisons = [
+        preview.unstored_recent_plays(pages, stored),
+        preview.page_report(pages, stored),
+        merging.new_plays(plays_of(spark, [(2, today, "t", "a")]), stored),
+        coverage.reconcile(literal_rows(spark, [(1, 2, FETCHED_AT, FETCHED_AT, "t", "a")], FEED), stored),
+    ]
+
+    def files_read(frame):
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            assert frame.collect()
+        leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+        scans = (leaves.apply(number) for number in range(leaves.size()))
+        return {scan.metrics().apply("numFiles").value() for scan in scans if "play_date" in scan.schema().toDDL()}
+
+    assert len(stored.inputFiles()) == 74
+    assert [files_read(frame) for frame in comparisons] == [{1}] * 4
+
+
+@pytest.mark.parametrize(
+    "name",
+    "daily_load daily_load_from_json load_restart_after_stop scheduled_catch_up strict_load_with_retry "
+    "load_with_row_quarantine backfill_missed_plays salvage_rejected_pages stream_ingest_pages".split(),
+)
+def test_every_load_lays_plays_out_by_date_however_small_the_history(spark, tmp_path, name):
+    data_dir = write_inputs(tmp_path, {"stored_plays": [play_row(1, datetime(2024, 3, 9), "t", "a")]})
+    with session_settings(spark, {"playledger.workspace": str(tmp_path)}):
+        named_queries()[name](spark, data_dir)
+    assert [folder.name for folder in tmp_path.glob("star-*/plays/v00000/*=*")] == ["play_date=2024-03-09"]
+
+
+def test_sessions_take_one_scan_and_one_shuffle_without_a_busy_account(spark, tiny_dir):
+    plan = physical_plan(analytics.listening_sessions(spark, tiny_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
 def test_unused_members_of_items_are_not_read(spark, tiny_dir):
     assert "items:array<struct<played_at:string>>>" in physical_plan(audits.polling_gaps(spark, tiny_dir))
+    assert "items:array<struct<played_at:string>>>" in physical_plan(operators.window_counts(spark, tiny_dir))
     assert "album" not in physical_plan(derived_tables.track_credits(read_input(spark, tiny_dir, "play_pages")))
 
 

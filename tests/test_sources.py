@@ -27,7 +27,7 @@ from playledger.sources.inputs import read_input, read_staged, read_stored
 from playledger.sources.literals import literal_rows
 from playledger.sources.pages import read_pages
 from playledger.sources.responses import decode_pages
-from playledger.sources.star import ARTISTS, BY_DAY, BY_MONTH, PLAYS, Star, ensure_tables
+from playledger.sources.star import ARTISTS, PLAYS, Star, ensure_tables
 from playledger.sources.tables import Table
 from tests.builders import DAY, FETCHED_AT, item, pages_of, plays_of, wall_time
 from tests.compare import assert_matches_sql, rows_of
@@ -58,17 +58,34 @@ def test_only_json_integers_are_numbers_and_odd_members_spoil_nothing_else(spark
     answers = literal_rows(spark, [(1, FETCHED_AT, f'{{"items": [3, {", ".join(tracks)}]}}')], schemas.RESPONSES)
 
     decoded = rows_of(decode_pages(answers), "outcome", "items.track.popularity", "items.track.id")
-    assert decoded == [("page", [None, 47, 0] + [None] * 7, [None] + ["t"] * 9)]
+    assert decoded == [("page", [None, 47, 0] + [None] * 6 + [2**31 - 1], [None] + ["t"] * 9)]
 
 
-@pytest.mark.parametrize(("layout", "folders"), [(BY_DAY, 2), (BY_MONTH, 1)], ids=["by day", "by month"])
-def test_a_read_of_some_dates_lists_only_their_folders(spark, tmp_path, layout, folders):
+def test_only_json_strings_are_text(spark):
+    # These made-up ids are wrongly typed on purpose.
+    items = [{"track": {"id": track_id}} for track_id in ("7", 7, True, {"x": 1}, ["t"])]
+    answers = literal_rows(spark, [(1, FETCHED_AT, json.dumps({"items": items}))], schemas.RESPONSES)
+    assert rows_of(decode_pages(answers), "items.track.id") == [(["7", None, None, None, None],)]
+
+
+def test_an_unknown_member_beyond_the_limits_of_the_parser_leaves_a_page_a_page(spark):
+    name, deep = '[[{" ' + "1" * 200, '[{"]\\"": ' * 1500 + "1" + "}]" * 1500
+    items = json.dumps([{"track": {"name": name}}])
+    # The last two bodies are deliberately corrupted for the test.
+    members = [deep, "9" * 1500, f"[{deep}, 0.{'1' * 1500}, {deep}]", deep[:-1], f"{deep} 1"]
+    bodies = [(number, FETCHED_AT, f'{{"x": {member}, "items": {items}}}') for number, member in enumerate(members)]
+
+    decoded = rows_of(decode_pages(literal_rows(spark, bodies, schemas.RESPONSES)), "outcome", "items.track.name")
+    assert decoded == [("malformed", None)] * 2 + [("page", [name])] * 3
+
+
+def test_a_read_of_some_dates_lists_only_their_folders(spark, tmp_path):
     history = plays_of(spark, [(1, datetime(2024, 1, 30, 23) + day * DAY, "t", "a") for day in range(6)])
-    ensure_tables(spark, str(tmp_path), {"plays": history}, layout)
+    ensure_tables(spark, str(tmp_path), {"plays": history})
 
     plays = Star(spark, str(tmp_path)).plays
     wanted = plays.read(DateSpan(date(2024, 2, 2), date(2024, 2, 3)))
-    assert len({Path(file).parent for file in wanted.inputFiles()}) == folders
+    assert {Path(file).parent.name for file in wanted.inputFiles()} == {"play_date=2024-02-02", "play_date=2024-02-03"}
     assert {2, 3} <= {time.day for (time,) in rows_of(wanted, "timestamp_id")}
     assert plays.append_new(history) == 0
 
@@ -152,13 +169,18 @@ def test_pages_load_into_a_database_as_they_do_into_files(spark, awkward_dir, tm
 
         assert run_load(pages, star).plays_inserted == 0
         assert_matches_sql(star.loaded_plays(), awkward_dir, queries_sql.INSERTED_PLAYS_SQL)
-        # JDBC's calendar lacks the ten days that the Gregorian reform skipped.
-        jdbc_date = "IF(release_date BETWEEN '1582-10-05' AND '1582-10-14', DATE '1582-10-15', release_date)"
-        columns = f"album_id, title, {jdbc_date} AS release_date, track_count"
-        albums = f"SELECT {columns} FROM ({queries_sql.ALBUMS_AFTER_LOAD_SQL})"
+        albums = f"SELECT * EXCLUDE (is_new) FROM ({queries_sql.ALBUMS_AFTER_LOAD_SQL})"
         assert_matches_sql(star.albums.read(), awkward_dir, albums)
 
 
+def test_a_database_write_is_refused_outside_utc(spark):
+    with embedded_database(spark) as database, jvm_time_zone(spark, "America/New_York"):
+        table = DatabaseTable(database, ARTISTS)
+        table.create()
+        with pytest.raises(SPARK_ERRORS, match="user.timezone=UTC"):
+            table.append_new(artists_of(spark, "a"))
+
+
 def test_a_database_write_recovers_when_a_committed_task_runs_again(spark):
     class CommitsEarly(DatabaseTable):
         def insert(self, rows):

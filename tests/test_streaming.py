@@ -1,5 +1,6 @@
 """The streaming jobs across stops, restarts and batches that are handed over twice."""
 
+import json
 from datetime import datetime
 from functools import partial
 from pathlib import Path
@@ -8,13 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playledger import schemas
+from playledger.plans.page_load import CORRUPT_RESPONSES
 from playledger.rules import LoadRules
 from playledger.sources.inputs import read_input
 from playledger.sources.literals import literal_rows
 from playledger.sources.pages import stream_pages
+from playledger.sources.responses import land_responses, stream_responses
 from playledger.sources.star import Star
+from playledger.sources.tables import Table
 from playledger.streaming import ingest, queries_sql, views
-from playledger.streaming.feed import DISORDER
+from playledger.streaming.disorder import DISORDERED_ROWS
 from playledger.streaming.runner import Arrivals, replay
 from tests.builders import DAY, FETCHED_AT, HOUR, MICROSECOND, MINUTE, item
 from tests.compare import assert_matches_sql, rows_of
@@ -85,6 +89,48 @@ def test_ingest_resumes_and_a_repeated_batch_inserts_nothing(spark, pages, locat
     assert rows_of(star.albums.read(), "album_id") == [("alb1",), ("alb2",)]
 
 
+def test_raw_answers_are_read_once_across_restarts_and_each_run_reports(spark, tmp_path, location):
+    star, landing = Star(spark, location), str(tmp_path / "answers")
+    start = partial(ingest.ingest_responses, star=star)
+    page = json.dumps({"items": [item(NOON), item(NOON - 2 * DAY)]})
+    # The cut-off body is made up for this test.
+    first, cut_off, empty = (1, NOON, page), (2, NOON, page[:-9]), (3, NOON + HOUR, '{"items": []}')
+
+    land_responses(literal_rows(spark, [first, cut_off], schemas.RESPONSES), landing)
+    assert run(start(stream_responses(spark, landing))).lastProgress["numInputRows"] == 2
+    land_responses(literal_rows(spark, [cut_off, empty, (4, NOON + HOUR, page)], schemas.RESPONSES), landing)
+    assert run(start(stream_responses(spark, landing))).lastProgress["numInputRows"] == 3
+    lose_last_commit(location)
+    run(start(stream_responses(spark, landing)))
+
+    assert rows_of(star.plays.read(), "listener_id") == [(1,), (4,)]
+    assert rows_of(star.table(CORRUPT_RESPONSES).read()) == [(*cut_off, "malformed")]
+    reports = star.table(ingest.ANSWER_BATCHES).read()
+    assert rows_of(reports, "batch_id", "pages", "pages_empty", "items_removed") == [(0, 1, 0, 1), (1, 2, 1, 1)]
+
+
+@pytest.mark.parametrize(("disorder", "plays", "dropped"), [(HOUR, 2, [("listener_totals", 2, 1)]), (4 * HOUR, 3, [])])
+def test_a_delivery_out_of_order_is_counted_or_recorded_as_dropped(spark, feed, location, disorder, plays, dropped):
+    job = views.ListenerTotals(spark, location, LoadRules(disorder=disorder))
+    overtaken = delivery(3, NOON - DAY - 3 * HOUR, NOON - 3 * HOUR)
+    for row in (delivery(1, NOON, NOON), delivery(2, NOON + MINUTE, NOON + MINUTE), overtaken):
+        feed.land(row)
+        run(job.start(feed.stream))
+
+    assert rows_of(job.table.read(), "plays") == [(plays,)]
+    assert rows_of(Table(spark, location, DISORDERED_ROWS).read()) == dropped
+
+
+def test_a_dated_table_folds_its_changes_once_they_outnumber_its_rows(spark, feed, location):
+    job = views.LiveSessions(spark, location, compact_every=2)
+    for number in range(3):
+        feed.land(delivery(number, NOON + number * MINUTE, NOON + HOUR))
+        run(job.start(feed.stream))
+
+    assert rows_of(job.table.read()) == [(1, NOON, NOON + 2 * MINUTE, 3)]
+    assert job.table.changes.read().count() == 2
+
+
 def test_the_first_delivery_wins_and_late_rows_are_counted(spark, feed, location):
     job = ingest.FeedPlays(spark, location)
     feed.land(delivery(2, NOON, NOON, "second"), delivery(1, NOON, NOON, None), delivery(3, None, NOON))
@@ -191,7 +237,7 @@ def test_state_is_evicted_by_arrival_time_and_not_by_a_play_from_the_future(spar
         progress = run(job.start(feed.stream)).lastProgress
 
     assert job.table.read().count() == 6
-    assert datetime.fromisoformat(progress["eventTime"]["watermark"]) == NOON + 4 * DAY - DISORDER
+    assert datetime.fromisoformat(progress["eventTime"]["watermark"]) == NOON + 4 * DAY - LoadRules().disorder
     assert progress["numInputRows"] == 4
     assert [state["numRowsTotal"] for state in progress["stateOperators"]] == [5]
 
