@@ -15,7 +15,7 @@ from playledger.operators.conforming import stamp_inserted
 from playledger.operators.lookup import lookup
 from playledger.operators.merging import on_dates, unseen
 from playledger.operators.ranking import first_per_key
-from playledger.operators.sequences import block_of
+from playledger.operators.sequences import BLOCK, block_of
 from playledger.rules import DEFAULT_RULES, LoadRules
 from playledger.schemas import PLAY_COLUMNS, PLAY_KEY
 from playledger.sources.star import Star
@@ -52,13 +52,13 @@ def nearest_details(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     """For each ``track_id`` and ``timestamp_id`` of ``wanted``, the details of the nearest sound stored play.
 
     Ties go to the earlier play, then to the smaller listener id. Stored plays outside the wanted time range are summed
-    up to one row per track before the shuffle. The others are searched block by block, so a hit fills no task.
+    up to two rows per track before the shuffle. The others are searched block by block, so a hit fills no task.
     """
     time = F.col("timestamp_id")
     start, end = (wanted.agg(bound(time)).scalar() for bound in (F.min, F.max))
     offers = stored.where(is_storable(_DETAILS)).select(
         "track_id",
-        F.least(F.greatest(time, start), end).alias("timestamp_id"),
+        F.least(F.greatest(time, start - BLOCK), end + BLOCK).alias("timestamp_id"),
         F.struct(time, F.bitwise_not("listener_id").alias("seniority"), *_DETAILS).alias("before"),
         F.struct(time, F.col("listener_id").alias("seniority"), *_DETAILS).alias("after"),
     )

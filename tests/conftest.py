@@ -1,6 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+import sys
 from collections.abc import Iterator
 
 import pytest
@@ -21,7 +22,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
+        # Without its native library, Hadoop starts a process for every local file that it writes.
+        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "",
     }
     session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
