@@ -1,6 +1,7 @@
 """Running array code on the executors, over batches of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -13,7 +14,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.sources import folders
-from playledger.workspace import new_folder
+from playledger.workspace import shared_folder
 
 # Array code needs some tens of bytes per byte of text, and runs fastest on what fits the processor's cache.
 BATCH_BYTES = 2**20
@@ -30,7 +31,8 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.write(source, source.relative_to(_PACKAGE.parent))
-    file_system, location = folders.resolve(spark, f"{new_folder(spark, 'code')}/{_ARCHIVE}")
+    # Executors that start later still fetch the archive, so it stays outside any temporary workspace.
+    file_system, location = folders.resolve(spark, f"{shared_folder(spark)}/code-{uuid.uuid4().hex}/{_ARCHIVE}")
     stream = file_system.create(location)
     try:
         stream.write(content.getvalue())
