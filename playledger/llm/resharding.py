@@ -145,21 +145,34 @@ def assign_blocks(
     supplies = np.array([sizes[own].sum() for own in members], np.int64)
     flow = cheapest_flow(supplies, demands, np.array(costs, np.int64).reshape(-1, len(demands)))
 
-    targets, room = np.full(len(sizes), -1), demands.copy()
+    targets = sources.copy()
     for shard, own, amounts in zip(shards, members, flow):
-        # What stays is taken from the front and what leaves from the back, so that few files are affected.
-        for target in sorted(np.flatnonzero(amounts), key=lambda target: target != shard):
-            waiting = own[targets[own] < 0]
-            taken = _fill(waiting if target == shard else waiting[::-1], sizes, amounts[target])
-            targets[taken] = target
-            room[target] -= sizes[taken].sum()
-    for block in sorted(np.flatnonzero(targets < 0), key=lambda block: -sizes[block]):
-        may_stay = sources[block] < len(room) and room[sources[block]] + sizes.mean() >= min(room.max(), sizes[block])
-        targets[block] = sources[block] if may_stay and capacities[sources[block]] else room.argmax()
-        room[targets[block]] -= sizes[block]
+        # What stays is taken from the front of the shard, so that few files are affected.
+        leaving = np.setdiff1d(own, _fill(own, sizes, amounts[shard])) if shard < len(amounts) else own
+        transfers = {target: amount for target, amount in enumerate(amounts.tolist()) if amount and target != shard}
+        for block, target in _deal(leaving, sizes, transfers or {int(demands.argmax()): 0}).items():
+            targets[block] = target
     return targets
 
 
+def _deal(blocks: np.ndarray, sizes: np.ndarray, missing: dict[int, int]) -> dict[int, int]:
+    """Deal blocks to the targets that are ``missing`` so many bytes: the large ones first, the others in runs."""
+    dealt: dict[int, int] = {}
+
+    def to_the_neediest(some: np.ndarray) -> None:
+        for block in some[np.argsort(-sizes[some], kind="stable")].tolist():
+            dealt[block] = max(missing, key=missing.get)
+            missing[dealt[block]] -= sizes[block]
+
+    to_the_neediest(blocks[sizes[blocks] * len(blocks) > 2 * sizes[blocks].sum()])
+    for target in missing:
+        run = _fill(np.setdiff1d(blocks, list(dealt)), sizes, missing[target])
+        dealt.update(dict.fromkeys(run, target))
+        missing[target] -= sizes[run].sum()
+    to_the_neediest(np.setdiff1d(blocks, list(dealt)))
+    return dealt
+
+
 def _fill(blocks: np.ndarray, sizes: np.ndarray, amount: int) -> list[int]:
     """Take blocks in order, passing over those too large, until less than half an average block is missing."""
     taken, tolerance = [], sizes[blocks].sum() // (2 * len(blocks) + 1)
