@@ -192,16 +192,16 @@ def test_fewer_distinct_profiles_than_segments_are_no_error(spark):
     assert rows_of(segments.segment_listeners(plays_of(spark, plays)).members) == [(20, 20, 9, 0, 0), (21, 21, 9, 0, 0)]
 
 
-def held_out_accuracy(spark, data_dir):
-    """How often a December neighbour lies closer than a random track: by embeddings, and by having the same artist."""
-    training = read_input(spark, data_dir, "stored_plays").where("month(timestamp_id) < 12")
+def held_out_accuracy(spark, data_dir, month=12):
+    """How often a neighbour in ``month`` lies closer than a random track: by embeddings, and by the same artist."""
+    training = read_input(spark, data_dir, "stored_plays").where(f"month(timestamp_id) < {month}")
     vectors = {track: np.array(vector) for track, _, vector in rows_of(embeddings.track_embeddings(training))}
     artists = dict(sql_rows(data_dir, "SELECT track_id, min(artist_id) FROM stored_plays GROUP BY track_id"))
-    december = """
-        SELECT track_id, lag(track_id) OVER w AS previous FROM stored_plays WHERE month(timestamp_id) = 12
+    neighbours = f"""
+        SELECT track_id, lag(track_id) OVER w AS previous FROM stored_plays WHERE month(timestamp_id) = {month}
         WINDOW w AS (PARTITION BY listener_id ORDER BY timestamp_id)
         QUALIFY previous != track_id AND timestamp_id < lag(timestamp_id) OVER w + INTERVAL 30 MINUTE"""
-    pairs = [pair for pair in sql_rows(data_dir, december) if all(track in vectors for track in pair)]
+    pairs = [pair for pair in sql_rows(data_dir, neighbours) if all(track in vectors for track in pair)]
     strangers = random.Random(0).sample([second for _, second in pairs], len(pairs))
 
     def accuracy(closeness):
@@ -220,6 +220,26 @@ def test_embeddings_beat_matching_by_artist_even_on_little_data(spark, small_dir
     assert learned > by_artist + 0.1
 
 
+@pytest.mark.parametrize(
+    ("backtest", "better"),
+    [
+        (artist_recommendation.backtest, max),
+        (next_track.backtest, max),
+        (activity.backtest_lapse, max),
+        (activity.backtest_weekly_plays, min),
+    ],
+)
+def test_models_beat_their_baselines_on_plays_that_they_were_not_tuned_on(spark, medium_dir, backtest, better):
+    # The models' forms and weights were chosen by their scores at the end of the year.
+    score = backtest(read_input(spark, medium_dir, "stored_plays").where("month(timestamp_id) < 10")).score
+    assert better(score.model, score.baseline) != score.baseline
+
+
+def test_embeddings_beat_matching_by_artist_in_a_month_that_they_were_not_tuned_on(spark, medium_dir):
+    learned, by_artist = held_out_accuracy(spark, medium_dir, month=9)
+    assert learned > by_artist + 0.1
+
+
 def test_embeddings_have_unit_length_or_none_without_company(spark):
     plays = plays_in_order(spark, ["abcacbab", "cbabca", "xyzxzyxy", "zyxyzx", "qq", [None, "r"]])
     vectors = {track: np.array(vector) for track, _, vector in rows_of(embeddings.track_embeddings(plays, 4))}
