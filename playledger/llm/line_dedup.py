@@ -10,13 +10,15 @@ member alone, so that the join never pairs up the lines that this already remove
 A line is known by its document's ``id`` and its ``spot``: a hash of the document's text above the line's number.
 """
 
+from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm.frames import plain_spaces, settle, settle_and_measure, words
-from playledger.operators.lookup import lookup
+from playledger.operators.lookup import hot_keys, lookup, salted_join
+from playledger.operators.sizing import shuffle_partitions
 
 # Words are counted in this many hashed slots, which bounds the table of rarities at one megabyte for any corpus.
 # Words that share a slot seem more common than they are. That costs candidates, never matches.
@@ -28,10 +30,12 @@ _HASH_BITS = 51
 # Lines of this many words would fill one 64-bit map, and get a second.
 _LONG_LINE = 56
 
-# So many lines around one rare word are a crowd.
+# So many lines that share a word of their prefixes and resemble the earliest of them are a crowd.
 _CROWD = 100
 
-_NULL_ID = 2**63 - 1
+# Documents without an id are numbered from here by their text, after all others.
+_FIRST_UNNAMED = 2**63 - 2**32
+
 _DOCUMENT = ["id", "text_hash"]
 
 
@@ -49,16 +53,19 @@ def dedup_lines(
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard must be above 0 and at most 1")
+    text_hash = F.xxhash64(text_column)
     keyed = docs.select(
-        F.coalesce(F.col(id_column).cast("long"), F.lit(_NULL_ID)).alias("id"),
-        F.shiftright(F.xxhash64(text_column), 32).alias("text_hash"),
+        F.coalesce(F.col(id_column).cast("long"), _FIRST_UNNAMED + F.pmod(text_hash, F.lit(2**32))).alias("id"),
+        F.shiftright(text_hash, 32).alias("text_hash"),
         F.col(text_column).alias("text"),
         F.struct("*").withField(text_column, F.lit("")).alias("others"),
     )
-    lines = settle(_distinct_lines(keyed, min_jaccard), "distinct-lines")
-    crowds = settle(_crowds(lines), "line-crowds")
+    lines, totals = settle_and_measure(_distinct_lines(keyed, min_jaccard), "distinct-lines")
+    crowds, largest_crowd = _crowds(lines)
+    is_skewed = largest_crowd * shuffle_partitions(docs.sparkSession) > totals["count"]
+    hot = hot_keys(crowds.select(F.explode("prefix").alias("word")), ["word"]) if is_skewed else {}
     crowded_out = _later_matches(_pairs_with_earliest(crowds, min_jaccard), keyed, min_jaccard)
-    joined_out = _later_matches(_pairs_by_prefix(lines, crowds, crowded_out, min_jaccard), keyed, min_jaccard)
+    joined_out = _later_matches(_pairs_by_prefix(lines, crowded_out, hot, min_jaccard), keyed, min_jaccard)
 
     matched = _addresses(crowded_out.union(joined_out)).withColumnRenamed("number", "matched")
     numbers = _addresses(lines).unionByName(matched, allowMissingColumns=True).repartition(*_DOCUMENT)
@@ -105,21 +112,26 @@ def _bitmap(flips: str) -> Column:
     return F.expr(f"aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft({flips}, hash(code)))")
 
 
-def _crowds(lines: DataFrame) -> DataFrame:
-    """Each ``crowd``, named by a word, with the lines whose prefix holds it. Near copies nominate the same words."""
-    nominations = lines.selectExpr("explode(array(array_min(prefix), array_max(prefix))) AS crowd")
-    crowded = settle(nominations.groupBy("crowd").count().where(F.col("count") >= _CROWD), "crowded-words")
-    return lookup(lines.withColumn("crowd", F.explode("prefix")), crowded, ["crowd"], "left_semi")
+def _crowds(lines: DataFrame) -> tuple[DataFrame, int]:
+    """Each possible ``crowd``, named by a word, with the lines whose prefix holds it; and the most votes for one.
+
+    Every line votes for two words of its prefix, on which near copies mostly agree.
+    """
+    votes = lines.selectExpr("explode(array(array_min(prefix), array_max(prefix))) AS crowd").groupBy("crowd").count()
+    crowded, totals = settle_and_measure(votes.where(F.col("count") >= _CROWD), "crowded-words", most=F.max("count"))
+    members = lookup(lines.withColumn("crowd", F.explode("prefix")), crowded, ["crowd"], "left_semi")
+    return settle(members, "line-crowds"), totals["most"] or 0
 
 
 def _pairs_with_earliest(crowds: DataFrame, min_jaccard: Fraction) -> DataFrame:
     """The earliest line ``a`` of each crowd with every other line ``b`` of it that may be similar."""
     earliest = crowds.groupBy("crowd").agg(F.min(F.struct(*_side("a"))).alias("line")).select("crowd", "line.*")
     pairs = lookup(crowds.select("crowd", *_side("b")), earliest, ["crowd"], "inner")
-    return pairs.where(_precedes("a", "b") & _bitmaps_allow(min_jaccard))
+    pairs = settle(pairs.where(_precedes("a", "b") & _bitmaps_allow(min_jaccard)), "crowd-pairs")
+    return lookup(pairs, pairs.groupBy("crowd").count().where(F.col("count") >= _CROWD), ["crowd"], "left_semi")
 
 
-def _pairs_by_prefix(lines: DataFrame, crowds: DataFrame, gone: DataFrame, min_jaccard: Fraction) -> DataFrame:
+def _pairs_by_prefix(lines: DataFrame, gone: DataFrame, hot: Mapping[int, int], min_jaccard: Fraction) -> DataFrame:
     """The pairs of lines ``a`` and ``b`` that may be similar, and whose later line is not ``gone`` already."""
     overlap = min_jaccard / (1 + min_jaccard)
     entries = (
@@ -128,11 +140,14 @@ def _pairs_by_prefix(lines: DataFrame, crowds: DataFrame, gone: DataFrame, min_j
         .select("*", F.posexplode("prefix").alias("position", "word"))
         .withColumn("reach", F.col("size") - F.col("position"))
     )
+    if not hot:
+        # Unsalted, both sides can read one shuffle, provided that no filter of theirs is pushed beneath it.
+        entries = entries.repartition("word").where(F.spark_partition_id() >= 0)
     # The smaller line of a pair shares more of its words, so a shorter prefix of it is enough.
     indexed = entries.where(F.col("gone") | _reaches("reach", overlap, "2 * size"))
     indexed = indexed.select("word", *_side("a", "reach", "gone"))
     probes = entries.where("NOT gone").select("word", *_side("b", "reach"))
-    met = lookup(indexed, probes, ["word"], "inner", skew_of=crowds.select(F.explode("prefix").alias("word")))
+    met = salted_join(indexed, probes, ["word"], hot)
 
     smaller_first = F.expr("size_a < size_b") | (F.expr("size_a = size_b") & _precedes("a", "b"))
     length_filter = _reaches("least(size_a, size_b)", min_jaccard, "greatest(size_a, size_b)")
@@ -162,7 +177,7 @@ def _later_matches(candidates: DataFrame, texts: DataFrame, min_jaccard: Fractio
     found = texts.join(wanted, _DOCUMENT).withColumn("lines", F.split("text", "\n"))
     sets = found.withColumn("number", F.explode("numbers")).select(
         F.expr("struct(id, shiftleft(text_hash, 32) + number AS spot) AS line"),
-        F.array_distinct(F.transform(words(F.expr("lines[number]")), lambda word: F.xxhash64(word))).alias("words"),
+        F.array_distinct(F.transform(words(F.get("lines", "number")), lambda word: F.xxhash64(word))).alias("words"),
     )
     sets, compared = settle(sets, "line-sets"), pairs
     for end in pairs.columns:
@@ -177,7 +192,7 @@ def _keep_lines(texts: DataFrame, text_column: str) -> DataFrame:
     split = texts.select("others", F.coalesce("kept", F.array()).alias("kept"), F.split("text", "\n").alias("lines"))
     blank = F.transform("lines", lambda line, number: F.when(F.ltrim(line, F.lit(" \t\v\f\r")) == "", number))
     split = split.withColumn("blank", F.array_compact(blank))
-    rebuilt = F.expr(r"array_join(transform(sort_array(concat(kept, blank)), number -> lines[number]), '\n')")
+    rebuilt = F.expr(r"array_join(transform(sort_array(concat(kept, blank)), number -> get(lines, number)), '\n')")
     n_lines = F.expr("bigint(coalesce(array_size(lines) - array_size(blank), 0))")
     document = (
         F.col("others")
