@@ -21,11 +21,14 @@ logger = logging.getLogger(__name__)
 _RESTING_ONE_IN = 5
 
 
-def louvain(edges: DataFrame, tolerance: float = 0.02, max_levels: int = 10, max_passes: int = 20) -> DataFrame:
+def louvain(
+    edges: DataFrame, tolerance: float = 0.02, max_levels: int = 10, max_passes: int = 20, resolution: float = 1.0
+) -> DataFrame:
     """Partition a graph of ``source``, ``target`` and ``weight``, whatever the edges' direction.
 
     Gives per ``node`` its community's smallest node as ``group_id`` and its size as ``group_size``. Passes and levels
-    end once they promise less modularity than ``tolerance``, or with a warning at their limits.
+    end once they promise less modularity than ``tolerance``, or with a warning at their limits. A ``resolution`` above
+    1 gives more and smaller communities (Reichardt and Bornholdt, 2006).
     """
     undirected = merge_parallel(both_directions(edges.where("source != target")))
     edges, totals = materialize_and_measure(undirected, "edges", volume=F.sum("weight"))
@@ -33,7 +36,7 @@ def louvain(edges: DataFrame, tolerance: float = 0.02, max_levels: int = 10, max
     levels = []
     while True:
         alone = degrees.groupBy("node").agg(F.sum("degree").alias("degree")).withColumn("label", F.col("node"))
-        labels, gain = _settle(edges, alone, totals["volume"] or 1, tolerance, max_passes)
+        labels, gain = _settle(edges, alone, totals["volume"] or 1, tolerance, max_passes, resolution)
         levels.append(labels)
         if gain < tolerance or len(levels) == max_levels:
             if gain >= tolerance:
@@ -44,13 +47,13 @@ def louvain(edges: DataFrame, tolerance: float = 0.02, max_levels: int = 10, max
 
 
 def _settle(
-    edges: DataFrame, labels: DataFrame, total_volume: int, tolerance: float, max_passes: int
+    edges: DataFrame, labels: DataFrame, total_volume: int, tolerance: float, max_passes: int, resolution: float
 ) -> tuple[DataFrame, float]:
     """Run passes over one level; return its final labels and the sum of the gains that the passes promised."""
     hot = hot_keys(edges, ["source"])
     gains = [0.0]
     for number in range(max_passes):
-        moved = _move_nodes(edges, labels, total_volume, hot, number)
+        moved = _move_nodes(edges, labels, total_volume, hot, number, resolution)
         labels, totals = materialize_and_measure(moved, "communities", gain=F.round(F.sum("gain"), 9))
         gains.append(totals["gain"] or 0.0)
         # In a dense graph the gains start small and grow, so a small gain ends the passes only once gains fall.
@@ -62,7 +65,7 @@ def _settle(
 
 
 def _move_nodes(
-    edges: DataFrame, labels: DataFrame, total_volume: int, hot: Mapping[int, int], number: int
+    edges: DataFrame, labels: DataFrame, total_volume: int, hot: Mapping[int, int], number: int, resolution: float
 ) -> DataFrame:
     """One pass: each node's next ``label``, and the modularity ``gain`` that its best move would bring on its own."""
     volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
@@ -77,7 +80,7 @@ def _move_nodes(
     # In the first pass every node is alone, and moving only towards larger nodes is enough to rule out swaps.
     allowed = "label != home" if number else "volume > degree OR (volume = degree AND label > home)"
     awake = f"pmod(xxhash64(source, {number}), {_RESTING_ONE_IN}) != 0" if number else "true"
-    expected = f"degree / {total_volume}"
+    expected = f"{resolution}D * degree / {total_volume}"
     choices = (
         salted_join(options, homes, ["source"], hot)
         .groupBy("source", "degree", "home", "home_volume")

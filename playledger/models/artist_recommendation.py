@@ -24,15 +24,21 @@ _OVERALL = "overall"
 _OVERALL_WEIGHT = 0.5
 _PLACES_PER_ROW = 10_000
 
+# Plain modularity gives scenes too broad to tell one taste from another.
+SCENE_RESOLUTION = 10.0
 
-def backtest(plays: DataFrame, limit: int = 10, min_artists: int = 10) -> Backtest:
+
+def backtest(
+    plays: DataFrame, limit: int = 10, min_artists: int = 10, resolution: float = SCENE_RESOLUTION
+) -> Backtest:
     """Hide the last discovery of every listener with ``min_artists`` artists, recommend, and count the hits.
 
     The baseline lists the unheard artists with the most listeners.
     """
     plays = plays.dropna(subset="artist_id").select(*_PAIR, "timestamp_id")
     hidden, totals = materialize_and_measure(last_discoveries(plays, min_artists), "hidden", cases=F.count("*"))
-    candidates = materialize(chart_candidates(lookup(plays, hidden, _PAIR, "left_anti"), limit), "candidates")
+    known = lookup(plays, hidden, _PAIR, "left_anti")
+    candidates = materialize(chart_candidates(known, limit, resolution), "candidates")
 
     recommended = best_candidates(candidates, limit)
     popular = top_per_key(candidates.where(F.col("chart") == _OVERALL), ["listener_id"], ["place"], limit)
@@ -57,10 +63,10 @@ def last_discoveries(plays: DataFrame, min_artists: int) -> DataFrame:
     )
 
 
-def chart_candidates(plays: DataFrame, limit: int) -> DataFrame:
+def chart_candidates(plays: DataFrame, limit: int, resolution: float = SCENE_RESOLUTION) -> DataFrame:
     """The unheard artists that can be among a listener's best ``limit``, with ``chart``, ``place`` and ``score``."""
     heard = materialize(plays.groupBy(*_PAIR).agg(F.count("*").alias("plays")), "heard")
-    charts = materialize(_charts(plays, heard), "charts")
+    charts = materialize(_charts(plays, heard, resolution), "charts")
     tastes = (
         lookup(heard, charts.select("artist_id", "chart"), ARTIST_KEY, "inner")
         .groupBy("listener_id", "chart")
@@ -86,9 +92,9 @@ def best_candidates(candidates: DataFrame, limit: int) -> DataFrame:
     return best.select("listener_id", "rank", "artist_id", "score")
 
 
-def _charts(plays: DataFrame, heard: DataFrame) -> DataFrame:
+def _charts(plays: DataFrame, heard: DataFrame, resolution: float) -> DataFrame:
     """Each artist's ``place`` and ``share`` in the overall chart and, if they belong to a scene, in its chart."""
-    scenes = louvain(transition_edges(plays)).withColumnRenamed("node", "artist_id")
+    scenes = louvain(transition_edges(plays), resolution=resolution).withColumnRenamed("node", "artist_id")
     entries = (
         heard.groupBy("artist_id")
         .agg(F.count("*").alias("listeners"))

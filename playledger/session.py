@@ -14,6 +14,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # By default every date of a table would be listed by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 

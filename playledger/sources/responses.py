@@ -66,7 +66,7 @@ def classify_responses(responses: DataFrame, items_type: str) -> DataFrame:
     def parsed(text: Column) -> Column:
         return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
 
-    sealed = F.when(body.rlike(_OPENS_OBJECT), F.coalesce(parsed(body), parsed(_within_parser_limits(body))))
+    sealed = F.when(body.rlike(_OPENS_OBJECT), F.coalesce(parsed(body), parsed(_body_within_parser_limits())))
     is_object = F.equal_null(F.try_variant_get("sealed", "$[1]", "bigint"), seal)
     outcome = (
         F.when(F.isnull(body) | body.rlike(_BLANK), "no_body")
@@ -126,9 +126,10 @@ def _with_whole_bodies(landed: DataFrame) -> DataFrame:
     return landed.select(*PAGE_KEY, F.expr("coalesce(body, array_join(body_parts, '')) AS body"))
 
 
-def _within_parser_limits(body: Column) -> Column:
-    """A body with its overlong numbers shortened and its deepest containers emptied, unread. No page needs either."""
-    shortened = F.regexp_replace(body, rf"({_STRING})|(\d{{{_MOST_DIGITS}}})\d++", "$1$2")
+@cache
+def _body_within_parser_limits() -> Column:
+    """``body`` with overlong numbers shortened and its deepest containers emptied, unread. No page needs either."""
+    shortened = F.regexp_replace("body", rf"({_STRING})|(\d{{{_MOST_DIGITS}}})\d++", "$1$2")
     up_to_bracket = rf'(?:[^"\[\]{{}}]++|{_STRING})*+(?:[\[\]{{}}]|\z)'
     pieces = F.regexp_extract_all(shortened, F.lit(up_to_bracket), 0)
 

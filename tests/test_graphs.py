@@ -113,6 +113,12 @@ def test_communities_come_close_to_sequential_louvain(spark, request, folder):
     assert modularity(edges, found) >= modularity(edges, best) - 0.05
 
 
+def test_reaching_a_limit_on_passes_or_levels_is_a_warning(spark, caplog):
+    chain = literal_rows(spark, [(str(node), str(node + 1), 1) for node in range(30)], EDGES)
+    louvain(chain, max_levels=1, max_passes=1)
+    assert "limit of 1 passes" in caplog.text and "limit of 1 levels" in caplog.text
+
+
 def test_communities_do_not_depend_on_row_order_or_partitioning(spark):
     dice = random.Random(1)
     edges = [(str(dice.randrange(40)), str(dice.randrange(40)), dice.randrange(1, 3)) for _ in range(120)]
