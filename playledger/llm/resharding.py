@@ -104,7 +104,7 @@ def reshard(
     ``size`` measures a row, by default as :func:`text_size`; null counts as 0. ``move_cost`` prices one byte's move
     between two different shards, say by their distance. Every row ends up in exactly one shard, unchanged, whatever
     it holds; equal rows are not kept together. Each transfer is met to within a block. A block is never split, so
-    one very long row may overfill its shard. The driver holds ``blocks_per_shard`` numbers per new shard, and one
+    one very long row may overfill its shard. The plan takes ``blocks_per_shard`` numbers per new shard, and one
     per file. The manifest is written last, so a run that stops leaves the old shards as the only ones.
     """
     if min(capacities, default=0) < 0 or not any(capacities):
