@@ -139,6 +139,9 @@ def drop_near_duplicates(
 def _near_links(sets: DataFrame, texts: DataFrame, method: CirculantMinHash, block_documents: int) -> DataFrame:
     """Verified links that connect the distinct ``sets`` just as all their similar candidate pairs would."""
     seats = settle(_seat(_stars(sets), block_documents), "star-seats")
+    # The corpus passes through a shuffle only here, and a hash join spares sorting it.
+    seated = seats.select("id").distinct().hint("shuffle_hash")
+    texts = settle(texts.join(seated, "id", "left_semi").distinct(), "star-texts")
     everywhere = F.expr("explode(if(id = hub, sequence(0L, blocks - 1), array(block)))")
     tiles = seats.withColumn("tile", everywhere)
     linked, totals = settle_and_measure(
@@ -208,8 +211,7 @@ def _stray_tiles(members: DataFrame, block_documents: int) -> DataFrame:
 
 
 def _compare(tiles: DataFrame, texts: DataFrame, method: CirculantMinHash) -> DataFrame:
-    needed = texts.join(tiles.select("id").distinct(), "id", "left_semi").distinct()
-    seated = tiles.select("hub", "tile", "blocks", "id").join(needed, "id")
+    seated = tiles.select("hub", "tile", "blocks", "id").join(texts, "id")
     schema = "hub long, blocks long, source long, target long"
     return seated.groupBy("hub", "tile").applyInArrow(lambda block: _link_block(method, block), schema)
 
