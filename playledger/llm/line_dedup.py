@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from playledger.llm.frames import plain_spaces, settle, settle_and_measure, words
 from playledger.operators.lookup import hot_keys, lookup, salted_join
 from playledger.operators.sizing import shuffle_partitions
+from playledger.session import session_settings
 
 # Words are counted in this many hashed slots, which bounds the table of rarities at one megabyte for any corpus.
 # Words that share a slot seem more common than they are. That costs candidates, never matches.
@@ -37,6 +38,13 @@ _CROWD = 100
 _FIRST_UNNAMED = 2**63 - 2**32
 
 _DOCUMENT = ["id", "text_hash"]
+_INSIDE_LINES = "\t\v\f\r"
+
+# All slots fit the generated hash table of an aggregate, and no dictionary is tried on columns of hashes.
+_SETTINGS = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_SLOTS.bit_length()),
+    "parquet.enable.dictionary": "false",
+}
 
 
 def dedup_lines(
@@ -60,12 +68,15 @@ def dedup_lines(
         F.col(text_column).alias("text"),
         F.struct("*").withField(text_column, F.lit("")).alias("others"),
     )
-    lines, totals = settle_and_measure(_distinct_lines(keyed, min_jaccard), "distinct-lines")
+    with session_settings(docs.sparkSession, _SETTINGS):
+        lines, totals = settle_and_measure(_distinct_lines(keyed, min_jaccard), "distinct-lines")
     crowds, largest_crowd = _crowds(lines)
     is_skewed = largest_crowd * shuffle_partitions(docs.sparkSession) > totals["count"]
     hot = hot_keys(crowds.select(F.explode("prefix").alias("word")), ["word"]) if is_skewed else {}
     crowded_out = _later_matches(_pairs_with_earliest(crowds, min_jaccard), keyed, min_jaccard)
-    joined_out = _later_matches(_pairs_by_prefix(lines, crowded_out, hot, min_jaccard), keyed, min_jaccard)
+    # The join's candidates lie all over the corpus. Hashing their addresses spares sorting its texts.
+    candidates = _pairs_by_prefix(lines, crowded_out, hot, min_jaccard)
+    joined_out = _later_matches(candidates, keyed, min_jaccard, fetch_by="shuffle_hash")
 
     matched = _addresses(crowded_out.union(joined_out)).withColumnRenamed("number", "matched")
     numbers = _addresses(lines).unionByName(matched, allowMissingColumns=True).repartition(*_DOCUMENT)
@@ -75,7 +86,8 @@ def dedup_lines(
 
 def _rarities(texts: DataFrame) -> Column:
     """An array with the high bits of each slot's codes, which rise with the number of its words in all texts."""
-    uses = texts.select(F.explode(F.split(plain_spaces(F.col("text")), " ")).alias("word"))
+    spaced = F.replace(plain_spaces(F.col("text"), _INSIDE_LINES), F.lit("\n"), F.lit(" "))
+    uses = texts.select(F.explode(F.split(spaced, " ")).alias("word"))
     counts = uses.selectExpr(f"hash(word) & {_SLOTS - 1} AS slot").groupBy("slot").count()
     every_slot = texts.sparkSession.range(_SLOTS, numPartitions=1).selectExpr("int(id) AS slot")
     counts = every_slot.join(counts, "slot", "left").fillna(1, ["count"])
@@ -85,7 +97,7 @@ def _rarities(texts: DataFrame) -> Column:
 
 def _distinct_lines(texts: DataFrame, min_jaccard: Fraction) -> DataFrame:
     """The earliest line with each set of words: its ``size``, bit maps and the hashed words of its ``prefix``."""
-    split = F.split(plain_spaces(F.col("text"), "\t\v\f\r"), "\n")
+    split = F.split(plain_spaces(F.col("text"), _INSIDE_LINES), "\n")
     lines = texts.select(*_DOCUMENT, F.posexplode(split).alias("number", "content")).where("trim(content) != ''")
     code = f"coalesce(rarities[hash(word) & {_SLOTS - 1}] + (xxhash64(word) >>> {64 - _HASH_BITS}), 0)"
     coded = lines.withColumn("rarities", _rarities(texts)).selectExpr(
@@ -163,7 +175,9 @@ def _bitmaps_allow(min_jaccard: Fraction) -> Column:
     return _reaches(shared_twice, 2 * min_jaccard / (1 + min_jaccard), "size_a + size_b")
 
 
-def _later_matches(candidates: DataFrame, texts: DataFrame, min_jaccard: Fraction) -> DataFrame:
+def _later_matches(
+    candidates: DataFrame, texts: DataFrame, min_jaccard: Fraction, fetch_by: str | None = None
+) -> DataFrame:
     """The later line of every candidate pair whose whole sets are similar enough."""
     ends = F.expr("struct(id_a AS id, spot_a AS spot)"), F.expr("struct(id_b AS id, spot_b AS spot)")
     pairs = candidates.select("id_a", "spot_a", "id_b", "spot_b").distinct()
@@ -174,7 +188,8 @@ def _later_matches(candidates: DataFrame, texts: DataFrame, min_jaccard: Fractio
 
     wanted = _addresses(pairs.selectExpr("inline(array(earlier, later))"))
     wanted = settle(wanted.groupBy(*_DOCUMENT).agg(F.collect_set("number").alias("numbers")), "wanted-lines")
-    found = texts.join(wanted, _DOCUMENT).withColumn("lines", F.split("text", "\n"))
+    found = texts.join(wanted.hint(fetch_by) if fetch_by else wanted, _DOCUMENT)
+    found = found.withColumn("lines", F.split("text", "\n"))
     sets = found.withColumn("number", F.explode("numbers")).select(
         F.expr("struct(id, shiftleft(text_hash, 32) + number AS spot) AS line"),
         F.array_distinct(F.transform(words(F.get("lines", "number")), lambda word: F.xxhash64(word))).alias("words"),
@@ -190,7 +205,7 @@ def _later_matches(candidates: DataFrame, texts: DataFrame, min_jaccard: Fractio
 def _keep_lines(texts: DataFrame, text_column: str) -> DataFrame:
     """Rebuild each document from its blank lines and those numbered in ``kept``."""
     split = texts.select("others", F.coalesce("kept", F.array()).alias("kept"), F.split("text", "\n").alias("lines"))
-    blank = F.transform("lines", lambda line, number: F.when(F.ltrim(line, F.lit(" \t\v\f\r")) == "", number))
+    blank = F.transform("lines", lambda line, number: F.when(F.ltrim(line, F.lit(f" {_INSIDE_LINES}")) == "", number))
     split = split.withColumn("blank", F.array_compact(blank))
     rebuilt = F.expr(r"array_join(transform(sort_array(concat(kept, blank)), number -> get(lines, number)), '\n')")
     n_lines = F.expr("bigint(coalesce(array_size(lines) - array_size(blank), 0))")

@@ -50,10 +50,10 @@ def test_lines_around_the_threshold_equal_comparing_all_lines(spark, least):
 def test_a_crowd_of_near_copies_is_not_paired_up_and_no_python_runs(spark, monkeypatch):
     later_matches, pairs, plans = line_dedup._later_matches, [], []
 
-    def recording(candidates, *rest):
+    def recording(candidates, *rest, **options):
         pairs.append(candidates.count())
         plans.append(candidates._jdf.queryExecution().executedPlan().toString())
-        return later_matches(candidates, *rest)
+        return later_matches(candidates, *rest, **options)
 
     monkeypatch.setattr(line_dedup, "_later_matches", recording)
     cleaned = dedup_lines(documents(spark, [(seed, edited(prose(0, 60), seed, 2)) for seed in range(2000)]))
