@@ -47,18 +47,17 @@ def map_texts(
     result_type: str,
     *texts: Column | str,
     beside: Sequence[Column | str] = (),
-    batch_bytes: int = BATCH_BYTES,
 ) -> Column:
     """The column that ``compute`` gives for batches of rows, from one array per column of ``texts`` and ``beside``.
 
-    The texts are never null or invalid UTF-8, and a batch holds at most ``batch_bytes`` of them plus one row.
+    The texts are never null or invalid UTF-8, and a batch holds at most ``BATCH_BYTES`` of them plus one row.
     """
     text_columns = len(texts)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             sizes = sum(pc.binary_length(column).to_numpy() + 1 for column in batch.flatten()[:text_columns])
-            for start, stop in size_bounded_ranges(sizes, batch_bytes):
+            for start, stop in size_bounded_ranges(sizes, BATCH_BYTES):
                 yield compute(*batch[start:stop].flatten())
 
     ship_package(spark)

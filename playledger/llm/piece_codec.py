@@ -46,9 +46,7 @@ def encode_pieces(
     def encode(texts: pa.Array) -> pa.ListArray:
         return _codec(model).encode(texts)
 
-    return docs.withColumn(
-        ids_column, map_texts(docs.sparkSession, encode, "array<int>", text_column, batch_bytes=2 * BATCH_BYTES)
-    )
+    return docs.withColumn(ids_column, map_texts(docs.sparkSession, encode, "array<int>", text_column))
 
 
 def decode_pieces(
@@ -84,7 +82,7 @@ class PieceCodec:
         self._scores = np.array([entry.score for entry in entries], np.float32)
         # SentencePiece scores an unknown character this far below its worst piece.
         self._scores[self._unknown_id] = self._scores[list(self._pieces.values())].min() - 10
-        self._memo = WordMemo(self._encode_words)
+        self._memo = WordMemo(self._encode_words, capacity=2**18)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
