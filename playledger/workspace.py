@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from playledger.session import session_settings
@@ -75,9 +76,9 @@ def materialize_and_measure(rows: DataFrame, label: str, **totals: Column) -> tu
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Keep ``rows`` in memory or on disk for the block. Their lineage stays, so lost partitions are recomputed."""
-    rows.persist()
+    rows.persist(level)
     try:
         yield rows
     finally:
