@@ -13,6 +13,7 @@ A line is known by its document's ``id`` and its ``spot``: a hash of the documen
 from collections.abc import Mapping
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +21,16 @@ from playledger.llm.frames import plain_spaces, settle, settle_and_measure, word
 from playledger.operators.lookup import hot_keys, lookup, salted_join
 from playledger.operators.sizing import shuffle_partitions
 from playledger.session import session_settings
+from playledger.workspace import cached
 
-# Words are counted in this many hashed slots, which bounds the table of rarities at one megabyte for any corpus.
-# Words that share a slot seem more common than they are. That costs candidates, never matches.
-_SLOTS = 2**17
+# Words are counted in slots named by so many top bits of their hash, which bounds the table of rarities at one megabyte
+# for any corpus. Words that share a slot seem more common than they are. That costs candidates, never matches.
+_SLOT_BITS = 17
 
-# A word's code is the logarithm of its count, in 64ths, above this many bits of its hash.
-_HASH_BITS = 51
+# A word's code is its hash with the slot's rank by count in place of the slot, above this many bits.
+_LOW_BITS = 64 - _SLOT_BITS
 
-# Lines of this many words would fill one 64-bit map, and get a second.
+# Lines of this many words would fill one 64-bit map, and get a second for their rare words.
 _LONG_LINE = 56
 
 # So many lines that share a word of their prefixes and resemble the earliest of them are a crowd.
@@ -42,7 +44,7 @@ _INSIDE_LINES = "\t\v\f\r"
 
 # All slots fit the generated hash table of an aggregate, and no dictionary is tried on columns of hashes.
 _SETTINGS = {
-    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_SLOTS.bit_length()),
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_SLOT_BITS + 1),
     "parquet.enable.dictionary": "false",
 }
 
@@ -68,8 +70,8 @@ def dedup_lines(
         F.col(text_column).alias("text"),
         F.struct("*").withField(text_column, F.lit("")).alias("others"),
     )
-    with session_settings(docs.sparkSession, _SETTINGS):
-        lines, totals = settle_and_measure(_distinct_lines(keyed, min_jaccard), "distinct-lines")
+    with session_settings(docs.sparkSession, _SETTINGS), cached(_word_sets(keyed), StorageLevel.DISK_ONLY) as sets:
+        lines, totals = settle_and_measure(_distinct_lines(sets, min_jaccard), "distinct-lines")
     crowds, largest_crowd = _crowds(lines)
     is_skewed = largest_crowd * shuffle_partitions(docs.sparkSession) > totals["count"]
     hot = hot_keys(crowds.select(F.explode("prefix").alias("word")), ["word"]) if is_skewed else {}
@@ -84,44 +86,68 @@ def dedup_lines(
     return _keep_lines(keyed.join(kept, _DOCUMENT, "left"), text_column)
 
 
-def _rarities(texts: DataFrame) -> Column:
-    """An array with the high bits of each slot's codes, which rise with the number of its words in all texts."""
-    spaced = F.replace(plain_spaces(F.col("text"), _INSIDE_LINES), F.lit("\n"), F.lit(" "))
-    uses = texts.select(F.explode(F.split(spaced, " ")).alias("word"))
-    counts = uses.selectExpr(f"hash(word) & {_SLOTS - 1} AS slot").groupBy("slot").count()
-    every_slot = texts.sparkSession.range(_SLOTS, numPartitions=1).selectExpr("int(id) AS slot")
-    counts = every_slot.join(counts, "slot", "left").fillna(1, ["count"])
-    ranked = F.expr(f"sort_array(collect_list(struct(slot, shiftleft(floor(64 * log2(count)), {_HASH_BITS}) AS bits)))")
-    return counts.agg(ranked["bits"]).scalar()
-
-
-def _distinct_lines(texts: DataFrame, min_jaccard: Fraction) -> DataFrame:
-    """The earliest line with each set of words: its ``size``, bit maps and the hashed words of its ``prefix``."""
+def _word_sets(texts: DataFrame) -> DataFrame:
+    """Every line with a word, and the hashes of its distinct ``words``."""
     split = F.split(plain_spaces(F.col("text"), _INSIDE_LINES), "\n")
     lines = texts.select(*_DOCUMENT, F.posexplode(split).alias("number", "content")).where("trim(content) != ''")
-    code = f"coalesce(rarities[hash(word) & {_SLOTS - 1}] + (xxhash64(word) >>> {64 - _HASH_BITS}), 0)"
-    coded = lines.withColumn("rarities", _rarities(texts)).selectExpr(
+    return lines.selectExpr(
         "id",
         "shiftleft(text_hash, 32) + number AS spot",
-        f"sort_array(array_distinct(transform(array_remove(split(content, ' '), ''), word -> {code}))) AS codes",
+        "array_except(transform(split(content, ' '), word -> xxhash64(word)), array(xxhash64(''))) AS words",
     )
-    prefix = F.slice("codes", 1, F.col("size") - _at_least(min_jaccard, "size") + 1)
-    described = coded.withColumn("size", F.size("codes")).select(
-        "id",
-        "spot",
-        "size",
-        F.transform(prefix, lambda word: F.hash(word)).alias("prefix"),
+
+
+def _rarities(sets: DataFrame) -> tuple[Column, Column]:
+    """Per slot, the bits to flip in a word's hash to get its code; and the code below which half of all uses lie.
+
+    Codes rise with the number of lines that use the slot's words. Only the slots are ranked in a single task.
+    """
+    uses = sets.selectExpr("explode_outer(words) AS word")
+    counts = uses.selectExpr(f"word >>> {_LOW_BITS} AS slot").groupBy("slot").count()
+    every_slot = sets.sparkSession.range(2**_SLOT_BITS, numPartitions=1).toDF("slot")
+    ranked = every_slot.join(counts, "slot", "left").selectExpr(
+        "slot",
+        f"shiftleft(row_number() OVER (ORDER BY count, slot) - {2 ** (_SLOT_BITS - 1) + 1}L, {_LOW_BITS}) AS code",
+        "2 * sum(count) OVER (ORDER BY count, slot) > sum(count) OVER () AS is_common",
+    )
+    ranked, totals = settle_and_measure(ranked, "word-ranks", median=F.expr("min(if(is_common, code, NULL))"))
+    flips = F.expr(f"sort_array(collect_list(struct(slot, code ^ shiftleft(slot, {_LOW_BITS}) AS bits))).bits")
+    return ranked.agg(flips).scalar(), F.lit(totals["median"] or 0).cast("long")
+
+
+def _distinct_lines(sets: DataFrame, min_jaccard: Fraction) -> DataFrame:
+    """The earliest line with each set of words: its ``size``, bit maps and the hashed words of its ``prefix``."""
+    flips, median = _rarities(sets)
+    codes = f"transform(words, word -> coalesce(word ^ flips[shiftrightunsigned(word, {_LOW_BITS})], 0))"
+    # The median is sorted in as a marker, which shows where a line's rare words end.
+    marked = F.sort_array(F.concat(F.expr(codes), F.array(median)))
+    coded = (
+        sets.withColumn("flips", flips)
+        .select("id", "spot", F.size("words").alias("size"), marked.alias("marked"))
+        .withColumns({"codes": F.array_remove("marked", median), "n_rare": F.array_position("marked", median) - 1})
+    )
+    parts = F.struct(
         F.xxhash64("codes").alias("digest"),
-        _bitmap("1L").alias("bits"),
-        F.when(F.col("size") >= _LONG_LINE, _bitmap("code & 1")).alias("odd_bits"),
+        F.slice("codes", 1, F.col("size") - _at_least(min_jaccard, "size") + 1).alias("prefix"),
+        F.expr("slice(codes, 1, n_rare) AS rare"),
+        F.expr("slice(codes, n_rare + 1, size) AS common"),
+    )
+    # Behind a generator, the parts are cut by compiled code and not by the interpreted functions that read them.
+    cut = coded.select("id", "spot", "size", F.inline(F.array(parts))).withColumn("rare_bits", _bitmap("rare"))
+    described = cut.withColumns(
+        {
+            "prefix": F.transform("prefix", lambda word: F.hash(word)),
+            "bits": _bitmap("common").bitwiseXOR(F.col("rare_bits")),
+            "rare_bits": F.when(F.col("size") >= _LONG_LINE, F.col("rare_bits")),
+        }
     )
-    earliest = F.min(F.struct("id", "spot", "size", "odd_bits", "prefix")).alias("earliest")
+    earliest = F.min(F.struct("id", "spot", "size", "rare_bits", "prefix")).alias("earliest")
     return described.groupBy("digest", "bits").agg(earliest).select("bits", "earliest.*")
 
 
-def _bitmap(flips: str) -> Column:
-    """64 bits, of which every ``code`` of ``codes`` flips one if the SQL expression ``flips`` is 1."""
-    return F.expr(f"aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft({flips}, hash(code)))")
+def _bitmap(codes: str) -> Column:
+    """64 bits, of which every element of the column ``codes`` flips one."""
+    return F.expr(f"aggregate({codes}, 0L, (bits, code) -> bits ^ shiftleft(1L, hash(code)))")
 
 
 def _crowds(lines: DataFrame) -> tuple[DataFrame, int]:
@@ -170,8 +196,8 @@ def _pairs_by_prefix(lines: DataFrame, gone: DataFrame, hot: Mapping[int, int],
 
 def _bitmaps_allow(min_jaccard: Fraction) -> Column:
     """Every word flips one bit of a map, so lines differ in at least as many words as bits (Sandes et al., 2020)."""
-    differing, odd = "bits_a ^ bits_b", "coalesce(odd_bits_a ^ odd_bits_b, 0)"
-    shared_twice = f"size_a + size_b - bit_count({odd}) - bit_count({differing} ^ {odd})"
+    differing, rare = "bits_a ^ bits_b", "coalesce(rare_bits_a ^ rare_bits_b, 0)"
+    shared_twice = f"size_a + size_b - bit_count({rare}) - bit_count({differing} ^ {rare})"
     return _reaches(shared_twice, 2 * min_jaccard / (1 + min_jaccard), "size_a + size_b")
 
 
@@ -223,7 +249,7 @@ def _addresses(lines: DataFrame) -> DataFrame:
 
 
 def _side(side: str, *more: str) -> list[Column]:
-    return [F.col(name).alias(f"{name}_{side}") for name in ("id", "spot", "size", "bits", "odd_bits", *more)]
+    return [F.col(name).alias(f"{name}_{side}") for name in ("id", "spot", "size", "bits", "rare_bits", *more)]
 
 
 def _precedes(first: str, second: str) -> Column:
