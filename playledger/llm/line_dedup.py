@@ -1,8 +1,9 @@
 """Removing lines that nearly repeat an earlier line, by an exact set-similarity join in DataFrame operations only.
 
 A line is its set of words. With the words of every line ordered from rare to common, two similar lines must share a
-word near the start of both (Xiao et al., 2008). So lines meet only through their rarest words, and the pairs that
-also pass the length, positional and bitmap filters are verified on their whole sets. No filter loses a match.
+word near the start of both (Xiao et al., 2008). So lines meet only through their rarest words and within a band of
+sizes, and the pairs that also pass the length, positional and bitmap filters are verified on their whole sets. No
+filter loses a match.
 
 Lines with equal sets are one line to the join. A crowd of nearly equal lines is first compared with its earliest
 member alone, so that the join never pairs up the lines that this already removes.
@@ -36,10 +37,17 @@ _LONG_LINE = 56
 # So many lines that share a word of their prefixes and resemble the earliest of them are a crowd.
 _CROWD = 100
 
+# Narrower bands of sizes mean fewer comparisons, but more lines that must visit the next band.
+_BANDS_PER_DOUBLING = 2
+
+# A line stands in the band of its own size, visits another, or is removed already and only removes later ones.
+_AT_HOME, _VISITING, _GONE = range(3)
+
 # Documents without an id are numbered from here by their text, after all others.
 _FIRST_UNNAMED = 2**63 - 2**32
 
 _DOCUMENT = ["id", "text_hash"]
+_LINE = ["id", "spot", "size", "bits", "rare_bits"]
 _INSIDE_LINES = "\t\v\f\r"
 
 # All slots fit the generated hash table of an aggregate, and no dictionary is tried on columns of hashes.
@@ -74,7 +82,7 @@ def dedup_lines(
         lines, totals = settle_and_measure(_distinct_lines(sets, min_jaccard), "distinct-lines")
     crowds, largest_crowd = _crowds(lines)
     is_skewed = largest_crowd * shuffle_partitions(docs.sparkSession) > totals["count"]
-    hot = hot_keys(crowds.select(F.explode("prefix").alias("word")), ["word"]) if is_skewed else {}
+    hot = hot_keys(_entries(crowds.withColumn("gone", F.lit(True)), min_jaccard), ["key"]) if is_skewed else {}
     crowded_out = _later_matches(_pairs_with_earliest(crowds, min_jaccard), keyed, min_jaccard)
     # The join's candidates lie all over the corpus. Hashing their addresses spares sorting its texts.
     candidates = _pairs_by_prefix(lines, crowded_out, hot, min_jaccard)
@@ -172,28 +180,47 @@ def _pairs_with_earliest(crowds: DataFrame, min_jaccard: Fraction) -> DataFrame:
 def _pairs_by_prefix(lines: DataFrame, gone: DataFrame, hot: Mapping[int, int], min_jaccard: Fraction) -> DataFrame:
     """The pairs of lines ``a`` and ``b`` that may be similar, and whose later line is not ``gone`` already."""
     overlap = min_jaccard / (1 + min_jaccard)
-    entries = (
-        lines.join(gone.withColumn("gone", F.lit(True)), ["id", "spot"], "left")
-        .fillna(False, ["gone"])
-        .select("*", F.posexplode("prefix").alias("position", "word"))
-        .withColumn("reach", F.col("size") - F.col("position"))
-    )
+    marked = lines.join(gone.withColumn("gone", F.lit(True)), ["id", "spot"], "left").fillna(False, ["gone"])
+    entries = _entries(marked, min_jaccard)
     if not hot:
         # Unsalted, both sides can read one shuffle, provided that no filter of theirs is pushed beneath it.
-        entries = entries.repartition("word").where(F.spark_partition_id() >= 0)
+        entries = entries.repartition("key").where(F.spark_partition_id() >= 0)
     # The smaller line of a pair shares more of its words, so a shorter prefix of it is enough.
-    indexed = entries.where(F.col("gone") | _reaches("reach", overlap, "2 * size"))
-    indexed = indexed.select("word", *_side("a", "reach", "gone"))
-    probes = entries.where("NOT gone").select("word", *_side("b", "reach"))
-    met = salted_join(indexed, probes, ["word"], hot)
+    indexed = entries.where((F.col("role") == _GONE) | _reaches("reach", overlap, "2 * size"))
+    indexed = indexed.select("key", *_side("a", "reach", "role"))
+    probes = entries.where(F.col("role") == _AT_HOME).select("key", *_side("b", "reach"))
+    met = salted_join(indexed, probes, ["key"], hot)
 
     smaller_first = F.expr("size_a < size_b") | (F.expr("size_a = size_b") & _precedes("a", "b"))
     length_filter = _reaches("least(size_a, size_b)", min_jaccard, "greatest(size_a, size_b)")
     positional_filter = _reaches("least(reach_a, reach_b)", overlap, "size_a + size_b")
-    is_needed = F.when(F.col("gone_a"), _precedes("a", "b")).otherwise(smaller_first)
+    is_needed = F.when(F.col("role_a") == _GONE, _precedes("a", "b")).otherwise(smaller_first)
     return met.where(_bitmaps_allow(min_jaccard) & length_filter & positional_filter & is_needed)
 
 
+def _entries(lines: DataFrame, min_jaccard: Fraction) -> DataFrame:
+    """Each line under a ``key`` for every word of its prefix and every band of sizes in which it may find a partner.
+
+    A line looks for longer ones, as far as its ``reach`` allows, which is the number of its words from that one on.
+    A line that is ``gone`` is not looked for by others, so it looks for shorter ones too.
+    """
+
+    def band(size: Column) -> Column:
+        return F.floor(_BANDS_PER_DOUBLING * F.log2(size)).cast("int")
+
+    shortest = F.when(F.col("gone"), _at_least(min_jaccard, "size")).otherwise(F.col("size"))
+    longest = F.expr(f"reach + reach * {min_jaccard.denominator}L DIV {min_jaccard.numerator} - size")
+    last_band = F.when(longest > shortest, band(longest)).otherwise(F.col("first_band"))
+    role = F.when(F.col("gone"), _GONE).when(F.expr("band = first_band"), _AT_HOME).otherwise(_VISITING)
+    return (
+        lines.withColumn("first_band", band(shortest))
+        .select("*", F.posexplode("prefix").alias("position", "word"))
+        .withColumn("reach", F.col("size") - F.col("position"))
+        .withColumn("band", F.explode(F.sequence("first_band", last_band)))
+        .select(F.expr("word ^ band AS key"), *_LINE, "reach", role.alias("role"))
+    )
+
+
 def _bitmaps_allow(min_jaccard: Fraction) -> Column:
     """Every word flips one bit of a map, so lines differ in at least as many words as bits (Sandes et al., 2020)."""
     differing, rare = "bits_a ^ bits_b", "coalesce(rare_bits_a ^ rare_bits_b, 0)"
@@ -249,7 +276,7 @@ def _addresses(lines: DataFrame) -> DataFrame:
 
 
 def _side(side: str, *more: str) -> list[Column]:
-    return [F.col(name).alias(f"{name}_{side}") for name in ("id", "spot", "size", "bits", "rare_bits", *more)]
+    return [F.col(name).alias(f"{name}_{side}") for name in (*_LINE, *more)]
 
 
 def _precedes(first: str, second: str) -> Column:

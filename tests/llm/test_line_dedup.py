@@ -47,6 +47,29 @@ def test_lines_around_the_threshold_equal_comparing_all_lines(spark, least):
     assert rows_of(dedup_lines(documents(spark, rows), least), *RESULT) == brute_force(rows, least)
 
 
+def test_lines_at_the_limit_of_the_length_filter_meet_across_bands_of_sizes(spark):
+    def line(name, size):
+        return " ".join(f"{name}-{number}" for number in range(size))
+
+    texts = []
+    for size in range(1, 130):
+        for name, sizes in enumerate([(size, size * 5 // 4), (size * 5 // 4, size), (size, size * 5 // 4 + 1)]):
+            texts.append("\n".join(line(f"{size}-{name}", one) for one in sizes))
+    rows = list(enumerate(texts))
+
+    assert rows_of(dedup_lines(documents(spark, rows)), *RESULT) == brute_force(rows)
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_line_that_its_crowd_removed_still_removes_shorter_and_longer_ones(spark):
+    shared = [f"shared{number}" for number in range(60)]
+    crowd = [[*shared, *(f"own{member}-{number}" for number in range(4))] for member in range(400)]
+    shorter, longer = crowd[7][12:], [*crowd[8], *(f"more{number}" for number in range(16))]
+    rows = [(number, " ".join(words)) for number, words in enumerate([*crowd, shorter, longer])]
+
+    assert rows_of(dedup_lines(documents(spark, rows)).where("n_removed_lines = 0"), "doc_id") == [(0,)]
+
+
 def test_a_crowd_of_near_copies_is_not_paired_up_and_no_python_runs(spark, monkeypatch):
     later_matches, pairs, plans = line_dedup._later_matches, [], []
 
