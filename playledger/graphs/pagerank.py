@@ -3,13 +3,13 @@
 Nodes without outgoing edges share their score evenly among all nodes, which would normally take a global sum
 between iterations. Here an extra node, the pool, holds that sum instead: every link into such a node is also a
 link into the pool, and the pool links to everyone. An iteration is then one join and one aggregation, and several
-of them run as a single job.
+of them run as a single job. The links are shuffled once; after that only scores move.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.lookup import hot_keys, lookup, salted_join
+from playledger.operators.lookup import lookup, repeated_join
 from playledger.workspace import materialize, materialize_and_measure
 
 _POOL = -1
@@ -28,17 +28,17 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     )
     even_share = 1 / max(totals["nodes"], 1)
     links = materialize(_links(edges, nodes, even_share), "links")
-    hot = hot_keys(links, ["id"])
 
     even_score = F.when(F.col("id") == _POOL, totals["dead_ends"] * even_share).otherwise(even_share)
     received = F.expr("sum(share * score) AS received")
     next_score = ((1 - damping) * even_score + damping * F.col("received")).alias("score")
     scores = links.where(F.col("id") == _POOL).selectExpr("to_id AS id").withColumn("score", even_score)
-    for iteration in range(1, iterations + 1):
-        sums = salted_join(links, scores, ["id"], hot).groupBy("to_id").agg(received)
-        scores = sums.toDF("id", "received").select("id", next_score)
-        if iteration % _ITERATIONS_PER_JOB == 0:
-            scores = materialize(scores, "scores")
+    with repeated_join(links, ["id"]) as follow_links:
+        for iteration in range(1, iterations + 1):
+            sums = follow_links(scores).groupBy("to_id").agg(received)
+            scores = sums.toDF("id", "received").select("id", next_score)
+            if iteration % _ITERATIONS_PER_JOB == 0 or iteration == iterations:
+                scores = materialize(scores, "scores")
     return nodes.join(scores, "id").select("node", "score")
 
 

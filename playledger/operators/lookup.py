@@ -2,14 +2,16 @@
 
 import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.frequent import frequent_values
 from playledger.operators.sizing import fits_broadcast, shuffle_partitions
+from playledger.workspace import cached
 
 # Keys below this share are left to adaptive execution. It bounds the list of hot keys at 20,000 numbers.
 _SMALLEST_HOT_SHARE = 1e-4
@@ -62,11 +64,40 @@ def salted_join(
     """
     if not hot:
         return facts.join(dimension, list(keys), how)
+    return _salted(facts, keys, hot).join(_copied(dimension, keys, hot), [*keys, "_salt"], how).drop("_salt")
+
+
+@contextmanager
+def repeated_join(facts: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For the block, a function that joins ``facts`` to one dimension after another, as an iterative job does.
+
+    The facts are salted, shuffled and sorted once, so that each join moves only its dimension. Facts within the
+    broadcast threshold need none of that.
+    """
+    if fits_broadcast(facts):
+        yield lambda dimension: facts.join(dimension, list(keys))
+        return
+    hot = hot_keys(facts, keys)
+    salted, on = (_salted(facts, keys, hot), [*keys, "_salt"]) if hot else (facts, list(keys))
+    with cached(salted.repartition(shuffle_partitions(facts.sparkSession), *on).sortWithinPartitions(*on)) as placed:
+        # The planner sees how a cache is partitioned only once it is filled.
+        placed.count()
+        yield lambda dimension: placed.join(_copied(dimension, keys, hot) if hot else dimension, on).drop("_salt")
+
+
+def _salts(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
     salts = F.lit(1)
     for count in sorted(set(hot.values())):
         salts = F.when(F.xxhash64(*keys).isin([key for key in hot if hot[key] == count]), count).otherwise(salts)
+    return salts
+
+
+def _salted(facts: DataFrame, keys: Sequence[str], hot: Mapping[int, int]) -> DataFrame:
+    salts = _salts(keys, hot)
     # A row recomputed after an executor is lost must get the same salt, and a floating-point sum may differ then.
     exact_columns = [name for name, data_type in facts.dtypes if not re.search("float|double|map<|variant", data_type)]
-    salted = facts.withColumn("_salt", F.when(salts > 1, F.pmod(F.hash(*exact_columns), salts)).otherwise(0))
-    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return facts.withColumn("_salt", F.when(salts > 1, F.pmod(F.hash(*exact_columns), salts)).otherwise(0))
+
+
+def _copied(dimension: DataFrame, keys: Sequence[str], hot: Mapping[int, int]) -> DataFrame:
+    return dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), _salts(keys, hot) - 1)))
