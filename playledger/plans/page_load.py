@@ -24,7 +24,7 @@ from playledger.session import run_together
 from playledger.sources.responses import decode_pages
 from playledger.sources.star import Star
 from playledger.sources.tables import Table, TableSpec
-from playledger.workspace import cached, materialize, measure
+from playledger.workspace import cached, materialize, measure, temporary_workspace
 
 logger = logging.getLogger(__name__)
 
@@ -118,7 +118,9 @@ def load_responses(
     """:func:`run_load` for raw answers. Those that are no page go to ``corrupt_responses`` with their text."""
     is_page = F.col("outcome") == "page"
     decoded = decode_pages(responses).withColumn("body", F.when(~is_page, F.col("body")))
-    with cached(screen_for_load(decoded, rules)) as screened:
+    with temporary_workspace(responses.sparkSession):
+        # Spark does not find the decoding plan again in its cache, so each later step would parse every answer anew.
+        screened = materialize(screen_for_load(decoded, rules), "screened-answers")
         corrupt = screened.where(~is_page).selectExpr(*PAGE_KEY, "body", "outcome AS reason")
         if quarantined := star.table(CORRUPT_RESPONSES).append_new(items.distinct_pages(corrupt)):
             logger.warning("%d answers were no pages; see the table %s", quarantined, CORRUPT_RESPONSES.name)
