@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _STORED_BYTES_PER_PARTITION = 32 * 2**20
 
+# Every broadcast passes through the driver, so a join that runs again and again broadcasts no more than this.
+REPEATED_BROADCAST_BYTES = 256 * 2**10
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, the one on which it chooses a join strategy. Runs no job."""

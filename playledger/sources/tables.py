@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from playledger.operators.conforming import conform
 from playledger.operators.merging import existing_keys, unseen
-from playledger.operators.sizing import fits_broadcast
+from playledger.operators.sizing import REPEATED_BROADCAST_BYTES, estimated_bytes, fits_broadcast
 from playledger.operators.spans import DateSpan, date_of, date_span
 from playledger.schemas import DATE, extended
 from playledger.sources import folders
@@ -25,6 +25,9 @@ from playledger.sources.literals import literal_rows
 
 _VERSION_NAME = re.compile(r"v(\d+)")
 
+# A batch is worth sending through the driver only to a table that is at least so many times larger.
+_LOPSIDED = 10
+
 
 @dataclass(frozen=True)
 class DateLayout:
@@ -105,10 +108,14 @@ class KeyedTable(ABC):
             held = existing_keys(self.read(span), key, span, layout.source)
         else:
             held = existing_keys(self.read(), key)
+        # Left to itself, Spark would bring all of a table's keys to the driver again for every append.
+        held_bytes = estimated_bytes(held)
+        if fits_broadcast(held):
+            return held if held_bytes <= REPEATED_BROADCAST_BYTES else held.hint("shuffle_hash")
         # An anti join cannot broadcast the batch. A semi join can, and spares a large table its shuffle.
-        if not fits_broadcast(held) and fits_broadcast(rows):
-            return held.join(rows, list(key), "left_semi")
-        return held
+        if fits_broadcast(rows) and _LOPSIDED * estimated_bytes(rows) <= held_bytes:
+            held = held.join(rows, list(key), "left_semi")
+        return held.hint("merge")
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.spec.schema_for(rows)) if self.spec.enforce_limits else rows
