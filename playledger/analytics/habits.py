@@ -95,8 +95,8 @@ def listening_sessions(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFr
 
 def tracks_on_repeat(plays: DataFrame, min_plays: int = 3) -> DataFrame:
     """The times a listener played one track at least ``min_plays`` times with no other play in between."""
-    runs = value_runs(plays, "listener_id", "timestamp_id", ["track_id"])
-    repeats = runs.where(F.isnotnull("track_id") & (F.col("length") >= min_plays))
+    runs = value_runs(plays, "listener_id", "timestamp_id", ["track_id"], min_plays)
+    repeats = runs.where(F.isnotnull("track_id"))
     return repeats.selectExpr("listener_id", "started_at", "ended_at", "track_id", "length AS plays")
 
 
