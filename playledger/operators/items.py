@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from playledger.functions.fitness import fetch_cutoff
 from playledger.functions.items import ALBUM_FIELDS, ARTIST_FIELDS, is_recent, play_time, track_fields
 from playledger.functions.times import since_calendar_start
+from playledger.operators.lookup import hot_keys
 from playledger.operators.ranking import first_per_key
+from playledger.operators.sizing import spread_for_sorting
 from playledger.rules import DEFAULT_RULES, LoadRules
 from playledger.schemas import ALBUM_KEY, ARTIST_KEY, PAGE_KEY, PLAY_COLUMNS, PLAY_KEY
 
@@ -17,8 +19,19 @@ SIGHTING = ("fetched_at", "timestamp_id", "listener_id", "pos")
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Drop redelivered pages. This shuffles the pages, so select only what is needed first."""
-    return pages.dropDuplicates(list(PAGE_KEY))
+    """Drop redelivered pages. This shuffles and sorts the pages, so select only what is needed first.
+
+    The shuffle comes first, or every task would sort all the pages that it reads. Only a page whose copies would
+    overload one task is thinned out where it is read.
+    """
+
+    def in_portions(rows: DataFrame) -> DataFrame:
+        return spread_for_sorting(rows, PAGE_KEY).dropDuplicates(list(PAGE_KEY))
+
+    if not (hot := hot_keys(pages.select(*PAGE_KEY), PAGE_KEY)):
+        return in_portions(pages)
+    is_hot = F.xxhash64(*PAGE_KEY).isin(*hot)
+    return in_portions(pages.where(~is_hot)).union(pages.where(is_hot).dropDuplicates(list(PAGE_KEY)))
 
 
 def explode_items(pages: DataFrame, **members: Column) -> DataFrame:
