@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from playledger.graphs.edges import both_directions, compose, contract, merge_parallel, name_groups
 from playledger.operators.lookup import hot_keys, lookup, salted_join
+from playledger.operators.sizing import small_broadcasts
 from playledger.workspace import materialize, materialize_and_measure
 
 logger = logging.getLogger(__name__)
@@ -53,8 +54,10 @@ def _settle(
     hot = hot_keys(edges, ["source"])
     gains = [0.0]
     for number in range(max_passes):
-        moved = _move_nodes(edges, labels, total_volume, hot, number, resolution)
-        labels, totals = materialize_and_measure(moved, "communities", gain=F.round(F.sum("gain"), 9))
+        # Otherwise every pass would bring all the labels to the driver, once for each of its joins.
+        with small_broadcasts(edges.sparkSession):
+            moved = _move_nodes(edges, labels, total_volume, hot, number, resolution)
+            labels, totals = materialize_and_measure(moved, "communities", gain=F.round(F.sum("gain"), 9))
         gains.append(totals["gain"] or 0.0)
         # In a dense graph the gains start small and grow, so a small gain ends the passes only once gains fall.
         if gains[-1] < tolerance and gains[-1] <= gains[-2]:

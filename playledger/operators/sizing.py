@@ -1,9 +1,12 @@
 """What Spark knows about the size of a DataFrame before running it."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playledger.session import session_settings
+
 _STORED_BYTES_PER_PARTITION = 32 * 2**20
 
 # Every broadcast passes through the driver, so a join that runs again and again broadcasts no more than this.
@@ -23,8 +26,13 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+    return estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession)
+
+
+def small_broadcasts(spark: SparkSession) -> AbstractContextManager[None]:
+    """Lower the broadcast threshold to ``REPEATED_BROADCAST_BYTES`` for a block that iterates."""
+    threshold = min(_broadcast_threshold(spark), REPEATED_BROADCAST_BYTES)
+    return session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(threshold)})
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -55,3 +63,7 @@ def _source_bytes(rows: DataFrame) -> int:
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     sizes = (int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
     return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
