@@ -77,7 +77,9 @@ def replay(start: Callable[..., StreamingQuery], deliveries: int = 3, **inputs:
     """
     spark = next(iter(inputs.values())).rows.sparkSession
     folder = new_folder(spark, "replay")
-    run_together(spark, (partial(_cut, inputs[name], deliveries, f"{folder}/waiting/{name}") for name in inputs))
+    # Unless it may keep more files open than there are deliveries, a task sorts all its rows before it writes one.
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(deliveries + 1)}):
+        run_together(spark, (partial(_cut, inputs[name], deliveries, f"{folder}/waiting/{name}") for name in inputs))
     streams = {name: arrivals.stream(f"{folder}/landed/{name}/*") for name, arrivals in inputs.items()}
     # Adaptive execution cannot merge partitions that hold state, and each costs a commit per batch.
     state_partitions = partitions_for(spark, sum(estimated_bytes(arrivals.rows) for arrivals in inputs.values()))
