@@ -33,3 +33,12 @@ def test_pages_land_without_being_sorted(spark, tmp_path, landing_plans):
 
     assert rows_of(loaded, "listener_id", "track_id") == [(1, "trk1")]
     assert [("WriteFiles" in plan, "Sort" in plan) for plan in landing_plans] == [(True, False)]
+
+
+def test_a_feed_and_pages_that_land_side_by_side_are_both_left_unsorted(spark, tmp_path, landing_plans):
+    tables = {"play_pages": [PAGE], "play_log": [(1, 1, FETCHED_AT, FETCHED_AT, "trk1", "art1")]}
+
+    matches = queries.stream_match_plays_to_pages(spark, write_inputs(tmp_path, tables))
+
+    assert rows_of(matches, "listener_id", "capturing_pages") == [(1, 1)]
+    assert [("WriteFiles" in plan, "Sort" in plan) for plan in landing_plans] == [(True, False)] * 2
