@@ -30,7 +30,9 @@ def words(text: Column) -> Column:
 def plain_spaces(text: Column, others: str = "\t\n\v\f\r") -> Column:
     """A text with spaces for its ``others`` white space. Splitting at one character is much faster than at a class."""
     spaced = reduce(lambda done, character: F.replace(done, F.lit(character), F.lit(" ")), others, text)
-    return F.when(reduce(or_, map(text.contains, others)), spaced).otherwise(F.coalesce(text, F.lit("")))
+    # Spark searches bytes faster than text.
+    found = (F.contains(text.cast("binary"), F.lit(character.encode())) for character in others)
+    return F.when(reduce(or_, found), spaced).otherwise(F.coalesce(text, F.lit("")))
 
 
 def document_key(id_column: str, text_column: str) -> list[Column]:

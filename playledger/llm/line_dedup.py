@@ -91,7 +91,7 @@ def dedup_lines(
     matched = _addresses(crowded_out.union(joined_out)).withColumnRenamed("number", "matched")
     numbers = _addresses(lines).unionByName(matched, allowMissingColumns=True).repartition(*_DOCUMENT)
     kept = numbers.groupBy(*_DOCUMENT).agg(F.expr("array_except(collect_list(number), collect_list(matched)) AS kept"))
-    return _keep_lines(keyed.join(kept, _DOCUMENT, "left"), text_column)
+    return _keep_lines(keyed.join(kept.hint("shuffle_hash"), _DOCUMENT, "left"), text_column)
 
 
 def _word_sets(texts: DataFrame) -> DataFrame:
@@ -154,8 +154,8 @@ def _distinct_lines(sets: DataFrame, min_jaccard: Fraction) -> DataFrame:
 
 
 def _bitmap(codes: str) -> Column:
-    """64 bits, of which every element of the column ``codes`` flips one."""
-    return F.expr(f"aggregate({codes}, 0L, (bits, code) -> bits ^ shiftleft(1L, hash(code)))")
+    """64 bits, of which every element of the column ``codes`` flips one. A code's low bits are a hash already."""
+    return F.expr(f"aggregate({codes}, 0L, (bits, code) -> bits ^ shiftleft(1L, int(code & 63)))")
 
 
 def _crowds(lines: DataFrame) -> tuple[DataFrame, int]:
@@ -166,11 +166,12 @@ def _crowds(lines: DataFrame) -> tuple[DataFrame, int]:
     votes = lines.selectExpr("explode(array(array_min(prefix), array_max(prefix))) AS crowd").groupBy("crowd").count()
     crowded, totals = settle_and_measure(votes.where(F.col("count") >= _CROWD), "crowded-words", most=F.max("count"))
     members = lookup(lines.withColumn("crowd", F.explode("prefix")), crowded, ["crowd"], "left_semi")
-    return settle(members, "line-crowds"), totals["most"] or 0
+    return members, totals["most"] or 0
 
 
 def _pairs_with_earliest(crowds: DataFrame, min_jaccard: Fraction) -> DataFrame:
     """The earliest line ``a`` of each crowd with every other line ``b`` of it that may be similar."""
+    crowds = settle(crowds.drop("prefix"), "line-crowds")
     earliest = crowds.groupBy("crowd").agg(F.min(F.struct(*_side("a"))).alias("line")).select("crowd", "line.*")
     pairs = lookup(crowds.select("crowd", *_side("b")), earliest, ["crowd"], "inner")
     pairs = settle(pairs.where(_precedes("a", "b") & _bitmaps_allow(min_jaccard)), "crowd-pairs")

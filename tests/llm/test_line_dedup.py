@@ -97,3 +97,13 @@ def test_odd_rows_get_the_stated_results(spark):
     expected = [(None, 2, 1, "new"), *[(1, 2, 0, "b a\n\nc")] * 2, (2, 0, 0, None), (3, 1, 0, long), (4, 1, 1, "")]
     assert rows_of(cleaned, *RESULT) == expected
     assert dedup_lines(docs.limit(0)).isEmpty()
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_documents_are_rebuilt_without_sorting_their_texts(spark):
+    rows = [(1, "é\tb\vc\nd"), (2, "c\fb\ré\ne")]
+
+    cleaned = dedup_lines(documents(spark, rows))
+
+    assert "Sort" not in cleaned._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(cleaned, *RESULT) == brute_force(rows)
