@@ -92,9 +92,15 @@ def best_candidates(candidates: DataFrame, limit: int) -> DataFrame:
     return best.select("listener_id", "rank", "artist_id", "score")
 
 
+def _scenes(edges: DataFrame, resolution: float) -> DataFrame:
+    """The communities at ``resolution``, or the plain ones if the graph is too small for that to group any artists."""
+    scenes = louvain(edges, resolution=resolution)
+    return louvain(edges) if resolution > 1 and scenes.where("group_size > 1").isEmpty() else scenes
+
+
 def _charts(plays: DataFrame, heard: DataFrame, resolution: float) -> DataFrame:
     """Each artist's ``place`` and ``share`` in the overall chart and, if they belong to a scene, in its chart."""
-    scenes = louvain(transition_edges(plays), resolution=resolution).withColumnRenamed("node", "artist_id")
+    scenes = _scenes(transition_edges(plays), resolution).withColumnRenamed("node", "artist_id")
     entries = (
         heard.groupBy("artist_id")
         .agg(F.count("*").alias("listeners"))
