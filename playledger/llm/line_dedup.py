@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from playledger.llm.frames import plain_spaces, settle, settle_and_measure, words
 from playledger.operators.lookup import hot_keys, lookup, salted_join
+from playledger.operators.ranking import top_per_key
 from playledger.operators.sizing import shuffle_partitions
 from playledger.session import session_settings
 from playledger.workspace import cached
@@ -50,10 +51,16 @@ _DOCUMENT = ["id", "text_hash"]
 _LINE = ["id", "spot", "size", "bits", "rare_bits"]
 _INSIDE_LINES = "\t\v\f\r"
 
-# All slots fit the generated hash table of an aggregate, and no dictionary is tried on columns of hashes.
 _SETTINGS = {
+    # All slots fit the generated hash table of an aggregate.
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_SLOT_BITS + 1),
+    # No encoding is tried on columns of hashes, and word sets are cached in batches that need no large buffers.
     "parquet.enable.dictionary": "false",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.inMemoryColumnarStorage.batchSize": "500",
+    # A Bloom filter keeps texts without a candidate line out of the shuffle that fetches the candidates' words.
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "100m",
 }
 
 
@@ -78,19 +85,18 @@ def dedup_lines(
         F.col(text_column).alias("text"),
         F.struct("*").withField(text_column, F.lit("")).alias("others"),
     )
-    with session_settings(docs.sparkSession, _SETTINGS), cached(_word_sets(keyed), StorageLevel.DISK_ONLY) as sets:
-        lines, totals = settle_and_measure(_distinct_lines(sets, min_jaccard), "distinct-lines")
-    crowds, largest_crowd = _crowds(lines)
-    is_skewed = largest_crowd * shuffle_partitions(docs.sparkSession) > totals["count"]
-    hot = hot_keys(_entries(crowds.withColumn("gone", F.lit(True)), min_jaccard), ["key"]) if is_skewed else {}
-    crowded_out = _later_matches(_pairs_with_earliest(crowds, min_jaccard), keyed, min_jaccard)
-    # The join's candidates lie all over the corpus. Hashing their addresses spares sorting its texts.
-    candidates = _pairs_by_prefix(lines, crowded_out, hot, min_jaccard)
-    joined_out = _later_matches(candidates, keyed, min_jaccard, fetch_by="shuffle_hash")
-
-    matched = _addresses(crowded_out.union(joined_out)).withColumnRenamed("number", "matched")
-    numbers = _addresses(lines).unionByName(matched, allowMissingColumns=True).repartition(*_DOCUMENT)
-    kept = numbers.groupBy(*_DOCUMENT).agg(F.expr("array_except(collect_list(number), collect_list(matched)) AS kept"))
+    with session_settings(docs.sparkSession, _SETTINGS):
+        with cached(_word_sets(keyed), StorageLevel.DISK_ONLY) as sets:
+            lines, totals = settle_and_measure(_distinct_lines(sets, min_jaccard), "distinct-lines")
+        crowds, largest_crowd = _crowds(lines)
+        is_skewed = largest_crowd * shuffle_partitions(docs.sparkSession) > totals["count"]
+        hot = hot_keys(_entries(crowds.withColumn("gone", F.lit(True)), min_jaccard), ["key"]) if is_skewed else {}
+        crowded_out = _later_matches(_pairs_with_earliest(crowds, min_jaccard), keyed, min_jaccard)
+        # The join's candidates lie all over the corpus. Hashing their addresses spares sorting its texts.
+        candidates = _pairs_by_prefix(lines, crowded_out, hot, min_jaccard)
+        joined_out = _later_matches(candidates, keyed, min_jaccard, fetch_by="shuffle_hash")
+
+    kept = _kept_numbers(lines, crowded_out.union(joined_out))
     return _keep_lines(keyed.join(kept.hint("shuffle_hash"), _DOCUMENT, "left"), text_column)
 
 
@@ -132,13 +138,14 @@ def _distinct_lines(sets: DataFrame, min_jaccard: Fraction) -> DataFrame:
     coded = (
         sets.withColumn("flips", flips)
         .select("id", "spot", F.size("words").alias("size"), marked.alias("marked"))
-        .withColumns({"codes": F.array_remove("marked", median), "n_rare": F.array_position("marked", median) - 1})
+        .withColumn("n_rare", F.array_position("marked", median) - 1)
     )
+    n_prefix = F.col("size") - _at_least(min_jaccard, "size") + 1
     parts = F.struct(
-        F.xxhash64("codes").alias("digest"),
-        F.slice("codes", 1, F.col("size") - _at_least(min_jaccard, "size") + 1).alias("prefix"),
-        F.expr("slice(codes, 1, n_rare) AS rare"),
-        F.expr("slice(codes, n_rare + 1, size) AS common"),
+        F.xxhash64("marked").alias("digest"),
+        F.slice(F.array_remove(F.slice("marked", 1, n_prefix + 1), median), 1, n_prefix).alias("prefix"),
+        F.expr("slice(marked, 1, n_rare) AS rare"),
+        F.expr("slice(marked, n_rare + 2, size - n_rare) AS common"),
     )
     # Behind a generator, the parts are cut by compiled code and not by the interpreted functions that read them.
     cut = coded.select("id", "spot", "size", F.inline(F.array(parts))).withColumn("rare_bits", _bitmap("rare"))
@@ -149,8 +156,7 @@ def _distinct_lines(sets: DataFrame, min_jaccard: Fraction) -> DataFrame:
             "rare_bits": F.when(F.col("size") >= _LONG_LINE, F.col("rare_bits")),
         }
     )
-    earliest = F.min(F.struct("id", "spot", "size", "rare_bits", "prefix")).alias("earliest")
-    return described.groupBy("digest", "bits").agg(earliest).select("bits", "earliest.*")
+    return top_per_key(described, ["digest", "bits"], ["id", "spot"], 1).select(*_LINE, "prefix")
 
 
 def _bitmap(codes: str) -> Column:
@@ -161,9 +167,11 @@ def _bitmap(codes: str) -> Column:
 def _crowds(lines: DataFrame) -> tuple[DataFrame, int]:
     """Each possible ``crowd``, named by a word, with the lines whose prefix holds it; and the most votes for one.
 
-    Every line votes for two words of its prefix, on which near copies mostly agree.
+    Every line votes for two words of its prefix, on which near copies mostly agree. Votes count within a band of
+    sizes, since lines of very different sizes never meet in the join.
     """
-    votes = lines.selectExpr("explode(array(array_min(prefix), array_max(prefix))) AS crowd").groupBy("crowd").count()
+    choices = F.expr("explode(array(array_min(prefix), array_max(prefix))) AS crowd")
+    votes = lines.withColumn("band", _band(F.col("size"))).select("band", choices).groupBy("crowd", "band").count()
     crowded, totals = settle_and_measure(votes.where(F.col("count") >= _CROWD), "crowded-words", most=F.max("count"))
     members = lookup(lines.withColumn("crowd", F.explode("prefix")), crowded, ["crowd"], "left_semi")
     return members, totals["most"] or 0
@@ -173,7 +181,7 @@ def _pairs_with_earliest(crowds: DataFrame, min_jaccard: Fraction) -> DataFrame:
     """The earliest line ``a`` of each crowd with every other line ``b`` of it that may be similar."""
     crowds = settle(crowds.drop("prefix"), "line-crowds")
     earliest = crowds.groupBy("crowd").agg(F.min(F.struct(*_side("a"))).alias("line")).select("crowd", "line.*")
-    pairs = lookup(crowds.select("crowd", *_side("b")), earliest, ["crowd"], "inner")
+    pairs = lookup(crowds.select("crowd", *_side("b")), settle(earliest, "earliest-lines"), ["crowd"], "inner")
     pairs = settle(pairs.where(_precedes("a", "b") & _bitmaps_allow(min_jaccard)), "crowd-pairs")
     return lookup(pairs, pairs.groupBy("crowd").count().where(F.col("count") >= _CROWD), ["crowd"], "left_semi")
 
@@ -205,23 +213,26 @@ def _entries(lines: DataFrame, min_jaccard: Fraction) -> DataFrame:
     A line looks for longer ones, as far as its ``reach`` allows, which is the number of its words from that one on.
     A line that is ``gone`` is not looked for by others, so it looks for shorter ones too.
     """
-
-    def band(size: Column) -> Column:
-        return F.floor(_BANDS_PER_DOUBLING * F.log2(size)).cast("int")
-
     shortest = F.when(F.col("gone"), _at_least(min_jaccard, "size")).otherwise(F.col("size"))
-    longest = F.expr(f"reach + reach * {min_jaccard.denominator}L DIV {min_jaccard.numerator} - size")
-    last_band = F.when(longest > shortest, band(longest)).otherwise(F.col("first_band"))
-    role = F.when(F.col("gone"), _GONE).when(F.expr("band = first_band"), _AT_HOME).otherwise(_VISITING)
+    longest = F.expr(f"size * {min_jaccard.denominator}L DIV {min_jaccard.numerator}")
+    # The band's smallest size, taken a hair low so that rounding can only add a word.
+    partner = f"ceil(power(2, band / {_BANDS_PER_DOUBLING}) * (1 - 1e-9))"
+    reaching = F.col("size") - _at_least(min_jaccard / (1 + min_jaccard), f"size + {partner}") + 1
+    is_first = F.expr("band = first_band")
+    sent = F.when(is_first, F.col("prefix")).otherwise(F.slice("prefix", 1, reaching))
     return (
-        lines.withColumn("first_band", band(shortest))
-        .select("*", F.posexplode("prefix").alias("position", "word"))
-        .withColumn("reach", F.col("size") - F.col("position"))
-        .withColumn("band", F.explode(F.sequence("first_band", last_band)))
-        .select(F.expr("word ^ band AS key"), *_LINE, "reach", role.alias("role"))
+        lines.withColumn("first_band", _band(shortest))
+        .withColumn("band", F.explode(F.sequence("first_band", _band(longest))))
+        .withColumn("role", F.when(F.col("gone"), _GONE).when(is_first, _AT_HOME).otherwise(_VISITING))
+        .select("*", F.posexplode(sent).alias("position", "word"))
+        .selectExpr("word ^ band AS key", *_LINE, "size - position AS reach", "role")
     )
 
 
+def _band(size: Column) -> Column:
+    return F.floor(_BANDS_PER_DOUBLING * F.log2(size)).cast("int")
+
+
 def _bitmaps_allow(min_jaccard: Fraction) -> Column:
     """Every word flips one bit of a map, so lines differ in at least as many words as bits (Sandes et al., 2020)."""
     differing, rare = "bits_a ^ bits_b", "coalesce(rare_bits_a ^ rare_bits_b, 0)"
@@ -256,6 +267,22 @@ def _later_matches(
     return settle(matches.select("later").distinct().select("later.*"), "later-lines")
 
 
+def _kept_numbers(lines: DataFrame, matched: DataFrame) -> DataFrame:
+    """Per document, the numbers of its ``lines`` that are not ``matched``, as ``kept``.
+
+    Collecting a list is slow per row, so the numbers are first folded into one mask for every 64 of them.
+    """
+    removed = _addresses(matched).withColumn("is_matched", F.lit(True))
+    numbers = _addresses(lines).unionByName(removed, allowMissingColumns=True).repartition(*_DOCUMENT)
+    bit = "shiftleft(1L, number & 63)"
+    masks = numbers.groupBy(*_DOCUMENT, F.shiftright("number", 6)).agg(
+        F.expr(f"bit_or({bit}) & ~bit_or(if(is_matched, {bit}, 0)) AS mask"),
+        F.expr("sequence(min(number), max(number)) AS numbers"),
+    )
+    kept = masks.selectExpr(*_DOCUMENT, "filter(numbers, number -> getbit(mask, number & 63) = 1) AS kept")
+    return kept.groupBy(*_DOCUMENT).agg(F.flatten(F.collect_list("kept")).alias("kept"))
+
+
 def _keep_lines(texts: DataFrame, text_column: str) -> DataFrame:
     """Rebuild each document from its blank lines and those numbered in ``kept``."""
     split = texts.select("others", F.coalesce("kept", F.array()).alias("kept"), F.split("text", "\n").alias("lines"))

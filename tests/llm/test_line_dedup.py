@@ -107,3 +107,35 @@ def test_documents_are_rebuilt_without_sorting_their_texts(spark):
 
     assert "Sort" not in cleaned._jdf.queryExecution().executedPlan().toString()
     assert rows_of(cleaned, *RESULT) == brute_force(rows)
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_texts_are_filtered_before_they_are_shuffled_for_verification(spark, monkeypatch, tmp_path):
+    settle, plans = line_dedup.settle, {}
+
+    def recording(rows, label):
+        plans[label] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return settle(rows, label)
+
+    monkeypatch.setattr(line_dedup, "settle", recording)
+    rows = list(enumerate([*(prose(seed, 40) for seed in range(20)), edited(prose(0, 40), 0, 1)]))
+    documents(spark, rows).write.parquet(str(tmp_path / "documents"))
+
+    cleaned = dedup_lines(spark.read.parquet(str(tmp_path / "documents")))
+
+    assert "might_contain" in plans["line-sets"]
+    assert rows_of(cleaned, *RESULT) == brute_force(rows)
+
+
+@pytest.mark.parametrize(("size", "members"), [("20", 300), ("shiftleft(5, int(id % 10))", 0)])
+def test_lines_that_share_a_word_are_a_crowd_only_if_their_sizes_are_alike(spark, size, members):
+    lines = spark.range(300).selectExpr(f"{size} AS size", "array(-1, int(id)) AS prefix")
+
+    assert line_dedup._crowds(lines)[0].count() == members
+
+
+def test_a_document_of_hundreds_of_lines_loses_exactly_its_near_copies(spark):
+    lines = [edited(prose(number % 150, 30), number, number % 7) for number in range(400)]
+    rows = [(1, "\n".join([*lines[:63], "", *lines[63:]]))]
+
+    assert rows_of(dedup_lines(documents(spark, rows)), *RESULT) == brute_force(rows)
