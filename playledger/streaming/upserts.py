@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.operators.ranking import first_per_key
+from playledger.operators.sizing import spread_for_sorting
 from playledger.operators.spans import DateSpan
 from playledger.schemas import BIGINT, BOOLEAN, extended
 from playledger.sources.tables import Table, TableSpec
@@ -41,7 +42,8 @@ class UpsertTable:
         changes = self.changes.read(span)
         if before_batch is not None:
             changes = changes.where(F.col("batch_id") < before_batch)
-        newest = first_per_key(changes, self.spec.key, [F.negative("batch_id")])
+        # A batch changes a key once, so no key is hot, and sorting before the shuffle would drop few rows.
+        newest = first_per_key(spread_for_sorting(changes, self.spec.key), self.spec.key, [F.negative("batch_id")])
         return newest.where("NOT removed").select(self.spec.schema.names)
 
     def compact(self, next_batch: int) -> None:
