@@ -8,15 +8,19 @@ filter loses a match.
 Lines with equal sets are one line to the join. A crowd of nearly equal lines is first compared with its earliest
 member alone, so that the join never pairs up the lines that this already removes.
 
+The filters see a 32-bit tag in place of each word. Words with the same tag still count as two, so such a clash can only
+add a candidate. Whether sets are equal or similar is decided on 64-bit hashes.
+
 A line is known by its document's ``id`` and its ``spot``: a hash of the document's text above the line's number.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, IntegralType, ShortType
 
 from playledger.llm.frames import plain_spaces, settle, settle_and_measure, words
 from playledger.operators.lookup import hot_keys, lookup, salted_join
@@ -25,16 +29,20 @@ from playledger.operators.sizing import shuffle_partitions
 from playledger.session import session_settings
 from playledger.workspace import cached
 
-# Words are counted in slots named by so many top bits of their hash, which bounds the table of rarities at one megabyte
+# Words are counted in slots named by so many top bits of their tag, which bounds the table of rarities at 512 kilobytes
 # for any corpus. Words that share a slot seem more common than they are. That costs candidates, never matches.
 _SLOT_BITS = 17
 
-# A word's code is its hash with the slot's rank by count in place of the slot, above this many bits.
-_LOW_BITS = 64 - _SLOT_BITS
+# A word's code is its tag with the slot's rank by count in place of the slot, above this many bits.
+_LOW_BITS = 32 - _SLOT_BITS
 
 # Lines of this many words would fill one 64-bit map, and get a second for their rare words.
 _LONG_LINE = 56
 
+# Few lines have more words than the first number, up to which their digest and bit maps are computed by compiled code.
+_COMPILED_TERMS = 96
+_TERMS_PER_BLOCK = 8
+
 # So many lines that share a word of their prefixes and resemble the earliest of them are a crowd.
 _CROWD = 100
 
@@ -47,8 +55,12 @@ _AT_HOME, _VISITING, _GONE = range(3)
 # Documents without an id are numbered from here by their text, after all others.
 _FIRST_UNNAMED = 2**63 - 2**32
 
+# A Bloom filter of this size lets fewer than one in a thousand unwanted texts through.
+_BLOOM_BITS_PER_TEXT = 16
+
 _DOCUMENT = ["id", "text_hash"]
 _LINE = ["id", "spot", "size", "bits", "rare_bits"]
+_ENTRY = ["id", "spot", "shape", "bits", "rare_bits"]
 _INSIDE_LINES = "\t\v\f\r"
 
 _SETTINGS = {
@@ -58,9 +70,6 @@ _SETTINGS = {
     "parquet.enable.dictionary": "false",
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.inMemoryColumnarStorage.batchSize": "500",
-    # A Bloom filter keeps texts without a candidate line out of the shuffle that fetches the candidates' words.
-    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
-    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "100m",
 }
 
 
@@ -101,57 +110,57 @@ def dedup_lines(
 
 
 def _word_sets(texts: DataFrame) -> DataFrame:
-    """Every line with a word, and the hashes of its distinct ``words``."""
+    """Every line with a word, a ``digest`` of its set, and the tags of its distinct ``words``."""
     split = F.split(plain_spaces(F.col("text"), _INSIDE_LINES), "\n")
     lines = texts.select(*_DOCUMENT, F.posexplode(split).alias("number", "content")).where("trim(content) != ''")
-    return lines.selectExpr(
-        "id",
-        "shiftleft(text_hash, 32) + number AS spot",
-        "array_except(transform(split(content, ' '), word -> xxhash64(word)), array(xxhash64(''))) AS words",
-    )
+    hashes = "array_except(transform(split(content, ' '), word -> xxhash64(word)), array(xxhash64('')))"
+    sets = lines.selectExpr("id", "shiftleft(text_hash, 32) + number AS spot", f"{hashes} AS hashes")
+    tagged = _with_low_bits(sets, "hashes", "words", IntegerType())
+    return tagged.select("id", "spot", _xor_over("hashes").alias("digest"), "words")
+
+
+def _with_low_bits(rows: DataFrame, numbers: str, name: str, kind: IntegralType) -> DataFrame:
+    """Add the array ``numbers`` cut to a narrower ``kind``. A cast that wraps around is compiled; a lambda is not."""
+    with session_settings(rows.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        return rows.withColumn(name, F.col(numbers).cast(ArrayType(kind)))
 
 
 def _rarities(sets: DataFrame) -> tuple[Column, Column]:
-    """Per slot, the bits to flip in a word's hash to get its code; and the code below which half of all uses lie.
+    """Per slot, the bits to flip in a word's tag to get its code; and the code below which half of all uses lie.
 
     Codes rise with the number of lines that use the slot's words. Only the slots are ranked in a single task.
     """
-    uses = sets.selectExpr("explode_outer(words) AS word")
+    # Every task sends a count for every slot, so there are no more tasks than cores.
+    uses = sets.coalesce(sets.sparkSession.sparkContext.defaultParallelism).selectExpr("explode_outer(words) AS word")
     counts = uses.selectExpr(f"word >>> {_LOW_BITS} AS slot").groupBy("slot").count()
-    every_slot = sets.sparkSession.range(2**_SLOT_BITS, numPartitions=1).toDF("slot")
+    every_slot = sets.sparkSession.range(2**_SLOT_BITS, numPartitions=1).selectExpr("int(id) AS slot")
     ranked = every_slot.join(counts, "slot", "left").selectExpr(
         "slot",
-        f"shiftleft(row_number() OVER (ORDER BY count, slot) - {2 ** (_SLOT_BITS - 1) + 1}L, {_LOW_BITS}) AS code",
+        f"shiftleft(row_number() OVER (ORDER BY count, slot) - {2 ** (_SLOT_BITS - 1) + 1}, {_LOW_BITS}) AS code",
         "2 * sum(count) OVER (ORDER BY count, slot) > sum(count) OVER () AS is_common",
     )
     ranked, totals = settle_and_measure(ranked, "word-ranks", median=F.expr("min(if(is_common, code, NULL))"))
     flips = F.expr(f"sort_array(collect_list(struct(slot, code ^ shiftleft(slot, {_LOW_BITS}) AS bits))).bits")
-    return ranked.agg(flips).scalar(), F.lit(totals["median"] or 0).cast("long")
+    return ranked.agg(flips).scalar(), F.lit(totals["median"] or 0)
 
 
 def _distinct_lines(sets: DataFrame, min_jaccard: Fraction) -> DataFrame:
-    """The earliest line with each set of words: its ``size``, bit maps and the hashed words of its ``prefix``."""
+    """The earliest line with each set of words: its ``size``, bit maps and the codes of its ``prefix``."""
     flips, median = _rarities(sets)
     codes = f"transform(words, word -> coalesce(word ^ flips[shiftrightunsigned(word, {_LOW_BITS})], 0))"
     # The median is sorted in as a marker, which shows where a line's rare words end.
     marked = F.sort_array(F.concat(F.expr(codes), F.array(median)))
     coded = (
         sets.withColumn("flips", flips)
-        .select("id", "spot", F.size("words").alias("size"), marked.alias("marked"))
+        .select("id", "spot", "digest", F.size("words").alias("size"), marked.alias("marked"))
         .withColumn("n_rare", F.array_position("marked", median) - 1)
     )
-    n_prefix = F.col("size") - _at_least(min_jaccard, "size") + 1
-    parts = F.struct(
-        F.xxhash64("marked").alias("digest"),
-        F.slice(F.array_remove(F.slice("marked", 1, n_prefix + 1), median), 1, n_prefix).alias("prefix"),
-        F.expr("slice(marked, 1, n_rare) AS rare"),
-        F.expr("slice(marked, n_rare + 2, size - n_rare) AS common"),
-    )
-    # Behind a generator, the parts are cut by compiled code and not by the interpreted functions that read them.
-    cut = coded.select("id", "spot", "size", F.inline(F.array(parts))).withColumn("rare_bits", _bitmap("rare"))
-    described = cut.withColumns(
+    halves = F.expr("struct(slice(marked, 1, n_rare) AS rare, slice(marked, n_rare + 2, size - n_rare) AS common)")
+    # Behind a generator, the halves are cut by compiled code and not by the interpreted functions that read them.
+    cut = coded.select("id", "spot", "digest", "size", F.inline(F.array(halves)))
+    described = cut.withColumn("rare_bits", _bitmap("rare")).withColumns(
         {
-            "prefix": F.transform("prefix", lambda word: F.hash(word)),
+            "prefix": F.slice(F.concat("rare", "common"), 1, F.col("size") - _at_least(min_jaccard, "size") + 1),
             "bits": _bitmap("common").bitwiseXOR(F.col("rare_bits")),
             "rare_bits": F.when(F.col("size") >= _LONG_LINE, F.col("rare_bits")),
         }
@@ -160,18 +169,33 @@ def _distinct_lines(sets: DataFrame, min_jaccard: Fraction) -> DataFrame:
 
 
 def _bitmap(codes: str) -> Column:
-    """64 bits, of which every element of the column ``codes`` flips one. A code's low bits are a hash already."""
-    return F.expr(f"aggregate({codes}, 0L, (bits, code) -> bits ^ shiftleft(1L, int(code & 63)))")
+    """64 bits, of which every element of the column ``codes`` flips one. A shift reads its six low bits only."""
+    return _xor_over(codes, "shiftleft(1L, {})")
+
+
+def _xor_over(array: str, term: str = "{}") -> Column:
+    """The exclusive or of the SQL ``term`` over all elements of the column ``array``.
+
+    Spark interprets a lambda, so the first terms are written out to be compiled, in blocks that short arrays skip.
+    """
+    blocks = []
+    for start in range(0, _COMPILED_TERMS, _TERMS_PER_BLOCK):
+        terms = (term.format(f"get({array}, {start + offset})") for offset in range(_TERMS_PER_BLOCK))
+        blocks.append((start, " ^ ".join(f"coalesce({one}, 0L)" for one in terms)))
+    rest = f"slice({array}, {_COMPILED_TERMS + 1}, size({array}))"
+    blocks.append((_COMPILED_TERMS, f"aggregate({rest}, 0L, (total, element) -> total ^ {term.format('element')})"))
+    return F.expr(" ^ ".join(f"if(size({array}) > {start}, {block}, 0L)" for start, block in blocks))
 
 
 def _crowds(lines: DataFrame) -> tuple[DataFrame, int]:
     """Each possible ``crowd``, named by a word, with the lines whose prefix holds it; and the most votes for one.
 
-    Every line votes for two words of its prefix, on which near copies mostly agree. Votes count within a band of
-    sizes, since lines of very different sizes never meet in the join.
+    Every line votes for two words of its prefix, drawn by the low bits of their codes, so that near copies mostly
+    agree. Votes count within a band of sizes, since lines of very different sizes never meet in the join.
     """
-    choices = F.expr("explode(array(array_min(prefix), array_max(prefix))) AS crowd")
-    votes = lines.withColumn("band", _band(F.col("size"))).select("band", choices).groupBy("crowd", "band").count()
+    voters = _with_low_bits(lines, "prefix", "lots", ShortType()).withColumn("band", _band(F.col("size")))
+    choices = (F.get("prefix", F.array_position("lots", pick("lots")) - 1) for pick in (F.array_min, F.array_max))
+    votes = voters.select("band", F.explode(F.array(*choices)).alias("crowd")).groupBy("crowd", "band").count()
     crowded, totals = settle_and_measure(votes.where(F.col("count") >= _CROWD), "crowded-words", most=F.max("count"))
     members = lookup(lines.withColumn("crowd", F.explode("prefix")), crowded, ["crowd"], "left_semi")
     return members, totals["most"] or 0
@@ -193,18 +217,26 @@ def _pairs_by_prefix(lines: DataFrame, gone: DataFrame, hot: Mapping[int, int],
     entries = _entries(marked, min_jaccard)
     if not hot:
         # Unsalted, both sides can read one shuffle, provided that no filter of theirs is pushed beneath it.
-        entries = entries.repartition("key").where(F.spark_partition_id() >= 0)
+        entries = _fenced(entries.repartition("key"))
+    entries = _unpacked(entries)
     # The smaller line of a pair shares more of its words, so a shorter prefix of it is enough.
     indexed = entries.where((F.col("role") == _GONE) | _reaches("reach", overlap, "2 * size"))
-    indexed = indexed.select("key", *_side("a", "reach", "role"))
-    probes = entries.where(F.col("role") == _AT_HOME).select("key", *_side("b", "reach"))
+    indexed = indexed.select("key", *_side("a", _ENTRY))
+    probes = entries.where(F.col("role") == _AT_HOME).select("key", *_side("b", _ENTRY))
     met = salted_join(indexed, probes, ["key"], hot)
+    # The bit maps rule out nearly every pair, so the join's inner loop reads no more than they need.
+    alike = _fenced(_unpacked(_unpacked(met, "_a"), "_b").where(_bitmaps_allow(min_jaccard)))
 
     smaller_first = F.expr("size_a < size_b") | (F.expr("size_a = size_b") & _precedes("a", "b"))
     length_filter = _reaches("least(size_a, size_b)", min_jaccard, "greatest(size_a, size_b)")
     positional_filter = _reaches("least(reach_a, reach_b)", overlap, "size_a + size_b")
     is_needed = F.when(F.col("role_a") == _GONE, _precedes("a", "b")).otherwise(smaller_first)
-    return met.where(_bitmaps_allow(min_jaccard) & length_filter & positional_filter & is_needed)
+    return alike.where(length_filter & positional_filter & is_needed)
+
+
+def _fenced(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a condition that later filters cannot be pushed past."""
+    return rows.where(F.spark_partition_id() >= 0)
 
 
 def _entries(lines: DataFrame, min_jaccard: Fraction) -> DataFrame:
@@ -212,6 +244,8 @@ def _entries(lines: DataFrame, min_jaccard: Fraction) -> DataFrame:
 
     A line looks for longer ones, as far as its ``reach`` allows, which is the number of its words from that one on.
     A line that is ``gone`` is not looked for by others, so it looks for shorter ones too.
+
+    Every column takes eight bytes to shuffle and sort, so size, reach and role are packed into one, the ``shape``.
     """
     shortest = F.when(F.col("gone"), _at_least(min_jaccard, "size")).otherwise(F.col("size"))
     longest = F.expr(f"size * {min_jaccard.denominator}L DIV {min_jaccard.numerator}")
@@ -225,10 +259,21 @@ def _entries(lines: DataFrame, min_jaccard: Fraction) -> DataFrame:
         .withColumn("band", F.explode(F.sequence("first_band", _band(longest))))
         .withColumn("role", F.when(F.col("gone"), _GONE).when(is_first, _AT_HOME).otherwise(_VISITING))
         .select("*", F.posexplode(sent).alias("position", "word"))
-        .selectExpr("word ^ band AS key", *_LINE, "size - position AS reach", "role")
+        .withColumn("key", F.expr("word ^ band"))
+        .withColumn("shape", F.expr("shiftleft(bigint(size), 32) + shiftleft(bigint(size - position), 2) + role"))
+        # Columns that are known to hold no null are read without a check.
+        .withColumns({name: F.coalesce(name, F.lit(0)) for name in ("key", "id", "spot", "shape", "bits")})
+        .select("key", *_ENTRY)
     )
 
 
+def _unpacked(entries: DataFrame, suffix: str = "") -> DataFrame:
+    """Add the ``size``, ``reach`` and ``role`` that a ``shape`` holds. All four names end in ``suffix``."""
+    shape = f"shape{suffix}"
+    parts = {"size": f"{shape} >> 32", "reach": f"({shape} & {2**32 - 1}) >> 2", "role": f"{shape} & 3"}
+    return entries.withColumns({name + suffix: F.expr(part) for name, part in parts.items()})
+
+
 def _band(size: Column) -> Column:
     return F.floor(_BANDS_PER_DOUBLING * F.log2(size)).cast("int")
 
@@ -245,26 +290,48 @@ def _later_matches(
 ) -> DataFrame:
     """The later line of every candidate pair whose whole sets are similar enough."""
     ends = F.expr("struct(id_a AS id, spot_a AS spot)"), F.expr("struct(id_b AS id, spot_b AS spot)")
+    later = F.greatest(*ends).alias("later")
     pairs = candidates.select("id_a", "spot_a", "id_b", "spot_b").distinct()
-    pairs = pairs.select(F.least(*ends).alias("earlier"), F.greatest(*ends).alias("later"))
     pairs, totals = settle_and_measure(pairs, "line-pairs")
     if not totals["count"]:
-        return pairs.select("later.*")
+        return pairs.select(later).select("later.*")
 
-    wanted = _addresses(pairs.selectExpr("inline(array(earlier, later))"))
-    wanted = settle(wanted.groupBy(*_DOCUMENT).agg(F.collect_set("number").alias("numbers")), "wanted-lines")
+    wanted = _addresses(pairs.select(F.inline(F.array(*ends))))
+    wanted = wanted.groupBy(*_DOCUMENT).agg(F.collect_set("number").alias("numbers"))
+    wanted, totals = settle_and_measure(wanted, "wanted-lines")
+    # Every row passes, but Spark builds a Bloom filter only from a side that has a condition.
+    wanted = wanted.where(F.size("numbers") > 0)
     found = texts.join(wanted.hint(fetch_by) if fetch_by else wanted, _DOCUMENT)
     found = found.withColumn("lines", F.split("text", "\n"))
-    sets = found.withColumn("number", F.explode("numbers")).select(
-        F.expr("struct(id, shiftleft(text_hash, 32) + number AS spot) AS line"),
-        F.array_distinct(F.transform(words(F.get("lines", "number")), lambda word: F.xxhash64(word))).alias("words"),
+    # The lines are picked before they become rows, or each row would carry a copy of its whole document.
+    picked = "inline_outer(transform(numbers, number -> struct(number, get(lines, number)))) AS (number, content)"
+    sets = found.selectExpr(*_DOCUMENT, picked).select(
+        "id",
+        F.expr("shiftleft(text_hash, 32) + number AS spot"),
+        F.array_distinct(F.transform(words(F.col("content")), lambda word: F.xxhash64(word))).alias("words"),
     )
-    sets, compared = settle(sets, "line-sets"), pairs
-    for end in pairs.columns:
-        compared = lookup(compared, sets.toDF(end, f"{end}_words"), [end], "inner", skew_of=pairs)
-    shared, sizes = "size(array_intersect(earlier_words, later_words))", "size(earlier_words) + size(later_words)"
+    with session_settings(texts.sparkSession, _bloom_filter_for(totals["count"])):
+        sets = settle(sets, "line-sets")
+    compared = pairs
+    for side in "ab":
+        keys = [f"id_{side}", f"spot_{side}"]
+        compared = lookup(compared, sets.toDF(*keys, f"words_{side}"), keys, "inner", skew_of=pairs)
+    # A union takes one hash set, where an intersection takes two.
+    sizes = "size(words_a) + size(words_b)"
+    shared = f"{sizes} - size(array_union(words_a, words_b))"
     matches = compared.where(_reaches(shared, min_jaccard / (1 + min_jaccard), sizes))
-    return settle(matches.select("later").distinct().select("later.*"), "later-lines")
+    return settle(matches.select(later).select("later.*").distinct(), "later-lines")
+
+
+def _bloom_filter_for(n_texts: int) -> dict[str, str]:
+    """Settings for a Bloom filter that keeps all but so many texts out of a shuffle. Every task has to unpack it."""
+    settings = {
+        "applicationSideScanSizeThreshold": 0,
+        "creationSideThreshold": "100m",
+        "expectedNumItems": n_texts,
+        "numBits": _BLOOM_BITS_PER_TEXT * n_texts,
+    }
+    return {f"spark.sql.optimizer.runtime.bloomFilter.{name}": str(value) for name, value in settings.items()}
 
 
 def _kept_numbers(lines: DataFrame, matched: DataFrame) -> DataFrame:
@@ -303,8 +370,8 @@ def _addresses(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("id", "spot >> 32 AS text_hash", f"int(spot & {2**32 - 1}) AS number")
 
 
-def _side(side: str, *more: str) -> list[Column]:
-    return [F.col(name).alias(f"{name}_{side}") for name in (*_LINE, *more)]
+def _side(side: str, names: Sequence[str] = _LINE) -> list[Column]:
+    return [F.col(name).alias(f"{name}_{side}") for name in names]
 
 
 def _precedes(first: str, second: str) -> Column:

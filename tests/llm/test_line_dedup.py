@@ -2,11 +2,15 @@
 
 import random
 from fractions import Fraction
+from functools import reduce
+from operator import xor
 
 import pytest
+from pyspark.sql import functions as F
 
 from playledger.llm import line_dedup, queries
 from playledger.llm.line_dedup import dedup_lines
+from playledger.operators.sizing import estimated_bytes
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, sample_table, split, with_clashing_columns
 
@@ -139,3 +143,60 @@ def test_a_document_of_hundreds_of_lines_loses_exactly_its_near_copies(spark):
     rows = [(1, "\n".join([*lines[:63], "", *lines[63:]]))]
 
     assert rows_of(dedup_lines(documents(spark, rows)), *RESULT) == brute_force(rows)
+
+
+def test_word_sets_are_cached_in_about_four_bytes_a_word(spark, monkeypatch):
+    distinct_lines, sizes = line_dedup._distinct_lines, []
+
+    def recording(sets, min_jaccard):
+        sets.count()
+        sizes.append(estimated_bytes(sets.select("*")))
+        return distinct_lines(sets, min_jaccard)
+
+    monkeypatch.setattr(line_dedup, "_distinct_lines", recording)
+    rows = [(doc_id, " ".join(f"{doc_id}-{number}" for number in range(500))) for doc_id in range(40)]
+
+    assert dedup_lines(documents(spark, rows)).where("n_removed_lines = 0").count() == 40
+    assert sizes[0] / (40 * 500) == pytest.approx(4, abs=0.5)
+
+
+def test_the_join_shuffles_no_more_than_six_columns(spark, monkeypatch):
+    salted_join, widths = line_dedup.salted_join, []
+
+    def recording(indexed, probes, *rest):
+        widths.extend([len(indexed.columns), len(probes.columns)])
+        return salted_join(indexed, probes, *rest)
+
+    monkeypatch.setattr(line_dedup, "salted_join", recording)
+    rows = [(1, prose(0, 40)), (2, edited(prose(0, 40), 0, 1))]
+
+    assert rows_of(dedup_lines(documents(spark, rows)), *RESULT) == brute_force(rows)
+    assert max(widths) <= 6
+
+
+def test_words_with_the_same_tag_stay_two_words(spark):
+    vocabulary = spark.range(400_000).selectExpr("concat('word', id) AS word")
+    by_tag = vocabulary.groupBy(F.expr(f"xxhash64(word) & {2**32 - 1}")).agg(F.min("word"), F.max("word"))
+    _, one, other = by_tag.toDF("tag", "one", "other").where("one != other").orderBy("tag").first()
+    at_threshold = [f"{one} {other} a b", f"{one} {other} a b c"]
+    below_threshold = [one, other, f"{one} d e f", f"{other} d e f"]
+    rows = list(enumerate([*at_threshold, *below_threshold]))
+
+    assert rows_of(dedup_lines(documents(spark, rows)).where("n_removed_lines > 0"), "doc_id") == [(1,)]
+
+
+def test_a_word_whose_code_is_the_median_is_not_lost(spark):
+    vocabulary = spark.range(500_000).selectExpr("concat('word', id) AS word")
+    first_in_slot = sorted(row.word for row in vocabulary.where(f"xxhash64(word) & {2**15 - 1} = 0").collect())
+    draw = random.Random(0)
+    rows = [(doc_id, " ".join(draw.choices(first_in_slot, k=draw.randint(1, 9)))) for doc_id in range(300)]
+
+    assert rows_of(dedup_lines(documents(spark, rows)), *RESULT) == brute_force(rows)
+
+
+def test_every_element_enters_the_exclusive_or_at_any_length(spark):
+    arrays = spark.range(200).selectExpr("slice(transform(sequence(1, 200), n -> xxhash64(n)), 1, int(id)) AS hashes")
+
+    rows = arrays.withColumn("total", line_dedup._xor_over("hashes")).collect()
+
+    assert [row.total for row in rows] == [reduce(xor, row.hashes, 0) for row in rows]
