@@ -39,10 +39,14 @@ _LOW_BITS = 32 - _SLOT_BITS
 # Lines of this many words would fill one 64-bit map, and get a second for their rare words.
 _LONG_LINE = 56
 
-# Few lines have more words than the first number, up to which their digest and bit maps are computed by compiled code.
+# Few lines have more words than the first number, up to which their bit maps are computed by compiled code.
 _COMPILED_TERMS = 96
 _TERMS_PER_BLOCK = 8
 
+# The same for the codes of their words.
+_COMPILED_CODES = 128
+_CODES_PER_BLOCK = 16
+
 # So many lines that share a word of their prefixes and resemble the earliest of them are a crowd.
 _CROWD = 100
 
@@ -63,9 +67,13 @@ _LINE = ["id", "spot", "size", "bits", "rare_bits"]
 _ENTRY = ["id", "spot", "shape", "bits", "rare_bits"]
 _INSIDE_LINES = "\t\v\f\r"
 
+# All slots fit the generated hash table of an aggregate, which is smaller and faster when it is kept in columns.
+_COUNTING_SETTINGS = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_SLOT_BITS),
+    "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
+}
+
 _SETTINGS = {
-    # All slots fit the generated hash table of an aggregate.
-    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_SLOT_BITS + 1),
     # No encoding is tried on columns of hashes, and word sets are cached in batches that need no large buffers.
     "parquet.enable.dictionary": "false",
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
@@ -116,7 +124,7 @@ def _word_sets(texts: DataFrame) -> DataFrame:
     hashes = "array_except(transform(split(content, ' '), word -> xxhash64(word)), array(xxhash64('')))"
     sets = lines.selectExpr("id", "shiftleft(text_hash, 32) + number AS spot", f"{hashes} AS hashes")
     tagged = _with_low_bits(sets, "hashes", "words", IntegerType())
-    return tagged.select("id", "spot", _xor_over("hashes").alias("digest"), "words")
+    return tagged.select("id", "spot", F.xxhash64(F.sort_array("hashes")).alias("digest"), "words")
 
 
 def _with_low_bits(rows: DataFrame, numbers: str, name: str, kind: IntegralType) -> DataFrame:
@@ -139,7 +147,8 @@ def _rarities(sets: DataFrame) -> tuple[Column, Column]:
         f"shiftleft(row_number() OVER (ORDER BY count, slot) - {2 ** (_SLOT_BITS - 1) + 1}, {_LOW_BITS}) AS code",
         "2 * sum(count) OVER (ORDER BY count, slot) > sum(count) OVER () AS is_common",
     )
-    ranked, totals = settle_and_measure(ranked, "word-ranks", median=F.expr("min(if(is_common, code, NULL))"))
+    with session_settings(sets.sparkSession, _COUNTING_SETTINGS):
+        ranked, totals = settle_and_measure(ranked, "word-ranks", median=F.expr("min(if(is_common, code, NULL))"))
     flips = F.expr(f"sort_array(collect_list(struct(slot, code ^ shiftleft(slot, {_LOW_BITS}) AS bits))).bits")
     return ranked.agg(flips).scalar(), F.lit(totals["median"] or 0)
 
@@ -147,12 +156,11 @@ def _rarities(sets: DataFrame) -> tuple[Column, Column]:
 def _distinct_lines(sets: DataFrame, min_jaccard: Fraction) -> DataFrame:
     """The earliest line with each set of words: its ``size``, bit maps and the codes of its ``prefix``."""
     flips, median = _rarities(sets)
-    codes = f"transform(words, word -> coalesce(word ^ flips[shiftrightunsigned(word, {_LOW_BITS})], 0))"
     # The median is sorted in as a marker, which shows where a line's rare words end.
-    marked = F.sort_array(F.concat(F.expr(codes), F.array(median)))
+    marked = F.sort_array(F.concat("codes", F.array(median)))
     coded = (
-        sets.withColumn("flips", flips)
-        .select("id", "spot", "digest", F.size("words").alias("size"), marked.alias("marked"))
+        _with_codes(sets.withColumn("size", F.size("words")), flips)
+        .select("id", "spot", "digest", "size", marked.alias("marked"))
         .withColumn("n_rare", F.array_position("marked", median) - 1)
     )
     halves = F.expr("struct(slice(marked, 1, n_rare) AS rare, slice(marked, n_rare + 2, size - n_rare) AS common)")
@@ -168,6 +176,31 @@ def _distinct_lines(sets: DataFrame, min_jaccard: Fraction) -> DataFrame:
     return top_per_key(described, ["digest", "bits"], ["id", "spot"], 1).select(*_LINE, "prefix")
 
 
+def _with_codes(sets: DataFrame, flips: Column) -> DataFrame:
+    """``sets`` with the ``codes`` of their words in place of the tags.
+
+    Spark interprets a lambda, so the lookups of the ``head`` are written out to be compiled, in blocks that short lines
+    skip. The ``tail`` of a very long line is left to a lambda, in a step of its own.
+    """
+    code = f"coalesce({{0}} ^ get(flips, shiftrightunsigned({{0}}, {_LOW_BITS})), 0)"
+    blocks = []
+    for start in range(0, _COMPILED_CODES, _CODES_PER_BLOCK):
+        codes = ", ".join(code.format(f"get(words, {start + offset})") for offset in range(_CODES_PER_BLOCK))
+        blocks.append(f"if(size(words) > {start}, array({codes}), array())")
+    # A block that is used twice gets a method of its own, short enough for the JVM to optimize.
+    filled = " + ".join(f"size({block})" for block in blocks)
+    head = f"slice(concat({', '.join(blocks)}), 1, least(size(words), {filled})) AS head"
+    tail = f"slice(words, {_COMPILED_CODES + 1}, size(words)) AS tail"
+    others = sets.drop("words").columns
+    return (
+        sets.withColumn("flips", flips)
+        .selectExpr(*others, f"struct({head}, {tail}) AS parts")
+        # Each step fetches the table itself. Handed from one to the next, it would be copied into every row.
+        .select(*others, "parts.*", flips.alias("flips"))
+        .selectExpr(*others, f"concat(head, transform(tail, word -> {code.format('word')})) AS codes")
+    )
+
+
 def _bitmap(codes: str) -> Column:
     """64 bits, of which every element of the column ``codes`` flips one. A shift reads its six low bits only."""
     return _xor_over(codes, "shiftleft(1L, {})")
@@ -353,10 +386,13 @@ def _kept_numbers(lines: DataFrame, matched: DataFrame) -> DataFrame:
 def _keep_lines(texts: DataFrame, text_column: str) -> DataFrame:
     """Rebuild each document from its blank lines and those numbered in ``kept``."""
     split = texts.select("others", F.coalesce("kept", F.array()).alias("kept"), F.split("text", "\n").alias("lines"))
-    blank = F.transform("lines", lambda line, number: F.when(F.ltrim(line, F.lit(f" {_INSIDE_LINES}")) == "", number))
-    split = split.withColumn("blank", F.array_compact(blank))
-    rebuilt = F.expr(r"array_join(transform(sort_array(concat(kept, blank)), number -> get(lines, number)), '\n')")
+    # A kept line has words, so only the others are looked at.
+    unlisted = F.expr("array_except(sequence(0, array_size(lines) - 1), kept)")
+    blank = F.filter(unlisted, lambda number: F.ltrim(F.get("lines", number), F.lit(f" {_INSIDE_LINES}")) == "")
+    split = split.withColumn("blank", F.when(F.size("kept") == F.array_size("lines"), F.array()).otherwise(blank))
     n_lines = F.expr("bigint(coalesce(array_size(lines) - array_size(blank), 0))")
+    picked = F.expr("transform(sort_array(concat(kept, blank)), number -> get(lines, number))")
+    rebuilt = F.array_join(F.when(n_lines == F.size("kept"), F.col("lines")).otherwise(picked), "\n")
     document = (
         F.col("others")
         .withField(text_column, rebuilt)

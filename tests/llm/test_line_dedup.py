@@ -1,6 +1,7 @@
 """The set-similarity join against comparing every line with all earlier ones."""
 
 import random
+import re
 from fractions import Fraction
 from functools import reduce
 from operator import xor
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from playledger.llm import line_dedup, queries
 from playledger.llm.line_dedup import dedup_lines
 from playledger.operators.sizing import estimated_bytes
+from playledger.session import session_settings
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, sample_table, split, with_clashing_columns
 
@@ -200,3 +202,32 @@ def test_every_element_enters_the_exclusive_or_at_any_length(spark):
     rows = arrays.withColumn("total", line_dedup._xor_over("hashes")).collect()
 
     assert [row.total for row in rows] == [reduce(xor, row.hashes, 0) for row in rows]
+
+
+def test_rarities_are_looked_up_by_compiled_code_that_does_not_hand_their_table_on(spark):
+    texts = documents(spark, [(1, prose(0, 40))]).selectExpr("doc_id AS id", "0L AS text_hash", "text")
+    sets = line_dedup.settle(line_dedup._word_sets(texts), "word-sets")
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = line_dedup._distinct_lines(sets, Fraction(4, 5))._jdf.queryExecution().executedPlan().toString()
+
+    compiled = re.findall(r"\*\(\d+\) Project (.*)", plan)
+    assert any("shiftrightunsigned(words#" in step for step in compiled)
+    assert plan.count(" AS flips#") == 1
+    assert not re.search(r", flips#\d+[,\]]", plan)
+
+
+def test_every_word_gets_its_code_at_any_length(spark):
+    sets = spark.range(300).selectExpr("slice(transform(sequence(1, 300), n -> hash(n)), 1, int(id)) AS words")
+    flips = spark.range(1).selectExpr(f"sequence(int(id), {2**17 - 1})").scalar()
+
+    rows = line_dedup._with_codes(sets.withColumn("tags", F.col("words")), flips).collect()
+
+    assert [row.codes for row in rows] == [[tag ^ (tag % 2**32 >> 15) for tag in row.tags] for row in rows]
+
+
+def test_blank_lines_stay_whether_a_document_loses_none_some_or_all_of_its_lines(spark):
+    texts = ["a b\nc", "\nd\n \t\ne\n", "b a\n\r\nf\n\nc", "c\n\v\f\nd", "e\nf", "\n\n", "", None]
+    rows = list(enumerate(texts))
+
+    assert rows_of(dedup_lines(documents(spark, rows)), *RESULT) == brute_force(rows)
